@@ -174,12 +174,13 @@ def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmet_query_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches without a result, told apart into misspelled titles and real catalog gaps."""
     tables = SourceTables(spark, data_dir)
-    return search.unmet_title_matches(tables.searches, tables.titles)
+    unmet = search.query_counts(search.without_result(tables.searches))
+    return search.with_nearest_title(unmet.toDF("query", "no_result"), tables.titles)
 
 
 def query_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spelling variants of a query joined into one group, so that typos don't split demand."""
-    return search.variant_groups(SourceTables(spark, data_dir).searches)
+    return search.with_variant_group(search.query_counts(SourceTables(spark, data_dir).searches))
 
 
 def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:

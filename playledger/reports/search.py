@@ -103,25 +103,35 @@ def reformulations(searches: DataFrame) -> DataFrame:
     )
 
 
-def unmet_title_matches(searches: DataFrame, titles: DataFrame, edits: int = 2) -> DataFrame:
-    """Sort the queries without a result into catalog titles, misspelled ones and real gaps."""
-    unanswered = with_normalized_query(searches.where("result_category IS NULL"))
-    unmet = materialize(unanswered.groupBy("query").agg(F.count("*").alias("no_result")))
+def query_counts(searches: DataFrame) -> DataFrame:
+    """Count the `searches` of each query. The counts are computed at once, to be read many times."""
+    return materialize(with_normalized_query(searches).groupBy("query").agg(_search_count()))
+
+
+def without_result(searches: DataFrame) -> DataFrame:
+    """Keep the searches whose result is absent or not in the catalog."""
+    return searches.where("result_category IS NULL")
+
+
+def with_nearest_title(queries: DataFrame, titles: DataFrame, edits: int = 2) -> DataFrame:
+    """Sort distinct queries into catalog titles, misspelled titles and real gaps in the catalog.
+
+    Adds the `content_id` of the nearest name within `edits`, its `distance`, and the `verdict`.
+    """
     names = titles.groupBy(normalized("title").alias("name")).agg(F.min("content_id").alias("content_id"))
-    near = near_names(unmet.select("query"), "query", names, "name", edits)
+    near = near_names(queries.select("query"), "query", names, "name", edits)
     nearest = top_k(near, 1, ["distance", "content_id"], per=["query"])
     verdict = (
         F.when(F.isnull("distance"), "catalog_gap")
         .when(F.col("distance") == 0, "in_catalog")
         .otherwise("misspelled")
     )
-    matched = unmet.join(nearest, "query", "left")
-    return matched.select("query", "no_result", "content_id", "distance", verdict.alias("verdict"))
+    matched = queries.join(nearest.select("query", "content_id", "distance"), "query", "left")
+    return matched.withColumn("verdict", verdict)
 
 
-def variant_groups(searches: DataFrame) -> DataFrame:
-    """Group the queries that chains of single typos connect, under their most searched spelling."""
-    queries = materialize(with_normalized_query(searches).groupBy("query").agg(_search_count()))
+def with_variant_group(queries: DataFrame) -> DataFrame:
+    """Group the counted queries that chains of single typos connect, under the commonest spelling."""
     typed = queries.select("query").where(F.length("query").between(*TYPO_LENGTHS))
     members = with_components(queries, "query", one_edit_links(typed))
     groups = members.groupBy("component").agg(
