@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def defined_rows(name: str, folder: str) -> list[dict]:
+def defined_frame(name: str, folder: str) -> pd.DataFrame:
     """Return the rows of a named definition."""
-    return run_sql(definition(name), folder).to_pylist()
+    return run_sql(definition(name), folder).to_pandas()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
