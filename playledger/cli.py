@@ -1,20 +1,21 @@
-"""Load daily CSV logs into a store, catch up missed days, or run a query."""
+"""Load daily CSV logs into a store, correct and audit it, follow streams, or run a query."""
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from playledger.models import queries as models
+from playledger.named_queries import named_queries, summary
 from playledger.operators.validation import Masters
-from playledger.plans import layer_queries, load_queries, update_queries
+from playledger.plans.audit import audit
 from playledger.plans.catchup import catch_up
+from playledger.plans.corrections import release_quarantine, restate_catalog
 from playledger.plans.gate import GateFailed
 from playledger.plans.loading import Loader
 from playledger.plans.masters import InvalidMaster, checked
@@ -22,105 +23,164 @@ from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import CsvLogs
 from playledger.plans.runs import LOAD_MODES, Mode, UnfinishedRun
 from playledger.plans.store import Store
-from playledger.quality import queries as quality
-from playledger.reports import queries as reports
-from playledger.schemas import SUBSCRIBERS, TITLES
-from playledger.session import build_session
-from playledger.sources.csv_files import delivered_dates, read_master
-from playledger.streaming import queries as streaming
+from playledger.schemas import MASTERS
+from playledger.session import build_session, measured
+from playledger.sources.csv_files import RawFolder
+from playledger.streaming.named_jobs import STREAM_JOBS
 
 log = logging.getLogger(__name__)
 
-# Where the master files are, under the raw folder.
-MASTER_FILES = {SUBSCRIBERS: "master/users.csv", TITLES: "master/content.csv"}
-
-_QUERY_MODULES = (layer_queries, load_queries, update_queries, quality, reports, streaming, models)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Return every function that answers a question about a folder of source tables."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if "data_dir" in inspect.signature(function).parameters
-    }
-
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data kept it from publishing."""
+    """Run a command. The exit status is 1 if the data or an unfinished run stood in its way."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+        arguments.command(arguments)
     except (GateFailed, InvalidMaster, UnfinishedRun) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
 
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    loader = _loader(spark, arguments)
-    report = loader.load_range(arguments.start_date, arguments.days, arguments.mode)
-    print(json.dumps(report, indent=2))
+def _load(arguments: Namespace) -> None:
+    """Load or replay a range of days, and print the quality report."""
+    _print(_loader(arguments).load_range(arguments.start_date, arguments.days, arguments.mode))
 
 
-def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    due = delivered_dates(spark, _raw_folder(arguments))
+def _catch_up(arguments: Namespace) -> None:
+    """Load all delivered days that no release covers yet, oldest first."""
     pause = timedelta(seconds=arguments.pause)
-    print(json.dumps(catch_up(_loader(spark, arguments), due, arguments.retries, pause), indent=2))
+    _print(catch_up(_loader(arguments), _raw(arguments).dates(), arguments.retries, pause))
+
+
+def _status(arguments: Namespace) -> None:
+    """Show the current release, the outstanding days, and any run that has to be repeated."""
+    runs = _store(arguments).runs
+    release, unfinished = runs.last_release(), runs.unfinished()
+    _print(
+        {
+            "release": release.number or None,
+            "last_date": max(release.done_dates, default=None),
+            "outstanding_dates": sorted(set(_raw(arguments).dates()) - release.done_dates),
+            "unfinished_run": unfinished and vars(unfinished),
+        }
+    )
+
+
+def _restate(arguments: Namespace) -> None:
+    """Bring stored events in line with a corrected catalog file."""
+    _print(restate_catalog(_store(arguments), _masters(arguments), _options(arguments)))
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](spark, arguments.tables)
+def _release_quarantine(arguments: Namespace) -> None:
+    """Accept the quarantined events that the current master files make valid."""
+    fates = release_quarantine(_store(arguments), _masters(arguments), _options(arguments))
+    kinds = ["feed", "old_reason", "new_reason"]
+    _print([row.asDict() for row in fates.groupBy(*kinds).count().orderBy(*kinds).collect()])
+
+
+def _audit(arguments: Namespace) -> None:
+    """Count what a reload under the current master files would change."""
+    tables = audit(_store(arguments), _masters(arguments), arguments.strict)
+    _print([row.asDict() for row in tables.collect()])
+
+
+def _stream(arguments: Namespace) -> None:
+    """Keep tables current from the typed Parquet files that arrive in an inbox."""
+    folder = f"{arguments.root}/streams/{arguments.job}"
+    job = STREAM_JOBS[arguments.job](_session(), folder, _masters(arguments))
+    job.start(arguments.inbox, arguments.every).awaitTermination()
+
+
+def _query(arguments: Namespace) -> None:
+    """Run a query on a folder of source tables, or a report or model on a store."""
+    result = named_queries()[arguments.name](_session(), arguments.tables)
     if arguments.out:
         result.write.parquet(arguments.out)
     else:
         result.show()
 
 
-def _raw_folder(arguments: argparse.Namespace) -> str:
-    return arguments.raw or f"{arguments.root}/raw"
+def _queries(arguments: Namespace) -> None:
+    """List the queries."""
+    for name, query in named_queries().items():
+        print(f"{name:30}{summary(query)}")
+
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
-def _loader(spark: SparkSession, arguments: argparse.Namespace) -> Loader:
-    raw = _raw_folder(arguments)
-    masters = [
-        checked(read_master(spark, f"{raw}/{file}", master), master)
-        for master, file in MASTER_FILES.items()
-    ]
-    options = RunOptions(strict=arguments.strict, skip_faulty_days=arguments.skip_faulty_days)
-    store = Store(spark, arguments.root)
-    return Loader(store, CsvLogs.in_folder(spark, raw), Masters(*masters), options)
 
+def _store(arguments: Namespace) -> Store:
+    return Store(_session(), arguments.root)
 
-def _parser() -> argparse.ArgumentParser:
-    store = argparse.ArgumentParser(add_help=False)
+
+def _raw(arguments: Namespace) -> RawFolder:
+    return RawFolder(_session(), arguments.raw or f"{arguments.root}/raw")
+
+
+def _masters(arguments: Namespace) -> Masters:
+    """Parse the master files once, so that a whole run sees one checked version of them."""
+    raw = _raw(arguments)
+    return Masters(*[checked(measured(raw.master(master)), master) for master in MASTERS])
+
+
+def _options(arguments: Namespace) -> RunOptions:
+    skip = getattr(arguments, "skip_faulty_days", False)
+    return RunOptions(strict=arguments.strict, skip_faulty_days=skip)
+
+
+def _loader(arguments: Namespace) -> Loader:
+    logs = CsvLogs.in_folder(_raw(arguments))
+    return Loader(_store(arguments), logs, _masters(arguments), _options(arguments))
+
+
+def _print(record: Any) -> None:
+    print(json.dumps(record, indent=2, default=str))
+
+
+def _parser() -> ArgumentParser:
+    store, rules, days = (ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--root", required=True, help="folder of the store")
     store.add_argument("--raw", help="folder of the masters and daily logs (default: ROOT/raw)")
-    store.add_argument("--strict", action="store_true", help="reject nulls in required fields")
-    store.add_argument(
+    rules.add_argument("--strict", action="store_true", help="reject nulls in required fields")
+    days.add_argument(
         "--skip-faulty-days", action="store_true", help="leave out days with missing or bad files"
     )
 
-    parser = argparse.ArgumentParser(prog="playledger", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    parser = ArgumentParser(prog="playledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    load = commands.add_parser("load", parents=[store], help="load or replay a range of days")
+    def add(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        about = run.__doc__
+        command = commands.add_parser(name, parents=shared, help=about, description=about)
+        command.set_defaults(command=run)
+        return command
+
+    load = add("load", _load, store, rules, days)
     load.add_argument("--start-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     load.add_argument("--days", default=1, type=int, help="length of the range")
     load.add_argument("--mode", default=Mode.INCREMENTAL, type=Mode, choices=LOAD_MODES)
-    load.set_defaults(command=_load)
 
-    late = commands.add_parser("catch-up", parents=[store], help="load all days not yet released")
+    late = add("catch-up", _catch_up, store, rules, days)
     late.add_argument("--retries", default=2, type=int, help="further attempts per day")
     late.add_argument("--pause", default=300, type=float, help="seconds between attempts")
-    late.set_defaults(command=_catch_up)
 
-    query = commands.add_parser("query", help="run a query on a folder of source tables")
+    add("status", _status, store)
+    add("restate", _restate, store, rules)
+    add("release-quarantine", _release_quarantine, store, rules)
+    add("audit", _audit, store, rules)
+
+    stream = add("stream", _stream, store)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
+    stream.add_argument("--every", help='such as "10 minutes" (default: take what is there, stop)')
+
+    query = add("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
-    query.add_argument("--tables", required=True, help="folder of the source tables")
+    query.add_argument("--tables", required=True, help="folder of source tables, or a store's root")
     query.add_argument("--out", help="new folder for the result (default: show its first rows)")
-    query.set_defaults(command=_query)
+    add("queries", _queries)
     return parser

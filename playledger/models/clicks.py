@@ -23,7 +23,7 @@ def predict_clicks(searches: DataFrame, titles: DataFrame, cutoff: date) -> Data
     The model weighs whether the query names a catalog title, and the earlier click rates of the
     query, the device and the customer. `baseline` is the query's plain earlier rate.
     """
-    names = titles.select(normalized("title").alias("query"), F.lit(1).alias("names_title")).distinct()
+    names = titles.select(normalized("title").alias("query"), F.lit(1).alias("names_title"))
     known = searches.dropna(subset="clicked").select(
         "event_date",
         "search_id",
@@ -33,13 +33,13 @@ def predict_clicks(searches: DataFrame, titles: DataFrame, cutoff: date) -> Data
         F.coalesce(normalized("device"), F.lit("")).alias("device"),
         (F.col("event_date") <= cutoff).alias("earlier"),
     )
-    rows = measured(lookup(known, names, "query").fillna(0, subset="names_title"))
+    rows = measured(lookup(known, names.distinct(), "query").fillna(0, subset="names_title"))
     earlier = rows.where("earlier")
     for key in ("names_title", *_PRIOR_SEARCHES):
         history = earlier.groupBy(key).agg(
             F.count("*").alias(f"{key}_searches"), F.count_if("clicked").alias(f"{key}_clicks")
         )
-        rows = lookup(rows, history, key)
+        rows = lookup(rows, measured(history), key)
 
     overall = earlier.agg(F.avg(F.col("clicked").cast("int"))).first()[0] or 0.0
     usual = F.lit(min(max(overall, 0.01), 0.99))

@@ -26,7 +26,8 @@ def forecast_views(views: DataFrame, cutoff: date, days: int) -> DataFrame:
     actual views and the baseline, the mean of the last four weeks.
     """
     daily = materialize(views.groupBy("event_date", "category").agg(F.count("*").alias("views")))
-    history = daily.where(F.col("event_date") <= cutoff).withColumn("weekday", F.weekday("event_date"))
+    earlier = daily.where(F.col("event_date") <= cutoff)
+    history = earlier.withColumn("weekday", F.weekday("event_date"))
 
     totals = history.groupBy("event_date", "weekday").agg(F.sum("views").alias("total"))
     age = F.datediff(F.lit(cutoff), "event_date")

@@ -33,7 +33,7 @@ def predict_lapses(views: DataFrame, searches: DataFrame, cutoff: date) -> DataF
 
 
 def _standing(activity: DataFrame, day: date) -> DataFrame:
-    """Describe each viewer's habits up to `day`, and whether they lapsed in the horizon after it."""
+    """Describe each viewer's habits up to `day`, and whether they lapsed in the horizon after."""
 
     def active_days(condition: str, lookback: int) -> Column:
         return F.expr(f"count_if({condition} AND age >= 0 AND age < {lookback})")

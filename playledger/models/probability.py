@@ -14,7 +14,7 @@ from playledger.session import materialize
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], outcome: str) -> Column:
-    """Learn the probability of a boolean `outcome`, as an expression for rows with the same columns.
+    """Learn the probability of a boolean `outcome`, as an expression over the same columns.
 
     If the training rows don't have both outcomes, it is a constant near the one they have.
     """

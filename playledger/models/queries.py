@@ -1,4 +1,4 @@
-"""The models, each trained and applied on a folder of source tables.
+"""The models, each trained and applied on a store or a folder of source tables.
 
 The predictive ones hold out the last days of the log. Their quality on these days is logged beside
 a baseline's, and stored as `evaluation.json` in a new folder under the session's shared folder.
@@ -22,11 +22,11 @@ from playledger.models.tastes import cluster_tastes
 from playledger.models.title_vectors import learn_title_vectors
 from playledger.operators.periods import latest_date
 from playledger.operators.similarity import nearest_titles
+from playledger.plans.released import open_tables
 from playledger.schemas import SEARCH, WATCH
 from playledger.session import new_folder
 from playledger.sources.files import Folder
 from playledger.sources.parquet import saved
-from playledger.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
@@ -35,39 +35,36 @@ HELD_OUT = timedelta(days=14)
 
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen titles per customer, judged by hit rate against the most popular ones."""
-    tables, folder = SourceTables(spark, data_dir), new_folder(spark, "recommendations")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "recommendations")
     earlier = F.col("event_date") <= _cutoff(tables.events(WATCH), HELD_OUT)
     model = Recommender(tables.views.where(earlier), tables.titles)
     lists = saved(model.personal(), f"{folder}/lists")
-    later = tables.views.where(~earlier)
-    hit_rates = [model.hit_rate(rows, later) for rows in (lists, model.popular())]
+    hit_rates = model.hit_rates(tables.views.where(~earlier), lists, model.popular())
     _report(spark, folder, "hit rate", *hit_rates)
     return lists
 
 
 def lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's chance of watching nothing for three weeks, judged against their idle days."""
-    tables, folder = SourceTables(spark, data_dir), new_folder(spark, "lapses")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "lapses")
     cutoff = _cutoff(tables.events(WATCH), HORIZON)
     scored = saved(predict_lapses(tables.views, tables.searches, cutoff), f"{folder}/scores")
-    areas = [area_under_roc(scored, score, "lapsed") for score in ("lapse_probability", "days_idle")]
-    _report(spark, folder, "area under the ROC curve", *areas)
+    _report_ranking(scored, folder, "lapsed", model="lapse_probability", baseline="days_idle")
     return scored
 
 
 def search_click_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out search's chance of a click, judged against its query's earlier click rate."""
-    tables, folder = SourceTables(spark, data_dir), new_folder(spark, "clicks")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "clicks")
     cutoff = _cutoff(tables.events(SEARCH), HELD_OUT)
     scored = saved(predict_clicks(tables.searches, tables.titles, cutoff), f"{folder}/scores")
-    areas = [area_under_roc(scored, score, "clicked") for score in ("click_probability", "baseline")]
-    _report(spark, folder, "area under the ROC curve", *areas)
+    _report_ranking(scored, folder, "clicked", model="click_probability", baseline="baseline")
     return scored.drop("baseline")
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily views two weeks ahead, judged against its recent daily mean."""
-    tables, folder = SourceTables(spark, data_dir), new_folder(spark, "forecast")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "forecast")
     cutoff = _cutoff(tables.events(WATCH), HELD_OUT)
     forecast = saved(forecast_views(tables.views, cutoff, HELD_OUT.days), f"{folder}/views")
     errors = [f"avg(abs({guess}_views - actual_views))" for guess in ("forecast", "baseline")]
@@ -77,21 +74,21 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six customer segments by category mix. Their sizes and mean profiles are stored."""
-    members, clusters = cluster_tastes(SourceTables(spark, data_dir).views)
+    members, clusters = cluster_tastes(open_tables(spark, data_dir).views)
     saved(clusters, new_folder(spark, "taste_clusters"))
     return members
 
 
 def similar_title_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Store a vector per title, and list each title's `k` nearest by cosine for more-like-this."""
-    vectors = learn_title_vectors(SourceTables(spark, data_dir).views)
+    vectors = learn_title_vectors(open_tables(spark, data_dir).views)
     neighbours = nearest_titles(saved(vectors, new_folder(spark, "title_vectors")), k)
     return neighbours.select("content_id", "position", "other_content_id", "similarity")
 
 
 def search_intent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every query without a result under a named topic: a genre, a missing title or a search fault."""
-    tables = SourceTables(spark, data_dir)
+    """Each query without a result under a topic: a genre, a missing title or a search fault."""
+    tables = open_tables(spark, data_dir)
     return intent_topics(tables.searches, tables.titles)
 
 
@@ -99,6 +96,11 @@ def _cutoff(events: DataFrame, held_out: timedelta) -> date:
     return (latest_date(events) or date.today()) - held_out
 
 
+def _report_ranking(rows: DataFrame, folder: str, outcome: str, model: str, baseline: str) -> None:
+    areas = [area_under_roc(rows, score, outcome) for score in (model, baseline)]
+    _report(rows.sparkSession, folder, "area under the ROC curve", *areas)
+
+
 def _report(
     spark: SparkSession, folder: str, measure: str, model: float | None, baseline: float | None
 ) -> None:

@@ -7,83 +7,110 @@ general taste while these are few.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.measures import or_zero
-from playledger.operators.frames import lookup
+from playledger.operators.frames import lookup, union_all
 from playledger.operators.ranking import top_k, with_running_total
 from playledger.session import materialize, measured
 
 # The general taste weighs as much as this many titles of a customer's own.
 PRIOR_TITLES = 8
 
-_PAIR = ["customer_id", "content_id"]
-
 
 class Recommender:
-    """Learns from `views`, and lists `k` titles for each customer who has any."""
+    """Learns from `views`, and lists `k` titles for each customer who has any.
+
+    A customer's history is kept as the chart ranks of the distinct titles that they have seen, so
+    the catalog bounds its size however much they watch.
+    """
 
     def __init__(self, views: DataFrame, titles: DataFrame, k: int = 10) -> None:
         self.k = k
-        categories = titles.select("content_id", "category")
-        self._seen = materialize(lookup(views.select(*_PAIR).distinct(), categories, "content_id"))
-        self._charts = measured(_charts(self._seen))
-        self._tastes = self._seen.groupBy("customer_id", "category").agg(F.count("*").alias("seen"))
-        self._totals = self._seen.groupBy("customer_id").agg(F.count("*").alias("seen_in_all"))
+        seen = materialize(views.select("customer_id", "content_id").distinct())
+        self._charts = measured(_charts(seen, titles))
+        self._histories = materialize(_histories(lookup(seen, self._charts, "content_id", "inner")))
 
     def personal(self) -> DataFrame:
         """Each customer's best titles by `score`, the modelled chance of picking that title.
 
         Within a category, the score follows popularity; so it does across the categories that a
-        customer has never watched. The best titles are therefore sure to be near the top of these
-        charts, and no customer has to be scored against the whole catalog.
+        customer has never watched. The best titles are therefore among the first `k` unseen ones of
+        these charts, and no customer has to be scored against the whole catalog.
         """
-        depth = F.expr(f"explode(sequence(1, seen + {self.k})) AS place")
-        favored = self._tastes.select("customer_id", "category", depth)
-        candidates = favored.join(self._charts, ["category", "place"]).unionByName(self._leading())
-        scored = (
-            self._unseen(candidates.select(*_PAIR, "category", "within", "general").distinct())
-            .join(self._tastes, ["customer_id", "category"], "left")
-            .join(self._totals, "customer_id")
+        tastes = self._histories.select(
+            "customer_id", F.size("positions").alias("seen_in_all"), F.inline("tastes")
+        )
+        next_places = tastes.select(
+            "*", F.size("places").alias("seen"), self._first_unseen("places").alias("place")
         )
-        taste = (or_zero("seen") + PRIOR_TITLES * F.col("general")) / (F.col("seen_in_all") + PRIOR_TITLES)
-        return self._best(scored.withColumn("score", taste * F.col("within")))
+        familiar = lookup(next_places, self._charts, ["category", "place"], "inner")
+        unfamiliar = self._leading().where("NOT array_contains(categories, category)")
+        candidates = union_all([familiar, unfamiliar.withColumn("seen", F.lit(0))])
+        taste = F.expr(f"(seen + {PRIOR_TITLES} * general) / (seen_in_all + {PRIOR_TITLES})")
+        return self._best(candidates.withColumn("score", taste * F.col("within")))
 
     def popular(self) -> DataFrame:
         """The baseline: each customer's unseen titles with the most viewers."""
-        return self._best(self._unseen(self._leading()).withColumn("score", F.col("viewers")))
-
-    def hit_rate(self, lists: DataFrame, later_views: DataFrame) -> float | None:
-        """Of the customers who later watch a title new to them, the share with one on their list."""
-        of_known = lookup(later_views.select(*_PAIR).distinct(), self._totals, "customer_id", "semi")
-        checked = self._unseen(of_known).join(lists, _PAIR, "left")
-        customers = checked.groupBy("customer_id").agg(F.count("position").alias("hits"))
-        return customers.agg(F.avg(F.sign("hits"))).first()[0]
+        return self._best(self._leading().withColumn("score", F.col("viewers")))
+
+    def hit_rates(self, later_views: DataFrame, *lists: DataFrame) -> tuple[float | None, ...]:
+        """Of the customers who later watch a title new to them, the share with one on each list."""
+        watched = later_views.groupBy("customer_id").agg(F.collect_set("content_id").alias("later"))
+        new_titles = F.array_except("later", "titles").alias("new")
+        customers = watched.join(self._histories, "customer_id").select("customer_id", new_titles)
+        hits = []
+        for number, rows in enumerate(lists):
+            titles = F.collect_list("content_id").alias(f"list_{number}")
+            listed = rows.groupBy("customer_id").agg(titles)
+            customers = customers.join(listed, "customer_id", "left")
+            hits.append(f"avg(INT(arrays_overlap(new, list_{number}) IS TRUE))")
+        return tuple(customers.where("size(new) > 0").selectExpr(*hits).first())
 
     def _leading(self) -> DataFrame:
-        """As much of the overall chart as is sure to hold `k` titles that a customer hasn't seen."""
-        depth = F.expr(f"explode(sequence(1, seen_in_all + {self.k})) AS position")
-        return lookup(self._totals.select("customer_id", depth), self._charts, "position", "inner")
+        """The first `k` titles of the overall chart that each customer hasn't seen."""
+        next_positions = self._histories.select(
+            "customer_id",
+            F.size("positions").alias("seen_in_all"),
+            F.col("tastes.category").alias("categories"),
+            self._first_unseen("positions").alias("position"),
+        )
+        return lookup(next_positions, self._charts, "position", "inner")
 
-    def _unseen(self, pairs: DataFrame) -> DataFrame:
-        return pairs.join(self._seen, _PAIR, "left_anti")
+    def _first_unseen(self, ranks: str) -> Column:
+        deep_enough = F.sequence(F.lit(1), F.size(ranks) + self.k)
+        return F.explode(F.slice(F.array_except(deep_enough, ranks), 1, self.k))
 
     def _best(self, scored: DataFrame) -> DataFrame:
         best = top_k(scored, self.k, [F.desc("score"), "content_id"], per=["customer_id"])
         return best.select("customer_id", "position", "content_id", "score")
 
 
-def _charts(seen: DataFrame) -> DataFrame:
+def _charts(seen: DataFrame, titles: DataFrame) -> DataFrame:
     """Rank the titles by viewers: `position` overall and `place` in their category."""
-    titles = seen.groupBy("content_id", "category").agg(F.count("*").alias("viewers"))
-    ranked = with_running_total(titles, [F.desc("viewers"), "content_id"], "viewers")
+    audiences = seen.groupBy("content_id").agg(F.count("*").alias("viewers"))
+    entries = audiences.join(titles.select("content_id", "category"), "content_id")
+    ranked = with_running_total(entries, [F.desc("viewers"), "content_id"], "viewers")
     category = Window.partitionBy("category")
     in_category = F.sum("viewers").over(category)
     return ranked.withColumn("everyone", ranked.agg(F.sum("viewers")).scalar()).select(
-        *titles.columns,
-        "position",
+        *entries.columns,
+        F.col("position").cast("int"),
         F.row_number().over(category.orderBy("position")).alias("place"),
         (F.col("viewers") / in_category).alias("within"),
         (in_category / F.col("everyone")).alias("general"),
     )
+
+
+def _histories(ranked: DataFrame) -> DataFrame:
+    """Gather each customer's `titles`, their overall `positions`, and their places by category."""
+    together = ranked.repartition("customer_id")
+    per_category = together.groupBy("customer_id", "category").agg(
+        F.collect_list("content_id").alias("titles"),
+        F.collect_list("position").alias("positions"),
+        F.collect_list("place").alias("places"),
+    )
+    return per_category.groupBy("customer_id").agg(
+        *[F.flatten(F.collect_list(name)).alias(name) for name in ("titles", "positions")],
+        F.collect_list(F.struct("category", "places")).alias("tastes"),
+    )

@@ -19,6 +19,8 @@ MIN_TITLES, MIN_SHARE = 5, 0.6
 MIN_CUSTOMERS = 3
 KEYWORDS = 5
 
+_TOPIC = ["intent", "topic"]
+
 
 def intent_topics(searches: DataFrame, titles: DataFrame) -> DataFrame:
     """Give every query that went without a result a named `topic`, with that topic's demand.
@@ -35,19 +37,16 @@ def intent_topics(searches: DataFrame, titles: DataFrame) -> DataFrame:
     queries = materialize(demand.groupBy("query").agg(F.sum("searches").alias("searches")))
     labelled = materialize(_labelled(queries, demand, category_words(searches, titles), titles))
 
-    topic = ["intent", "topic"]
-    sizes = lookup(demand, labelled.select("query", *topic), "query").groupBy(*topic).agg(
+    asked = lookup(demand, labelled.select("query", *_TOPIC), "query")
+    sizes = asked.groupBy(*_TOPIC).agg(
         F.sum("searches").alias("topic_searches"),
         F.count_distinct("customer_id").alias("topic_customers"),
     )
-    described = labelled.join(sizes.join(_keywords(labelled, topic), topic, "left"), topic)
-    return described.select(
-        "query", "searches", *topic, "category", "topic_searches", "topic_customers", "topic_keywords"
-    )
+    return lookup(labelled, sizes.join(_keywords(labelled), _TOPIC, "left"), _TOPIC)
 
 
 def category_words(searches: DataFrame, titles: DataFrame) -> DataFrame:
-    """Learn from clicks which `word` means which `category`, and from how many clicks as `evidence`.
+    """Learn from clicks which `word` means which `category`, with their number as `evidence`.
 
     A word that is part of the clicked title's name only finds that title, and doesn't count. The
     words of a category's own name start with enough evidence to be taken at face value.
@@ -67,19 +66,23 @@ def category_words(searches: DataFrame, titles: DataFrame) -> DataFrame:
     return votes.withColumn("share", share).where(telling).select("word", "category", "evidence")
 
 
-def _labelled(queries: DataFrame, demand: DataFrame, meanings: DataFrame, titles: DataFrame) -> DataFrame:
-    spelled = materialize(search.with_variant_group(queries).select(*queries.columns, "canonical_query"))
-    askers = lookup(demand.drop("searches"), spelled, "query").groupBy("canonical_query").agg(
-        F.count_distinct("customer_id").alias("askers")
-    )
-    described = with_title_names(search.with_nearest_title(spelled, titles), titles)
-    described = lookup(described.join(_genres(queries, meanings), "query", "left"), askers, "canonical_query")
+def _labelled(
+    queries: DataFrame, demand: DataFrame, meanings: DataFrame, titles: DataFrame
+) -> DataFrame:
+    variants = search.with_variant_group(queries)
+    spelled = materialize(variants.select(*queries.columns, "canonical_query"))
+    asked = lookup(demand.drop("searches"), spelled, "query")
+    askers = asked.groupBy("canonical_query").agg(F.count_distinct("customer_id").alias("askers"))
+    matched = with_title_names(search.with_nearest_title(spelled, titles), titles)
+    read = matched.join(_genres(queries, meanings), "query", "left")
+    described = lookup(read, askers, "canonical_query")
 
     def label(intent: str, topic: Column) -> Column:
         return F.struct(F.lit(intent).alias("intent"), topic.alias("topic"))
 
+    not_found = F.format_string("%s titles not found", "category")
     chosen = (
-        F.when(F.isnotnull("content_id"), label("in_catalog", F.format_string("%s titles not found", "category")))
+        F.when(F.isnotnull("content_id"), label("in_catalog", not_found))
         .when(F.isnotnull("genre"), label("genre", F.format_string("More %s", "genre")))
         .when(F.col("askers") >= MIN_CUSTOMERS, label("missing_title", F.col("canonical_query")))
         .otherwise(label("long_tail", F.lit("Scattered requests")))
@@ -99,12 +102,12 @@ def _genres(queries: DataFrame, meanings: DataFrame) -> DataFrame:
     return best.selectExpr("query", "category AS genre")
 
 
-def _keywords(labelled: DataFrame, topic: list[str]) -> DataFrame:
+def _keywords(labelled: DataFrame) -> DataFrame:
     words = labelled.select("*", _each_word("query"))
-    usage = words.groupBy(*topic, "word").agg(F.sum("searches").alias("uses"))
-    leading = top_k(usage, KEYWORDS, [F.desc("uses"), "word"], per=topic)
+    usage = words.groupBy(*_TOPIC, "word").agg(F.sum("searches").alias("uses"))
+    leading = top_k(usage, KEYWORDS, [F.desc("uses"), "word"], per=_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    return leading.groupBy(*topic).agg(F.array_join(in_order, ", ").alias("topic_keywords"))
+    return leading.groupBy(*_TOPIC).agg(F.array_join(in_order, ", ").alias("topic_keywords"))
 
 
 def _each_word(text: Column | str) -> Column:

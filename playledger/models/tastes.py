@@ -42,14 +42,16 @@ def cluster_tastes(views: DataFrame, k: int = 6, seed: int = 0) -> TasteClusters
     )
 
     if names:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(customers)
+        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+        model = k_means.fit(customers)
         assigned = model.transform(customers)
     else:
         assigned = customers.withColumn("cluster", F.lit(0))
     members, means = _without_empty_clusters(assigned, k)
+    mean_profile = F.map_from_arrays(categories, "mean").alias("mean_profile")
     return TasteClusters(
         members.select("customer_id", "views", "cluster", "distance"),
-        means.select("cluster", "size", F.map_from_arrays(categories, "mean").alias("mean_profile")),
+        means.select("cluster", "size", mean_profile),
     )
 
 

@@ -22,7 +22,8 @@ def learn_title_vectors(views: DataFrame, dimensions: int = 16, seed: int = 0) -
     both_ways = title_transitions(views).selectExpr(
         "stack(2, source, target, target, source) AS (content_id, context_id)", "weight"
     )
-    counts = materialize(both_ways.groupBy("content_id", "context_id").agg(F.sum("weight").alias("weight")))
+    neighbours = both_ways.groupBy("content_id", "context_id")
+    counts = materialize(neighbours.agg(F.sum("weight").alias("weight")))
     totals = counts.groupBy("content_id").agg(F.sum("weight").alias("plays"))
     numbered = measured(with_running_total(totals, ["content_id"], "plays"))
     all_plays = numbered.agg(F.sum("plays")).first()[0]
@@ -38,7 +39,9 @@ def learn_title_vectors(views: DataFrame, dimensions: int = 16, seed: int = 0) -
     ratings = cells.select("user", "item", evidence.alias("rating"))
 
     blocks = max(counts.rdd.getNumPartitions(), 2)
-    factorizer = ALS(rank=dimensions, implicitPrefs=True, alpha=10, regParam=0.5, maxIter=8, seed=seed)
+    factorizer = ALS(
+        rank=dimensions, implicitPrefs=True, alpha=10, regParam=0.5, maxIter=8, seed=seed
+    )
     factors = factorizer.setNumBlocks(blocks).fit(ratings.where("rating > 0")).userFactors
     length = F.expr("sqrt(aggregate(features, 0D, (total, x) -> total + DOUBLE(x) * x))")
     sized = factors.withColumn("length", length).where("length > 0")

@@ -89,7 +89,7 @@ def merge_deliveries(current: DataFrame, deliveries: DataFrame, master: Master)
         .when(F.col("new") != F.col("old"), "updated")
         .otherwise("unchanged")
     )
-    merged = paired.select(F.coalesce("new", "old").alias("row"), action.alias("action"), "delivery_id")
+    merged = paired.withColumns({"row": F.coalesce("new", "old"), "action": action})
     return merged.select("row.*", "action", "delivery_id")
 
 

@@ -21,18 +21,34 @@ def per_feed(build: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS)
     return union_all(build(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
 
 
+def in_one_row(*totals: DataFrame) -> DataFrame:
+    """Set the columns of several one-row frames side by side."""
+    stacked = union_all(totals)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: str = "true"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    where: str = "true",
 ) -> DataFrame:
-    """Join `rows`, in which one `key` may be very frequent, to a `table` with few rows per key.
+    """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
     There is no broadcast hint, because such tables grow: Spark broadcasts them while they measure
-    below `spark.sql.autoBroadcastJoinThreshold`, and shuffles beyond it. In a shuffle, adaptive
-    execution splits a hot key over many tasks, but only if no later step relies on the join's
-    partitioning. Joining on a throwaway copy of the key makes sure that none can.
+    below `spark.sql.autoBroadcastJoinThreshold`, and shuffles beyond it. Adaptive execution then
+    splits a hot key over many tasks, but only if the join shares its partitioning with no step
+    before or after it. A hash of the key in the condition sees to that, and speeds up the sort.
     """
-    probes, entries = rows.selectExpr("*", f"{key} AS _probe"), table.withColumnRenamed(key, "_entry")
-    return probes.join(entries, F.expr(f"_probe = _entry AND ({where})"), how).drop("_probe", "_entry")
+    renamed = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
+    entries = table.withColumnsRenamed(renamed)
+    conditions = [
+        f"{_fingerprint(renamed)} = {_fingerprint(renamed.values())}",
+        *[f"{key} = {entry}" for key, entry in renamed.items()],
+        f"({where})",
+    ]
+    return rows.join(entries, F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,3 +64,9 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.selectExpr(*[f"{key} AS _other_{key}" for key in keys])
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+
+
+def _fingerprint(columns: Iterable[str]) -> str:
+    """SQL for a hash of the columns' text, so that equal numbers of different widths agree."""
+    texts = ", ".join(f"string({column})" for column in columns)
+    return f"xxhash64({texts})"

@@ -39,8 +39,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = lookup(edges, least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low")
-    return moved.distinct()
+    moved = ["IF(low = least, high, low) AS high", "least AS low"]
+    return lookup(edges, least, "high").selectExpr(*moved).distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:

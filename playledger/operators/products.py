@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from playledger.functions.measures import round_half_up, total_minutes
 from playledger.functions.text import normalized
 from playledger.functions.times import month_label, month_start
-from playledger.operators.frames import lookup
+from playledger.operators.frames import lookup, union_all
 from playledger.operators.snapshot import customer_snapshot
 from playledger.schemas import (
     DATE,
@@ -90,6 +90,10 @@ class ProductInputs(NamedTuple):
     subscribers: DataFrame
     titles: DataFrame
 
+    def accepted(self, feed: Feed) -> DataFrame:
+        """The accepted events of one feed."""
+        return {WATCH.name: self.views, SEARCH.name: self.searches}[feed.name]
+
 
 @dataclass(frozen=True)
 class Product:
@@ -99,6 +103,7 @@ class Product:
         key: identifies a row, and is the sort order of the export.
         feeds: the feeds that it summarizes.
         event_count: the column that sums to the number of events behind it.
+        additive: whether all columns but the key are sums, so that new events can be added on.
     """
 
     name: str
@@ -107,12 +112,18 @@ class Product:
     feeds: tuple[Feed, ...]
     event_count: str
     build: Callable[[ProductInputs], DataFrame]
+    additive: bool = False
 
     @property
     def daily(self) -> bool:
         """Whether a date's rows depend on that date's events alone."""
         return "event_date" in self.key
 
+    def add_up(self, *parts: DataFrame) -> DataFrame:
+        """Combine builds of an additive product that share no event."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        return union_all(parts).groupBy(*self.key).agg(*sums)
+
 
 CUSTOMER_SNAPSHOT = Product(
     name="customer_snapshot",
@@ -177,6 +188,7 @@ MONTHLY_SEARCH_TRENDS = Product(
     feeds=(SEARCH,),
     event_count="searches",
     build=lambda inputs: monthly_search_trends(inputs.searches),
+    additive=True,
 )
 
 PRODUCTS = (CUSTOMER_SNAPSHOT, CONTENT_KPIS, SEARCH_TRENDS, MONTHLY_SEARCH_TRENDS)

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.session import materialize
 
 
+def groups_of(*keys: str) -> WindowSpec:
+    """A window over many small groups.
+
+    Spark sorts by the first eight bytes of the leading key, and compares whole rows only on a tie.
+    Dates and ids with a common prefix nearly always tie; a hash of the keys hardly ever does.
+    """
+    return Window.partitionBy(F.hash(*keys), *keys)
+
+
 def top_k(
     rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -19,7 +28,8 @@ def top_k(
     the shuffle. Spark does so for `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
     candidates = rows if per else rows.orderBy(*order).limit(k)
-    position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    groups = groups_of(*per) if per else Window.partitionBy()
+    position = F.row_number().over(groups.orderBy(*order))
     return candidates.withColumn("position", position).where(f"position <= {k:d}")
 
 
@@ -29,7 +39,8 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: st
     Rows are cut into ranges that are summed separately. Only one row per range meets in a single
     task, to find where each range starts.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order)
+    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.sum(value).alias("total"))
     so_far = Window.orderBy("_range")
     starts = sizes.select(

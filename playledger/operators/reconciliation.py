@@ -38,3 +38,23 @@ def outcomes_per_day(classified: DataFrame) -> DataFrame:
         F.count_if(F.isnull("rejection_reason")).alias("accepted"),
         F.count("rejection_reason").alias("quarantined"),
     )
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two versions of a table as multisets of whole rows, in one shuffle.
+
+    Returns one row of counts, in which a changed row is both removed and added.
+    """
+    sides = union_all(
+        [before.withColumn("_after", F.lit(False)), after.withColumn("_after", F.lit(True))]
+    )
+    copies = sides.groupBy(*before.columns).agg(
+        F.count_if(~F.col("_after")).alias("_old"), F.count_if("_after").alias("_new")
+    )
+    counts = {
+        "rows_before": "_old",
+        "rows_after": "_new",
+        "removed_rows": "greatest(_old - _new, 0)",
+        "added_rows": "greatest(_new - _old, 0)",
+    }
+    return copies.agg(*[or_zero(F.sum(F.expr(sql))).alias(name) for name, sql in counts.items()])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import interval, time_slot
 from playledger.operators.frames import union_all
+from playledger.operators.ranking import groups_of
 
 _SLOT = timedelta(minutes=10)
 
@@ -29,22 +30,25 @@ def consecutive_pairs(
     slotted = events.where(F.isnotnull(time)).select(
         *per, time_slot(F.col(time), _SLOT).alias("slot"), F.struct(time, *details).alias("later")
     )
-    in_slot = Window.partitionBy(*per, "slot").orderBy("later")
+    in_slot = groups_of(*per, "slot").orderBy("later")
     linked = slotted.withColumns(
         {"earlier": F.lag("later").over(in_slot), "closes": F.lead("slot").over(in_slot).isNull()}
     )
-    over_slots = Window.partitionBy(*per).orderBy("slot", "closes")
-    bridges = (
-        linked.where("earlier IS NULL OR closes")
-        .withColumn("earlier", F.when(F.isnull("earlier"), F.lag("later").over(over_slots)))
-    )
+    over_slots = groups_of(*per).orderBy("slot", "closes")
+    from_slot_before = F.when(F.isnull("earlier"), F.lag("later").over(over_slots))
+    bridges = linked.where("earlier IS NULL OR closes").withColumn("earlier", from_slot_before)
     return linked.unionByName(bridges).where("earlier IS NOT NULL").select(*per, "earlier", "later")
 
 
 def with_next_time(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], since: str, time: str, within: timedelta
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    since: str,
+    time: str,
+    within: timedelta,
 ) -> DataFrame:
-    """Give each probe the earliest `time` among events with its keys, from `since` to `within` later.
+    """Give each probe the first `time` of an event with its keys, from `since` to `within` later.
 
     It is null without such an event. Probes and events are sorted together instead of joined, so
     the work doesn't grow with the number of pairs.
@@ -55,7 +59,7 @@ def with_next_time(
         *keys, time, _slots(F.col(time) - interval(within), F.col(time), width).alias("_slot")
     )
     backwards = (
-        Window.partitionBy(*keys, "_slot")
+        groups_of(*keys, "_slot")
         .orderBy(F.coalesce(since, time).desc(), F.isnull(time))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -66,7 +70,12 @@ def with_next_time(
 
 
 def join_following(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], since: str, time: str, within: timedelta
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    since: str,
+    time: str,
+    within: timedelta,
 ) -> DataFrame:
     """Join each probe to all events with its keys whose `time` is from `since` to `within` later.
 

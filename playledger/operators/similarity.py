@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from playledger.operators.ranking import top_k
 
+_PAIR = ["content_id", "other_content_id"]
+
 
 def shared_viewers(audiences: DataFrame, block_size: int = 2_000_000) -> DataFrame:
     """Count exactly how many customers each two titles share, given distinct customers per title.
@@ -40,8 +42,9 @@ def shared_viewers(audiences: DataFrame, block_size: int = 2_000_000) -> DataFra
             cells.append((np.full(len(others), title), others, row[others]))
             held += len(others)
             if held >= block_size or title == len(names) - 1:
-                left, right, counts = map(np.concatenate, zip(*cells))
-                yield pa.record_batch({"a": names.take(left), "b": names.take(right), "n": counts})
+                left, right, viewers = map(np.concatenate, zip(*cells))
+                columns = [names.take(left), names.take(right), viewers]
+                yield pa.record_batch(columns, [*_PAIR, "viewers"])
                 cells, held = [], 0
 
     def multiply_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +61,9 @@ def shared_viewers(audiences: DataFrame, block_size: int = 2_000_000) -> DataFra
     baskets = audiences.groupBy("customer_id").agg(
         F.sort_array(F.collect_list("content_id")).alias("titles")
     )
-    partial = baskets.select("titles").mapInArrow(multiply_in_blocks, "a STRING, b STRING, n BIGINT")
-    return partial.groupBy("a", "b").sum("n").toDF("content_id", "other_content_id", "shared_viewers")
+    counts = "content_id STRING, other_content_id STRING, viewers BIGINT"
+    per_block = baskets.select("titles").mapInArrow(multiply_in_blocks, counts)
+    return per_block.groupBy(*_PAIR).agg(F.sum("viewers").alias("shared_viewers"))
 
 
 def nearest_titles(vectors: DataFrame, k: int, block_size: int = 2_048) -> DataFrame:

@@ -43,6 +43,12 @@ def customer_snapshot(subscribers: DataFrame, views: DataFrame, searches: DataFr
     return snapshot_from_tallies(subscribers, tally(views, footprints(views), searches))
 
 
+def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
+    """The snapshot without searches and distinct counts, which cause most of its cost."""
+    profile = snapshot_from_tallies(subscribers, _watching(views).to(TALLY_SCHEMA))
+    return profile.drop("sessions", "unique_titles", "searches", "search_clicks", "last_search_at")
+
+
 def footprints(views: DataFrame) -> DataFrame:
     """List each customer's distinct sessions and distinct titles, one of the two per row."""
     either = "stack(2, session_id, NULL, NULL, content_id) AS (session_id, content_id)"
@@ -55,12 +61,6 @@ def tally(views: DataFrame, new_footprints: DataFrame, searches: DataFrame) -> D
     Distinct counts add up only if each session and title is in `new_footprints` just once, over
     all the tallies that are later combined.
     """
-    watching = views.groupBy("customer_id", "category").agg(
-        F.count("*").alias("view_events"),
-        total_minutes().alias("minutes"),
-        F.sum("completion_ratio").alias("completion"),
-        F.max("event_ts").alias("last_watch_at"),
-    )
     breadth = new_footprints.groupBy("customer_id").agg(
         F.count("session_id").alias("sessions"), F.count("content_id").alias("unique_titles")
     )
@@ -69,7 +69,7 @@ def tally(views: DataFrame, new_footprints: DataFrame, searches: DataFrame) -> D
         F.count_if("clicked").alias("search_clicks"),
         F.max("search_ts").alias("last_search_at"),
     )
-    return union_all([watching, breadth, searching])
+    return union_all([_watching(views), breadth, searching])
 
 
 def combine_tallies(*tallies: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def combine_tallies(*tallies: DataFrame) -> DataFrame:
 
 
 def snapshot_from_tallies(subscribers: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Give every subscriber a snapshot row, from tallies that hold each of their categories once."""
+    """Give every subscriber a snapshot row, from tallies that hold each category of theirs once."""
     preference = F.when(F.col("view_events") > 0, category_preference(F.col("minutes")))
     totals = tallies.groupBy("customer_id").agg(*_combined(), F.min(preference).alias("favorite"))
     watch_minutes = round_half_up(or_zero("minutes"), 2)
@@ -96,6 +96,15 @@ def snapshot_from_tallies(subscribers: DataFrame, tallies: DataFrame) -> DataFra
     )
 
 
+def _watching(views: DataFrame) -> DataFrame:
+    return views.groupBy("customer_id", "category").agg(
+        F.count("*").alias("view_events"),
+        total_minutes().alias("minutes"),
+        F.sum("completion_ratio").alias("completion"),
+        F.max("event_ts").alias("last_watch_at"),
+    )
+
+
 def _combined() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in _ADDED_UP.names]
     return sums + [F.max(name).alias(name) for name in _LATEST.names]

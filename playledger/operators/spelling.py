@@ -6,9 +6,11 @@ are never compared all against all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.ranking import groups_of
+
 
 def near_names(texts: DataFrame, text: str, names: DataFrame, name: str, edits: int) -> DataFrame:
     """Join `texts` to the `names` at most `edits` away, adding their `distance`.
@@ -37,7 +39,8 @@ def near_names(texts: DataFrame, text: str, names: DataFrame, name: str, edits:
         return rows.withColumn("_length", F.length(column)).withColumn("_key", keys).drop("_length")
 
     candidates = keyed(texts, text, sought).join(keyed(names, name, offered), "_key").drop("_key")
-    return candidates.withColumn("distance", F.levenshtein(text, name, edits)).where("distance >= 0")
+    compared = candidates.withColumn("distance", F.levenshtein(text, name, edits))
+    return compared.where("distance >= 0")
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .selectExpr("text", "explode(sequence(1, length(text))) AS dropped")
         .selectExpr("text", "dropped", "overlay(text, '', dropped, 1) AS rest")
     )
-    least_alike = F.min("text").over(Window.partitionBy("rest", "dropped"))
+    least_alike = F.min("text").over(groups_of("rest", "dropped"))
     substitutions = shortened.select("text", least_alike.alias("other")).where("text <> other")
     deletions = shortened.join(texts.toDF("rest"), "rest", "left_semi")
     return substitutions.unionByName(deletions.selectExpr("text", "rest AS other"))

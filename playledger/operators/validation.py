@@ -95,7 +95,8 @@ def classify(
 
     rules = dict(policy.rules)
     if strict:
-        rules[MISSING_REQUIRED_FIELD] = " OR ".join(f"{name} IS NULL" for name in feed.strict_fields)
+        nulls = [f"{name} IS NULL" for name in feed.strict_fields]
+        rules[MISSING_REQUIRED_FIELD] = " OR ".join(nulls)
     branches = " ".join(f"WHEN {broken} THEN '{reason}'" for reason, broken in rules.items())
     ratios = policy.ratios.items()
     return enriched.selectExpr("*", f"CASE {branches} END AS rejection_reason").selectExpr(

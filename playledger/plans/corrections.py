@@ -20,7 +20,9 @@ from playledger.session import materialize, side_by_side
 from playledger.sources.silver import ACCEPTED, QUARANTINED
 
 
-def restate_catalog(store: Store, masters: Masters, options: RunOptions = DEFAULT_OPTIONS) -> Report:
+def restate_catalog(
+    store: Store, masters: Masters, options: RunOptions = DEFAULT_OPTIONS
+) -> Report:
     """Bring stored events in line with a corrected catalog, and publish the result.
 
     Only dates that hold an event with outdated title data are rewritten. Their events are judged

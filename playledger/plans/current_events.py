@@ -1,4 +1,4 @@
-"""One current row per event over all days, for consumers that must not count a resent play twice."""
+"""One current row per event over all days, for readers that mustn't count a resent play twice."""
 
 from __future__ import annotations
 

@@ -44,7 +44,9 @@ def store_with_history(
     return store
 
 
-def daily_incremental_load(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def daily_incremental_load(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
     """Load one day of CSV logs, by default the first, on top of the history; give its counts."""
     tables = SourceTables(spark, data_dir)
     store = store_with_history(tables)
@@ -135,7 +137,7 @@ def scheduled_catchup(spark: SparkSession, data_dir: str, missed: int = 3) -> Da
     tables = SourceTables(spark, data_dir)
     due = _logged_dates(tables)
     store = store_with_history(tables, due[: max(len(due) - missed, 0)])
-    runs_before = store.runs.last_release()["number"]
+    runs_before = store.runs.last_release().number
     catch_up(_loader(store, tables), due, pause=timedelta(seconds=1))
 
     caught_up = store.runs.reports().where(F.col("number") > runs_before)
@@ -183,7 +185,7 @@ def gated_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to release all dates; give the gate's checks from the report, whether or not they pass."""
+    """Try to release all dates; give the gate's checks from the report, passed or not."""
     tables = SourceTables(spark, data_dir)
     store = Store(spark, new_folder(spark, "store"))
     try:
@@ -216,7 +218,8 @@ def _ones(rows: DataFrame) -> DataFrame:
 def _totals_per_date(**amounts: DataFrame) -> DataFrame:
     """Sum frames of a date and an amount into one row per date and one column per frame."""
     stacked = union_all(frame.toDF("event_date", name) for name, frame in amounts.items())
-    return stacked.groupBy("event_date").agg(*[or_zero(F.sum(name)).alias(name) for name in amounts])
+    totals = [or_zero(F.sum(name)).alias(name) for name in amounts]
+    return stacked.groupBy("event_date").agg(*totals)
 
 
 def _per_table(store: Store, *date_measures: Column) -> DataFrame:

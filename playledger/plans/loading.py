@@ -24,7 +24,7 @@ from playledger.plans.runs import FAIL, LOAD_MODES, Mode, Report, Run
 from playledger.plans.store import Store
 from playledger.schemas import Feed
 from playledger.session import side_by_side
-from playledger.sources.csv_logs import header_verdicts, typed_rows
+from playledger.sources.csv_logs import files_in, header_verdicts, typed_rows
 from playledger.sources.parquet import ParquetTable
 
 
@@ -90,12 +90,12 @@ class Loader:
 
 
 def land_csv(store: Store, feed: Feed, lines: DataFrame) -> DataFrame:
-    """Land the compatible files among headed `lines` in bronze, and return the refused ones.
+    """Land the compatible files among numbered `lines` in bronze, and return the refused ones.
 
     Unlike a load, this takes a date's sound files even if others are refused, and stops at bronze.
     It replaces the dates that get rows, and keeps the refusals under `<root>/refused_files`.
     """
-    refused = header_verdicts(lines, feed).where("NOT compatible")
+    refused = header_verdicts(files_in(lines), feed).where("NOT compatible")
     path = f"{store.root}/refused_files/{feed.name}"
     refusals = ParquetTable(store.spark, path, refused.schema, ["event_date"])
     days = {"event_date": dates_in(lines)}

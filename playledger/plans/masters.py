@@ -36,7 +36,8 @@ def admit_deliveries(deliveries: DataFrame, master: Master, folder: str) -> Data
     saved(sound_rows(deliveries, master, verdicts), f"{folder}/rows")
     causes = [F.when(F.col(fault) > 0, fault) for fault in ("repeated_keys", "incomplete_rows")]
     failed = verdicts.where(F.col("status") == FAILED)
-    failed.withColumn("cause", F.concat_ws(",", *causes)).write.json(f"{folder}/failed", "overwrite")
+    explained = failed.withColumn("cause", F.concat_ws(",", *causes))
+    explained.write.json(f"{folder}/failed", "overwrite")
     return verdicts
 
 
@@ -56,7 +57,8 @@ class StoredMaster:
         self._table.overwrite(checked(rows, self.master))
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
-        """Apply the sound deliveries, writing only what changes; return every row with its action."""
-        merged = materialize(merge_deliveries(self._table.read_for_update(), deliveries, self.master))
+        """Apply the sound deliveries, writing only changes; return every row with its action."""
+        current = self._table.read_for_update()
+        merged = materialize(merge_deliveries(current, deliveries, self.master))
         self._table.upsert(merged.where("action <> 'unchanged'"))
         return merged

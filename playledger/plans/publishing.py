@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.functions.times import on_dates
-from playledger.operators.frames import per_feed
+from playledger.operators.frames import per_feed, union_all
 from playledger.operators.products import Product, ProductInputs
 from playledger.operators.reconciliation import COUNTS, reconcile
 from playledger.operators.validation import Masters
 from playledger.plans.gate import GateFailed, nonempty_checks, reconciliation_checks
 from playledger.plans.raw_logs import DayFault
-from playledger.plans.runs import FAIL, LOAD_MODES, PASS, Mode, Report, Run
+from playledger.plans.runs import FAIL, LOAD_MODES, Mode, Release, Report, Run
 from playledger.plans.store import Store, standby_slot
-from playledger.schemas import SEARCH, WATCH, Feed
+from playledger.schemas import FEEDS, TITLES, Feed
 from playledger.session import side_by_side
 from playledger.sources.exports import write_export
 from playledger.sources.parquet import no_rows
@@ -60,13 +60,11 @@ def publish(
     Raises:
         GateFailed: a check failed. The report is stored, and no product or export has changed.
     """
-    earlier = store.published_slots()
-    base = {} if run.mode is Mode.FULL_RELOAD else earlier
-    jobs = [partial(_ledger, store, run)]
-    jobs += [partial(_stage, store, run, masters, p, base.get(p.name)) for p in store.products]
-    ledger, *staged = side_by_side(store.spark, call, jobs)
-    slots = {product.name: slot for product, (slot, _) in zip(store.products, staged)}
-    sizes = {product.name: size for product, (_, size) in zip(store.products, staged)}
+    candidate = _Candidate(store, run, masters)
+    builds = [partial(candidate.stage, product) for product in store.products]
+    jobs = [*builds, candidate.ledger, candidate.stage_catalog]
+    *staged, ledger, _ = side_by_side(store.spark, call, jobs)
+    sizes = {product.name: size for product, size in zip(store.products, staged)}
 
     checks = reconciliation_checks(run.feeds, ledger)
     if options.require_rows:
@@ -81,77 +79,103 @@ def publish(
         raise GateFailed(store.runs.finish(run, FAIL, **evidence))
 
     if options.export:
-        side_by_side(store.spark, lambda p: _export(store, p, slots[p.name]), store.products)
-    report = store.runs.finish(run, PASS, **evidence, slots=slots, done_dates=_done(store, run))
-    if run.mode is Mode.FULL_RELOAD and earlier:
-        side_by_side(store.spark, lambda p: _truncate(store, p, earlier[p.name]), store.products)
+        side_by_side(store.spark, candidate.export, store.products)
+    report = store.runs.release(run, candidate.release(), **evidence)
+    if run.mode is Mode.FULL_RELOAD:
+        side_by_side(store.spark, candidate.empty_earlier_slot, store.products)
     return report
 
 
-def _ledger(store: Store, run: Run) -> list[dict[str, Any]]:
-    """Reconcile the stored bronze and silver rows; one entry per feed and date of the run."""
-
-    def balance(feed: Feed) -> DataFrame:
-        raw = store.bronze(feed).read({"event_date": run.dates})
-        return reconcile(raw, store.silver(feed).read(run.dates), feed.id_column)
-
-    rows = per_feed(balance, [store.feeds[name] for name in run.feeds]).collect()
-    found = {(row.feed, row.event_date): row.asDict() for row in rows}
-    empty_day = {**dict.fromkeys(COUNTS, 0), "reconciles": True}
-    return [
-        found.get((feed, day), {"feed": feed, "event_date": day, **empty_day})
-        for feed in run.feeds
-        for day in run.dates
-    ]
-
-
-def _stage(
-    store: Store, run: Run, masters: Masters, product: Product, base: str | None
-) -> tuple[str, dict[str, int]]:
-    """Bring a product up to date without touching its published slot; return slot and size.
-
-    `base` is the slot whose rows still hold outside the run's dates and feeds. With one, a daily
-    product is recomputed for the run's dates only, and a product of other feeds stays where it is.
-    """
-    slot = standby_slot(store.published_slots().get(product.name))
-    if base and not any(feed.name in run.feeds for feed in product.feeds):
-        return base, _size(store, product, base)
-    if base and product.daily:
-        other_dates = store.gold(product, base).read().where(~on_dates(run.dates))
-        rows = other_dates.unionByName(product.build(_inputs(store, masters, run.dates)))
-    else:
-        rows = product.build(_inputs(store, masters, None))
-    store.before_write(f"gold/{product.name}")
-    store.gold(product, slot).overwrite(rows)
-    return slot, _size(store, product, slot)
-
-
-def _inputs(store: Store, masters: Masters, dates: Sequence[date] | None) -> ProductInputs:
-    views, searches = (store.silver(feed).accepted(dates) for feed in (WATCH, SEARCH))
-    return ProductInputs(views, searches, *masters)
-
-
-def _size(store: Store, product: Product, slot: str) -> dict[str, int]:
-    events = F.col(product.event_count)
-    measures = (
-        F.count("*").alias("row_count"),
-        or_zero(F.sum(events)).alias("events"),
-        F.count_if(events > 0).alias("rows_with_events"),
-    )
-    return store.gold(product, slot).read().agg(*measures).first().asDict()
-
-
-def _export(store: Store, product: Product, slot: str) -> None:
-    store.before_write(f"exports/{product.name}")
-    write_export(store.gold(product, slot).read(), store.export_path(product), product.key)
-
-
-def _truncate(store: Store, product: Product, slot: str) -> None:
-    store.gold(product, slot).overwrite(no_rows(store.spark, product.schema))
-
-
-def _done(store: Store, run: Run) -> list[date]:
-    """The dates that count as loaded once `run` is released."""
-    before = set() if run.mode is Mode.FULL_RELOAD else store.runs.done_dates()
-    complete = run.mode in LOAD_MODES and set(run.feeds) == set(store.feeds)
-    return sorted(before.union(run.dates if complete else ()))
+class _Candidate:
+    """The release that a run would make. It is built in the standby slots, unseen by readers."""
+
+    def __init__(self, store: Store, run: Run, masters: Masters) -> None:
+        self.store = store
+        self.run = run
+        self.masters = masters
+        self._earlier = store.runs.last_release()
+        # What still holds outside the run's dates and feeds.
+        self._base = Release() if run.mode is Mode.FULL_RELOAD else self._earlier
+        names = [TITLES.name, *(product.name for product in store.products)]
+        self._slots = {name: standby_slot(self._earlier.slots.get(name)) for name in names}
+        for product in filter(self._is_unaffected, store.products):
+            self._slots[product.name] = self._base.slots[product.name]
+        self._of_run = self._inputs(run.dates)
+
+    def stage(self, product: Product) -> dict[str, int]:
+        """Bring a product up to date, and measure it as stored."""
+        table = self.store.gold(product, self._slots[product.name])
+        if not self._is_unaffected(product):
+            rows = self._rows(product)
+            self.store.before_write(f"gold/{product.name}")
+            table.overwrite(rows)
+        events = F.col(product.event_count)
+        size = table.read().agg(
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(events)).alias("events"),
+            F.count_if(events > 0).alias("rows_with_events"),
+        )
+        return size.first().asDict()
+
+    def stage_catalog(self) -> None:
+        """Keep the titles with the release, so that reports on it need nothing else."""
+        self.store.catalog(self._slots[TITLES.name]).overwrite(self.masters.titles)
+
+    def ledger(self) -> list[dict[str, Any]]:
+        """Reconcile the stored bronze and silver rows; one entry per feed and date of the run."""
+        store, run = self.store, self.run
+
+        def balance(feed: Feed) -> DataFrame:
+            raw = store.bronze(feed).read({"event_date": run.dates})
+            outcomes = [self._of_run.accepted(feed), store.silver(feed).quarantined(run.dates)]
+            return reconcile(raw, union_all(outcomes), feed.id_column)
+
+        rows = per_feed(balance, [store.feeds[name] for name in run.feeds]).collect()
+        found = {(row.feed, row.event_date): row.asDict() for row in rows}
+        empty_day = {**dict.fromkeys(COUNTS, 0), "reconciles": True}
+        return [
+            found.get((feed, day), {"feed": feed, "event_date": day, **empty_day})
+            for feed in run.feeds
+            for day in run.dates
+        ]
+
+    def export(self, product: Product) -> None:
+        """Replace a product's CSV export by its staged rows."""
+        self.store.before_write(f"exports/{product.name}")
+        rows = self.store.gold(product, self._slots[product.name]).read()
+        write_export(rows, self.store.export_path(product), product.key)
+
+    def release(self) -> Release:
+        """Describe the store as it is once the run is released."""
+        run, base = self.run, self._base
+        complete = run.mode in LOAD_MODES and set(run.feeds) == set(self.store.feeds)
+        done = base.done_dates.union(run.dates if complete else ())
+        return Release(run.number, self._slots, base.held_dates.union(run.dates), done)
+
+    def empty_earlier_slot(self, product: Product) -> None:
+        """Discard the rows of the release before, once readers have been switched away from it."""
+        if slot := self._earlier.slots.get(product.name):
+            self.store.gold(product, slot).overwrite(no_rows(self.store.spark, product.schema))
+
+    def _is_unaffected(self, product: Product) -> bool:
+        loaded = any(feed.name in self.run.feeds for feed in product.feeds)
+        return product.name in self._base.slots and not loaded
+
+    def _rows(self, product: Product) -> DataFrame:
+        """Build a product, reading the silver rows of other dates only where it can't be helped."""
+        held, dates = self._base.held_dates, self.run.dates
+        if held.issubset(dates):
+            return product.build(self._of_run)
+        if slot := self._base.slots.get(product.name):
+            published = self.store.gold(product, slot).read()
+            if product.daily:
+                return published.where(~on_dates(dates)).unionByName(product.build(self._of_run))
+            if product.additive and held.isdisjoint(dates):
+                return product.add_up(published, product.build(self._of_run))
+        return product.build(self._inputs(None, product.feeds))
+
+    def _inputs(self, dates: Sequence[date] | None, feeds: Sequence[Feed] = FEEDS) -> ProductInputs:
+        def accepted(feed: Feed) -> DataFrame:
+            return self.store.silver(feed).accepted(dates if feed in feeds else [])
+
+        return ProductInputs(*side_by_side(self.store.spark, accepted, FEEDS), *self.masters)

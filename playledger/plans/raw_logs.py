@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.times import on_dates
 from playledger.operators.frames import union_all
 from playledger.schemas import Feed
-from playledger.sources.csv_files import read_lines
-from playledger.sources.csv_logs import header_verdicts, typed_rows
+from playledger.sources.csv_files import RawFolder
+from playledger.sources.csv_logs import files_in, header_verdicts, typed_rows
 
 MISSING_FEED, SCHEMA_MISMATCH = "missing_feed", "schema_mismatch"
 
@@ -57,23 +56,32 @@ class TypedLogs:
 
 @dataclass(frozen=True)
 class CsvLogs:
-    """Logs as CSV text. Each date needs files of every feed, all with compatible headers."""
+    """Logs as CSV text. Each date needs files of every feed, all with compatible headers.
 
-    lines: Callable[[Feed, Sequence[date]], DataFrame]
+    Attributes:
+        headers: gives each file of a feed and some dates its `header`.
+        rows: types the records of a feed and some dates.
+    """
+
+    headers: Callable[[Feed, Sequence[date]], DataFrame]
+    rows: Callable[[Feed, Sequence[date]], DataFrame]
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, raw: str) -> CsvLogs:
-        """Take the files in the daily folders under `raw`."""
-        return cls(partial(read_lines, spark, raw))
+    def in_folder(cls, raw: RawFolder) -> CsvLogs:
+        """Take the files in the daily folders."""
+        return cls(raw.headers, raw.rows)
 
     @classmethod
     def in_tables(cls, lines: Callable[[Feed], DataFrame]) -> CsvLogs:
-        """Take one table of headed lines per feed."""
-        return cls(lambda feed, dates: lines(feed).where(on_dates(dates)))
+        """Take one table of numbered lines per feed."""
+        return cls(
+            headers=lambda feed, dates: files_in(lines(feed).where(on_dates(dates))),
+            rows=lambda feed, dates: typed_rows(lines(feed).where(on_dates(dates)), feed),
+        )
 
     def faults(self, feeds: Sequence[Feed], dates: Sequence[date]) -> list[DayFault]:
         """Find the dates on which a feed has no file, or a file that must be refused."""
-        files = union_all(header_verdicts(self.lines(feed, dates), feed) for feed in feeds)
+        files = union_all(header_verdicts(self.headers(feed, dates), feed) for feed in feeds)
         refusal = F.when(~F.col("compatible"), F.concat_ws(": ", "file_name", "verdict"))
         days = files.groupBy("event_date", "feed").agg(
             F.count(refusal).alias("refused"), F.min(refusal).alias("example")
@@ -89,7 +97,3 @@ class CsvLogs:
                     detail = f"{found.refused} refused, such as {found.example}"
                     faults.append(DayFault(day, feed.name, SCHEMA_MISMATCH, detail))
         return faults
-
-    def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
-        """Type the lines of these dates."""
-        return typed_rows(self.lines(feed, dates), feed)

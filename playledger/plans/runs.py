@@ -6,8 +6,8 @@ products through the latest such report, so they never see a mix of two runs or
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from enum import StrEnum
 from typing import Any
@@ -31,6 +31,8 @@ REPORT_SCHEMA = """
 
 Report = dict[str, Any]
 
+_DATE_SETS = ("held_dates", "done_dates")
+
 
 class Mode(StrEnum):
     """Why a run changes the store."""
@@ -67,6 +69,23 @@ class Run:
         return same_ground and self.mode in (*LOAD_MODES, other.mode)
 
 
+@dataclass(frozen=True)
+class Release:
+    """What readers see after a run has passed its gate. The defaults stand for an empty store.
+
+    Attributes:
+        number: the run that made it.
+        slots: where each gold table is.
+        held_dates: the dates that any feed has been loaded for.
+        done_dates: the dates that all feeds have been loaded for together.
+    """
+
+    number: int = 0
+    slots: Mapping[str, str] = field(default_factory=dict)
+    held_dates: frozenset[date] = frozenset()
+    done_dates: frozenset[date] = frozenset()
+
+
 class RunLog:
     """A folder of `<number>.begun.json` and `<number>.report.json` records, only ever added to."""
 
@@ -74,6 +93,10 @@ class RunLog:
         self._spark = spark
         self._folder = Folder(spark, path)
 
+    def exists(self) -> bool:
+        """Tell whether any run has been recorded."""
+        return self._folder.any_name("[0-9]*.json") is not None
+
     def next_run(self, mode: Mode, feeds: Iterable[str], dates: Iterable[date]) -> Run:
         """Describe a new run. Nothing is recorded until it begins or reports."""
         number = max(self._numbers("*"), default=0) + 1
@@ -90,9 +113,15 @@ class RunLog:
     def finish(self, run: Run, status: str, **evidence: Any) -> Report:
         """Add the run's report, and return it as stored."""
         name = _name(run.number, "report")
-        self._folder.add_json(name, {"status": status, **asdict(run), "finished_at": _now(), **evidence})
+        report = {"status": status, **asdict(run), "finished_at": _now(), **evidence}
+        self._folder.add_json(name, report)
         return self._folder.read_json(name)
 
+    def release(self, run: Run, release: Release, **evidence: Any) -> Report:
+        """Add a passing report, which switches readers over to `release`."""
+        dates = {name: sorted(getattr(release, name)) for name in _DATE_SETS}
+        return self.finish(run, PASS, **evidence, slots=release.slots, **dates)
+
     def unfinished(self) -> Run | None:
         """Return the last run that began writing, if it stopped or failed its gate."""
         number = max(self._numbers("begun"), default=None)
@@ -102,15 +131,14 @@ class RunLog:
         dates = tuple(map(date.fromisoformat, begun["dates"]))
         return Run(number, Mode(begun["mode"]), tuple(begun["feeds"]), dates, begun["started_at"])
 
-    def last_release(self) -> Report | None:
-        """Return the report of the run that readers see."""
+    def last_release(self) -> Release:
+        """Return the release that readers see."""
         newest_first = sorted(self._numbers("report"), reverse=True)
-        return next(filter(None, map(self._passing_report, newest_first)), None)
-
-    def done_dates(self) -> set[date]:
-        """Return the dates that have been loaded in full and released."""
-        release = self.last_release()
-        return set(map(date.fromisoformat, release["done_dates"])) if release else set()
+        report = next(filter(None, map(self._passing_report, newest_first)), None)
+        if report is None:
+            return Release()
+        dates = {name: frozenset(map(date.fromisoformat, report[name])) for name in _DATE_SETS}
+        return Release(report["number"], report["slots"], **dates)
 
     def reports(self) -> DataFrame:
         """Return all reports, one row per run."""

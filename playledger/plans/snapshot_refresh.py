@@ -24,6 +24,7 @@ from playledger.session import materialize
 from playledger.sources.files import Folder
 from playledger.sources.parquet import KeyedTable, ParquetTable, no_rows
 
+_KEY = "customer_id"
 _TOUCHED_SCHEMA = schema_of(customer_id=TEXT, new_views=LONG)
 
 
@@ -36,8 +37,8 @@ class RollingSnapshot:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, f"{folder}/snapshot", CUSTOMER_SNAPSHOT.schema, "customer_id")
-        self._tallies = KeyedTable(spark, f"{folder}/tallies", TALLY_SCHEMA, "customer_id")
+        self.table = KeyedTable(spark, f"{folder}/snapshot", CUSTOMER_SNAPSHOT.schema, _KEY)
+        self._tallies = KeyedTable(spark, f"{folder}/tallies", TALLY_SCHEMA, _KEY)
         counted = schema_of(FOOTPRINT_SCHEMA, refresh=DATE)
         self._counted = ParquetTable(spark, f"{folder}/counted", counted, ["refresh"], False)
         self._progress = Folder(spark, f"{folder}/progress")
@@ -63,7 +64,7 @@ class RollingSnapshot:
             is_new &= F.col("event_date") > done
         views, searches = views.where(is_new), searches.where(is_new)
         added = materialize(tally(views, self._first_seen(views, through), searches))
-        touched = added.groupBy("customer_id").agg(or_zero(F.sum("view_events")).alias("new_views"))
+        touched = added.groupBy(_KEY).agg(or_zero(F.sum("view_events")).alias("new_views"))
         if done:
             self._add(added, touched, subscribers, step=str(through))
         else:
@@ -82,9 +83,10 @@ class RollingSnapshot:
 
     def _add(self, added: DataFrame, touched: DataFrame, subscribers: DataFrame, step: str) -> None:
         def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "customer_id", "left_semi")
+            return rows.join(touched, _KEY, "left_semi")
 
-        self._tallies.upsert(combine_tallies(of_touched(self._tallies.read_for_update()), added), step)
+        so_far = of_touched(self._tallies.read_for_update())
+        self._tallies.upsert(combine_tallies(so_far, added), step)
         tallies = of_touched(self._tallies.read())
         self.table.upsert(snapshot_from_tallies(of_touched(subscribers), tallies))
 

@@ -4,7 +4,8 @@
 WITH cut AS (
     SELECT l.*, string_split(h.line_text, ',') AS header,
            [nullif(if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell), '')
-            FOR cell IN regexp_extract_all(l.line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts
+            FOR cell IN regexp_extract_all(l.line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+           ] AS texts
     FROM csv_lines l
     JOIN csv_lines h USING (feed, event_date, file_name)
     JOIN schema_drift_check USING (feed, event_date, file_name)

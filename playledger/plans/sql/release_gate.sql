@@ -1,6 +1,7 @@
 -- uses: daily_reconciliation, stored_tables
 WITH totals AS (
-    SELECT feed, coalesce(sum(COLUMNS('raw|duplicates|deduplicated|accepted|quarantined')), 0)::BIGINT
+    SELECT feed,
+           coalesce(sum(COLUMNS('raw|duplicates|deduplicated|accepted|quarantined')), 0)::BIGINT
            AS '\0'
     FROM unnest(['watch', 'search']) feeds(feed) LEFT JOIN daily_reconciliation USING (feed)
     GROUP BY feed

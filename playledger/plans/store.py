@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators.products import PRODUCTS, Product
 from playledger.plans.runs import RunLog
-from playledger.schemas import FEEDS, Feed
+from playledger.schemas import FEEDS, TITLES, Feed
 from playledger.sources.parquet import ParquetTable, no_rows
 from playledger.sources.silver import SilverTable
 
@@ -54,7 +54,9 @@ class Store:
         self.root = root
         self.feeds = {feed.name: feed for feed in feeds}
         self.products = [
-            product for product in PRODUCTS if all(feed.name in self.feeds for feed in product.feeds)
+            product
+            for product in PRODUCTS
+            if all(feed.name in self.feeds for feed in product.feeds)
         ]
         self.before_write = before_write
         self.runs = RunLog(spark, f"{root}/runs")
@@ -72,23 +74,23 @@ class Store:
         """One of a product's two slots. Readers use `published` instead."""
         return ParquetTable(self.spark, f"{self.root}/gold/{product.name}/{slot}", product.schema)
 
+    def catalog(self, slot: str) -> ParquetTable:
+        """The titles that a release was built with. Its subscribers are in the snapshot."""
+        return ParquetTable(self.spark, f"{self.root}/gold/{TITLES.name}/{slot}", TITLES.schema)
+
     def export_path(self, product: Product) -> str:
         """The fixed place of a product's CSV export."""
         return f"{self.root}/exports/{product.name}"
 
-    def published_slots(self) -> dict[str, str]:
-        """The slot of each product in the latest release; empty before the first."""
-        release = self.runs.last_release()
-        return release["slots"] if release else {}
-
     def published(self) -> dict[str, DataFrame]:
         """The products by name, all from the latest release."""
-        slots = self.published_slots()
-        if not slots:
-            return {product.name: no_rows(self.spark, product.schema) for product in self.products}
-        return {
-            product.name: self.gold(product, slots[product.name]).read() for product in self.products
-        }
+        slots = self.runs.last_release().slots
+
+        def read(product: Product) -> DataFrame:
+            slot = slots.get(product.name)
+            return self.gold(product, slot).read() if slot else no_rows(self.spark, product.schema)
+
+        return {product.name: read(product) for product in self.products}
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table by name, from `watch_bronze` to the published products."""

@@ -17,6 +17,7 @@ from playledger.operators.deliveries import merge_deliveries, plan_history
 from playledger.operators.frames import union_all
 from playledger.operators.periods import dates_in
 from playledger.operators.validation import Masters
+from playledger.plans.audit import audit
 from playledger.plans.corrections import release_quarantine, restate_catalog
 from playledger.plans.current_events import CurrentEvents
 from playledger.plans.load_queries import store_with_history
@@ -24,7 +25,7 @@ from playledger.plans.masters import StoredMaster, admit_deliveries
 from playledger.plans.publishing import RunOptions
 from playledger.plans.snapshot_refresh import RollingSnapshot
 from playledger.schemas import FEEDS, MASTERS, SUBSCRIBERS, TITLES, WATCH, Master
-from playledger.session import materialize, new_folder, side_by_side
+from playledger.session import materialize, measured, new_folder, side_by_side
 from playledger.sources.parquet import saved
 from playledger.sources.tables import SourceTables
 
@@ -44,7 +45,7 @@ def master_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the sound deliveries into a stored subscriber master; say what happened to each row."""
+    """Upsert the sound deliveries into a stored subscriber master; say what became of each row."""
     tables = SourceTables(spark, data_dir)
     stored = StoredMaster(spark, new_folder(spark, "masters"), SUBSCRIBERS)
     stored.start_from(tables.subscribers)
@@ -59,7 +60,7 @@ def subscriber_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_merge_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the catalog deliveries, restate the stored plays, and give the restated content KPIs."""
+    """Merge the catalog deliveries and restate the stored plays; give the restated content KPIs."""
     tables = SourceTables(spark, data_dir)
     store = store_with_history(tables, feeds=[WATCH])
     catalog = StoredMaster(spark, f"{store.root}/masters", TITLES)
@@ -72,12 +73,13 @@ def catalog_merge_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the quarantined events that late master rows make valid; give each event's fate."""
     tables = SourceTables(spark, data_dir)
-    store = store_with_history(tables)
-    merged = [
-        materialize(merge_deliveries(current, tables.deliveries(master), master).to(master.schema))
-        for current, master in zip(tables.masters, MASTERS)
-    ]
-    return release_quarantine(store, Masters(*merged), _TABLES_ONLY)
+    return release_quarantine(store_with_history(tables), _merged_masters(tables), _TABLES_ONLY)
+
+
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what a reload under the delivered masters would change in each table of a store."""
+    tables = SourceTables(spark, data_dir)
+    return audit(store_with_history(tables), _merged_masters(tables))
 
 
 def watch_cross_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def watch_cross_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the last date to a stored snapshot of all earlier ones; give the customers it touched."""
+    """Apply the last date to a stored snapshot of the earlier ones; give the customers touched."""
     tables = SourceTables(spark, data_dir)
     inputs = (tables.subscribers, tables.views, tables.searches)
     last = max(dates_in(*map(tables.events, FEEDS)))
@@ -114,3 +116,11 @@ def incremental_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFram
         "previous_segment",
         "engagement_segment",
     )
+
+
+def _merged_masters(tables: SourceTables) -> Masters:
+    def merged(current: DataFrame, master: Master) -> DataFrame:
+        rows = merge_deliveries(current, tables.deliveries(master), master)
+        return measured(rows.to(master.schema))
+
+    return Masters(*map(merged, tables.masters, MASTERS))

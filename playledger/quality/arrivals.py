@@ -13,6 +13,7 @@ from playledger.operators.frames import union_all
 from playledger.operators.percentiles import exact_percentiles
 from playledger.operators.periods import with_quiet_days
 from playledger.schemas import Feed
+from playledger.sources.csv_logs import FILE
 
 USUAL_DAYS = 7
 VOLUME_FACTOR = 2
@@ -24,7 +25,7 @@ def delivery_calendar(events: Mapping[str, DataFrame], lines: Mapping[str, DataF
     """Count typed rows and CSV files per feed name and date, over the span of all the feeds."""
     rows = [log.selectExpr("event_date", f"1 AS {feed}_rows") for feed, log in events.items()]
     files = [
-        log.select("event_date", "file_name").distinct().selectExpr("event_date", f"1 AS {feed}_files")
+        log.dropDuplicates(FILE).selectExpr("event_date", f"1 AS {feed}_files")
         for feed, log in lines.items()
     ]
     stacked = union_all(rows + files)
@@ -39,7 +40,7 @@ def delivery_calendar(events: Mapping[str, DataFrame], lines: Mapping[str, DataF
 
 
 def lag_profile(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Measure per day how many seconds pass until events are ingested, and how many are misfiled."""
+    """Measure per day how many seconds events take to be ingested, and how many are misfiled."""
     happened = F.col(feed.time_column)
     lags = raw.withColumn("lag", seconds_between(happened, F.col("ingest_ts")))
     days = lags.groupBy("event_date").agg(

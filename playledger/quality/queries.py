@@ -1,4 +1,4 @@
-"""The data-quality reports, each run on a folder of source tables."""
+"""The data-quality reports, each run on a store or a folder of source tables."""
 
 from __future__ import annotations
 
@@ -15,10 +15,11 @@ from playledger.operators.products import content_kpis
 from playledger.operators.reconciliation import reconcile
 from playledger.operators.validation import accepted, classify, quarantined
 from playledger.operators.versions import latest_versions
+from playledger.plans.released import open_tables
 from playledger.quality import arrivals, triage
 from playledger.schemas import FEEDS, MASTERS, WATCH, Feed, Master
 from playledger.session import new_folder, side_by_side
-from playledger.sources.csv_logs import header_verdicts, malformed_lines
+from playledger.sources.csv_logs import files_in, header_verdicts, malformed_lines
 from playledger.sources.parquet import saved
 from playledger.sources.silver import SilverTable
 from playledger.sources.tables import SourceTables
@@ -26,37 +27,37 @@ from playledger.sources.tables import SourceTables
 
 def master_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that incoming master files repeat, as plain copies or as conflicts."""
-    return _per_master(SourceTables(spark, data_dir), repeated_keys)
+    return _per_master(open_tables(spark, data_dir), repeated_keys)
 
 
 def master_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each required field is null or blank in incoming master files."""
-    return _per_master(SourceTables(spark, data_dir), missing_values)
+    return _per_master(open_tables(spark, data_dir), missing_values)
 
 
 def missing_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed delivered on each date, to find the gaps before a range is loaded."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     events = {feed.name: tables.events(feed) for feed in FEEDS}
     return arrivals.delivery_calendar(events, {feed.name: tables.csv_lines(feed) for feed in FEEDS})
 
 
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's header against the declared one: exact, additive, reordered or incomplete."""
-    tables = SourceTables(spark, data_dir)
-    return union_all(header_verdicts(tables.csv_lines(feed), feed) for feed in FEEDS)
+    tables = open_tables(spark, data_dir)
+    return union_all(header_verdicts(files_in(tables.csv_lines(feed)), feed) for feed in FEEDS)
 
 
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store by date, with their text, the CSV lines that landing pads, cuts or turns into nulls."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     faulty = union_all(malformed_lines(tables.csv_lines(feed), feed) for feed in FEEDS)
     return saved(faulty, new_folder(spark, "malformed_lines"), ["event_date"])
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row per feed and day, accounted for as duplicate, accepted or quarantined."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return per_feed(
         lambda feed: reconcile(tables.events(feed), tables.classified(feed), feed.id_column)
     )
@@ -64,13 +65,13 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined events per feed, day and reason."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return per_feed(lambda feed: triage.rejections_per_day(tables.classified(feed), feed))
 
 
 def strict_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both feeds under strict validation; list what it rejects beyond the standard rules."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     silver = {feed: SilverTable(spark, new_folder(spark, feed.name), feed) for feed in FEEDS}
 
     def write(feed: Feed) -> None:
@@ -82,32 +83,32 @@ def strict_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and title ids that events use but the masters lack."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     latest = {feed: latest_versions(tables.events(feed), feed) for feed in FEEDS}
     return per_feed(lambda feed: triage.orphan_ids(latest[feed], feed, tables.masters))
 
 
 def duplicate_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplication discards: plain copies, superseded versions and tied ones."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return per_feed(lambda feed: triage.repeated_records(tables.events(feed), feed))
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the ingest lag per feed and day, and the rows filed under a later day."""
-    tables = SourceTables(spark, data_dir)
+    """Exact percentiles of the ingest lag per feed and day, and rows filed under a later day."""
+    tables = open_tables(spark, data_dir)
     return per_feed(lambda feed: arrivals.lag_profile(tables.events(feed), feed))
 
 
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that reconcile but look wrong: too few events, too many, or too many rejects."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return per_feed(lambda feed: arrivals.volume_anomalies(tables.classified(feed)))
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of 25 rejects per feed and reason, for manual review."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return per_feed(
         lambda feed: triage.review_sample(quarantined(tables.classified(feed)), feed, seed=seed)
     )
@@ -118,7 +119,7 @@ def replay_kpi_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A date's KPIs depend on that date alone, so the other dates needn't be read.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     redelivered = tables.redeliveries(WATCH)
 
     def kpis(events: DataFrame) -> DataFrame:
@@ -129,7 +130,9 @@ def replay_kpi_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.kpi_differences(kpis(first_delivery), kpis(redelivered))
 
 
-def _per_master(tables: SourceTables, report: Callable[[DataFrame, Master], DataFrame]) -> DataFrame:
+def _per_master(
+    tables: SourceTables, report: Callable[[DataFrame, Master], DataFrame]
+) -> DataFrame:
     return union_all(
         report(tables.deliveries(master), master).select(F.lit(master.name).alias("master"), "*")
         for master in MASTERS

@@ -15,4 +15,5 @@ SELECT *,
             WHEN usual_events IS NOT NULL THEN 'normal' END AS volume,
        rejected > events / 5 AS rejection_alert
 FROM daily
-WINDOW week_before AS (PARTITION BY feed ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+WINDOW week_before AS (
+    PARTITION BY feed ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)

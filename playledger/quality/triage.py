@@ -10,6 +10,7 @@ from playledger.operators.frames import union_all
 from playledger.operators.ranking import top_k
 from playledger.operators.validation import MISSING_REQUIRED_FIELD, Masters
 from playledger.schemas import SEARCH, Feed
+from playledger.session import materialize
 
 KPI_MEASURES = ("views", "unique_viewers", "watch_minutes")
 
@@ -94,11 +95,12 @@ def repeated_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def review_sample(quarantined: DataFrame, feed: Feed, size: int = 25, seed: int = 0) -> DataFrame:
-    """Draw `size` rejects per reason, all equally likely, with weights that scale up to the whole.
+    """Draw `size` rejects per reason, all equally likely, weighted to stand for the whole.
 
     The draw is a hash of the seed and the event's key, so it repeats under any row order or retry.
     """
-    rejects = quarantined.selectExpr("rejection_reason", "event_date", f"{feed.id_column} record_id")
+    record_id = F.col(feed.id_column).alias("record_id")
+    rejects = materialize(quarantined.select("rejection_reason", "event_date", record_id))
     lot = F.xxhash64(F.lit(seed), "event_date", "record_id")
     drawn = top_k(rejects, size, [lot, "event_date", "record_id"], per=["rejection_reason"])
     strata = rejects.groupBy("rejection_reason").agg(F.count("*").alias("stratum_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import as_hours, or_zero, round_half_up, total_minutes, trend
 from playledger.functions.times import month_label, month_start
-from playledger.operators.frames import union_all
+from playledger.operators.frames import in_one_row, union_all
 from playledger.operators.periods import (
     beside_previous_month,
     bounds,
@@ -26,7 +26,7 @@ def cards(kpis: DataFrame, views: DataFrame) -> DataFrame:
     """The content dashboard's cards in one row.
 
     Summed viewers count a person once per day and title, and the plain completion rate weighs all
-    KPI rows alike. Both are given as the dashboard defines them, beside the forms that don't mislead.
+    KPI rows alike. Both are given as the dashboard defines them, beside forms that don't mislead.
     """
     totals = kpis.agg(
         or_zero(F.sum("views")).alias("total_views"),
@@ -35,10 +35,11 @@ def cards(kpis: DataFrame, views: DataFrame) -> DataFrame:
         F.avg("completion_rate").alias("completion_rate_plain"),
         F.sum(F.col("completion_rate") * F.col("views")).alias("completed"),
     )
-    return totals.select(
+    audience = views.agg(F.count_distinct("customer_id").alias("unique_viewers_true"))
+    return in_one_row(totals, audience).select(
         "total_views",
         "unique_viewers_summed",
-        views.agg(F.count_distinct("customer_id")).scalar().alias("unique_viewers_true"),
+        "unique_viewers_true",
         "watch_hours",
         "completion_rate_plain",
         F.try_divide("completed", "total_views").alias("completion_rate_weighted"),
@@ -47,11 +48,13 @@ def cards(kpis: DataFrame, views: DataFrame) -> DataFrame:
 
 def category_share(views: DataFrame) -> DataFrame:
     """Each category's share of all views and of all watch time."""
+
+    def share(measure: str) -> Column:
+        return F.try_divide(measure, F.sum(measure).over(Window.partitionBy()))
+
     categories = views.groupBy("category").agg(_view_count(), _minutes())
-    all_categories = Window.partitionBy()
-    shares = {"view_share": "views", "minute_share": "watch_minutes"}
     return categories.withColumns(
-        {name: F.try_divide(part, F.sum(part).over(all_categories)) for name, part in shares.items()}
+        {"view_share": share("views"), "minute_share": share("watch_minutes")}
     )
 
 
@@ -78,18 +81,28 @@ def daily_watch_hours(views: DataFrame) -> DataFrame:
 
 
 def completion_scatter(views: DataFrame, titles: DataFrame) -> DataFrame:
-    """Each title's reach and watch time beside its completion, averaged over views and over days."""
-    days = views.groupBy("content_id", "event_date").agg(
-        _view_count(), total_minutes().alias("minutes"), F.sum("completion_ratio").alias("completed")
+    """Each title's reach and watch time beside its completion, averaged by view and by day."""
+    # One pass yields two kinds of part: a title's days with their totals, and its viewers.
+    either = """stack(2, event_date, watched_minutes, completion_ratio, NULL,
+                         NULL, NULL, NULL, customer_id)
+                AS (event_date, watched_minutes, completion_ratio, customer_id)"""
+    parts = (
+        views.selectExpr("content_id", either)
+        .groupBy("content_id", "event_date", "customer_id")
+        .agg(
+            F.count("event_date").alias("views"),
+            total_minutes().alias("minutes"),
+            F.sum("completion_ratio").alias("completed"),
+        )
     )
-    totals = days.groupBy("content_id").agg(
+    totals = parts.groupBy("content_id").agg(
         F.sum("views").alias("views"),
+        F.count("customer_id").alias("viewers"),
         or_zero(F.sum("minutes")).cast("double").alias("watch_minutes"),
         (F.sum("completed") / F.sum("views")).alias("completion_by_view"),
-        F.avg(F.col("completed") / F.col("views")).alias("completion_by_day"),
+        F.avg(F.try_divide("completed", "views")).alias("completion_by_day"),
     )
-    reach = views.groupBy("content_id").agg(F.count_distinct("customer_id").alias("viewers"))
-    return with_title_names(totals.join(reach, "content_id"), titles).select(
+    return with_title_names(totals, titles).select(
         "content_id",
         "title",
         "category",
@@ -103,7 +116,8 @@ def completion_scatter(views: DataFrame, titles: DataFrame) -> DataFrame:
 
 def title_month_change(views: DataFrame, titles: DataFrame) -> DataFrame:
     """Each title's views against the calendar month before, as growing, declining or flat."""
-    monthly = views.groupBy(month_start("event_date").alias("month"), "content_id").agg(_view_count())
+    month = month_start("event_date").alias("month")
+    monthly = views.groupBy(month, "content_id").agg(_view_count())
     compared = beside_previous_month(materialize(monthly), "content_id", "views")
     change = F.col("views") - F.col("previous_views")
     return with_title_names(compared, titles).select(
@@ -142,22 +156,25 @@ def category_week_change(views: DataFrame) -> DataFrame:
 
 
 def regional_top_titles(views: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` titles with the most viewers per region and month, and the audience share they reach."""
-    chart = ["region", "month"]
+    """The `k` titles with the most viewers per region and month, and the share that they reach."""
+    chart, entry = ["region", "month"], ["region", "month", "content_id"]
     monthly = views.withColumn("month", month_start("event_date"))
-    viewers = F.count_distinct("customer_id")
-    entries = monthly.groupBy(*chart, "content_id").agg(viewers.alias("viewers"), _view_count())
-    leaders = top_k(entries, k, [F.desc("viewers"), F.desc("views"), "content_id"], per=chart)
-    audiences = monthly.groupBy(*chart).agg(viewers.alias("audience"))
-    return with_title_names(leaders.join(audiences, chart), titles).select(
+    counts = monthly.groupingSets([entry, chart], *entry).agg(
+        F.count_distinct("customer_id").alias("viewers"), _view_count()
+    )
+    # The row for a chart's whole audience has no title, and sorts before all that have one.
+    leaders = top_k(counts, k + 1, [F.desc("viewers"), F.desc("views"), "content_id"], per=chart)
+    reach = F.col("viewers") / F.max("viewers").over(Window.partitionBy(*chart))
+    entries = leaders.withColumn("reach", reach).where("position > 1")
+    return with_title_names(entries, titles).select(
         "region",
         month_label("month").alias("month"),
-        "position",
+        (F.col("position") - 1).alias("position"),
         "content_id",
         "title",
         "viewers",
         "views",
-        (F.col("viewers") / F.col("audience")).alias("reach"),
+        "reach",
     )
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.measures import (
     LIGHT_VIEWER,
+    POWER_VIEWER,
     as_hours,
     category_preference,
     engagement_segment,
@@ -18,32 +20,31 @@ from playledger.functions.measures import (
 )
 from playledger.functions.times import month_label, month_start
 from playledger.operators.deliveries import plan_history
-from playledger.operators.frames import lookup, union_all
+from playledger.operators.frames import in_one_row, lookup, union_all
 from playledger.operators.periods import (
     beside_previous_month,
     bounds,
     repeat_per_period,
     with_quiet_days,
 )
-from playledger.session import materialize
+from playledger.operators.ranking import groups_of
+from playledger.session import materialize, measured
 
 ACTIVITY_WINDOWS = (1, 7, 28)
 
 
 def cards(subscribers: DataFrame, views: DataFrame, searches: DataFrame) -> DataFrame:
     """The customer and search dashboard's cards in one row. Only watching counts as activity."""
-    demand = searches.agg(F.count("*").alias("searches"), F.count_if("clicked").alias("search_clicks"))
-    return demand.select(
-        subscribers.agg(F.count("*")).scalar().alias("customers"),
-        views.agg(F.count_distinct("customer_id")).scalar().alias("active_customers"),
-        "searches",
-        "search_clicks",
-        F.try_divide("search_clicks", "searches").alias("search_ctr"),
+    totals = in_one_row(
+        subscribers.agg(F.count("*").alias("customers")),
+        views.agg(F.count_distinct("customer_id").alias("active_customers")),
+        searches.agg(F.count("*").alias("searches"), F.count_if("clicked").alias("search_clicks")),
     )
+    return totals.withColumn("search_ctr", F.try_divide("search_clicks", "searches"))
 
 
 def distribution(snapshot: DataFrame) -> DataFrame:
-    """Count the snapshot's customers by plan and contract, segment, favorite category and region."""
+    """Count the snapshot's customers by plan and contract, segment, favorite and region."""
     memberships = snapshot.selectExpr(
         "view_events",
         """stack(4, 'plan_contract', plan_type, contract_months,
@@ -59,6 +60,23 @@ def distribution(snapshot: DataFrame) -> DataFrame:
     return groups.withColumn("share", F.col("customers") / everyone)
 
 
+def plan_value(snapshot: DataFrame) -> DataFrame:
+    """Set the monthly fees of active subscribers against their viewing, per plan and contract.
+
+    `idle_fees_usd` is paid by those who have never watched, and is the likeliest to be lost.
+    """
+    watches, fee = F.col("view_events") > 0, F.col("monthly_fee_usd")
+    groups = snapshot.where("status = 'active'").groupBy("plan_type", "contract_months")
+    return groups.agg(
+        F.count("*").alias("customers"),
+        F.count_if(watches).alias("viewers"),
+        F.count_if(F.col("engagement_segment") == POWER_VIEWER).alias("power_viewers"),
+        (F.avg("watch_minutes") / 60).alias("hours_per_customer"),
+        or_zero(F.sum(fee)).alias("monthly_fees_usd"),
+        or_zero(F.sum(F.when(~watches, fee))).alias("idle_fees_usd"),
+    )
+
+
 def category_minutes(views: DataFrame) -> DataFrame:
     """Each customer's categories in order of watch time; the first is their favorite."""
     totals = views.groupBy("customer_id", "category").agg(
@@ -76,23 +94,54 @@ def category_minutes(views: DataFrame) -> DataFrame:
     )
 
 
-def engagement_cube(views: DataFrame) -> DataFrame:
+def favorite_category(views: DataFrame) -> DataFrame:
+    """Each viewer's first and second category. A narrow lead makes the favorite a weak signal."""
+    in_order = Window.partitionBy("customer_id").orderBy("position")
+    with_next = category_minutes(views).select(
+        "customer_id",
+        F.col("category").alias("favorite_category"),
+        F.col("minute_share").alias("favorite_share"),
+        F.lead("category").over(in_order).alias("runner_up"),
+        F.lead("minute_share").over(in_order).alias("runner_up_share"),
+        "position",
+    )
+    return with_next.where("position = 1").drop("position")
+
+
+def engagement_cube(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     """Views, exact viewers and hours for every slice by plan, region, category and device.
 
-    `rolled_up` has one bit per dimension that a row sums over: 8, 4, 2 and 1 in that order. Views
-    are merged per customer and finest slice before they fan out to the sixteen kinds of slice.
+    `rolled_up` has one bit per dimension that a row sums over: 8, 4, 2 and 1 in that order. A
+    customer has one plan and one region, so viewers add up over these two. Only the four kinds of
+    slice by category and device need a distinct count, instead of all sixteen.
     """
-    dimensions = ["plan_type", "region", "category", "device"]
-    finest = views.groupBy(*dimensions, "customer_id").agg(
+    of_customer, of_view = ["plan_type", "region"], ["category", "device"]
+    habits = views.groupBy("customer_id", *of_view).agg(
         F.count("*").alias("views"), F.sum("watched_minutes").alias("minutes")
     )
-    slices = finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("views").alias("views"),
-        F.count_distinct("customer_id").alias("viewers"),
-        as_hours(F.sum("minutes")).alias("watch_hours"),
+    terms = subscribers.select("customer_id", *of_customer)
+    sums = [F.sum(name).alias(name) for name in ("views", "minutes")]
+    counted = _cube(lookup(habits, terms, "customer_id", "inner"), of_customer, of_view).agg(
+        F.grouping_id().alias("view_bits"), F.count_distinct("customer_id").alias("viewers"), *sums
+    )
+    slices = _cube(counted, ["view_bits", *of_view], of_customer).agg(
+        F.grouping_id().alias("customer_bits"), F.sum("viewers").alias("viewers"), *sums
     )
-    return slices.select("rolled_up", *dimensions, "views", "viewers", "watch_hours")
+    return slices.select(
+        F.expr("INT(4 * customer_bits + view_bits) AS rolled_up"),
+        *of_customer,
+        *of_view,
+        "views",
+        "viewers",
+        as_hours("minutes").alias("watch_hours"),
+    )
+
+
+def _cube(rows: DataFrame, always: list[str], optional: list[str]) -> GroupedData:
+    """Group by the `always` columns together with each subset of the `optional` ones."""
+    sizes = range(len(optional) + 1)
+    sets = [[*always, *subset] for size in sizes for subset in combinations(optional, size)]
+    return rows.groupingSets(sets, *always, *optional)
 
 
 def segment_migration(subscribers: DataFrame, views: DataFrame) -> DataFrame:
@@ -126,7 +175,7 @@ def segment_migration(subscribers: DataFrame, views: DataFrame) -> DataFrame:
 def cohort_retention(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     """The share of each signup month and plan that watches, for every month since it signed up."""
     group = ["cohort", "plan_type"]
-    members = subscribers.select("customer_id", month_start("signup_date").alias("cohort"), "plan_type")
+    members = subscribers.withColumn("cohort", month_start("signup_date"))
     presence = views.select("customer_id", month_start("event_date").alias("month")).distinct()
     active = materialize(presence.join(members, "customer_id").groupBy(*group, "month").count())
 
@@ -152,9 +201,9 @@ def rolling_active_viewers(views: DataFrame) -> DataFrame:
     """
     longest = max(ACTIVITY_WINDOWS)
     presence = views.select("customer_id", "event_date").distinct()
-    next_visit = F.lead("event_date").over(Window.partitionBy("customer_id").orderBy("event_date"))
+    next_visit = F.lead("event_date").over(groups_of("customer_id").orderBy("event_date"))
     stands_for = F.least(F.datediff(next_visit, "event_date"), F.lit(longest))
-    totals = presence.select("event_date", stands_for.alias("days")).groupBy("event_date", "days").count()
+    totals = presence.withColumn("days", stands_for).groupBy("event_date", "days").count()
 
     aged = totals.withColumn("age", F.expr("explode(sequence(0, days - 1))"))
     daily = aged.groupBy(F.date_add("event_date", "age").alias("event_date")).agg(
@@ -167,9 +216,13 @@ def rolling_active_viewers(views: DataFrame) -> DataFrame:
 
 
 def dormant_subscribers(
-    subscribers: DataFrame, views: DataFrame, searches: DataFrame, as_of: date | None, days: int = 28
+    subscribers: DataFrame,
+    views: DataFrame,
+    searches: DataFrame,
+    as_of: date | None,
+    days: int = 28,
 ) -> DataFrame:
-    """Active subscribers who signed up before the `days` ending on `as_of` and didn't watch in them."""
+    """Active subscribers with no view in the `days` ending on `as_of`, who signed up before."""
     today = F.lit(as_of).cast("date")
     window_start = F.date_sub(today, days - 1)
     until_today = F.col("event_date") <= today
@@ -186,7 +239,8 @@ def dormant_subscribers(
     )
     established = subscribers.where("status = 'active'").where(F.col("signup_date") < window_start)
     idle = F.isnull("last_view_date") | (F.col("last_view_date") < window_start)
-    return established.join(totals, "customer_id", "left").where(idle).select(
+    dormant = established.join(totals, "customer_id", "left").where(idle)
+    return dormant.select(
         "customer_id",
         "plan_type",
         "region",
@@ -204,9 +258,10 @@ def plan_at_view_time(views: DataFrame, subscribers: DataFrame, deliveries: Data
     changes = history.where("valid_from IS NOT NULL").selectExpr(
         "customer_id", "plan_type AS plan_held", "valid_from", "valid_to"
     )
-    timed = views.withColumn("moment", F.coalesce("event_ts", F.col("event_date").cast("timestamp_ntz")))
+    midnight = F.col("event_date").cast("timestamp_ntz")
+    timed = views.withColumn("moment", F.coalesce("event_ts", midnight))
     in_force = "moment >= valid_from AND (valid_to IS NULL OR moment < valid_to)"
-    credited = lookup(timed, changes, "customer_id", where=in_force).withColumns(
+    credited = lookup(timed, measured(changes), "customer_id", where=in_force).withColumns(
         {
             "reassigned": F.col("plan_held") != F.col("plan_type"),
             "plan_type": F.coalesce("plan_held", "plan_type"),

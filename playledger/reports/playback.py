@@ -28,7 +28,9 @@ def session_summary(views: DataFrame) -> DataFrame:
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
-    first, last = (F.when(F.isnotnull(ts), F.struct(ts, "content_id")) for ts in ("first_ts", "last_ts"))
+    first, last = (
+        F.when(F.isnotnull(time), F.struct(time, "content_id")) for time in ("first_ts", "last_ts")
+    )
     return per_title.groupBy(*SESSION).agg(
         F.sum("views").alias("views"),
         F.count("*").alias("titles"),
@@ -50,7 +52,8 @@ def peak_concurrency(views: DataFrame) -> DataFrame:
     plays = views.dropna(subset=["event_ts", "watched_minutes"]).select(
         "region", start.alias("start"), (start + F.ceil("watched_minutes")).alias("stop")
     )
-    first_day, last_day = (F.floor(F.expr(edge) / MINUTES_PER_DAY) for edge in ("start", "stop - 1"))
+    first_day = F.floor(F.col("start") / MINUTES_PER_DAY)
+    last_day = F.floor((F.col("stop") - 1) / MINUTES_PER_DAY)
     midnight = F.col("day") * MINUTES_PER_DAY
     up, down = F.greatest("start", midnight), F.least("stop", midnight + MINUTES_PER_DAY)
     steps = plays.withColumn("day", F.explode(F.sequence(first_day, last_day))).select(
@@ -87,14 +90,16 @@ def co_viewed_titles(views: DataFrame, k: int = 10, min_shared: int = 2) -> Data
         "shared_viewers / (size + other_size - shared_viewers) AS similarity",
     )
     closest = top_k(both_ways, k, [F.desc("similarity"), "other_content_id"], per=["content_id"])
-    return closest.select("content_id", "position", "other_content_id", "shared_viewers", "similarity")
+    return closest.select("content_id", "position", *both_ways.columns[1:])
 
 
 def title_transitions(views: DataFrame) -> DataFrame:
     """How often, as `weight`, a session goes straight from a `source` title to another `target`."""
-    pairs = consecutive_pairs(views.dropna(subset="session_id"), SESSION, "event_ts", ["content_id"])
+    in_sessions = views.dropna(subset="session_id")
+    pairs = consecutive_pairs(in_sessions, SESSION, "event_ts", ["content_id"])
     steps = pairs.selectExpr("earlier.content_id AS source", "later.content_id AS target")
-    return steps.where("source <> target").groupBy("source", "target").agg(F.count("*").alias("weight"))
+    switches = steps.where("source <> target")
+    return switches.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def title_flow_rank(views: DataFrame) -> DataFrame:

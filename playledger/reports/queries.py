@@ -1,4 +1,4 @@
-"""The dashboard measures and analyses, each run on a folder of source tables."""
+"""The dashboard measures and analyses, each run on a store or a folder of source tables."""
 
 from __future__ import annotations
 
@@ -6,200 +6,211 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import products
 from playledger.operators.periods import latest_date
-from playledger.operators.snapshot import customer_snapshot
+from playledger.operators.snapshot import viewing_profile
+from playledger.plans.released import open_tables
 from playledger.reports import content, customers, playback, search, sketches
 from playledger.schemas import SUBSCRIBERS, WATCH
 from playledger.session import new_folder
 from playledger.sources.parquet import saved
-from playledger.sources.tables import SourceTables
 
 
 def content_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content dashboard's cards, as it defines them and in forms that don't double count."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return content.cards(products.content_kpis(tables.views, tables.titles), tables.views)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of views and of watch time."""
-    return content.category_share(SourceTables(spark, data_dir).views)
+    return content.category_share(open_tables(spark, data_dir).views)
 
 
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading titles by views and by watch time."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return content.top_titles(tables.views, tables.titles)
 
 
 def daily_watch_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch hours per date, with a seven-day average."""
-    return content.daily_watch_hours(SourceTables(spark, data_dir).views)
+    return content.daily_watch_hours(open_tables(spark, data_dir).views)
 
 
 def title_completion_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's reach and watch time against how fully it is watched."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return content.completion_scatter(tables.views, tables.titles)
 
 
 def title_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growing and declining titles from month to month."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return content.title_month_change(tables.views, tables.titles)
 
 
 def category_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's weekly views, hours and share against the week before."""
-    return content.category_week_change(SourceTables(spark, data_dir).views)
+    return content.category_week_change(open_tables(spark, data_dir).views)
 
 
 def regional_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten most widely watched titles per month."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return content.regional_top_titles(tables.views, tables.titles)
 
 
 def catalog_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How viewing concentrates on few titles, and which titles nobody watches."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return content.catalog_concentration(tables.views, tables.titles)
 
 
 def customer_search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers, searches, clicks and click-through in one row."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return customers.cards(tables.subscribers, tables.views, tables.searches)
 
 
 def customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by plan and contract, engagement segment, favorite category and region."""
-    tables = SourceTables(spark, data_dir)
-    snapshot = customer_snapshot(tables.subscribers, tables.views, tables.searches)
-    return customers.distribution(snapshot)
+    tables = open_tables(spark, data_dir)
+    return customers.distribution(viewing_profile(tables.subscribers, tables.views))
+
+
+def plan_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What active subscribers pay against how much they watch, per plan and contract."""
+    tables = open_tables(spark, data_dir)
+    return customers.plan_value(viewing_profile(tables.subscribers, tables.views))
+
+
+def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each viewer's favorite category, and how clearly it leads the next one."""
+    return customers.favorite_category(open_tables(spark, data_dir).views)
 
 
 def customer_category_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's watch time per category, ranked."""
-    return customers.category_minutes(SourceTables(spark, data_dir).views)
+    return customers.category_minutes(open_tables(spark, data_dir).views)
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, true viewers and hours for every slice by plan, region, category and device."""
-    return customers.engagement_cube(SourceTables(spark, data_dir).views)
+    tables = open_tables(spark, data_dir)
+    return customers.engagement_cube(tables.subscribers, tables.views)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between engagement segments from one month to the next."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return customers.segment_migration(tables.subscribers, tables.views)
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each signup cohort and plan is watching in each month."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return customers.cohort_retention(tables.subscribers, tables.views)
 
 
 def rolling_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active viewers, with stickiness."""
-    return customers.rolling_active_viewers(SourceTables(spark, data_dir).views)
+    return customers.rolling_active_viewers(open_tables(spark, data_dir).views)
 
 
 def dormant_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscribers without a view in the log's last 28 days, with the fee at risk."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     as_of = latest_date(tables.events(WATCH))
     return customers.dormant_subscribers(tables.subscribers, tables.views, tables.searches, as_of)
 
 
 def plan_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily viewing by the plan that each customer held at the moment of the view."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     deliveries = tables.deliveries(SUBSCRIBERS)
     return customers.plan_at_view_time(tables.views, tables.subscribers, deliveries)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, depth, and first and last title of each playback session."""
-    return playback.session_summary(SourceTables(spark, data_dir).views)
+    return playback.session_summary(open_tables(spark, data_dir).views)
 
 
 def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's peak number of simultaneous plays per region."""
-    return playback.peak_concurrency(SourceTables(spark, data_dir).views)
+    return playback.peak_concurrency(open_tables(spark, data_dir).views)
 
 
 def co_viewed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the ten whose audience overlaps most with its own."""
-    return playback.co_viewed_titles(SourceTables(spark, data_dir).views)
+    return playback.co_viewed_titles(open_tables(spark, data_dir).views)
 
 
 def title_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles scored by where viewing flows within sessions."""
-    return playback.title_flow_rank(SourceTables(spark, data_dir).views)
+    return playback.title_flow_rank(open_tables(spark, data_dir).views)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into households by the playback sessions they share."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return playback.linked_accounts(tables.subscribers, tables.views)
 
 
 def search_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emerging and declining search interests from month to month."""
-    return search.month_shift(SourceTables(spark, data_dir).searches)
+    return search.month_shift(open_tables(spark, data_dir).searches)
 
 
 def top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most searched queries, with reach and click-through."""
-    return search.top_queries(SourceTables(spark, data_dir).searches)
+    return search.top_queries(open_tables(spark, data_dir).searches)
 
 
 def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries that lead to no click or no result, as a sign of missing content."""
-    return search.unmet_demand(SourceTables(spark, data_dir).searches)
+    return search.unmet_demand(open_tables(spark, data_dir).searches)
 
 
 def search_to_watch_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's funnel from search to click to play."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return search.watch_conversion(tables.searches, tables.views)
 
 
 def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers type next after a failed search."""
-    return search.reformulations(SourceTables(spark, data_dir).searches)
+    return search.reformulations(open_tables(spark, data_dir).searches)
 
 
 def unmet_query_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches without a result, told apart into misspelled titles and real catalog gaps."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     unmet = search.query_counts(search.without_result(tables.searches))
     return search.with_nearest_title(unmet.toDF("query", "no_result"), tables.titles)
 
 
 def query_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spelling variants of a query joined into one group, so that typos don't split demand."""
-    return search.with_variant_group(search.query_counts(SourceTables(spark, data_dir).searches))
+    return search.with_variant_group(search.query_counts(open_tables(spark, data_dir).searches))
 
 
 def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a viewer sketch per day and title; estimate viewers per period from these alone."""
-    daily = sketches.daily_viewer_sketches(SourceTables(spark, data_dir).views)
+    daily = sketches.daily_viewer_sketches(open_tables(spark, data_dir).views)
     stored = saved(daily, new_folder(spark, "viewer_sketches"), ["event_date"])
     return sketches.viewers_per_period(stored)
 
 
 def approx_watch_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long plays last, estimated per category and plan."""
-    return sketches.watch_percentiles(SourceTables(spark, data_dir).views)
+    return sketches.watch_percentiles(open_tables(spark, data_dir).views)
 
 
 def approx_frequent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heavily searched queries, found without counting the whole long tail."""
-    return sketches.frequent_queries(SourceTables(spark, data_dir).searches)
+    return sketches.frequent_queries(open_tables(spark, data_dir).searches)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated combined and shared audience of each pair of categories."""
-    return sketches.audience_overlap(SourceTables(spark, data_dir).views)
+    return sketches.audience_overlap(open_tables(spark, data_dir).views)

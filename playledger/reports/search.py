@@ -91,7 +91,8 @@ def watch_conversion(searches: DataFrame, views: DataFrame) -> DataFrame:
 def reformulations(searches: DataFrame) -> DataFrame:
     """What customers type right after a search without a click, and how often that gets one."""
     details = ["event_date", "search_id", "query", "clicked"]
-    pairs = consecutive_pairs(with_normalized_query(searches), ["customer_id"], "search_ts", details)
+    searches = with_normalized_query(searches)
+    pairs = consecutive_pairs(searches, ["customer_id"], "search_ts", details)
     retyped = pairs.where("earlier.clicked IS NOT TRUE AND earlier.query <> later.query").where(
         F.col("later.search_ts") <= F.col("earlier.search_ts") + interval(RETYPING)
     )
@@ -104,7 +105,7 @@ def reformulations(searches: DataFrame) -> DataFrame:
 
 
 def query_counts(searches: DataFrame) -> DataFrame:
-    """Count the `searches` of each query. The counts are computed at once, to be read many times."""
+    """Count the `searches` of each query. The counts are computed at once, to be read often."""
     return materialize(with_normalized_query(searches).groupBy("query").agg(_search_count()))
 
 
@@ -118,7 +119,8 @@ def with_nearest_title(queries: DataFrame, titles: DataFrame, edits: int = 2) ->
 
     Adds the `content_id` of the nearest name within `edits`, its `distance`, and the `verdict`.
     """
-    names = titles.groupBy(normalized("title").alias("name")).agg(F.min("content_id").alias("content_id"))
+    namesakes = titles.groupBy(normalized("title").alias("name"))
+    names = namesakes.agg(F.min("content_id").alias("content_id"))
     near = near_names(queries.select("query"), "query", names, "name", edits)
     nearest = top_k(near, 1, ["distance", "content_id"], per=["query"])
     verdict = (
@@ -131,7 +133,7 @@ def with_nearest_title(queries: DataFrame, titles: DataFrame, edits: int = 2) ->
 
 
 def with_variant_group(queries: DataFrame) -> DataFrame:
-    """Group the counted queries that chains of single typos connect, under the commonest spelling."""
+    """Group the counted queries that chains of single typos connect, under the commonest one."""
     typed = queries.select("query").where(F.length("query").between(*TYPO_LENGTHS))
     members = with_components(queries, "query", one_edit_links(typed))
     groups = members.groupBy("component").agg(

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answers need large shuffles."""
+"""Estimates from summaries of bounded size, where exact answers would need large shuffles."""
 
 from __future__ import annotations
 
@@ -27,8 +27,9 @@ def daily_viewer_sketches(views: DataFrame) -> DataFrame:
 
 
 def viewers_per_period(sketches: DataFrame) -> DataFrame:
-    """Estimate each title's distinct viewers per month and over `all` dates, from daily sketches."""
-    periods = sketches.withColumn("period", F.explode(F.array(month_label("event_date"), F.lit("all"))))
+    """Estimate each title's viewers per month and over `all` dates, from daily sketches."""
+    period = F.explode(F.array(month_label("event_date"), F.lit("all")))
+    periods = sketches.withColumn("period", period)
     return periods.groupBy("content_id", "period").agg(
         F.sum("views").alias("views"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("viewers_estimate"),
@@ -54,12 +55,13 @@ def frequent_queries(searches: DataFrame, share: float = 0.0015) -> DataFrame:
     summary = with_normalized_query(searches).agg(
         leaders.alias("leaders"), F.count("*").alias("total_searches")
     )
-    listed = summary.select(F.inline("leaders").alias("query", "searches_estimate"), "total_searches")
+    each_leader = F.inline("leaders").alias("query", "searches_estimate")
+    listed = summary.select(each_leader, "total_searches")
     return listed.where(F.col("searches_estimate") >= share * F.col("total_searches"))
 
 
 def audience_overlap(views: DataFrame) -> DataFrame:
-    """Estimate the combined and the shared audience of every two categories, from theta sketches."""
+    """Estimate the combined and the shared audience of every two categories, by theta sketches."""
     audience = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS)
     sketches = materialize(views.groupBy("category").agg(audience.alias("sketch")))
     # The report has a row per pair, and only the catalog's category names are paired up.

@@ -6,7 +6,8 @@ WITH credited AS (
         ORDER BY delivered_ts DESC, delivery_id DESC LIMIT 1), v.plan_type) AS plan_held
     FROM watch_accepted v
 )
-SELECT event_date, plan_held AS plan_type, count(*) AS views, count(DISTINCT customer_id) AS viewers,
+SELECT event_date, plan_held AS plan_type,
+       count(*) AS views, count(DISTINCT customer_id) AS viewers,
        coalesce(fsum(watched_minutes), 0) AS watch_minutes,
        count(*) FILTER (plan_held <> credited.plan_type) AS reassigned_views
 FROM credited

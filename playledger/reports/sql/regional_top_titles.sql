@@ -9,7 +9,8 @@ WITH entries AS (
 )
 SELECT region, month,
        row_number() OVER (
-           PARTITION BY region, month ORDER BY viewers DESC, views DESC, content_id)::INT AS position,
+           PARTITION BY region, month ORDER BY viewers DESC, views DESC, content_id
+       )::INT AS position,
        content_id, title, viewers, views, viewers / audience AS reach
 FROM entries JOIN audiences USING (region, month)
 QUALIFY position <= 10

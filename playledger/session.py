@@ -45,6 +45,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.shuffle.partitions": str(cores),
             # Listing a local folder is cheaper than the Spark job that would spread the listing.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # With small data, opening a file costs more than its rows. So all cores share that
+            # work, and no checksum file is written beside each.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             **(settings or {}),
         }
     )

@@ -5,62 +5,97 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.schemas import Feed, Master
-from playledger.sources.csv_logs import FILE, LINE_SCHEMA, header_names, with_headers
+from playledger.operators.frames import lookup
+from playledger.schemas import DATE, LONG, SUBSCRIBERS, TEXT, TITLES, Feed, Master, schema_of
+from playledger.session import measured
+from playledger.sources.csv_logs import FILE, cell_under, header_names, typed_fields
 from playledger.sources.files import Folder
 from playledger.sources.parquet import no_rows
 
+# Where the master files are, under the raw folder.
+MASTER_FILES = {SUBSCRIBERS: "master/users.csv", TITLES: "master/content.csv"}
+
 _DAY_PREFIX = "event_date="
+_DIALECT = {"header": "true", "escape": '"'}
 
 
-def read_master(spark: SparkSession, path: str, master: Master) -> DataFrame:
-    """Read a master file. A changed header or a cell of the wrong type fails the read."""
-    return spark.read.csv(
-        path, master.schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-    )
+class RawFolder:
+    """The masters, and files such as `<path>/event_date=2025-04-01/watch_events.csv`.
 
+    A feed may have many files a day, all named after it, and they may be compressed. Nothing here
+    is ever changed.
+    """
 
-def delivered_dates(spark: SparkSession, raw: str) -> list[date]:
-    """List the dates that have a folder under `raw`."""
-    folders = Folder(spark, raw).names(f"{_DAY_PREFIX}*")
-    return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in folders]
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, path)
 
+    def master(self, master: Master) -> DataFrame:
+        """Read a master file. A changed header or a cell of the wrong type fails the read."""
+        reader = self.spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(f"{self._folder.path}/{MASTER_FILES[master]}", master.schema)
 
-def read_lines(spark: SparkSession, raw: str, feed: Feed, dates: Sequence[date]) -> DataFrame:
-    """Read files such as `<raw>/event_date=2025-04-01/watch_events.csv` as headed lines.
+    def dates(self) -> list[date]:
+        """List the dates that have a folder."""
+        folders = self._folder.names(f"{_DAY_PREFIX}*")
+        return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in folders]
 
-    Large files are read in splits. A first pass notes each split's length and opening line; the
-    second numbers the lines from these notes, so the text itself is never sorted.
-    """
-    folder = Folder(spark, raw)
-    patterns = [f"{_DAY_PREFIX}{day}/{feed.name}*.csv" for day in dates]
-    paths = [f"{raw}/{pattern}" for pattern in patterns if folder.names(pattern)]
-    if not paths:
-        return with_headers(no_rows(spark, LINE_SCHEMA))
-
-    text = spark.read.option("basePath", raw).text(paths)
-    lines = text.select(
-        F.col("event_date").cast("date"),
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    splits = lines.groupBy(*FILE, "split").agg(
-        F.min("serial").alias("first_serial"),
-        F.min_by("line_text", "serial").alias("opening"),
-        F.count("*").alias("length"),
-    )
-    so_far = Window.partitionBy(*FILE).orderBy("split")
-    lines_before = F.sum("length").over(so_far) - F.col("length")
-    notes = splits.select(
-        *FILE,
-        "split",
-        (lines_before + 1 - F.col("first_serial")).alias("shift"),
-        header_names(F.first("opening").over(so_far)).alias("header"),
-    )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(notes, [*FILE, "split"]).select(*FILE, line_no, "line_text", "header")
+    def headers(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """Give each file of these dates its `header`, the names in its first line."""
+        openings = self._text(feed, dates).where("split = 0")
+        first_line = F.min_by("line_text", "serial")
+        return openings.groupBy(*FILE).agg(header_names(first_line).alias("header"))
+
+    def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """Type the records of files whose headers are known to be compatible, without a shuffle.
+
+        The rules are those of `typed_rows`, except that a line of nothing but spaces is no record.
+        """
+        names = feed.fields.names
+        reader = self.spark.read.format("csv").options(**_DIALECT)
+        if feed.added_fields:
+            headers = measured(self.headers(feed, dates))
+            widest = headers.agg(F.max(F.size("header"))).first()[0] or 0
+            names = [*names, *(f"cell_{at}" for at in range(len(names), widest))]
+            cells = self._scan(reader, names, feed, dates).withColumn("cells", F.array(*names))
+            added = {name: cell_under(name) for name in feed.added_fields}
+            records = lookup(cells, headers, FILE).withColumns(added)
+        else:
+            records = self._scan(reader, names, feed, dates)
+        return records.withColumns(typed_fields(feed)).select(*feed.schema.names)
+
+    def lines(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """Read the files as numbered lines, for reports that point at a place in a file.
+
+        Large files are read in splits, and each split's numbers go on from the lengths of those
+        before it. The text is stored once, because a second scan might cut it differently.
+        """
+        text = measured(self._text(feed, dates))
+        splits = text.groupBy(*FILE, "split").agg(
+            F.min("serial").alias("first_serial"), F.count("*").alias("length")
+        )
+        so_far = F.sum("length").over(Window.partitionBy(*FILE).orderBy("split"))
+        starts = measured(splits.withColumn("start", so_far - F.col("length") + 1))
+        return lookup(text, starts, [*FILE, "split"]).selectExpr(
+            *FILE, "start + serial - first_serial AS line_no", "line_text"
+        )
+
+    def _text(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """Read every line, with a `serial` number that counts up through its split."""
+        lines = self._scan(self.spark.read.format("text"), ["line_text"], feed, dates)
+        return lines.withColumn("serial", F.monotonically_increasing_id())
+
+    def _scan(
+        self, reader: DataFrameReader, columns: list[str], feed: Feed, dates: Sequence[date]
+    ) -> DataFrame:
+        """Read text `columns`, with the file that each row is from and the start of its `split`."""
+        schema = schema_of(**dict.fromkeys(columns, TEXT), event_date=DATE)
+        patterns = [f"{_DAY_PREFIX}{day}/{feed.name}*.{{csv,csv.gz,csv.bz2}}" for day in dates]
+        paths = [f"{self._folder.path}/{name}" for name in patterns if self._folder.any_name(name)]
+        if not paths:
+            return no_rows(self.spark, schema_of(schema, file_name=TEXT, split=LONG))
+        rows = reader.schema(schema).option("basePath", self._folder.path).load(paths)
+        return rows.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split")

@@ -1,8 +1,8 @@
 """From lines of CSV text to typed rows, with checks on headers and cells.
 
-The functions take *headed lines*: one row per line with `event_date`, `file_name`, `line_no`,
-`line_text` and `header`, the list of names in line 1 of its file. Every line can then be handled
-by itself, so a huge file is spread over as many tasks as any other data.
+The functions take *numbered lines*: one row per line with `event_date`, `file_name`, `line_no` and
+`line_text`. Every line is handled by itself, so a huge file is spread over as many tasks as any
+other data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.csv_cells import cell_text, split_cells, typed
+from playledger.operators.frames import lookup
 from playledger.schemas import DATE, LONG, TEXT, Feed, schema_of
+from playledger.session import measured
 
 LINE_SCHEMA = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT, event_date=DATE)
 FILE = ["event_date", "file_name"]
@@ -23,16 +25,27 @@ def header_names(first_line: Column) -> Column:
     return F.when(first_line != "", F.split(first_line, ",")).otherwise(F.array())
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Turn numbered lines into headed lines."""
-    names = header_names(F.col("line_text")).alias("header")
-    headed = lines.join(lines.where("line_no = 1").select(*FILE, names), FILE, "left")
-    return headed.withColumn("header", F.coalesce("header", F.array()))
+def cell_under(name: str) -> Column:
+    """The one of a line's `cells` that stands under `name` in its `header`, if there is one."""
+    return F.get("cells", F.array_position("header", name).cast("int") - 1)
+
+
+def typed_fields(feed: Feed) -> dict[str, Column]:
+    """The declared fields, each read from a text column of its name; null if not of its type."""
+    return {field.name: typed(F.col(field.name), field.dataType) for field in feed.fields}
+
+
+def files_in(lines: DataFrame) -> DataFrame:
+    """Give each file its `header` and its number of `data_lines`."""
+    first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("first_line")
+    parts = lines.groupBy(*FILE, first_line).agg(F.count_if(F.expr(_IS_DATA)).alias("data_lines"))
+    return parts.groupBy(*FILE).agg(
+        header_names(F.max("first_line")).alias("header"), F.sum("data_lines").alias("data_lines")
+    )
 
 
-def header_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Judge each file's header: added fields pass; missing, renamed or moved ones don't."""
-    files = lines.groupBy(*FILE, "header").agg(F.count_if(F.expr(_IS_DATA)).alias("data_lines"))
+def header_verdicts(files: DataFrame, feed: Feed) -> DataFrame:
+    """Judge each file's `header`: added fields pass; missing, renamed or moved ones don't."""
     declared = feed.fields.names
     missing = F.array_except(F.lit(declared), "header")
     extra = F.filter("header", lambda name: ~name.isin(declared))
@@ -49,7 +62,7 @@ def header_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
         F.array_join(extra, ",").alias("extra_fields"),
         verdict.alias("verdict"),
         _is_compatible(feed).alias("compatible"),
-        "data_lines",
+        *files.drop(*FILE, "header").columns,
     )
 
 
@@ -59,19 +72,19 @@ def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     Declared fields bind by position and added fields by name. Absent cells and cells of the wrong
     type become null, and surplus cells are dropped; no line is lost.
     """
-    declared = [typed(F.col(field.name), field.dataType).alias(field.name) for field in feed.fields]
-    added = [cell_text(_cell_under(name)).alias(name) for name in feed.added_fields]
-    return _cells_by_field(lines, feed).select(*declared, *added, "event_date")
+    added = {name: cell_text(cell_under(name)) for name in feed.added_fields}
+    records = _cells_by_field(lines, feed).withColumns(typed_fields(feed) | added)
+    return records.select(*feed.schema.names)
 
 
 def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """List the lines that `typed_rows` pads, cuts or partly turns into nulls."""
     unreadable = [
-        F.when(F.isnotnull(field.name) & typed(F.col(field.name), field.dataType).isNull(), field.name)
-        for field in feed.fields
-        if field.dataType != TEXT
+        F.when(F.isnotnull(name) & value.isNull(), name)
+        for name, value in typed_fields(feed).items()
+        if feed.fields[name].dataType != TEXT
     ]
-    measured = _cells_by_field(lines, feed).withColumns(
+    examined = _cells_by_field(lines, feed).withColumns(
         {"cells": F.size("cells"), "unreadable": F.coalesce(*unreadable)}
     )
     problem = (
@@ -80,7 +93,7 @@ def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .when(F.isnotnull("unreadable"), "bad_value")
     )
     # A filter would be pushed below the projections and split the line again for every cell.
-    faulty = measured.withColumn("problem", F.explode(F.array_compact(F.array(problem))))
+    faulty = examined.withColumn("problem", F.explode(F.array_compact(F.array(problem))))
     return faulty.select(
         F.lit(feed.name).alias("feed"),
         *FILE,
@@ -96,11 +109,13 @@ def _is_compatible(feed: Feed) -> Column:
     return F.slice("header", 1, len(feed.fields)) == F.lit(feed.fields.names)
 
 
-def _cell_under(name: str) -> Column:
-    return F.get("cells", F.array_position("header", name).cast("int") - 1)
-
-
 def _cells_by_field(lines: DataFrame, feed: Feed) -> DataFrame:
-    data = lines.where(_IS_DATA).where(_is_compatible(feed))
+    """Give the data lines of compatible files their `header`, their `cells` and each field's text.
+
+    The headers are stored first. Spark then knows how small they are, and leaves the text in place.
+    """
+    names = header_names(F.col("line_text")).alias("header")
+    headers = measured(lines.where("line_no = 1").select(*FILE, names).where(_is_compatible(feed)))
+    data = lookup(lines.where(_IS_DATA), headers, FILE, "inner")
     texts = {name: cell_text(F.get("cells", at)) for at, name in enumerate(feed.fields.names)}
     return data.withColumn("cells", split_cells(F.col("line_text"))).withColumns(texts)

@@ -28,6 +28,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def any_name(self, pattern: str) -> str | None:
+        """Return the name of one entry that matches a glob pattern, or None if none does."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[0].getPath().getName() if matches else None
+
     def read_json(self, name: str) -> Any:
         """Return the record stored as `name`, or None if there is none."""
         if not self.holds(name):

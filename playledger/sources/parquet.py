@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from itertools import product
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,18 +118,13 @@ class ParquetTable:
 
     def _replace(self, rows: DataFrame, partitions: Partitions | None) -> None:
         named = self._folder_names(partitions) if partitions and self._folder.holds() else []
-        occupied = {name for name in named if self._folder.holds(name)}
-        if not occupied:
-            self._write(self._arranged(rows), "dynamic")
-            return
-        pattern = "/".join(f"{column}=%s" for column in self.partition_by)
-        values = [F.col(column).cast("string") for column in self.partition_by]
-        written = Observation()
-        folders = F.collect_set(F.format_string(pattern, *values)).alias("folders")
-        self._write(self._arranged(rows).observe(written, folders), "dynamic")
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for name in sorted(occupied.difference(written.get["folders"])):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        old_files = {name: self._folder.any_name(f"{name}/*.parquet") for name in named}
+        self._write(self._arranged(rows), "dynamic")
+        # Every write picks new file names, so a partition that still has an old file got no rows.
+        for name, file in old_files.items():
+            if file and self._folder.holds(f"{name}/{file}"):
+                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.to(self.schema)
@@ -160,7 +155,7 @@ class ParquetTable:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, hashed into buckets that are rewritten separately.
+    """A table whose rows are hashed by a non-null key into buckets that are rewritten separately.
 
     The number of buckets is fixed for the table's life. It bounds neither file size nor
     parallelism, only how little a small upsert has to rewrite.
@@ -186,7 +181,7 @@ class KeyedTable:
         self._table.overwrite(rows.withColumn("bucket", self._bucket))
 
     def upsert(self, rows: DataFrame, step: str | None = None) -> None:
-        """Store `rows`, one per key, in place of those with the same keys; once per `step`."""
+        """Store `rows` in place of all those with the same keys; once per `step`."""
         changes = materialize(rows.withColumn("bucket", self._bucket).to(self._table.schema))
         touched = {"bucket": [row.bucket for row in changes.select("bucket").distinct().collect()]}
         others = self._table.read_for_update(touched).join(changes, self.key, "left_anti")

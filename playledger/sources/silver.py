@@ -71,7 +71,8 @@ class SilverTable:
 
     def _filed(self, classified: DataFrame) -> DataFrame:
         outcome = F.when(F.isnull("rejection_reason"), ACCEPTED).otherwise(QUARANTINED)
-        return classified.withColumn("outcome", outcome).where(F.col("outcome").isin(self._outcomes))
+        filed = classified.withColumn("outcome", outcome)
+        return filed.where(F.col("outcome").isin(self._outcomes))
 
     def _partitions(self, dates: Dates | None) -> Partitions:
         return {"outcome": self._outcomes} | ({} if dates is None else {"event_date": dates})

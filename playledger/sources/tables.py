@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from playledger.operators.validation import Masters, accepted, classify
 from playledger.operators.versions import latest_versions
 from playledger.schemas import SEARCH, SUBSCRIBERS, TITLES, WATCH, Feed, Master
-from playledger.sources.csv_logs import LINE_SCHEMA, with_headers
+from playledger.sources.csv_logs import LINE_SCHEMA
 
 
 class SourceTables:
@@ -58,8 +58,8 @@ class SourceTables:
         return self._read(f"{feed.name}_redeliveries", feed.schema)
 
     def csv_lines(self, feed: Feed) -> DataFrame:
-        """The days of a feed that are still CSV text, as headed lines."""
-        return with_headers(self._read(f"{feed.name}_csv_lines", LINE_SCHEMA))
+        """The days of a feed that are still CSV text, as numbered lines."""
+        return self._read(f"{feed.name}_csv_lines", LINE_SCHEMA)
 
     def deliveries(self, master: Master) -> DataFrame:
         """Master files that have come in, not yet checked or applied."""

@@ -52,7 +52,8 @@ class ClickToPlay(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.actions.admit(batch, batch_id)
-        nearby = self.actions.read({day + timedelta(days=step) for day in days for step in (-1, 0, 1)})
+        around = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
+        nearby = self.actions.read(around)
         new, old = nearby.where(F.col("batch") == batch_id), nearby.where(F.col("batch") < batch_id)
         found = _matches(clicks=new, plays=nearby).unionByName(_matches(clicks=old, plays=new))
         self.matches.replace(found.withColumn("batch", F.lit(batch_id)))

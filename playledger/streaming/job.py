@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.operators.frames import union_all
+from playledger.functions.times import time_slot
+from playledger.operators.frames import per_feed, union_all
 from playledger.schemas import Feed
 
 
@@ -17,15 +21,14 @@ class StreamJob(ABC):
     """Reads typed Parquet files from `<inbox>/<feed>`, and keeps its tables under `folder`."""
 
     feeds: tuple[Feed, ...]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
-        """Combine the feeds' streams into the one whose micro-batches go to `apply`."""
+        """Make the one stream whose micro-batches go to `apply`: by default, all rows by `feed`."""
+        return per_feed(streams.get, self.feeds)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +38,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the current answer from the tables."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None, max_files: int = 10000) -> StreamingQuery:
         """Resume from the checkpoint, and look for files `every` interval, such as "10 minutes".
 
         Without an interval, the query takes the files that are there now and then stops.
@@ -44,24 +47,23 @@ class StreamJob(ABC):
         streams = {
             feed: reader.schema(feed.schema).parquet(f"{inbox}/{feed.name}") for feed in self.feeds
         }
-        writer = self.prepare(streams).writeStream.outputMode(self.output_mode)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.apply).start(checkpointLocation=f"{self.folder}/checkpoint")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(streams).writeStream.trigger(**trigger).foreachBatch(self.apply)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def replay(self, events: Callable[[Feed], DataFrame], inbox: str, batches: int = 3) -> DataFrame:
-        """Feed stored logs through the job in order of ingestion, and return the result.
+    def replay(self, logs: Callable[[Feed], DataFrame], inbox: str, batches: int = 3) -> DataFrame:
+        """Feed stored `logs` through the job in order of ingestion, and return the result.
 
         Each of the about equal `batches` is copied to the `inbox` and taken up by a new start.
         """
         arrival = F.coalesce("ingest_ts", F.col("event_date").cast("timestamp_ntz"))
-        times = union_all(events(feed).select(arrival.alias("time")) for feed in self.feeds)
-        fractions = [number / batches for number in range(1, batches + 1)]
-        ends = F.percentile_approx("time", fractions, accuracy=100).cast("array<string>")
-        cuts = F.lit(times.agg(ends).first()[0] or []).cast("array<timestamp_ntz>")
-        batch_number = F.least(F.size(F.filter(cuts, lambda cut: cut < arrival)), F.lit(batches - 1))
-        for number in range(batches):
+        minute = time_slot(arrival, timedelta(minutes=1))
+        minutes = union_all(logs(feed).select(minute.alias("minute")) for feed in self.feeds)
+        fractions = [number / batches for number in range(1, batches)]
+        cuts = minutes.approxQuantile("minute", fractions, relativeError=0.01)
+        for after, through in pairwise([-math.inf, *cuts, math.inf]):
             for feed in self.feeds:
-                part = events(feed).where(batch_number == number)
+                part = logs(feed).where((minute > after) & (minute <= through))
                 part.write.mode("append").parquet(f"{inbox}/{feed.name}")
             self.start(inbox).awaitTermination()
         return self.result()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions.times import from_epoch, interval, time_slot
 from playledger.operators import validation
 from playledger.quality.arrivals import ALERT_ONE_IN
-from playledger.schemas import BOOLEAN, LONG, TIMESTAMP, WATCH, Feed, schema_of
+from playledger.schemas import BOOLEAN, LONG, TIMESTAMP, WATCH, schema_of
 from playledger.sources.parquet import ParquetTable
 from playledger.streaming.job import StreamJob
 
@@ -23,37 +22,37 @@ _REJECT_COUNTS = {
     "non_positive": validation.NON_POSITIVE_DURATION,
     "over_tolerance": validation.OVER_TOLERANCE,
 }
-_METRICS = schema_of(
-    ingest_hour=TIMESTAMP,
-    **dict.fromkeys(["row_count", *_REJECT_COUNTS, "late_rows"], LONG),
-    alert=BOOLEAN,
-)
+_COUNTS = ("row_count", *_REJECT_COUNTS, "late_rows")
+_METRICS = schema_of(ingest_hour=TIMESTAMP, **dict.fromkeys(_COUNTS, LONG), alert=BOOLEAN)
 
 
 class QualityMonitor(StreamJob):
-    """Counts every raw watch row. The state is one row per hour, so Spark's state store holds it."""
+    """Adds every raw watch row to the stored counts of its hour."""
 
     feeds = (WATCH,)
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, masters: validation.Masters) -> None:
         super().__init__(spark, folder)
         self.masters = masters
         self.metrics = ParquetTable(spark, f"{folder}/metrics", _METRICS)
 
-    def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
-        ingested, reason = F.col("ingest_ts"), F.col("rejection_reason")
-        hour = from_epoch("HOUR", time_slot(ingested, timedelta(hours=1)))
-        classified = validation.classify(streams[WATCH], WATCH, self.masters)
-        return classified.groupBy(hour.alias("ingest_hour")).agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(reason == value).alias(name) for name, value in _REJECT_COUNTS.items()],
-            F.count_if(ingested > F.col("event_ts") + interval(LATE_AFTER)).alias("late_rows"),
-            (F.count(reason) * ALERT_ONE_IN > F.count("*")).alias("alert"),
-        )
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.metrics.overwrite(batch)
+        added = hourly_counts(validation.classify(batch, WATCH, self.masters))
+        hours = self.metrics.read_for_update().drop("alert").unionByName(added)
+        totals = hours.groupBy("ingest_hour").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        alert = sum(map(F.col, _REJECT_COUNTS)) * ALERT_ONE_IN > F.col("row_count")
+        self.metrics.rewrite(totals.withColumn("alert", alert), {}, step=str(batch_id))
 
     def result(self) -> DataFrame:
         return self.metrics.read()
+
+
+def hourly_counts(classified: DataFrame) -> DataFrame:
+    """Count the rows, the rejects per rule and the late rows of each `ingest_hour`."""
+    ingested, reason = F.col("ingest_ts"), F.col("rejection_reason")
+    hour = from_epoch("HOUR", time_slot(ingested, timedelta(hours=1)))
+    return classified.groupBy(hour.alias("ingest_hour")).agg(
+        F.count("*").alias("row_count"),
+        *[F.count_if(reason == value).alias(name) for name, value in _REJECT_COUNTS.items()],
+        F.count_if(ingested > F.col("event_ts") + interval(LATE_AFTER)).alias("late_rows"),
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,14 @@ from playledger.functions.measures import (
     or_zero,
     round_half_up,
 )
-from playledger.operators.frames import per_feed, union_all
+from playledger.functions.times import on_dates
+from playledger.operators.frames import lookup, union_all
 from playledger.operators.validation import Masters, accepted
 from playledger.schemas import FEEDS, LONG, SEARCH, TEXT, TIMESTAMP, WATCH, Feed, schema_of
 from playledger.session import materialize, measured, side_by_side
 from playledger.sources.parquet import KeyedTable
 from playledger.streaming.job import StreamJob
-from playledger.streaming.silver import Revision, silver_tables
+from playledger.streaming.silver import Revision, revise, silver_tables
 
 _TOTALS = schema_of(view_events=LONG, minutes=EXACT_TOTAL, searches=LONG, search_clicks=LONG)
 _LAST_SEEN = {WATCH: "last_watch_at", SEARCH: "last_search_at"}
@@ -28,7 +27,7 @@ _SCHEMA = schema_of(_TOTALS, customer_id=TEXT, **dict.fromkeys(_LAST_SEEN.values
 
 
 class LiveProfiles(StreamJob):
-    """Adds each batch's new versions to the customers' totals, and subtracts the replaced ones."""
+    """Moves each customer's totals by the difference that a batch makes to the dates it touches."""
 
     feeds = FEEDS
 
@@ -38,21 +37,21 @@ class LiveProfiles(StreamJob):
         self.silver = silver_tables(spark, folder)
         self.profiles = KeyedTable(spark, f"{folder}/profiles", _SCHEMA, "customer_id")
 
-    def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
-        return per_feed(lambda feed: streams[feed])
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def revise(feed: Feed) -> Revision:
-            return Revision(self.silver[feed], batch.where(F.col("feed") == feed.name), self.masters)
+        def revision_of(feed: Feed) -> Revision:
+            own_rows = batch.where(F.col("feed") == feed.name)
+            revision = revise(self.silver[feed], own_rows, self.masters)
+            return revision._replace(after=measured(revision.after))
 
-        revisions = side_by_side(self.spark, revise, FEEDS)
+        revisions = side_by_side(self.spark, revision_of, FEEDS)
         # Profiles go first: until they are stored, a retry must find silver as it was.
-        self.profiles.upsert(self._revised_profiles(revisions), step=str(batch_id))
+        self.profiles.upsert(self._changed_profiles(revisions), step=str(batch_id))
         side_by_side(self.spark, lambda revision: revision.commit(batch_id), revisions)
 
     def result(self) -> DataFrame:
         watch_minutes = round_half_up(F.col("minutes"), 2)
-        return self.profiles.read().where("view_events + searches > 0").select(
+        active = self.profiles.read().where("view_events + searches > 0")
+        return active.select(
             "customer_id",
             "view_events",
             watch_minutes.alias("watch_minutes"),
@@ -63,51 +62,53 @@ class LiveProfiles(StreamJob):
             engagement_segment(watch_minutes).alias("engagement_segment"),
         )
 
-    def _revised_profiles(self, revisions: list[Revision]) -> DataFrame:
-        changes = measured(_per_customer(union_all(map(_signed_events, revisions))))
+    def _changed_profiles(self, revisions: list[Revision]) -> DataFrame:
+        moved = [f"{name} <> 0" for name in _TOTALS.names]
+        moved += [f"{last}_before IS DISTINCT FROM {last}_after" for last in _LAST_SEEN.values()]
+        differences = _per_customer(union_all(map(_signed_events, revisions)))
+        changes = measured(differences.where(" OR ".join(moved)))
         stored = self.profiles.read_for_update().join(changes, "customer_id", "left_semi")
         profiles = materialize(_per_customer(union_all([stored, changes])))
         for revision in revisions:
-            profiles = _with_true_last_time(profiles, revision)
+            profiles = _with_last_time(profiles, revision)
         return profiles
 
 
 def _signed_events(revision: Revision) -> DataFrame:
-    """One row of increments per added event, and one of decrements per withdrawn event."""
+    """A row of decrements per event before the revision, and of increments per event after it."""
     feed = revision.table.feed
     if feed == WATCH:
         amounts = {"view_events": F.lit(1), "minutes": exact_minutes()}
     else:
         amounts = {"searches": F.lit(1), "search_clicks": F.col("clicked").cast("int")}
-    last = _LAST_SEEN[feed]
     return union_all(
         accepted(events).select(
             "customer_id",
-            F.col(feed.time_column).alias(time),
+            F.col(feed.time_column).alias(f"{_LAST_SEEN[feed]}_{side}"),
             *[(amount * sign).alias(name) for name, amount in amounts.items()],
         )
-        for events, sign, time in ((revision.added, 1, last), (revision.withdrawn, -1, f"lost_{last}"))
-    ).withColumn(f"new_{last}", F.col(last))
+        for side, events, sign in (("before", revision.before, -1), ("after", revision.after, 1))
+    )
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:
-    times = [prefix + last for last in _LAST_SEEN.values() for prefix in ("", "new_", "lost_")]
+    times = [field.name for field in rows.schema if field.dataType == TIMESTAMP]
     return rows.groupBy("customer_id").agg(
         *[or_zero(F.sum(name)).alias(name) for name in _TOTALS.names],
         *[F.max(name).alias(name) for name in times],
     )
 
 
-def _with_true_last_time(profiles: DataFrame, revision: Revision) -> DataFrame:
-    """Look a last time up again in silver, for just the customers whose latest event was withdrawn."""
+def _with_last_time(profiles: DataFrame, revision: Revision) -> DataFrame:
+    """Move a feed's last time on. Other dates are read only for those who lost their last event."""
     feed = revision.table.feed
     last = _LAST_SEEN[feed]
-    outdated = F.expr(f"lost_{last} = {last} AND new_{last} IS DISTINCT FROM {last}")
-    affected = profiles.where(outdated).select("customer_id")
-    if affected.isEmpty():
-        return profiles
-    history = revision.table.accepted().join(measured(affected), "customer_id", "left_semi")
-    remaining = revision.untouched(history).groupBy("customer_id")
-    found = profiles.join(remaining.agg(F.max(feed.time_column).alias("found")), "customer_id", "left")
-    corrected = F.when(outdated, F.greatest("found", f"new_{last}")).otherwise(F.col(last))
-    return found.withColumn(last, corrected).drop("found")
+    lost = F.expr(f"{last}_before = {last} AND ({last}_after < {last}) IS NOT FALSE")
+    losers = profiles.where(lost).select("customer_id")
+    if not losers.isEmpty():
+        other_dates = revision.table.accepted().where(~on_dates(revision.dates))
+        history = lookup(other_dates, measured(losers), "customer_id", "left_semi")
+        found = history.groupBy("customer_id").agg(F.max(feed.time_column).alias("found"))
+        fallen_back = F.when(lost, F.col("found")).otherwise(F.col(last))
+        profiles = profiles.join(found, "customer_id", "left").withColumn(last, fallen_back)
+    return profiles.withColumn(last, F.greatest(last, f"{last}_after")).drop("found")

@@ -63,7 +63,7 @@ def stream_click_to_play(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected and late watch rows per hour of ingestion, with an alert above one fifth rejected."""
+    """Rejected and late watch rows per hour of ingestion, with an alert above a fifth rejected."""
     tables = SourceTables(spark, data_dir)
     return _replayed(tables, QualityMonitor(spark, _folder(spark), tables.masters))
 

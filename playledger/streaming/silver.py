@@ -2,49 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators.frames import union_all, with_keys_in, without_keys_in
 from playledger.operators.periods import dates_in
 from playledger.operators.products import Product, ProductInputs
 from playledger.operators.validation import Masters, classify
 from playledger.operators.versions import latest_versions
 from playledger.schemas import FEEDS, Feed
-from playledger.session import measured
 from playledger.sources.parquet import ParquetTable
 from playledger.sources.silver import SilverTable
 from playledger.streaming.job import StreamJob
 
 
-class Revision:
-    """What one batch of raw rows does to a silver table; nothing is written until `commit`.
+class Revision(NamedTuple):
+    """The events of the `dates` that a batch touches, `before` and `after` it is merged in."""
 
-    Attributes:
-        dates: the dates that the batch touches.
-        withdrawn: the stored versions of the batch's events.
-        added: the versions that hold afterwards. Where a stored one prevails, it is in both.
-    """
-
-    def __init__(self, table: SilverTable, batch: DataFrame, masters: Masters) -> None:
-        feed = table.feed
-        self.table = table
-        self._arrivals = measured(latest_versions(batch.select(*feed.schema.names), feed))
-        self.dates = dates_in(self._arrivals)
-        self._stored = table.read_for_update(self.dates)
-        self.withdrawn = with_keys_in(self._stored, self._arrivals, feed.key)
-        rivals = union_all([self.withdrawn, classify(self._arrivals, feed, masters)])
-        self.added = latest_versions(rivals, feed)
-
-    def untouched(self, stored: DataFrame) -> DataFrame:
-        """Keep those of some stored events that the batch has no version of."""
-        return without_keys_in(stored, self._arrivals, self.table.feed.key)
+    table: SilverTable
+    dates: list[date]
+    before: DataFrame
+    after: DataFrame
 
     def commit(self, batch_id: int) -> None:
         """Rewrite the touched dates."""
-        merged = self.untouched(self._stored).unionByName(self.added)
-        self.table.rewrite(merged, self.dates, step=str(batch_id))
+        self.table.rewrite(self.after, self.dates, step=str(batch_id))
+
+
+def revise(table: SilverTable, batch: DataFrame, masters: Masters) -> Revision:
+    """Work out what a batch of raw rows does to a silver table, without writing anything yet."""
+    dates = dates_in(batch)
+    stored = table.read_for_update(dates)
+    rivals = stored.unionByName(classify(batch, table.feed, masters))
+    return Revision(table, dates, stored, latest_versions(rivals, table.feed))
 
 
 def silver_tables(spark: SparkSession, folder: str) -> dict[Feed, SilverTable]:
@@ -61,11 +52,8 @@ class LiveSilver(StreamJob):
         self.masters = masters
         self.silver = silver_tables(spark, folder)[feed]
 
-    def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
-        return streams[self.silver.feed]
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        Revision(self.silver, batch, self.masters).commit(batch_id)
+        revise(self.silver, batch, self.masters).commit(batch_id)
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*self.silver.feed.schema.names, "rejection_reason")
@@ -77,7 +65,9 @@ class LiveProduct(LiveSilver):
     Distinct counts can't be taken back one by one; this way a replaced version leaves no trace.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, masters: Masters, product: Product) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, masters: Masters, product: Product
+    ) -> None:
         if not product.daily:
             raise ValueError(f"{product.name} isn't built date by date")
         super().__init__(spark, folder, masters, *product.feeds)
@@ -85,7 +75,7 @@ class LiveProduct(LiveSilver):
         self.gold = ParquetTable(spark, f"{folder}/{product.name}", product.schema, ["event_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revision = Revision(self.silver, batch, self.masters)
+        revision = revise(self.silver, batch, self.masters)
         revision.commit(batch_id)
         tables = silver_tables(self.spark, self.folder).values()
         inputs = ProductInputs(*[table.accepted(revision.dates) for table in tables], *self.masters)

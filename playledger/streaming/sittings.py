@@ -39,7 +39,7 @@ class LiveSittings(StreamJob):
 
     def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
         plays = streams[WATCH].select(*_PLAYS.names).dropna()
-        return plays.join(self.subscribers, "customer_id", "left_semi")
+        return lookup(plays, self.subscribers, "customer_id", "left_semi")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.plays.admit(batch, batch_id)
@@ -58,7 +58,9 @@ class LiveSittings(StreamJob):
             "customer_id", "event_ts AS first_play_ts", "event_ts AS last_play_ts", "1 AS plays"
         )
         spans = union_all([near, singles])
-        merged = merge_spans(spans, "customer_id", "first_play_ts", "last_play_ts", "plays", INACTIVITY)
+        merged = merge_spans(
+            spans, "customer_id", "first_play_ts", "last_play_ts", "plays", gap=INACTIVITY
+        )
         merged = materialize(merged.withColumn("last_day", F.col("last_play_ts").cast("date")))
 
         touched = {"last_day": dates_in(near, merged, column="last_day")}

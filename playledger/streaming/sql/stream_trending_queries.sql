@@ -3,7 +3,8 @@ WITH counted AS (
     FROM search_events e SEMI JOIN subscribers USING (customer_id)
     WHERE search_id IS NOT NULL AND search_ts IS NOT NULL AND trim(e.query, ' ') <> ''
 ), windowed AS (
-    SELECT time_bucket(INTERVAL 6 HOUR, search_ts) - to_hours(unnest([0, 6, 12, 18])) AS window_start,
+    SELECT time_bucket(INTERVAL 6 HOUR, search_ts) - to_hours(unnest([0, 6, 12, 18]))
+               AS window_start,
            query
     FROM counted
 )

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators.frames import lookup
 from playledger.operators.products import with_normalized_query
 from playledger.operators.ranking import top_k
 from playledger.schemas import DATE, LONG, SEARCH, TEXT, TIMESTAMP, Feed, schema_of
@@ -26,7 +27,9 @@ class TrendingQueries(StreamJob):
 
     feeds = (SEARCH,)
 
-    def __init__(self, spark: SparkSession, folder: str, subscribers: DataFrame, k: int = 5) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, subscribers: DataFrame, k: int = 5
+    ) -> None:
         super().__init__(spark, folder)
         self.subscribers = subscribers
         self.k = k
@@ -34,7 +37,7 @@ class TrendingQueries(StreamJob):
         self.counts = ParquetTable(spark, f"{folder}/window_counts", _COUNTS, ["day"])
 
     def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
-        known = streams[SEARCH].join(self.subscribers, "customer_id", "left_semi")
+        known = lookup(streams[SEARCH], self.subscribers, "customer_id", "left_semi")
         return with_normalized_query(known).select(*_SEARCHES.names).dropna().where("query <> ''")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,9 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playledger.functions.csv_cells import cell_text, split_cells, typed
-from playledger.schemas import BOOLEAN, DOUBLE, TIMESTAMP, TITLES, WATCH
-from playledger.sources.csv_files import delivered_dates, read_lines, read_master
+from playledger.schemas import BOOLEAN, DOUBLE, SEARCH, TIMESTAMP, TITLES, WATCH
+from playledger.sources.csv_files import RawFolder
+from playledger.sources.csv_logs import LINE_SCHEMA, typed_rows
 from playledger.sources.exports import read_export, write_export
+from tests.awkward_tables import awkward_rows
+from tests.comparing import assert_same_table
 from tests.rows import DAY, NEXT_DAY, THIRD_DAY, at, fetch, frame
 
 
@@ -72,12 +75,37 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
         content = "\r\n".join(lines).encode("utf-8-sig")
         path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-    assert delivered_dates(spark, str(tmp_path)) == [DAY, NEXT_DAY, THIRD_DAY]
-    assert fetch(read_lines(spark, str(tmp_path), WATCH, [DAY, NEXT_DAY])) == sorted(
-        (day, name, number, line, lines[0].split(","))
-        for (day, name), lines in files.items()
+    raw = RawFolder(spark, str(tmp_path))
+    assert raw.dates() == [DAY, NEXT_DAY, THIRD_DAY]
+    assert fetch(raw.lines(WATCH, [DAY, NEXT_DAY])) == sorted(
+        (*file, number, line)
+        for file, lines in files.items()
         for number, line in enumerate(lines, 1)
     )
+    assert fetch(raw.headers(WATCH, [DAY, NEXT_DAY])) == sorted(
+        (*file, lines[0].split(",")) for file, lines in files.items()
+    )
+    assert raw.rows(WATCH, [DAY, NEXT_DAY]).count() == 300 + 1 + 1
+
+
+@pytest.mark.parametrize(
+    "feed", [WATCH, SEARCH, WATCH.with_field("app_version")], ids=["watch", "search", "added field"]
+)
+def test_files_are_typed_like_their_lines(spark, tmp_path, settings, feed):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    sound_files = ("a.csv", "b.csv", "only-header.csv")
+    all_lines = awkward_rows()[f"{feed.name}_csv_lines"]
+    lines = [line for line in all_lines if line["file_name"] in sound_files]
+    for line in lines:
+        path = tmp_path / "event_date={event_date}/{0}-{file_name}".format(feed.name, **line)
+        path.parent.mkdir(exist_ok=True)
+        with path.open("a", encoding="utf-8") as file:
+            file.write(line["line_text"] + "\n")
+
+    raw, dates = RawFolder(spark, str(tmp_path)), sorted({line["event_date"] for line in lines})
+    expected = typed_rows(frame(spark, LINE_SCHEMA, lines), feed)
+    assert_same_table(raw.rows(feed, dates), expected.toArrow())
+    assert_same_table(raw.rows(feed, [DAY]), expected.limit(0).toArrow())
 
 
 @pytest.mark.parametrize(
@@ -89,9 +117,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     ids=["moved column", "bad cell"],
 )
 def test_a_damaged_master_file_fails_the_read(spark, tmp_path, content):
-    (tmp_path / "titles.csv").write_text(content)
+    (tmp_path / "master").mkdir()
+    (tmp_path / "master/content.csv").write_text(content)
     with pytest.raises(PySparkException, match="FAILED_READ_FILE"):
-        read_master(spark, str(tmp_path / "titles.csv"), TITLES).collect()
+        RawFolder(spark, str(tmp_path)).master(TITLES).collect()
 
 
 def test_export_pieces_are_sorted_and_keep_any_text(spark, tmp_path, settings):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playledger.cli import named_queries
+from playledger.named_queries import named_queries
 from playledger.definitions import defined_names, definition
 from playledger.plans import layer_queries
 from playledger.quality import queries as quality

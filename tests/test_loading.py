@@ -16,7 +16,7 @@ from playledger.plans.raw_logs import TypedLogs
 from playledger.plans.runs import Mode, UnfinishedRun
 from playledger.plans.store import Store
 from playledger.schemas import SEARCH, SUBSCRIBERS, TITLES, WATCH
-from playledger.sources.csv_files import read_lines
+from playledger.sources.csv_files import RawFolder
 from tests.rows import (
     DAY,
     NEXT_DAY,
@@ -135,13 +135,13 @@ def test_an_invalid_master_stops_a_load(spark, raw, tmp_path, fault):
 
 def test_landing_reports_refused_files_and_keeps_old_days_as_they_are(spark, raw, tmp_path):
     store, widened = Store(spark, str(tmp_path)), WATCH.with_field("app_version")
-    land_csv(store, WATCH, read_lines(spark, str(raw), WATCH, [DAY]))
+    land_csv(store, WATCH, RawFolder(spark, str(raw)).lines(WATCH, [DAY]))
     old_files = data_files(tmp_path / "bronze")
     rows, names = [play("new", app_version="2.1")], [*WATCH.fields.names, "app_version"]
     write_csv(raw / f"event_date={NEXT_DAY}/watch-wider.csv", names, rows)
     write_csv(raw / f"event_date={NEXT_DAY}/watch-narrower.csv", names[1:], rows)
 
-    refused = land_csv(store, widened, read_lines(spark, str(raw), widened, [NEXT_DAY]))
+    refused = land_csv(store, widened, RawFolder(spark, str(raw)).lines(widened, [NEXT_DAY]))
     assert fetch(refused, "file_name", "missing_fields") == [("watch-narrower.csv", "event_id")]
     versions = store.bronze(widened).read().groupBy("event_date", "app_version").count()
     assert fetch(versions) == [(DAY, None, 61), (NEXT_DAY, "2.1", 1)]
@@ -171,7 +171,7 @@ def test_a_full_reload_leaves_nothing_of_other_dates(spark, loader, tmp_path):
     assert {path.name for path in tmp_path.rglob("event_date=*")} == {f"event_date={NEXT_DAY}"}
     both_slots = spark.read.parquet(str(tmp_path / "store/gold/content_kpis/*"))
     assert fetch(both_slots, "event_date") == [(NEXT_DAY,)]
-    assert job.store.runs.done_dates() == {NEXT_DAY}
+    assert job.store.runs.last_release().done_dates == {NEXT_DAY}
 
 
 def test_a_failed_gate_keeps_the_last_release_and_its_exports(loader, masters, tmp_path):
@@ -221,5 +221,5 @@ def test_catch_up_stops_at_a_date_that_keeps_failing(loader):
     job = loader(feeds=[WATCH], before_write=stopping_at(*["bronze/watch"] * 3))
     with pytest.raises(ConnectionError):
         catch_up(job, DAYS, pause=timedelta(0))
-    assert job.store.runs.done_dates() == set()
+    assert job.store.runs.last_release().done_dates == set()
     assert job.store.runs.unfinished().dates == (DAY,)

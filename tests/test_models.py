@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.cli import named_queries
+from playledger.named_queries import named_queries
 from playledger.definitions import defined_names
 from playledger.models import queries
 from playledger.models.clicks import predict_clicks

@@ -2,29 +2,19 @@
 
 import pytest
 
-from playledger.definitions import definition
+from playledger.definitions import defined_names, definition
 from playledger.operators.products import CONTENT_KPIS, CUSTOMER_SNAPSHOT, SEARCH_TRENDS
-from playledger.schemas import FEEDS, WATCH
+from playledger.schemas import FEEDS
 from playledger.sources.tables import SourceTables
-from playledger.streaming.click_to_play import ClickToPlay
-from playledger.streaming.monitor import QualityMonitor
+from playledger.streaming.named_jobs import STREAM_JOBS
 from playledger.streaming.profiles import LiveProfiles
-from playledger.streaming.silver import LiveProduct, LiveSilver
+from playledger.streaming.silver import LiveProduct
 from playledger.streaming.sittings import LiveSittings
-from playledger.streaming.trending import TrendingQueries
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import stopping_after_every_write
 from tests.rows import NEXT_DAY, at, data_files, fetch, frame, play, search
 
-JOBS = {
-    "stream_watch_silver": lambda *place, masters: LiveSilver(*place, masters, WATCH),
-    "stream_search_trends": lambda *place, masters: LiveProduct(*place, masters, SEARCH_TRENDS),
-    "stream_customer_profile": LiveProfiles,
-    "stream_trending_queries": lambda *place, masters: TrendingQueries(*place, masters.subscribers),
-    "stream_viewing_sessions": lambda *place, masters: LiveSittings(*place, masters.subscribers),
-    "stream_click_to_play": lambda *place, masters: ClickToPlay(*place),
-    "stream_quality_monitor": QualityMonitor,
-}
+DEFINED_JOBS = [name for name in STREAM_JOBS if f"stream_{name}" in defined_names()]
 
 
 def deliver(job, plays=(), searches=()):
@@ -34,12 +24,12 @@ def deliver(job, plays=(), searches=()):
     job.start(f"{job.folder}/inbox").awaitTermination()
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_shuffled_batches_and_stops_do_not_change_the_result(spark, awkward_tables, tmp_path, name):
     tables, inbox = SourceTables(spark, awkward_tables), str(tmp_path / "inbox")
 
     def restart():
-        job = JOBS[name](spark, str(tmp_path), masters=tables.masters)
+        job = STREAM_JOBS[name](spark, str(tmp_path), tables.masters)
         job.start(inbox).awaitTermination()
         return job
 
@@ -52,7 +42,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, awkward_tabl
     restart()
     send("lot >= 2")
     result = stopping_after_every_write(restart).result()
-    assert_same_table(result, run_sql(definition(name), awkward_tables))
+    assert_same_table(result, run_sql(definition(f"stream_{name}"), awkward_tables))
 
 
 def test_an_invalid_newer_version_removes_a_kpi_row_and_touches_no_other_day(spark, masters, tmp_path):
