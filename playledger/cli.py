@@ -18,13 +18,13 @@ from playledger.plans.catchup import catch_up
 from playledger.plans.corrections import release_quarantine, restate_catalog
 from playledger.plans.gate import GateFailed
 from playledger.plans.loading import Loader
-from playledger.plans.masters import InvalidMaster, checked
+from playledger.plans.masters import InvalidMaster, load_master
 from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import CsvLogs
 from playledger.plans.runs import LOAD_MODES, Mode, UnfinishedRun
 from playledger.plans.store import Store
 from playledger.schemas import MASTERS
-from playledger.session import build_session, measured
+from playledger.session import build_session
 from playledger.sources.csv_files import RawFolder
 from playledger.streaming.named_jobs import STREAM_JOBS
 
@@ -122,9 +122,7 @@ def _raw(arguments: Namespace) -> RawFolder:
 
 
 def _masters(arguments: Namespace) -> Masters:
-    """Parse the master files once, so that a whole run sees one checked version of them."""
-    raw = _raw(arguments)
-    return Masters(*[checked(measured(raw.master(master)), master) for master in MASTERS])
+    return Masters(*[load_master(_raw(arguments), master) for master in MASTERS])
 
 
 def _options(arguments: Namespace) -> RunOptions:

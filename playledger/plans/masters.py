@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.deliveries import FAILED, delivery_verdicts, merge_deliveries, sound_rows
 from playledger.schemas import Master
-from playledger.session import materialize
+from playledger.session import materialize, measured
+from playledger.sources.csv_files import RawFolder
 from playledger.sources.parquet import KeyedTable, saved
 
+# How Spark's CSV reader words the faults of a file, as opposed to those of the cluster.
+_PARSING_FAULTS = {
+    "CSV header": "the header isn't the declared one",
+    "MALFORMED_RECORD_IN_PARSING": "a line doesn't fit the declared columns",
+}
+
 
 class InvalidMaster(ValueError):
-    """A master repeats an id or misses a required value."""
+    """A master is misshapen, repeats an id or misses a required value."""
+
+
+def load_master(raw: RawFolder, master: Master) -> DataFrame:
+    """Parse and check a master file once, so that a whole run sees one sound version of it."""
+    try:
+        rows = measured(raw.master(master))
+    except Py4JJavaError as error:
+        for marker, fault in _PARSING_FAULTS.items():
+            if marker in str(error):
+                raise InvalidMaster(f"{master.name}: {fault}") from error
+        raise
+    return checked(rows, master)
 
 
 def checked(rows: DataFrame, master: Master) -> DataFrame:

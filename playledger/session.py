@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Catch-ups and streams run the same plans again and again; the default keeps too few compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,7 +43,7 @@ class SilverTable:
 
     def accepted(self, dates: Dates | None = None) -> DataFrame:
         """Return the accepted events of some or all dates."""
-        return validation.accepted(self.only(ACCEPTED).read(dates))
+        return self.only(ACCEPTED).read(dates).drop("rejection_reason")
 
     def quarantined(self, dates: Dates | None = None) -> DataFrame:
         """Return the quarantined events of some or all dates."""

@@ -53,6 +53,7 @@ QUERIES = [
     "  ",
     None,
 ]
+BAD_CELLS = ["2025", "2025-02-30T00:00:00Z", "12,5", "5d", " 1", "yes", "Infinity"]
 SECONDS = [0, 0.000001, 120, 120.5, 599, 660, 1800, 1800.25, 9000, 10800, 21601, 85800, 86399.5]
 
 
@@ -65,7 +66,9 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         "watch_events": maker.log(WATCH, DATES, 90),
         "search_events": maker.log(SEARCH, DATES[1:], 70),
         "watch_redeliveries": maker.log(WATCH, [DATES[1], date(2025, 1, 20)], 30),
-        "subscriber_deliveries": maker.deliveries(maker.subscriber, [*CUSTOMERS, "guest"], "region"),
+        "subscriber_deliveries": maker.deliveries(
+            maker.subscriber, [*CUSTOMERS, "guest"], "region"
+        ),
         "title_deliveries": maker.deliveries(maker.title, [*CONTENT, "unknown"], "category"),
         "watch_csv_lines": maker.csv_lines(WATCH),
         "search_csv_lines": maker.csv_lines(SEARCH),
@@ -121,13 +124,15 @@ class _Maker(Random):
         }
         if feed is WATCH:
             shared = self.random() < 0.02
-            row["session_id"] = f"shared-{self.randrange(4)}" if shared else f"{customer}-{day.month}"
+            own = f"{customer}-{day.month}"
+            row["session_id"] = f"shared-{self.randrange(4)}" if shared else own
             row["watched_minutes"] = self.choice(
                 [0.005, 10.0, 10.0, 12.35, 20.0, 30.0, 37.5, 50.0, 50.01, 2900.0, 0.0, float("nan")]
             )
         else:
             row |= {"query": self.choice(QUERIES), "clicked": self.random() < 0.5}
-        return {name: self.sometimes_null(value) for name, value in row.items()} | {"event_date": day}
+        holed = {name: self.sometimes_null(value) for name, value in row.items()}
+        return holed | {"event_date": day}
 
     def log(self, feed: Feed, dates: list[date], per_day: int) -> list[dict]:
         rows = [
@@ -188,7 +193,7 @@ class _Maker(Random):
         if value is None or isinstance(value, str):
             return (value or "").replace("\n", "").replace("\r", "")
         if self.random() < 0.08:
-            return self.choice(["2025", "2025-02-30T00:00:00Z", "12,5", "5d", " 1", "yes", "Infinity"])
+            return self.choice(BAD_CELLS)
         if isinstance(value, datetime):
             return value.isoformat() + self.choice(["", "Z", "+00:00", "+05:30", "-04:00"])
         return str(value).replace("nan", "NaN")

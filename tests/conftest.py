@@ -54,7 +54,9 @@ def masters(spark):
         title("comedy", category="Comedy", duration_minutes=1000),
         title("teaser", duration_minutes=0),
     ]
-    return Masters(frame(spark, SUBSCRIBERS.schema, customers), frame(spark, TITLES.schema, catalog))
+    return Masters(
+        frame(spark, SUBSCRIBERS.schema, customers), frame(spark, TITLES.schema, catalog)
+    )
 
 
 @pytest.fixture

@@ -1,7 +1,8 @@
-"""Builders for made-up rows. Each is valid unless a test changes it."""
+"""Builders for made-up rows, each valid unless a test changes it, and ways to read results."""
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -92,3 +93,13 @@ def fetch(rows: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: Path) -> set[Path]:
     """The files that hold the rows of the tables under `folder`. Each write picks new names."""
     return set(folder.rglob("part-*"))
+
+
+def contents(tables: dict[str, DataFrame]) -> dict[str, list[tuple]]:
+    """Collect several tables."""
+    return {name: fetch(rows) for name, rows in tables.items()}
+
+
+def last_report(root: Path) -> dict:
+    """Read the newest quality report of the store at `root`."""
+    return json.loads(max((root / "runs").glob("[0-9]*.report.json")).read_text())

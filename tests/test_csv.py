@@ -1,4 +1,4 @@
-"""Reading raw CSV and writing exports. The broken files and cells here are made up for the tests."""
+"""Reading raw CSV and writing exports. The broken files and cells are made up for the tests."""
 
 import csv
 import gzip
@@ -7,10 +7,10 @@ from datetime import datetime
 from itertools import product
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playledger.functions.csv_cells import cell_text, split_cells, typed
+from playledger.plans.masters import InvalidMaster, load_master
 from playledger.schemas import BOOLEAN, DOUBLE, SEARCH, TIMESTAMP, TITLES, WATCH
 from playledger.sources.csv_files import RawFolder
 from playledger.sources.csv_logs import LINE_SCHEMA, typed_rows
@@ -21,7 +21,8 @@ from tests.rows import DAY, NEXT_DAY, THIRD_DAY, at, fetch, frame
 
 
 def all_texts(alphabet, longest):
-    return ["".join(chars) for size in range(longest + 1) for chars in product(alphabet, repeat=size)]
+    sizes = range(longest + 1)
+    return ["".join(chars) for size in sizes for chars in product(alphabet, repeat=size)]
 
 
 def test_cells_written_by_the_csv_module_are_read_back(spark):
@@ -40,7 +41,11 @@ def test_cells_written_by_the_csv_module_are_read_back(spark):
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [
-        (DOUBLE, {"-1.5": -1.5, "+.5": 0.5, "3": 3.0, "1e2": 100.0}, ["1d", " 1", "Infinity", "0x1p3"]),
+        (
+            DOUBLE,
+            {"-1.5": -1.5, "+.5": 0.5, "3": 3.0, "1e2": 100.0},
+            ["1d", " 1", "Infinity", "0x1p3"],
+        ),
         (BOOLEAN, {"TRUE": True, "fAlse": False}, ["t", "yes", "1", "true "]),
         (
             TIMESTAMP,
@@ -109,24 +114,25 @@ def test_files_are_typed_like_their_lines(spark, tmp_path, settings, feed):
 
 
 @pytest.mark.parametrize(
-    "content",
+    ("header", "line", "fault"),
     [
-        "content_id,category,title,duration_minutes,release_year\nt1,Drama,Name,40,2020\n",
-        "content_id,title,category,duration_minutes,release_year\nt1,Name,Drama,long,2020\n",
+        ("content_id,category,title,duration_minutes,release_year", "t1,Drama,A,40,2020", "header"),
+        ("content_id,title,category,duration_minutes,release_year", "t1,A,Drama,long,2020", "line"),
     ],
     ids=["moved column", "bad cell"],
 )
-def test_a_damaged_master_file_fails_the_read(spark, tmp_path, content):
+def test_a_damaged_master_file_is_refused(spark, tmp_path, header, line, fault):
     (tmp_path / "master").mkdir()
-    (tmp_path / "master/content.csv").write_text(content)
-    with pytest.raises(PySparkException, match="FAILED_READ_FILE"):
-        RawFolder(spark, str(tmp_path)).master(TITLES).collect()
+    (tmp_path / "master/content.csv").write_text(f"{header}\n{line}\n")
+    with pytest.raises(InvalidMaster, match=fault):
+        load_master(RawFolder(spark, str(tmp_path)), TITLES)
 
 
 def test_export_pieces_are_sorted_and_keep_any_text(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [None, *sorted([*all_texts('a ,"\\\n\r', 3)[1:], "#", "～", "🍿", "long" * 10_000])]
-    rows = frame(spark, "text STRING, seen TIMESTAMP_NTZ", [(text, at(1e-7)) for text in texts[::-1]])
+    records = [(text, at(1e-7)) for text in reversed(texts)]
+    rows = frame(spark, "text STRING, seen TIMESTAMP_NTZ", records)
     write_export(rows, str(tmp_path), ["text"])
 
     pieces = sorted(tmp_path.glob("*.csv"))

@@ -8,6 +8,7 @@ from playledger.plans import layer_queries
 from playledger.quality import queries as quality
 from playledger.reports import queries as reports
 from tests.comparing import assert_same_table, run_sql
+from tests.plans import assert_scalable
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 
@@ -18,7 +19,9 @@ def names_in(*modules):
 
 
 def assert_as_defined(spark, name, folder):
-    assert_same_table(QUERIES[name](spark, folder), run_sql(definition(name), folder))
+    result = QUERIES[name](spark, folder)
+    assert_scalable(result)
+    assert_same_table(result, run_sql(definition(name), folder))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,33 +1,30 @@
-"""Loads, replays, the gate, recovery and catch-up, on real CSV files made up for the tests."""
+"""Loads, replays, the gate, recovery and catch-up."""
 
-import csv
-import json
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
-from playledger.cli import main
 from playledger.operators.validation import Masters
 from playledger.plans.catchup import catch_up
 from playledger.plans.gate import GateFailed, reconciliation_checks
-from playledger.plans.loading import Loader, land_csv
+from playledger.plans.loading import Loader
 from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import TypedLogs
+from playledger.plans.released import open_tables
 from playledger.plans.runs import Mode, UnfinishedRun
 from playledger.plans.store import Store
-from playledger.schemas import SEARCH, SUBSCRIBERS, TITLES, WATCH
-from playledger.sources.csv_files import RawFolder
+from playledger.schemas import SEARCH, WATCH
 from tests.rows import (
     DAY,
     NEXT_DAY,
     THIRD_DAY,
+    contents,
     data_files,
     fetch,
     frame,
+    last_report,
     play,
     search,
-    subscriber,
-    title,
 )
 
 DAYS = (DAY, NEXT_DAY, THIRD_DAY)
@@ -35,50 +32,17 @@ PLAYS = [play(name, customer_id=name, event_date=day) for day in DAYS for name i
 SEARCHES = [search("1", event_date=day) for day in DAYS]
 
 
-def write_csv(path, names, rows):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    cells = [[row.get(name) for name in names] for row in rows]
-    spelled = [[c.isoformat() + "Z" if isinstance(c, datetime) else c for c in row] for row in cells]
-    with path.open("w", newline="") as file:
-        csv.writer(file).writerows([names, *spelled])
-
-
-@pytest.fixture
-def raw(tmp_path):
-    """Thirty customers, and one day with 60 plays and 20 searches: two invalid, one sent twice."""
-    folder = tmp_path / "raw"
-    customers = [subscriber(f"c{number}") for number in range(30)]
-    write_csv(folder / "master/users.csv", SUBSCRIBERS.schema.names, customers)
-    write_csv(folder / "master/content.csv", TITLES.schema.names, [title("drama")])
-    for feed, make, count in ((WATCH, play, 60), (SEARCH, search, 20)):
-        rows = [make(str(number), customer_id=f"c{number % 25}") for number in range(count - 2)]
-        rows += [make("unknown"), make("void", customer_id="c0", query="", watched_minutes=-5), rows[0]]
-        write_csv(folder / f"event_date={DAY}/{feed.name}_events.csv", feed.fields.names, rows)
-    return folder
-
-
 @pytest.fixture
 def loader(spark, tmp_path, masters):
     def build(plays=PLAYS, searches=SEARCHES, checked_against=masters, name="store", **options):
         store = Store(spark, str(tmp_path / name), **options)
-        logs = TypedLogs(lambda feed: frame(spark, feed.schema, plays if feed is WATCH else searches))
+        rows = {WATCH: plays, SEARCH: searches}
+        logs = TypedLogs(lambda feed: frame(spark, feed.schema, rows[feed]))
         return Loader(store, logs, checked_against)
 
     return build
 
 
-def load_day(root, *options):
-    return main(["load", "--root", str(root), "--start-date", str(DAY), *options])
-
-
-def contents(tables):
-    return {name: fetch(rows) for name, rows in tables.items()}
-
-
-def last_report(root):
-    return json.loads(max((root / "runs").glob("[0-9]*.report.json")).read_text())
-
-
 def stopping_at(*tables):
     remaining = list(tables)
 
@@ -89,65 +53,6 @@ def stopping_at(*tables):
     return before_write
 
 
-def test_a_day_of_csv_files_is_published_and_a_replay_changes_nothing(spark, raw, tmp_path, capsys):
-    assert load_day(tmp_path) == 0
-    report = json.loads(capsys.readouterr().out)
-    assert report == last_report(tmp_path)
-    assert report["status"] == "PASS"
-    assert [check["passed"] for check in report["checks"]] == [True] * 8
-    counts = ("feed", "raw", "duplicates", "deduplicated", "accepted", "quarantined")
-    assert [[entry[name] for name in counts] for entry in report["ledger"]] == [
-        ["watch", 61, 1, 60, 58, 2],
-        ["search", 21, 1, 20, 18, 2],
-    ]
-    (export,) = (tmp_path / "exports/customer_snapshot").glob("*.csv")
-    assert len(export.read_text().splitlines()) == 1 + 30
-
-    store = Store(spark, str(tmp_path))
-    first = contents(store.tables())
-    assert load_day(tmp_path, "--mode", "backfill") == 0
-    assert contents(store.tables()) == first
-    capsys.readouterr()
-    assert main(["catch-up", "--root", str(tmp_path)]) == 0
-    assert json.loads(capsys.readouterr().out) == []
-
-
-def test_missing_or_misshapen_files_stop_a_load_before_any_write(spark, raw, tmp_path):
-    write_csv(raw / f"event_date={DAY}/search-moved.csv", SEARCH.fields.names[::-1], SEARCHES)
-    assert load_day(tmp_path, "--days", "2") == 1
-    report = last_report(tmp_path)
-    assert report["status"] == "FAIL"
-    assert [(fault["event_date"], fault["feed"], fault["cause"]) for fault in report["faults"]] == [
-        (str(DAY), "search", "schema_mismatch"),
-        (str(NEXT_DAY), "watch", "missing_feed"),
-        (str(NEXT_DAY), "search", "missing_feed"),
-    ]
-    assert data_files(tmp_path) == set()
-    assert Store(spark, str(tmp_path)).runs.unfinished() is None
-
-
-@pytest.mark.parametrize("fault", [title("drama"), title("other", category=" ")])
-def test_an_invalid_master_stops_a_load(spark, raw, tmp_path, fault):
-    write_csv(raw / "master/content.csv", TITLES.schema.names, [title("drama"), fault])
-    assert load_day(tmp_path) == 1
-    assert data_files(tmp_path) == set()
-
-
-def test_landing_reports_refused_files_and_keeps_old_days_as_they_are(spark, raw, tmp_path):
-    store, widened = Store(spark, str(tmp_path)), WATCH.with_field("app_version")
-    land_csv(store, WATCH, RawFolder(spark, str(raw)).lines(WATCH, [DAY]))
-    old_files = data_files(tmp_path / "bronze")
-    rows, names = [play("new", app_version="2.1")], [*WATCH.fields.names, "app_version"]
-    write_csv(raw / f"event_date={NEXT_DAY}/watch-wider.csv", names, rows)
-    write_csv(raw / f"event_date={NEXT_DAY}/watch-narrower.csv", names[1:], rows)
-
-    refused = land_csv(store, widened, RawFolder(spark, str(raw)).lines(widened, [NEXT_DAY]))
-    assert fetch(refused, "file_name", "missing_fields") == [("watch-narrower.csv", "event_id")]
-    versions = store.bronze(widened).read().groupBy("event_date", "app_version").count()
-    assert fetch(versions) == [(DAY, None, 61), (NEXT_DAY, "2.1", 1)]
-    assert old_files < data_files(tmp_path / "bronze")
-
-
 def test_a_replay_replaces_its_dates_whole_and_touches_no_others(loader, tmp_path):
     loader().load(DAYS)
     before = data_files(tmp_path)
@@ -155,7 +60,8 @@ def test_a_replay_replaces_its_dates_whole_and_touches_no_others(loader, tmp_pat
     corrected.load([DAY, NEXT_DAY], only=WATCH)
 
     tables = corrected.store.tables()
-    assert fetch(tables["watch_accepted"], "event_date", "event_id") == [(DAY, "fixed"), (THIRD_DAY, "ann")]
+    accepted = fetch(tables["watch_accepted"], "event_date", "event_id")
+    assert accepted == [(DAY, "fixed"), (THIRD_DAY, "ann")]
     assert fetch(tables["watch_quarantined"], "event_date") == [(THIRD_DAY,)]
     assert fetch(tables["content_kpis"], "event_date", "views") == [(DAY, 1), (THIRD_DAY, 1)]
     assert fetch(tables["customer_snapshot"], "view_events", "searches") == [(0, 0), (1, 0), (1, 3)]
@@ -164,6 +70,20 @@ def test_a_replay_replaces_its_dates_whole_and_touches_no_others(loader, tmp_pat
     assert all("watch" in path.parts for path in gone)
 
 
+def test_monthly_trends_count_a_date_once_whether_it_is_new_or_replayed(loader):
+    unreported = [search("2", query="other", clicked=None, event_date=day) for day in DAYS]
+    job = loader(searches=SEARCHES + unreported)
+    job.load([DAY])
+
+    def trends():
+        return fetch(job.store.published()["monthly_search_trends"], "query", "searches", "clicks")
+
+    job.load([NEXT_DAY], only=SEARCH)
+    assert trends() == [("drama", 2, 2), ("other", 2, None)]
+    job.load([NEXT_DAY, THIRD_DAY])
+    assert trends() == [("drama", 3, 3), ("other", 3, None)]
+
+
 def test_a_full_reload_leaves_nothing_of_other_dates(spark, loader, tmp_path):
     job = loader(feeds=[WATCH])
     job.load(DAYS)
@@ -188,6 +108,8 @@ def test_a_failed_gate_keeps_the_last_release_and_its_exports(loader, masters, t
     assert data_files(tmp_path / "store/exports") == exports
     with pytest.raises(UnfinishedRun, match=str(NEXT_DAY)):
         good.load([THIRD_DAY])
+    with pytest.raises(UnfinishedRun, match="not been released"):
+        open_tables(good.store.spark, good.store.root)
 
 
 def test_an_empty_product_fails_the_gate_unless_that_is_allowed(loader):
@@ -211,7 +133,8 @@ def test_catch_up_retries_stopped_runs_and_ends_like_one_backfill(loader):
     job = loader(before_write=stopping_at("silver/search", "gold/content_kpis"))
     reports = catch_up(job, [NEXT_DAY, DAY], pause=timedelta(0))
 
-    assert [(report["number"], *report["dates"]) for report in reports] == [(3, str(DAY)), (4, str(NEXT_DAY))]
+    runs = [(report["number"], *report["dates"]) for report in reports]
+    assert runs == [(3, str(DAY)), (4, str(NEXT_DAY))]
     assert fetch(job.store.runs.reports(), "number", "status") == [(3, "PASS"), (4, "PASS")]
     assert contents(job.store.tables()) == contents(whole.store.tables())
     assert catch_up(job, [NEXT_DAY, DAY]) == []

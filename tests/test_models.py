@@ -53,7 +53,8 @@ def test_recommendations_beat_popularity_on_held_out_views(spark, sample_tables)
 
 def test_recommendations_equal_scoring_the_whole_catalog(spark, awkward_tables):
     views = defined_frame("watch_accepted", awkward_tables)
-    views = views[views.event_date == date(2025, 1, 1)].drop_duplicates(["customer_id", "content_id"])
+    views = views[views.event_date == date(2025, 1, 1)]
+    views = views.drop_duplicates(["customer_id", "content_id"])
     expected = []
     for customer, own in views.groupby("customer_id"):
         scores = []
@@ -85,7 +86,8 @@ def test_lapse_probabilities_rank_better_than_idle_days(spark, sample_tables):
 def test_click_probabilities_rank_better_than_past_rates(spark, sample_tables):
     searches = defined_frame("normalized_searches", sample_tables).dropna(subset="clicked")
     earlier, later = split_by_date(searches.astype({"clicked": bool}))
-    rates = later["query"].map(earlier.groupby("query").clicked.mean()).fillna(earlier.clicked.mean())
+    past_rates = earlier.groupby("query").clicked.mean()
+    rates = later["query"].map(past_rates).fillna(earlier.clicked.mean())
     found = as_pandas(queries.search_click_prediction(spark, sample_tables))
     assert (len(found), found.clicked.sum()) == (len(later), later.clicked.sum())
     baseline = area_under_roc(rates, later.clicked)
@@ -108,7 +110,8 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, sample_tables):
 
     def predictions(views, searches):
         lapses = predict_lapses(views, searches, LAST_TRAINING_DAY).select("lapse_probability")
-        clicks = predict_clicks(searches, tables.titles, LAST_TRAINING_DAY).select("click_probability")
+        scored = predict_clicks(searches, tables.titles, LAST_TRAINING_DAY)
+        clicks = scored.select("click_probability")
         forecast = forecast_views(views, LAST_TRAINING_DAY, 14).select("forecast_views")
         return [value for rows in (lapses, clicks, forecast) for (value,) in fetch(rows)]
 
@@ -120,13 +123,15 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, sample_tables):
 def test_taste_clusters_are_tight_and_settled(spark, sample_tables):
     views = defined_frame("watch_accepted", sample_tables)
     profiles = pd.crosstab(views.customer_id, views.category, normalize="index")
-    found = as_pandas(queries.taste_clusters(spark, sample_tables)).set_index("customer_id").sort_index()
+    found = as_pandas(queries.taste_clusters(spark, sample_tables))
+    found = found.set_index("customer_id").sort_index()
     means = profiles.groupby(found.cluster).mean()
     distances = np.linalg.norm(profiles.values[:, None] - means.values, axis=2)
 
     assert list(means.index) == list(range(6))
     assert dict(found.views) == dict(views.customer_id.value_counts())
-    assert list(found.distance) == pytest.approx(distances[range(len(found)), found.cluster], abs=1e-9)
+    to_own_mean = distances[range(len(found)), found.cluster]
+    assert list(found.distance) == pytest.approx(to_own_mean, abs=1e-9)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.97
     assert (found.distance**2).sum() < 0.7 * ((profiles - profiles.mean()) ** 2).values.sum()
 
@@ -152,7 +157,11 @@ def test_titles_played_in_the_same_company_are_neighbours(spark, tmp_path):
     ]
     plays += [play("no time", content_id="a0", event_ts=None), play("no session", session_id=None)]
     catalog = [title(f"{shelf}{number}") for shelf, number in product(shelves, range(12))]
-    rows = {"watch_events": plays, "titles": [*catalog, title("drama")], "subscribers": [subscriber("ann")]}
+    rows = {
+        "watch_events": plays,
+        "titles": [*catalog, title("drama")],
+        "subscribers": [subscriber("ann")],
+    }
     found = fetch(queries.similar_title_vectors(spark, write_tables(tmp_path, rows), k=3))
     assert len(found) == 3 * len(catalog)
     assert all(one[0] == other[0] and one != other for one, _, other, _ in found)
@@ -170,7 +179,8 @@ def test_unmet_searches_are_grouped_by_what_they_mean(spark, tmp_path):
         "moon patrl": "moon patrol",
         "\t🍿": "Scattered requests",
     }
-    asked = [("ann", query) for query in expected] + [("bob", "Moon Patrol"), ("cai", "moon patrol ")]
+    asked = [("ann", query) for query in expected]
+    asked += [("bob", "Moon Patrol"), ("cai", "moon patrol ")]
     unmet = [
         search(str(number), customer_id=name, query=query, clicked=None, result_content_id=None)
         for number, (name, query) in enumerate(asked)

@@ -77,10 +77,12 @@ def test_spans_merge_up_to_exactly_the_gap(spark):
 
 def test_percentiles_are_exact(spark):
     rng = Random(4)
-    groups = {size: sorted(rng.randrange(-300, 300) for _ in range(size)) for size in (1, 2, 100, 777)}
+    sizes = (1, 2, 100, 777)
+    groups = {size: sorted(rng.randrange(-300, 300) for _ in range(size)) for size in sizes}
     values = [(size, value) for size, group in groups.items() for value in (*group, None)]
     rows = frame(spark, "size INT, value INT", values)
-    found = exact_percentiles(rows, ["size"], "value", [1, 50, 99, 100], F.floor(F.col("value") / 50))
+    bins = F.floor(F.col("value") / 50)
+    found = exact_percentiles(rows, ["size"], "value", [1, 50, 99, 100], bins)
     assert fetch(found) == [
         (size, *np.percentile(group, [1, 50, 99, 100], method="inverted_cdf"))
         for size, group in groups.items()
@@ -111,7 +113,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     "edges",
     [
         {("a", "b"): 1},
-        {("a", "b"): 9, ("b", "a"): 1, ("c", "a"): 1, ("c", "end"): 30, ("x", "y"): 1, ("y", "c"): 2},
+        {("a", "b"): 9, ("b", "a"): 1, ("c", "a"): 1}
+        | {("c", "end"): 30, ("x", "y"): 1, ("y", "c"): 2},
     ],
     ids=["one edge", "trap and dead end"],
 )
@@ -126,7 +129,8 @@ def test_page_rank_is_within_its_tolerance(spark, edges):
 def odd_texts(seed, count):
     rng = Random(seed)
     short = {"".join(rng.choices("ab é🍿", k=rng.randrange(8))) for _ in range(count)}
-    return sorted(short | {"x" * 300 + ending for ending in rng.sample(["", "a", "ab", "ba", "abc"], 3)})
+    endings = rng.sample(["", "a", "ab", "ba", "abc"], 3)
+    return sorted(short | {"x" * 300 + ending for ending in endings})
 
 
 @pytest.mark.parametrize("edits", [1, 2])
@@ -165,11 +169,12 @@ def test_shared_viewers_are_exact_for_any_block_size(spark, settings, block_size
 @pytest.mark.parametrize("block_size", [4, 100])
 def test_nearest_titles_are_exact_for_any_block_size(spark, block_size):
     rng = Random(10)
-    vectors = {f"t{number}": [float(rng.randrange(-3, 4)) for _ in range(3)] for number in range(20)}
+    vectors = {f"t{n}": [float(rng.randrange(-3, 4)) for _ in range(3)] for n in range(20)}
     rows = frame(spark, "content_id STRING, vector ARRAY<DOUBLE>", list(vectors.items()))
     expected = []
     for name, vector in sorted(vectors.items()):
-        others = sorted((-np.dot(vector, vectors[other]), other) for other in vectors if other != name)
+        rivals = vectors.keys() - {name}
+        others = sorted((-np.dot(vector, vectors[other]), other) for other in rivals)
         expected += [(name, place, other) for place, (_, other) in enumerate(others[:3], 1)]
     found = nearest_titles(rows, 3, block_size)
     assert fetch(found, "content_id", "position", "other_content_id") == expected

@@ -74,7 +74,8 @@ def test_search_trends_keep_unknown_clicks_unknown(valid):
 
 
 def test_a_late_search_counts_in_the_month_it_happened(valid):
-    rows = [search("1", search_ts=at(-721)), search("2", search_ts=at(-720)), search("3", search_ts=None)]
+    times = {"1": at(-721), "2": at(-720), "3": None}
+    rows = [search(search_id, search_ts=time) for search_id, time in times.items()]
     monthly = products.monthly_search_trends(valid(SEARCH, rows))
     assert fetch(monthly, "month", "searches") == [(None, 1), ("2025-01", 1), ("2025-02", 1)]
 

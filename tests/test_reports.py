@@ -49,7 +49,13 @@ def test_variant_groups_are_the_chains_of_single_typos(spark, tables):
     for query, component in brute_force.components(counts, links).items():
         groups.setdefault(component, []).append(query)
     expected = [
-        (query, counts[query], max(sorted(group), key=counts.get), len(group), sum(map(counts.get, group)))
+        (
+            query,
+            counts[query],
+            max(sorted(group), key=counts.get),
+            len(group),
+            sum(map(counts.get, group)),
+        )
         for group in groups.values()
         for query in group
     ]
@@ -114,14 +120,15 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
         "IF(id < 400000, 'a', 'b') AS category",
         "'live' AS content_id",
         "date_add(DATE '2025-01-01', INT(id % 7)) AS event_date",
-        "CASE WHEN id % 500 = 0 THEN 'listed' WHEN id % 1002 = 1 THEN 'rare' ELSE STRING(id) END query",
+        "IF(id % 500 = 0, 'listed', IF(id % 1002 = 1, 'rare', STRING(id))) query",
     )
     viewers = sketches.viewers_per_period(sketches.daily_viewer_sketches(events))
     assert fetch(viewers, "viewers_estimate") == [(pytest.approx(300_000, rel=0.05),)] * 2
     assert fetch(sketches.audience_overlap(events)) == [
         ("a", "b", pytest.approx(300_000, rel=0.05), pytest.approx(100_000, rel=0.1))
     ]
-    assert fetch(sketches.frequent_queries(events)) == [("listed", pytest.approx(1200, abs=600), 600_000)]
+    frequent = fetch(sketches.frequent_queries(events))
+    assert frequent == [("listed", pytest.approx(1200, abs=600), 600_000)]
 
 
 def test_the_review_sample_draws_from_every_stratum(spark, tables):
@@ -149,4 +156,5 @@ def test_the_review_sample_depends_on_the_seed_alone_and_favors_no_ids(spark):
 
     sample = draw(rejects, 1)
     assert sample == draw(rejects.repartition(7), 1) != draw(rejects, 2)
-    assert all(70 <= count <= 130 for count in Counter(number // 1000 for number in sample).values())
+    per_thousand = Counter(number // 1000 for number in sample)
+    assert all(70 <= count <= 130 for count in per_thousand.values())

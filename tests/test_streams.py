@@ -1,4 +1,4 @@
-"""Stream jobs end with the batch answer, whatever the order of rows and wherever they are stopped."""
+"""Stream jobs end with the batch answer, whatever the order of rows and wherever they stop."""
 
 import pytest
 
@@ -10,6 +10,7 @@ from playledger.streaming.named_jobs import STREAM_JOBS
 from playledger.streaming.profiles import LiveProfiles
 from playledger.streaming.silver import LiveProduct
 from playledger.streaming.sittings import LiveSittings
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import stopping_after_every_write
 from tests.rows import NEXT_DAY, at, data_files, fetch, frame, play, search
@@ -17,35 +18,40 @@ from tests.rows import NEXT_DAY, at, data_files, fetch, frame, play, search
 DEFINED_JOBS = [name for name in STREAM_JOBS if f"stream_{name}" in defined_names()]
 
 
-def deliver(job, plays=(), searches=()):
+def send(job, plays, searches):
     for feed, rows in zip(FEEDS, (plays, searches)):
         events = frame(job.spark, feed.schema, list(rows))
         events.write.parquet(f"{job.folder}/inbox/{feed.name}", "append")
+
+
+def take_up(job):
     job.start(f"{job.folder}/inbox").awaitTermination()
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_shuffled_batches_and_stops_do_not_change_the_result(spark, awkward_tables, tmp_path, name):
-    tables, inbox = SourceTables(spark, awkward_tables), str(tmp_path / "inbox")
+def deliver(job, plays=(), searches=()):
+    send(job, plays, searches)
+    take_up(job)
+
 
-    def restart():
-        job = STREAM_JOBS[name](spark, str(tmp_path), tables.masters)
-        job.start(inbox).awaitTermination()
-        return job
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_shuffled_overlapping_batches_and_stops_give_the_batch_answer(spark, tmp_path, name):
+    rows = awkward_rows()
+    logs = [rows[f"{feed.name}_events"] for feed in FEEDS]
+    first = [log[: len(log) * 3 // 5] for log in logs]
+    second = [log[len(log) * 2 // 5 :] for log in logs]
+    sent = {f"{feed.name}_events": a + b for feed, a, b in zip(FEEDS, first, second)}
+    tables = SourceTables(spark, write_tables(tmp_path / "sent", rows | sent))
 
-    def send(condition):
-        for feed in FEEDS:
-            part = tables.events(feed).selectExpr("*", "pmod(hash(*), 5) AS lot").where(condition)
-            part.drop("lot").write.parquet(f"{inbox}/{feed.name}", "append")
+    def new_job():
+        return STREAM_JOBS[name](spark, str(tmp_path), tables.masters)
 
-    send("lot <= 2")
-    restart()
-    send("lot >= 2")
-    result = stopping_after_every_write(restart).result()
-    assert_same_table(result, run_sql(definition(f"stream_{name}"), awkward_tables))
+    deliver(new_job(), *first)
+    send(new_job(), *second)
+    stopping_after_every_write(lambda: take_up(new_job()))
+    assert_same_table(new_job().result(), run_sql(definition(f"stream_{name}"), tables.folder))
 
 
-def test_an_invalid_newer_version_removes_a_kpi_row_and_touches_no_other_day(spark, masters, tmp_path):
+def test_an_invalid_newer_version_removes_a_kpi_row_on_its_day_alone(spark, masters, tmp_path):
     job = LiveProduct(spark, str(tmp_path), masters, CONTENT_KPIS)
     deliver(job, [play("1"), play("2", event_date=NEXT_DAY)])
     other_day = {path for path in data_files(tmp_path) if str(NEXT_DAY) in path.parent.name}

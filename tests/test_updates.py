@@ -4,6 +4,7 @@ import pytest
 
 from playledger.definitions import definition
 from playledger.operators.validation import Masters, classify
+from playledger.plans.audit import audit
 from playledger.plans.corrections import release_quarantine, restate_catalog
 from playledger.plans.current_events import CurrentEvents
 from playledger.plans.loading import Loader
@@ -13,6 +14,7 @@ from playledger.plans.raw_logs import TypedLogs
 from playledger.plans.snapshot_refresh import RollingSnapshot
 from playledger.plans.store import Store
 from playledger.schemas import SUBSCRIBERS, TITLES, WATCH
+from playledger.sources.silver import ACCEPTED
 from playledger.sources.tables import SourceTables
 from tests.awkward_tables import DATES
 from tests.comparing import assert_same_table, run_sql
@@ -37,13 +39,29 @@ def store(spark, tmp_path, masters):
     return loaded
 
 
+def assert_silver_follows(store, masters):
+    judged_anew = classify(store.bronze(WATCH).read(), WATCH, masters)
+    assert fetch(store.silver(WATCH).read()) == fetch(judged_anew)
+
+
+def test_an_audit_finds_lost_and_doubled_rows(store, masters):
+    accepted = store.silver(WATCH).only(ACCEPTED)
+    accepted.append(accepted.read([DAY]))
+    accepted.replace(accepted.read([NEXT_DAY]), [THIRD_DAY])
+    assert fetch(audit(store, masters)) == [
+        ("content_kpis", 2, 2, 0, 0),
+        ("watch_accepted", 2, 2, 1, 1),
+        ("watch_quarantined", 3, 3, 0, 0),
+    ]
+
+
 def test_released_events_move_exactly_once(spark, store, masters):
     newer = Masters(
         masters.subscribers.union(frame(spark, SUBSCRIBERS.schema, [subscriber("dee")])),
         masters.titles.union(frame(spark, TITLES.schema, [title("sequel")])),
     )
     stopping_after_every_write(lambda: release_quarantine(store, newer, NO_EXPORTS))
-    assert fetch(store.silver(WATCH).read()) == fetch(classify(store.bronze(WATCH).read(), WATCH, newer))
+    assert_silver_follows(store, newer)
     views = fetch(store.published()["content_kpis"], "event_date", "views")
     assert views == [(DAY, 2), (NEXT_DAY, 1), (THIRD_DAY, 1)]
 
@@ -56,7 +74,7 @@ def test_a_restatement_rewrites_only_dates_with_changed_titles(spark, store, mas
 
     report = stopping_after_every_write(lambda: restate_catalog(store, newer, NO_EXPORTS))
     assert report["dates"] == [str(DAY), str(NEXT_DAY)]
-    assert fetch(store.silver(WATCH).read()) == fetch(classify(store.bronze(WATCH).read(), WATCH, newer))
+    assert_silver_follows(store, newer)
     assert fetch(store.published()["content_kpis"], "content_id") == [("comedy",), ("sequel",)]
     restated = data_files(silver)
     assert untouched < restated
@@ -83,7 +101,8 @@ def test_merging_deliveries_again_leaves_the_master_as_it_is(spark, awkward_tabl
     master.start_from(tables.titles)
     master.merge(tables.deliveries(TITLES))
     files = data_files(tmp_path / "titles")
-    assert fetch(master.merge(tables.deliveries(TITLES)).select("action").distinct()) == [("unchanged",)]
+    again = master.merge(tables.deliveries(TITLES))
+    assert fetch(again.select("action").distinct()) == [("unchanged",)]
     assert data_files(tmp_path / "titles") == files
     assert_same_table(master.read(), run_sql(definition("merged_titles"), awkward_tables))
 
@@ -93,7 +112,8 @@ def test_current_events_ignore_the_order_and_repetition_of_batches(spark, awkwar
     current = CurrentEvents(spark, str(tmp_path), WATCH)
     for month in (3, 12, 1, 3):
         current.merge(events.where(f"month(event_date) = {month}"), label=str(month))
-    assert_same_table(current.table.read(), run_sql(definition("watch_cross_day_upsert"), awkward_tables))
+    expected = run_sql(definition("watch_cross_day_upsert"), awkward_tables)
+    assert_same_table(current.table.read(), expected)
     set_aside = run_sql("SELECT * FROM watch_events WHERE event_id IS NULL", awkward_tables)
     assert_same_table(current.unidentified.read().drop("batch"), set_aside)
 
@@ -113,4 +133,5 @@ def test_a_rolling_snapshot_equals_a_full_rebuild(spark, awkward_tables, tmp_pat
     files = data_files(tmp_path)
     assert advance(DATES[4], DATES[4]).isEmpty()
     assert data_files(tmp_path) == files
-    assert_same_table(snapshot.table.read(), run_sql(definition("customer_snapshot"), awkward_tables))
+    rebuilt = run_sql(definition("customer_snapshot"), awkward_tables)
+    assert_same_table(snapshot.table.read(), rebuilt)

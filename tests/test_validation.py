@@ -9,7 +9,8 @@ from tests.rows import DAY, NEXT_DAY, at, fetch, frame, play, search
 
 
 def judge(spark, masters, feed, rows, **options):
-    return classify(latest_versions(frame(spark, feed.schema, rows), feed), feed, masters, **options)
+    latest = latest_versions(frame(spark, feed.schema, rows), feed)
+    return classify(latest, feed, masters, **options)
 
 
 def test_latest_version_wins_whatever_the_row_order(spark):
@@ -54,12 +55,17 @@ def test_plays_get_the_first_rule_they_break(spark, masters):
         ({"content_id": "teaser"}, too_long, None),
         ({"watched_minutes": 0.0}, too_short, None),
         ({"watched_minutes": -5.0, "content_id": None}, "unknown_content", None),
-        ({"watched_minutes": -5.0, "content_id": "?", "customer_id": "?"}, "unknown_customer", None),
+        (
+            {"watched_minutes": -5.0, "content_id": "?", "customer_id": "?"},
+            "unknown_customer",
+            None,
+        ),
         ({"customer_id": "ANN"}, "unknown_customer", None),
         ({"customer_id": None}, "unknown_customer", None),
     ]
     rows = [play(f"{number:02d}", **case[0]) for number, case in enumerate(cases)]
-    found = fetch(judge(spark, masters, WATCH, rows), "event_id", "rejection_reason", "completion_ratio")
+    judged = judge(spark, masters, WATCH, rows)
+    found = fetch(judged, "event_id", "rejection_reason", "completion_ratio")
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
@@ -76,7 +82,8 @@ def test_searches_get_the_first_rule_they_break(spark, masters):
         ({"query": "", "customer_id": "ann "}, "unknown_customer", "Drama"),
     ]
     rows = [search(str(number), **case[0]) for number, case in enumerate(cases)]
-    found = fetch(judge(spark, masters, SEARCH, rows), "search_id", "rejection_reason", "result_category")
+    judged = judge(spark, masters, SEARCH, rows)
+    found = fetch(judged, "search_id", "rejection_reason", "result_category")
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
@@ -86,7 +93,8 @@ def test_the_strict_rule_comes_after_the_standard_ones(spark, masters):
         play("2", session_id=None),
         play("3", session_id=None, content_id="?"),
     ]
-    assert fetch(judge(spark, masters, WATCH, rows, strict=True), "event_id", "rejection_reason") == [
+    judged = judge(spark, masters, WATCH, rows, strict=True)
+    assert fetch(judged, "event_id", "rejection_reason") == [
         ("1", None),
         ("2", "missing_required_field"),
         ("3", "unknown_content"),
