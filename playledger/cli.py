@@ -23,8 +23,8 @@ from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import CsvLogs
 from playledger.plans.runs import LOAD_MODES, Mode, UnfinishedRun
 from playledger.plans.store import Store
-from playledger.schemas import MASTERS
-from playledger.session import build_session
+from playledger.schemas import FEEDS, MASTERS
+from playledger.session import build_session, interim_scope
 from playledger.sources.csv_files import RawFolder
 from playledger.streaming.named_jobs import STREAM_JOBS
 
@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        arguments.command(arguments)
+        with interim_scope():
+            arguments.command(arguments)
     except (GateFailed, InvalidMaster, UnfinishedRun) as refusal:
         log.error("%s", refusal)
         return 1
@@ -114,7 +115,8 @@ def _session() -> SparkSession:
 
 
 def _store(arguments: Namespace) -> Store:
-    return Store(_session(), arguments.root)
+    feeds = [feed.with_fields(*getattr(arguments, f"{feed.name}_field")) for feed in FEEDS]
+    return Store(_session(), arguments.root, feeds)
 
 
 def _raw(arguments: Namespace) -> RawFolder:
@@ -143,6 +145,14 @@ def _parser() -> ArgumentParser:
     store, rules, days = (ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--root", required=True, help="folder of the store")
     store.add_argument("--raw", help="folder of the masters and daily logs (default: ROOT/raw)")
+    for feed in FEEDS:
+        store.add_argument(
+            f"--{feed.name}-field",
+            action="append",
+            default=[],
+            metavar="NAME",
+            help=f"keep this added text column of the {feed.name} files; may be repeated",
+        )
     rules.add_argument("--strict", action="store_true", help="reject nulls in required fields")
     days.add_argument(
         "--skip-faulty-days", action="store_true", help="leave out days with missing or bad files"

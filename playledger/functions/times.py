@@ -17,6 +17,12 @@ def date_range(start: date, days: int) -> list[date]:
     return [date.fromordinal(start.toordinal() + step) for step in range(days)]
 
 
+def shifted_dates(dates: Iterable[date], *steps: int) -> set[date]:
+    """Move each date by each number of days, as far as the calendar goes."""
+    numbers = {day.toordinal() + step for day in dates for step in steps}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 def on_dates(dates: Iterable[date]) -> Column:
     """Filter on `event_date` that prunes partitions and reaches the Parquet scan."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)

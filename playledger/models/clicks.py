@@ -11,7 +11,7 @@ from playledger.functions.measures import or_zero
 from playledger.functions.text import normalized
 from playledger.models.probability import fit_probability, log_odds
 from playledger.operators.frames import lookup
-from playledger.session import measured
+from playledger.session import materialize
 
 # For each column with a click history: how many searches' worth of weight its prior rate has.
 _PRIOR_SEARCHES = {"query": 3, "device": 100, "customer_id": 30}
@@ -33,13 +33,13 @@ def predict_clicks(searches: DataFrame, titles: DataFrame, cutoff: date) -> Data
         F.coalesce(normalized("device"), F.lit("")).alias("device"),
         (F.col("event_date") <= cutoff).alias("earlier"),
     )
-    rows = measured(lookup(known, names.distinct(), "query").fillna(0, subset="names_title"))
+    rows = materialize(lookup(known, names.distinct(), "query").fillna(0, subset="names_title"))
     earlier = rows.where("earlier")
     for key in ("names_title", *_PRIOR_SEARCHES):
         history = earlier.groupBy(key).agg(
             F.count("*").alias(f"{key}_searches"), F.count_if("clicked").alias(f"{key}_clicks")
         )
-        rows = lookup(rows, measured(history), key)
+        rows = lookup(rows, materialize(history), key)
 
     overall = earlier.agg(F.avg(F.col("clicked").cast("int"))).first()[0] or 0.0
     usual = F.lit(min(max(overall, 0.01), 0.99))

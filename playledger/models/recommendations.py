@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.frames import lookup, union_all
 from playledger.operators.ranking import top_k, with_running_total
-from playledger.session import materialize, measured
+from playledger.session import materialize
 
 # The general taste weighs as much as this many titles of a customer's own.
 PRIOR_TITLES = 8
@@ -28,7 +28,7 @@ class Recommender:
     def __init__(self, views: DataFrame, titles: DataFrame, k: int = 10) -> None:
         self.k = k
         seen = materialize(views.select("customer_id", "content_id").distinct())
-        self._charts = measured(_charts(seen, titles))
+        self._charts = materialize(_charts(seen, titles))
         self._histories = materialize(_histories(lookup(seen, self._charts, "content_id", "inner")))
 
     def personal(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from playledger.functions.text import normalized
 from playledger.operators.frames import lookup, union_all
 from playledger.operators.products import with_normalized_query, with_title_names
 from playledger.operators.ranking import top_k
-from playledger.operators.spelling import near_names
+from playledger.operators.spelling import completions, near_names
 from playledger.reports import search
-from playledger.session import materialize
+from playledger.session import materialize, side_by_side
 
 # A word means a category once it has led to this many of its titles, with this share of its clicks.
 MIN_TITLES, MIN_SHARE = 5, 0.6
@@ -25,17 +27,20 @@ _TOPIC = ["intent", "topic"]
 def intent_topics(searches: DataFrame, titles: DataFrame) -> DataFrame:
     """Give every query that went without a result a named `topic`, with that topic's demand.
 
-    The `intent` is the first that applies:
+    The `intent` is the first that applies to the query itself, or else to the phrase of which it is
+    a misspelled or unfinished form:
 
-    - `in_catalog`: it nearly spells a title. Search needs fixing; there is nothing to buy.
+    - `in_catalog`: it nearly spells or begins a title. Search needs fixing; nothing is missing.
     - `genre`: a word in it means a category, whatever the phrasing. More of that is wanted.
-    - `missing_title`: several customers ask for it by name, in any of its spellings.
+    - `missing_title`: several customers ask for it by name.
     - `long_tail`: none of these.
     """
     unmet = search.without_result(with_normalized_query(searches))
     demand = materialize(unmet.groupBy("query", "customer_id").agg(F.count("*").alias("searches")))
     queries = materialize(demand.groupBy("query").agg(F.sum("searches").alias("searches")))
-    labelled = materialize(_labelled(queries, demand, category_words(searches, titles), titles))
+    steps = [partial(_with_phrase, queries), partial(_understood, queries, searches, titles)]
+    phrased, understood = side_by_side(titles.sparkSession, lambda step: materialize(step()), steps)
+    labelled = materialize(_labelled(phrased, understood, demand))
 
     asked = lookup(demand, labelled.select("query", *_TOPIC), "query")
     sizes = asked.groupBy(*_TOPIC).agg(
@@ -66,40 +71,72 @@ def category_words(searches: DataFrame, titles: DataFrame) -> DataFrame:
     return votes.withColumn("share", share).where(telling).select("word", "category", "evidence")
 
 
-def _labelled(
-    queries: DataFrame, demand: DataFrame, meanings: DataFrame, titles: DataFrame
-) -> DataFrame:
-    variants = search.with_variant_group(queries)
-    spelled = materialize(variants.select(*queries.columns, "canonical_query"))
-    asked = lookup(demand.drop("searches"), spelled, "query")
-    askers = asked.groupBy("canonical_query").agg(F.count_distinct("customer_id").alias("askers"))
-    matched = with_title_names(search.with_nearest_title(spelled, titles), titles)
-    read = matched.join(_genres(queries, meanings), "query", "left")
-    described = lookup(read, askers, "canonical_query")
-
-    def label(intent: str, topic: Column) -> Column:
-        return F.struct(F.lit(intent).alias("intent"), topic.alias("topic"))
-
-    not_found = F.format_string("%s titles not found", "category")
-    chosen = (
-        F.when(F.isnotnull("content_id"), label("in_catalog", not_found))
-        .when(F.isnotnull("genre"), label("genre", F.format_string("More %s", "genre")))
-        .when(F.col("askers") >= MIN_CUSTOMERS, label("missing_title", F.col("canonical_query")))
-        .otherwise(label("long_tail", F.lit("Scattered requests")))
-    )
-    return described.withColumn("label", chosen).select(
-        "query", "searches", "label.*", F.coalesce("category", "genre").alias("category")
+def _with_phrase(queries: DataFrame) -> DataFrame:
+    """Add the `phrase` that each query stands for: its commonest spelling, typed to the end."""
+    spelled = materialize(search.with_variant_group(queries))
+    usual = spelled.where("query = canonical_query")
+    phrases = usual.selectExpr("query AS phrase", "group_searches AS phrase_searches")
+    unfinished = usual.where(_is_telling("query")).select("canonical_query", "group_searches")
+    best = [F.desc("phrase_searches"), "phrase"]
+    finished = completions(
+        unfinished, "canonical_query", phrases.where("phrase_searches > 1"), "phrase", best
+    ).where("phrase_searches > group_searches")
+    read = lookup(spelled, finished.select("canonical_query", "phrase"), "canonical_query")
+    return read.select(*queries.columns, F.coalesce("phrase", "canonical_query").alias("phrase"))
+
+
+def _understood(queries: DataFrame, searches: DataFrame, titles: DataFrame) -> DataFrame:
+    """Give a `label` to each query whose own text points at a title or a category."""
+    names = titles.select("content_id", normalized("title").alias("name"))
+    telling = queries.select("query").where(_is_telling("query"))
+    near = search.with_nearest_title(queries, titles).where("content_id IS NOT NULL")
+    begun = completions(telling, "query", names, "name", best=["content_id"])
+
+    def labels(rank: int, found: DataFrame, intent: str, topic: str) -> DataFrame:
+        label = _label(intent, F.format_string(topic, "category"), F.col("category"))
+        return found.select("query", F.lit(rank).alias("rank"), label.alias("label"))
+
+    readings = [
+        labels(1, with_title_names(near, titles), "in_catalog", "%s titles not found"),
+        labels(2, _genres(queries, category_words(searches, titles)), "genre", "More %s"),
+        labels(3, with_title_names(begun, titles), "in_catalog", "%s titles not found"),
+    ]
+    return top_k(union_all(readings), 1, ["rank"], per=["query"]).select("query", "label")
+
+
+def _labelled(phrased: DataFrame, understood: DataFrame, demand: DataFrame) -> DataFrame:
+    """Settle each query's `intent`, `topic` and `category`."""
+    asked = lookup(demand.drop("searches"), phrased, "query")
+    askers = asked.groupBy("phrase").agg(F.count_distinct("customer_id").alias("askers"))
+    phrases = askers.join(understood.toDF("phrase", "phrase_label"), "phrase", "left")
+    described = lookup(phrased.join(understood, "query", "left"), phrases, "phrase")
+    label = F.coalesce(
+        "label",
+        "phrase_label",
+        F.when(F.col("askers") >= MIN_CUSTOMERS, _label("missing_title", F.col("phrase"))),
+        _label("long_tail", F.lit("Scattered requests")),
     )
+    return described.withColumn("label", label).select("query", "searches", "label.*")
+
+
+def _label(intent: str, topic: Column, category: Column | None = None) -> Column:
+    parts = {"intent": intent, "topic": topic, "category": category}
+    return F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()])
+
+
+def _is_telling(text: str) -> Column:
+    """True for text that is long enough to be recognized despite a typo or a missing end."""
+    return F.length(text) >= search.TYPO_LENGTHS[0]
 
 
 def _genres(queries: DataFrame, meanings: DataFrame) -> DataFrame:
     """Give queries the category of their most telling word; longer words may have one typo."""
     typed = queries.select("query", _each_word("query")).toDF("query", "typed")
     readings = near_names(typed.select("typed").distinct(), "typed", meanings, "word", edits=1)
-    readings = readings.where(f"distance = 0 OR length(word) >= {search.TYPO_LENGTHS[0]}")
+    readings = readings.where((F.col("distance") == 0) | _is_telling("word"))
     order = ["distance", F.desc("evidence"), "category"]
     best = top_k(lookup(typed, readings, "typed", "inner"), 1, order, per=["query"])
-    return best.selectExpr("query", "category AS genre")
+    return best.select("query", "category")
 
 
 def _keywords(labelled: DataFrame) -> DataFrame:

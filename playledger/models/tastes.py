@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.operators.frames import lookup
-from playledger.session import materialize, measured
+from playledger.session import materialize
 
 
 class TasteClusters(NamedTuple):
@@ -61,7 +61,7 @@ def _without_empty_clusters(assigned: DataFrame, k: int) -> tuple[DataFrame, Dat
     squares = "zip_with(profile, mean, (own, usual) -> (own - usual) * (own - usual))"
     distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
     while True:
-        means = measured(
+        means = materialize(
             assigned.groupBy("cluster").agg(
                 F.count("*").alias("size"),
                 mean.alias("mean"),

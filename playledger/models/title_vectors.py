@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.operators.frames import lookup
 from playledger.operators.ranking import with_running_total
 from playledger.reports.playback import title_transitions
-from playledger.session import materialize, measured
+from playledger.session import materialize
 
 
 def learn_title_vectors(views: DataFrame, dimensions: int = 16, seed: int = 0) -> DataFrame:
@@ -25,7 +25,7 @@ def learn_title_vectors(views: DataFrame, dimensions: int = 16, seed: int = 0) -
     neighbours = both_ways.groupBy("content_id", "context_id")
     counts = materialize(neighbours.agg(F.sum("weight").alias("weight")))
     totals = counts.groupBy("content_id").agg(F.sum("weight").alias("plays"))
-    numbered = measured(with_running_total(totals, ["content_id"], "plays"))
+    numbered = materialize(with_running_total(totals, ["content_id"], "plays"))
     all_plays = numbered.agg(F.sum("plays")).first()[0]
     if all_plays is None:
         return numbered.select("content_id", F.array().cast("array<double>").alias("vector"))

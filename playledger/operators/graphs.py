@@ -1,7 +1,7 @@
 """Connected components and PageRank over edge tables.
 
 Neighbourhoods are reduced by aggregates and spread by joins, never gathered into lists, so a node
-may have any degree. Each iteration is checkpointed, and both loops run until they have converged.
+may have any degree. Both loops store their state as they go, and run until they have converged.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.frames import lookup, union_all
-from playledger.session import materialize, measured
+from playledger.session import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECK = 6
 
 
 def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    moves = measured(_moves(edges, nodes, size, damping))
+    moves = materialize(_moves(edges, nodes, size, damping))
     # The hub starts with about its final share, which spares the walk a slow oscillation.
     state = union_all(
         [
@@ -77,9 +77,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         ]
     )
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_CHECK):
             state = _step(state, moves)
-        state = measured(state)
+        state = materialize(state)
         hub, change = state.agg(
             F.sum(F.when(F.isnull("node"), F.col("before"))),
             F.max(F.when(F.isnotnull("node"), F.abs(F.col("mass") - F.col("before")))),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.session import measured
+from playledger.session import materialize
 
 
 def exact_percentiles(
@@ -34,7 +34,7 @@ def exact_percentiles(
         .where("rank_in_bin BETWEEN 1 AND count")
         .select(*per, "bin", "percent", "rank_in_bin")
     )
-    close_up = binned.join(measured(wanted), [*per, "bin"])
+    close_up = binned.join(materialize(wanted), [*per, "bin"])
     values = close_up.groupBy(*per, "percent", "rank_in_bin", value).count()
     reached = F.sum("count").over(Window.partitionBy(*per, "percent").orderBy(value))
     at_or_above = values.withColumn("reached", reached).where("reached >= rank_in_bin")

@@ -25,27 +25,27 @@ def shared_viewers(audiences: DataFrame, block_size: int = 2_000_000) -> DataFra
     customer's history never become rows, however much that customer watches.
     """
 
-    def multiply(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        encoded = baskets.flatten().dictionary_encode()
-        names, titles = encoded.dictionary, encoded.indices.to_numpy()
-        lengths = baskets.value_lengths().to_numpy()
+    def product_rows(titles: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """Count for each title code in turn how often each code follows it within a basket."""
+        sizes = np.bincount(titles)
         following = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(titles)) - 1
-        places = np.split(np.argsort(titles), np.cumsum(np.bincount(titles))[:-1])
-        cells, held = [], 0
-        for title, own_places in enumerate(places):
-            row = np.zeros(len(names), dtype=np.int64)
-            for part in np.array_split(own_places, 1 + following[own_places].sum() // block_size):
+        for places in np.split(np.argsort(titles), np.cumsum(sizes)[:-1]):
+            row = np.zeros_like(sizes)
+            for part in np.array_split(places, 1 + following[places].sum() // block_size):
+                # The indices of all entries that come after one of these places in its basket.
                 spans = following[part]
-                offsets = np.repeat(part + 1 - (np.cumsum(spans) - spans), spans)
-                row += np.bincount(titles[offsets + np.arange(len(offsets))], minlength=len(names))
+                starts = np.repeat(part + 1 - (np.cumsum(spans) - spans), spans)
+                row += np.bincount(titles[starts + np.arange(len(starts))], minlength=len(row))
+            yield row
+
+    def multiply(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        encoded = baskets.flatten().dictionary_encode()
+        names = encoded.dictionary
+        rows = product_rows(encoded.indices.to_numpy(), baskets.value_lengths().to_numpy())
+        for code, row in enumerate(rows):
             others = np.flatnonzero(row)
-            cells.append((np.full(len(others), title), others, row[others]))
-            held += len(others)
-            if held >= block_size or title == len(names) - 1:
-                left, right, viewers = map(np.concatenate, zip(*cells))
-                columns = [names.take(left), names.take(right), viewers]
-                yield pa.record_batch(columns, [*_PAIR, "viewers"])
-                cells, held = [], 0
+            columns = [pa.repeat(names[code], len(others)), names.take(others), row[others]]
+            yield pa.record_batch(columns, [*_PAIR, "viewers"])
 
     def multiply_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = [], 0

@@ -23,6 +23,18 @@ from playledger.schemas import DOUBLE, LONG, SUBSCRIBERS, TEXT, TIMESTAMP, schem
 # The favorite category of a customer without views.
 NO_ACTIVITY = "No activity"
 
+# All that the products need of a view.
+VIEW_COLUMNS = (
+    "event_date",
+    "customer_id",
+    "content_id",
+    "category",
+    "session_id",
+    "event_ts",
+    "watched_minutes",
+    "completion_ratio",
+)
+
 FOOTPRINT_SCHEMA = schema_of(customer_id=TEXT, session_id=TEXT, content_id=TEXT)
 
 _ADDED_UP = schema_of(

@@ -1,4 +1,4 @@
-"""Exact edit-distance joins on whole texts, measured in code points.
+"""Exact joins between texts and their misspelled or unfinished forms, measured in code points.
 
 Texts meet only through equal pieces that near texts are sure to share, so none is missed and they
 are never compared all against all.
@@ -6,10 +6,12 @@ are never compared all against all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.ranking import groups_of
+from playledger.operators.ranking import groups_of, top_k
 
 
 def near_names(texts: DataFrame, text: str, names: DataFrame, name: str, edits: int) -> DataFrame:
@@ -43,6 +45,20 @@ def near_names(texts: DataFrame, text: str, names: DataFrame, name: str, edits:
     return compared.where("distance >= 0")
 
 
+def completions(
+    texts: DataFrame, text: str, names: DataFrame, name: str, best: Sequence[Column | str]
+) -> DataFrame:
+    """Join each text to the `best` one of the longer `names` that begin with it."""
+    beginnings = (
+        names.where(F.length(name) > 1)
+        .withColumn("_length", F.explode(F.sequence(F.lit(1), F.length(name) - 1)))
+        .withColumn("_key", F.xxhash64(F.left(name, "_length")))
+    )
+    offered = top_k(beginnings, 1, best, per=["_key"]).drop("position", "_length")
+    candidates = texts.withColumn("_key", F.xxhash64(text)).join(offered, "_key").drop("_key")
+    return candidates.where(F.startswith(name, text))
+
+
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Link a column of distinct texts so that any two that are one edit apart are connected.
 

@@ -30,7 +30,8 @@ def latest_across_days(events: DataFrame, feed: Feed) -> DataFrame:
     Rows carry a `first_event_date`, and the winner takes the earliest. The result can be merged
     with further rows by the same function, in any order and any number of times.
     """
-    merged = events.groupBy(feed.id_column).agg(
+    # This aggregate sorts its groups, which a leading hash speeds up; see `groups_of`.
+    merged = events.groupBy(F.hash(feed.id_column), feed.id_column).agg(
         F.max(F.struct("ingest_ts", "event_date", *_tie_breakers(feed))).alias("winner"),
         F.min("first_event_date").alias("first_event_date"),
     )

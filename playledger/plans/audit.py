@@ -12,7 +12,7 @@ from playledger.operators.validation import Masters, accepted, classify, quarant
 from playledger.operators.versions import latest_versions
 from playledger.plans.store import Store
 from playledger.schemas import FEEDS, Feed
-from playledger.session import measured, side_by_side
+from playledger.session import materialize, side_by_side
 
 
 def audit(store: Store, masters: Masters, strict: bool = False) -> DataFrame:
@@ -24,7 +24,7 @@ def audit(store: Store, masters: Masters, strict: bool = False) -> DataFrame:
 
     def judge(feed: Feed) -> DataFrame:
         latest = latest_versions(store.bronze(feed).read(), feed)
-        return measured(classify(latest, feed, masters, strict))
+        return materialize(classify(latest, feed, masters, strict))
 
     feeds = [store.feeds.get(feed.name, feed) for feed in FEEDS]
     judged = side_by_side(store.spark, judge, feeds)

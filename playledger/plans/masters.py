@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.deliveries import FAILED, delivery_verdicts, merge_deliveries, sound_rows
 from playledger.schemas import Master
-from playledger.session import materialize, measured
+from playledger.session import materialize
 from playledger.sources.csv_files import RawFolder
 from playledger.sources.parquet import KeyedTable, saved
 
@@ -26,7 +26,7 @@ class InvalidMaster(ValueError):
 def load_master(raw: RawFolder, master: Master) -> DataFrame:
     """Parse and check a master file once, so that a whole run sees one sound version of it."""
     try:
-        rows = measured(raw.master(master))
+        rows = materialize(raw.master(master))
     except Py4JJavaError as error:
         for marker, fault in _PARSING_FAULTS.items():
             if marker in str(error):
@@ -73,8 +73,8 @@ class StoredMaster:
         return self._table.read()
 
     def start_from(self, rows: DataFrame) -> None:
-        """Check a whole master, and make it the stored one."""
-        self._table.overwrite(checked(rows, self.master))
+        """Make a master that is already in use, with one row per id, the stored one."""
+        self._table.overwrite(rows)
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Apply the sound deliveries, writing only changes; return every row with its action."""

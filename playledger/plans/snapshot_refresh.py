@@ -13,6 +13,7 @@ from playledger.operators.products import CUSTOMER_SNAPSHOT
 from playledger.operators.snapshot import (
     FOOTPRINT_SCHEMA,
     TALLY_SCHEMA,
+    VIEW_COLUMNS,
     combine_tallies,
     footprints,
     snapshot_from_tallies,
@@ -62,8 +63,8 @@ class RollingSnapshot:
         is_new = F.col("event_date") <= through
         if done:
             is_new &= F.col("event_date") > done
-        views, searches = views.where(is_new), searches.where(is_new)
-        added = materialize(tally(views, self._first_seen(views, through), searches))
+        views = materialize(views.where(is_new).select(*VIEW_COLUMNS))
+        added = materialize(tally(views, self._first_seen(views, through), searches.where(is_new)))
         touched = added.groupBy(_KEY).agg(or_zero(F.sum("view_events")).alias("new_views"))
         if done:
             self._add(added, touched, subscribers, step=str(through))

@@ -25,7 +25,7 @@ from playledger.plans.masters import StoredMaster, admit_deliveries
 from playledger.plans.publishing import RunOptions
 from playledger.plans.snapshot_refresh import RollingSnapshot
 from playledger.schemas import FEEDS, MASTERS, SUBSCRIBERS, TITLES, WATCH, Master
-from playledger.session import materialize, measured, new_folder, side_by_side
+from playledger.session import materialize, new_folder, side_by_side
 from playledger.sources.parquet import saved
 from playledger.sources.tables import SourceTables
 
@@ -121,6 +121,6 @@ def incremental_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFram
 def _merged_masters(tables: SourceTables) -> Masters:
     def merged(current: DataFrame, master: Master) -> DataFrame:
         rows = merge_deliveries(current, tables.deliveries(master), master)
-        return measured(rows.to(master.schema))
+        return materialize(rows.to(master.schema))
 
     return Masters(*map(merged, tables.masters, MASTERS))

@@ -28,7 +28,7 @@ from playledger.operators.periods import (
     with_quiet_days,
 )
 from playledger.operators.ranking import groups_of
-from playledger.session import materialize, measured
+from playledger.session import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 28)
 
@@ -261,7 +261,7 @@ def plan_at_view_time(views: DataFrame, subscribers: DataFrame, deliveries: Data
     midnight = F.col("event_date").cast("timestamp_ntz")
     timed = views.withColumn("moment", F.coalesce("event_ts", midnight))
     in_force = "moment >= valid_from AND (valid_to IS NULL OR moment < valid_to)"
-    credited = lookup(timed, measured(changes), "customer_id", where=in_force).withColumns(
+    credited = lookup(timed, materialize(changes), "customer_id", where=in_force).withColumns(
         {
             "reassigned": F.col("plan_held") != F.col("plan_type"),
             "plan_type": F.coalesce("plan_held", "plan_type"),

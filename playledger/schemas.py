@@ -56,9 +56,9 @@ class Feed:
         """Versions replace each other within one daily folder only."""
         return ["event_date", self.id_column]
 
-    def with_field(self, name: str) -> Feed:
-        """Return this feed with one more optional text column."""
-        return replace(self, added_fields=(*self.added_fields, name))
+    def with_fields(self, *names: str) -> Feed:
+        """Return this feed with more optional text columns."""
+        return replace(self, added_fields=(*self.added_fields, *names))
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.files import file_system, hadoop_path
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,13 +27,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Catch-ups and streams run the same plans again and again; the default keeps too few compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_interim_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("interim_tables")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs; master, memory and parallelism come from spark-submit."""
@@ -47,10 +52,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.shuffle.partitions": str(cores),
             # Listing a local folder is cheaper than the Spark job that would spread the listing.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            # With small data, opening a file costs more than its rows. So all cores share that
-            # work, and no checksum file is written beside each.
+            # With small data, opening a file costs more than its rows, so all cores should help.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             **(settings or {}),
         }
     )
@@ -77,18 +80,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, for reuse that survives lost executors."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
-
+    """Compute `frame` once, into an interim table in the shared folder.
 
-def measured(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a table whose true size Spark checks when it plans a join."""
-    path = new_folder(frame.sparkSession, "interim")
+    The result survives lost executors, and Spark checks its true size when it plans a join.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "interim")
+    _interim_tables.get([]).append((spark, path))
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Remove, on leaving, the interim tables that `materialize` made within, and nothing else."""
+    made: list[tuple[SparkSession, str]] = []
+    outer = _interim_tables.set(made)
+    try:
+        yield
+    finally:
+        _interim_tables.reset(outer)
+        for spark, path in made:
+            file_system(spark, path).delete(hadoop_path(spark, path), True)
 
 
 def side_by_side(
@@ -99,5 +112,8 @@ def side_by_side(
     All of it has ended when this returns or raises, so a retry never races a running write.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.frames import lookup
 from playledger.schemas import DATE, LONG, SUBSCRIBERS, TEXT, TITLES, Feed, Master, schema_of
-from playledger.session import measured
+from playledger.session import materialize
 from playledger.sources.csv_logs import FILE, cell_under, header_names, typed_fields
 from playledger.sources.files import Folder
 from playledger.sources.parquet import no_rows
@@ -57,7 +57,7 @@ class RawFolder:
         names = feed.fields.names
         reader = self.spark.read.format("csv").options(**_DIALECT)
         if feed.added_fields:
-            headers = measured(self.headers(feed, dates))
+            headers = materialize(self.headers(feed, dates))
             widest = headers.agg(F.max(F.size("header"))).first()[0] or 0
             names = [*names, *(f"cell_{at}" for at in range(len(names), widest))]
             cells = self._scan(reader, names, feed, dates).withColumn("cells", F.array(*names))
@@ -73,12 +73,12 @@ class RawFolder:
         Large files are read in splits, and each split's numbers go on from the lengths of those
         before it. The text is stored once, because a second scan might cut it differently.
         """
-        text = measured(self._text(feed, dates))
+        text = materialize(self._text(feed, dates))
         splits = text.groupBy(*FILE, "split").agg(
             F.min("serial").alias("first_serial"), F.count("*").alias("length")
         )
         so_far = F.sum("length").over(Window.partitionBy(*FILE).orderBy("split"))
-        starts = measured(splits.withColumn("start", so_far - F.col("length") + 1))
+        starts = materialize(splits.withColumn("start", so_far - F.col("length") + 1))
         return lookup(text, starts, [*FILE, "split"]).selectExpr(
             *FILE, "start + serial - first_serial AS line_no", "line_text"
         )

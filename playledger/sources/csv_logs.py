@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playledger.functions.csv_cells import cell_text, split_cells, typed
 from playledger.operators.frames import lookup
 from playledger.schemas import DATE, LONG, TEXT, Feed, schema_of
-from playledger.session import measured
+from playledger.session import materialize
 
 LINE_SCHEMA = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT, event_date=DATE)
 FILE = ["event_date", "file_name"]
@@ -115,7 +115,7 @@ def _cells_by_field(lines: DataFrame, feed: Feed) -> DataFrame:
     The headers are stored first. Spark then knows how small they are, and leaves the text in place.
     """
     names = header_names(F.col("line_text")).alias("header")
-    headers = measured(lines.where("line_no = 1").select(*FILE, names).where(_is_compatible(feed)))
-    data = lookup(lines.where(_IS_DATA), headers, FILE, "inner")
+    headers = lines.where("line_no = 1").select(*FILE, names).where(_is_compatible(feed))
+    data = lookup(lines.where(_IS_DATA), materialize(headers), FILE, "inner")
     texts = {name: cell_text(F.get("cells", at)) for at, name in enumerate(feed.fields.names)}
     return data.withColumn("cells", split_cells(F.col("line_text"))).withColumns(texts)

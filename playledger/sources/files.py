@@ -9,15 +9,24 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> Any:
+    """Return `path` as a Hadoop object. PySpark has no file API of its own."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> Any:
+    """Return the Hadoop file system that holds `path`, with the session's credentials."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path(spark, path).getFileSystem(settings)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._spark = spark
+        self._files = file_system(spark, path)
 
     def holds(self, name: str = "") -> bool:
         """Tell whether `name` exists in the folder; without a name, whether the folder does."""
@@ -57,4 +66,4 @@ class Folder:
             raise OSError(f"could not store {self.path}/{name}")
 
     def _child(self, name: str) -> Any:
-        return self._hadoop_path(f"{self.path}/{name}")
+        return hadoop_path(self._spark, f"{self.path}/{name}")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.times import seconds_between
+from playledger.functions.times import seconds_between, shifted_dates
 from playledger.operators.frames import per_feed
 from playledger.operators.sequences import join_following
 from playledger.reports.search import CLICK_TO_PLAY
@@ -52,8 +51,7 @@ class ClickToPlay(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.actions.admit(batch, batch_id)
-        around = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
-        nearby = self.actions.read(around)
+        nearby = self.actions.read(shifted_dates(days, -1, 0, 1))
         new, old = nearby.where(F.col("batch") == batch_id), nearby.where(F.col("batch") < batch_id)
         found = _matches(clicks=new, plays=nearby).unionByName(_matches(clicks=old, plays=new))
         self.matches.replace(found.withColumn("batch", F.lit(batch_id)))

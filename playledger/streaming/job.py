@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.times import time_slot
 from playledger.operators.frames import per_feed, union_all
 from playledger.schemas import Feed
+from playledger.session import interim_scope
 
 
 class StreamJob(ABC):
@@ -48,7 +49,7 @@ class StreamJob(ABC):
             feed: reader.schema(feed.schema).parquet(f"{inbox}/{feed.name}") for feed in self.feeds
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(streams).writeStream.trigger(**trigger).foreachBatch(self.apply)
+        writer = self.prepare(streams).writeStream.trigger(**trigger).foreachBatch(self._take)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, logs: Callable[[Feed], DataFrame], inbox: str, batches: int = 3) -> DataFrame:
@@ -67,3 +68,7 @@ class StreamJob(ABC):
                 part.write.mode("append").parquet(f"{inbox}/{feed.name}")
             self.start(inbox).awaitTermination()
         return self.result()
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with interim_scope():
+            self.apply(batch, batch_id)

@@ -16,7 +16,7 @@ from playledger.functions.times import on_dates
 from playledger.operators.frames import lookup, union_all
 from playledger.operators.validation import Masters, accepted
 from playledger.schemas import FEEDS, LONG, SEARCH, TEXT, TIMESTAMP, WATCH, Feed, schema_of
-from playledger.session import materialize, measured, side_by_side
+from playledger.session import materialize, side_by_side
 from playledger.sources.parquet import KeyedTable
 from playledger.streaming.job import StreamJob
 from playledger.streaming.silver import Revision, revise, silver_tables
@@ -41,7 +41,7 @@ class LiveProfiles(StreamJob):
         def revision_of(feed: Feed) -> Revision:
             own_rows = batch.where(F.col("feed") == feed.name)
             revision = revise(self.silver[feed], own_rows, self.masters)
-            return revision._replace(after=measured(revision.after))
+            return revision._replace(after=materialize(revision.after))
 
         revisions = side_by_side(self.spark, revision_of, FEEDS)
         # Profiles go first: until they are stored, a retry must find silver as it was.
@@ -66,7 +66,7 @@ class LiveProfiles(StreamJob):
         moved = [f"{name} <> 0" for name in _TOTALS.names]
         moved += [f"{last}_before IS DISTINCT FROM {last}_after" for last in _LAST_SEEN.values()]
         differences = _per_customer(union_all(map(_signed_events, revisions)))
-        changes = measured(differences.where(" OR ".join(moved)))
+        changes = materialize(differences.where(" OR ".join(moved)))
         stored = self.profiles.read_for_update().join(changes, "customer_id", "left_semi")
         profiles = materialize(_per_customer(union_all([stored, changes])))
         for revision in revisions:
@@ -107,7 +107,7 @@ def _with_last_time(profiles: DataFrame, revision: Revision) -> DataFrame:
     losers = profiles.where(lost).select("customer_id")
     if not losers.isEmpty():
         other_dates = revision.table.accepted().where(~on_dates(revision.dates))
-        history = lookup(other_dates, measured(losers), "customer_id", "left_semi")
+        history = lookup(other_dates, materialize(losers), "customer_id", "left_semi")
         found = history.groupBy("customer_id").agg(F.max(feed.time_column).alias("found"))
         fallen_back = F.when(lost, F.col("found")).otherwise(F.col(last))
         profiles = profiles.join(found, "customer_id", "left").withColumn(last, fallen_back)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.times import shifted_dates
 from playledger.operators.frames import lookup
 from playledger.operators.products import with_normalized_query
 from playledger.operators.ranking import top_k
@@ -46,7 +46,7 @@ class TrendingQueries(StreamJob):
         start = F.window("search_ts", WINDOW, SLIDE)["start"]
         increments = new.select(start.alias("window_start"), "query", F.lit(1).alias("searches"))
 
-        touched = {"day": {*days, *(day - timedelta(days=1) for day in days)}}
+        touched = {"day": shifted_dates(days, -1, 0)}
         summands = self.counts.read_for_update(touched).drop("day").unionByName(increments)
         totals = summands.groupBy("window_start", "query").agg(F.sum("searches").alias("searches"))
         dated = totals.withColumn("day", F.col("window_start").cast("date"))

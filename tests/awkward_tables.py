@@ -61,7 +61,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
     """Make the rows of all source tables."""
     maker = _Maker(seed)
     return {
-        "subscribers": [maker.subscriber(name) for name in (*CUSTOMERS, "idle", "gone")],
+        "subscribers": [*map(maker.subscriber, CUSTOMERS), subscriber("idle"), subscriber("gone")],
         "titles": [maker.title(name) for name in (*CONTENT, "unwatched")],
         "watch_events": maker.log(WATCH, DATES, 90),
         "search_events": maker.log(SEARCH, DATES[1:], 70),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 # Operators that compare all rows with all others, or call Python once per row.
@@ -13,9 +10,8 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 def plan_of(rows: DataFrame) -> str:
     """Return the physical plan; once `rows` have been fetched, the one that was really run."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    plans = rows._jdf.queryExecution().executedPlan().toString()
+    return plans.partition("== Initial Plan ==")[0]
 
 
 def assert_scalable(rows: DataFrame) -> None:

@@ -115,7 +115,7 @@ def test_an_invalid_master_stops_a_load(spark, raw, tmp_path, fault):
 
 
 def test_landing_reports_refused_files_and_keeps_old_days_as_they_are(spark, raw, tmp_path):
-    store, widened = Store(spark, str(tmp_path)), WATCH.with_field("app_version")
+    store, widened = Store(spark, str(tmp_path)), WATCH.with_fields("app_version")
     land_csv(store, WATCH, RawFolder(spark, str(raw)).lines(WATCH, [DAY]))
     old_files = data_files(tmp_path / "bronze")
     rows, names = [play("new", app_version="2.1")], [*WATCH.fields.names, "app_version"]
@@ -163,6 +163,15 @@ def test_corrected_masters_are_audited_applied_and_reported_on(spark, raw, run,
     ]
 
 
+def test_a_declared_added_field_reaches_silver(spark, raw, run, tmp_path):
+    rows = [play("new", customer_id="c0", app_version="2.1")]
+    names = [*WATCH.fields.names, "undeclared", "app_version"]
+    write_csv(raw / f"event_date={DAY}/watch-wider.csv", names, rows)
+    run("load", "--start-date", str(DAY), "--watch-field", "app_version")
+    silver = spark.read.parquet(str(tmp_path / "silver/watch/outcome=accepted"))
+    assert fetch(silver.groupBy("app_version").count()) == [(None, 58), ("2.1", 1)]
+
+
 def test_a_stream_job_takes_the_files_in_its_inbox(spark, run, tmp_path):
     searches = frame(spark, SEARCH.schema, [search("1", customer_id="c0"), search("2")])
     searches.write.parquet(str(tmp_path / "inbox/search"))

@@ -94,7 +94,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
 
 
 @pytest.mark.parametrize(
-    "feed", [WATCH, SEARCH, WATCH.with_field("app_version")], ids=["watch", "search", "added field"]
+    "feed", [WATCH, SEARCH, WATCH.with_fields("app_version")], ids=["watch", "search", "widened"]
 )
 def test_files_are_typed_like_their_lines(spark, tmp_path, settings, feed):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})

@@ -1,9 +1,11 @@
 """Every query that has a SQL definition returns exactly what it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from playledger.named_queries import named_queries
 from playledger.definitions import defined_names, definition
+from playledger.named_queries import named_queries
 from playledger.plans import layer_queries
 from playledger.quality import queries as quality
 from playledger.reports import queries as reports
@@ -18,23 +20,38 @@ def names_in(*modules):
     return [name for name, query in QUERIES.items() if query.__module__ in wanted]
 
 
+CASES = [
+    *[("awkward_tables", name) for name in QUERIES],
+    *[("sample_tables", name) for name in names_in(layer_queries)],
+    *[("empty_tables", name) for name in names_in(layer_queries, quality, reports)],
+]
+
+
 def assert_as_defined(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert_scalable(result)
     assert_same_table(result, run_sql(definition(name), folder))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert len(run_sql(definition(name), awkward_tables)) > 0
-    assert_as_defined(spark, name, awkward_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected cases several at a time; one small query leaves most cores idle."""
+    tests = [item for item in request.session.items if item.function is test_query_is_as_defined]
+    with ThreadPoolExecutor(4) as pool:
+        started = {}
+        for test in tests:
+            tables, name = (test.callspec.params[part] for part in ("tables", "name"))
+            folder = request.getfixturevalue(tables)
+            started[tables, name] = pool.submit(assert_as_defined, spark, name, folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", names_in(layer_queries))
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_as_defined(spark, name, sample_tables)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_is_as_defined(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", names_in(layer_queries, quality, reports))
-def test_without_any_events(spark, empty_tables, name):
-    assert_as_defined(spark, name, empty_tables)
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_awkward_tables_give_the_query_something_to_return(awkward_tables, name):
+    assert len(run_sql(definition(name), awkward_tables)) > 0

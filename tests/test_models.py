@@ -173,10 +173,13 @@ def test_unmet_searches_are_grouped_by_what_they_mean(spark, tmp_path):
     clicks = [search(f"c{n}", query="scary stuff", result_content_id=f"h{n}") for n in range(5)]
     expected = {
         "harbr ligts": "Drama titles not found",
+        "harbor l": "Drama titles not found",
         "something scary": "More Horror",
+        "something scry": "More Horror",
         "old horrror films": "More Horror",
         "moon patrol": "moon patrol",
         "moon patrl": "moon patrol",
+        "moon pa": "moon patrol",
         "\t🍿": "Scattered requests",
     }
     asked = [("ann", query) for query in expected]
@@ -190,7 +193,7 @@ def test_unmet_searches_are_grouped_by_what_they_mean(spark, tmp_path):
     tables = SourceTables(spark, write_tables(tmp_path, rows))
     found = as_pandas(intent_topics(tables.searches, tables.titles)).set_index("query")
     assert dict(found.topic) == expected
-    assert list(found.loc["moon patrl", "topic_searches":]) == [4, 3, "moon, patrol, patrl"]
+    assert list(found.loc["moon patrl", "topic_searches":]) == [5, 3, "moon, patrol, pa, patrl"]
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - defined_names()))

@@ -19,7 +19,7 @@ from playledger.operators.sequences import (
     with_next_time,
 )
 from playledger.operators.similarity import nearest_titles, shared_viewers
-from playledger.operators.spelling import near_names, one_edit_links
+from playledger.operators.spelling import completions, near_names, one_edit_links
 from tests import brute_force
 from tests.rows import at, fetch, frame
 
@@ -147,6 +147,19 @@ def test_no_near_name_is_missed(spark, edits):
     assert fetch(found.distinct()) == [row for row in distances if row[2] <= edits]
 
 
+def test_texts_are_completed_by_the_best_longer_name(spark):
+    texts, names = odd_texts(11, 250), odd_texts(12, 150)
+    found = completions(
+        frame(spark, "text STRING", list(zip(texts))),
+        "text",
+        frame(spark, "name STRING", list(zip(names))),
+        "name",
+        best=[F.desc("name")],
+    )
+    pairs = [(text, name) for text, name in product(texts, names) if name.startswith(text)]
+    assert dict(fetch(found)) == {text: name for text, name in pairs if text not in ("", name)}
+
+
 def test_one_edit_links_connect_exactly_the_texts_one_edit_apart(spark):
     texts = [text for text in odd_texts(8, 700) if len(text) > 3]
     links = fetch(one_edit_links(frame(spark, "text STRING", list(zip(texts)))))

@@ -1,10 +1,13 @@
 """What has to hold on a large cluster: hot keys are split, scans are pruned, results survive."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.functions.times import on_dates
 from playledger.operators.frames import lookup
 from playledger.operators.products import content_kpis
 from playledger.operators.validation import classify
@@ -12,7 +15,13 @@ from playledger.operators.versions import latest_versions
 from playledger.plans.raw_logs import TypedLogs
 from playledger.reports.content import category_share
 from playledger.schemas import LONG, WATCH, schema_of
-from playledger.session import SHARED_FOLDER_SETTING, materialize, measured, shared_folder
+from playledger.session import (
+    SHARED_FOLDER_SETTING,
+    interim_scope,
+    materialize,
+    shared_folder,
+    side_by_side,
+)
 from playledger.sources.csv_files import RawFolder
 from playledger.sources.csv_logs import typed_rows
 from playledger.sources.parquet import ParquetTable
@@ -110,6 +119,11 @@ def test_a_load_reads_only_its_own_dates(spark, sample_tables):
     assert "PushedFilters: [In(event_date" in plan_of(logs.rows(WATCH, [DAY, NEXT_DAY]))
 
 
+def test_a_date_filter_passes_validation_and_deduplication(spark, sample_tables):
+    two_days = SourceTables(spark, sample_tables).views.where(on_dates([DAY, NEXT_DAY]))
+    assert "PushedFilters: [In(event_date" in plan_of(two_days)
+
+
 def test_a_report_reads_only_the_silver_files_and_columns_it_needs(spark, masters, tmp_path):
     silver = SilverTable(spark, str(tmp_path), WATCH)
     plays = [play("1"), play("2", event_date=NEXT_DAY), play("3", customer_id="guest")]
@@ -131,16 +145,24 @@ def test_csv_text_is_typed_where_it_lies(spark, sample_tables, settings, tmp_pat
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
 
 
-@pytest.mark.parametrize("keep", [materialize, measured])
-def test_interim_results_depend_on_neither_their_input_nor_an_executor(spark, tmp_path, keep):
+def test_interim_results_depend_on_neither_their_input_nor_an_executor(spark, tmp_path):
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     spark.range(3).write.parquet(str(tmp_path / "input"))
-    kept = keep(spark.read.parquet(str(tmp_path / "input")))
+    kept = materialize(spark.read.parquet(str(tmp_path / "input")))
     spark.range(0).write.parquet(str(tmp_path / "input"), "overwrite")
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
     assert fetch(kept) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_its_own_interim_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with interim_scope():
+        (inside,) = side_by_side(spark, materialize, [outside])
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (outside, inside)]
+        assert [file.exists() for file in files] == [True, True]
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def on_cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
