@@ -7,9 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.frames import lookup
 from playledger.session import materialize
 
 
+def logarithmic_bins(value: Column) -> Column:
+    """Bins that are a thousandth wide near zero, and from there widen by a thousandth each.
+
+    Any value up to a trillion falls within 28,000 bins of zero.
+    """
+    number = value.cast("double")
+    return F.rint(1000 * F.signum(number) * F.log1p(F.abs(number)))
+
+
 def exact_percentiles(
     rows: DataFrame, per: Sequence[str], value: str, percents: Sequence[int], bins: Column
 ) -> DataFrame:
@@ -22,7 +32,8 @@ def exact_percentiles(
     """
     binned = rows.where(F.isnotnull(value)).select(*per, value, bins.alias("bin"))
     group = Window.partitionBy(*per)
-    histogram = binned.groupBy(*per, "bin").count().withColumns(
+    counts = binned.groupBy(*per, "bin").count()
+    histogram = counts.withColumns(
         {
             "below": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
             "total": F.sum("count").over(group),
@@ -34,7 +45,7 @@ def exact_percentiles(
         .where("rank_in_bin BETWEEN 1 AND count")
         .select(*per, "bin", "percent", "rank_in_bin")
     )
-    close_up = binned.join(materialize(wanted), [*per, "bin"])
+    close_up = lookup(binned, materialize(wanted), [*per, "bin"], "inner")
     values = close_up.groupBy(*per, "percent", "rank_in_bin", value).count()
     reached = F.sum("count").over(Window.partitionBy(*per, "percent").orderBy(value))
     at_or_above = values.withColumn("reached", reached).where("reached >= rank_in_bin")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions.measures import or_zero
 from playledger.functions.times import seconds_between
 from playledger.operators.frames import union_all
-from playledger.operators.percentiles import exact_percentiles
+from playledger.operators.percentiles import exact_percentiles, logarithmic_bins
 from playledger.operators.periods import with_quiet_days
 from playledger.schemas import Feed
 from playledger.sources.csv_logs import FILE
@@ -50,10 +50,7 @@ def lag_profile(raw: DataFrame, feed: Feed) -> DataFrame:
         F.count_if(F.col("lag") < 0).alias("clock_ahead"),
         F.count_if(happened.cast("date") < F.col("event_date")).alias("from_earlier_day"),
     )
-    # Bins are a millisecond wide near zero, where lags are dense, and widen by a thousandth each.
-    # Any two timestamps fall within 27,000 bins of zero.
-    seconds = F.col("lag").cast("double")
-    bins = F.floor(1000 * F.signum(seconds) * F.log1p(F.abs(seconds)))
+    bins = logarithmic_bins(F.col("lag"))
     percentiles = exact_percentiles(lags, ["event_date"], "lag", [50, 99], bins)
     return days.join(percentiles, "event_date", "left").select(
         "event_date",

@@ -88,6 +88,18 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(lambda feed: triage.orphan_ids(latest[feed], feed, tables.masters))
 
 
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown ids that are a master's id in the wrong case or padded, with the id meant."""
+    tables = open_tables(spark, data_dir)
+    latest = {feed: latest_versions(tables.events(feed), feed) for feed in FEEDS}
+    return per_feed(lambda feed: triage.miswritten_ids(latest[feed], feed, tables.masters))
+
+
+def catalog_duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles whose plays keep overrunning, so that the catalog's duration is likely wrong."""
+    return triage.doubtful_durations(open_tables(spark, data_dir).classified(WATCH))
+
+
 def duplicate_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplication discards: plain copies, superseded versions and tied ones."""
     tables = open_tables(spark, data_dir)

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.text import null_columns
-from playledger.operators.frames import union_all
+from playledger.functions.text import normalized, null_columns
+from playledger.operators.frames import lookup, union_all
+from playledger.operators.percentiles import exact_percentiles, logarithmic_bins
 from playledger.operators.ranking import top_k
-from playledger.operators.validation import MISSING_REQUIRED_FIELD, Masters
-from playledger.schemas import SEARCH, Feed
+from playledger.operators.validation import (
+    MISSING_REQUIRED_FIELD,
+    OVER_TOLERANCE,
+    POLICIES,
+    Masters,
+)
+from playledger.quality.arrivals import ALERT_ONE_IN
+from playledger.schemas import SEARCH, WATCH, Feed
 from playledger.session import materialize
 
 KPI_MEASURES = ("views", "unique_viewers", "watch_minutes")
@@ -63,13 +70,45 @@ def orphan_ids(latest: DataFrame, feed: Feed, masters: Masters) -> DataFrame:
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
-    known = union_all(
-        master.select(F.lit(field).alias("field_name"), F.col(key).alias("orphan_id"))
-        for master, field, key in zip(masters, fields, ("customer_id", "content_id"))
-    )
+    known = _known_ids(feed, masters).withColumnRenamed("known_id", "orphan_id")
     return usage.join(known, ["field_name", "orphan_id"], "left_anti")
 
 
+def miswritten_ids(latest: DataFrame, feed: Feed, masters: Masters) -> DataFrame:
+    """List the orphan ids that differ from a master's id in case or padding alone.
+
+    Their events would pass if the source wrote the id properly. With several `candidates`, the
+    `suggested_id` is just the least of them.
+    """
+    orphans = orphan_ids(latest, feed, masters).withColumn("form", normalized("orphan_id"))
+    alike = _known_ids(feed, masters).groupBy("field_name", normalized("known_id").alias("form"))
+    forms = alike.agg(F.min("known_id").alias("suggested_id"), F.count("*").alias("candidates"))
+    matched = lookup(orphans, forms, ["field_name", "form"], "inner")
+    return matched.select("field_name", "orphan_id", "suggested_id", "candidates", "events")
+
+
+def doubtful_durations(plays: DataFrame) -> DataFrame:
+    """List the titles whose catalog duration is probably too short, given classified plays.
+
+    A faulty feed makes many titles overrun on one day. A wrong duration makes one title overrun on
+    several days, in more than a fifth of its plays. `median_minutes` is a guide to the correction.
+    """
+    timed = plays.where("title IS NOT NULL AND watched_minutes > 0 AND NOT isnan(watched_minutes)")
+    of_title = ["content_id", "title", "duration_minutes"]
+    timed = materialize(timed.select(*of_title, "event_date", "watched_minutes"))
+    overruns = F.expr(POLICIES[WATCH.name].rules[OVER_TOLERANCE])
+    totals = timed.groupBy(*of_title).agg(
+        F.count("*").alias("plays"),
+        F.count_if(overruns).alias("overruns"),
+        F.count_distinct(F.when(overruns, F.col("event_date"))).alias("overrun_days"),
+    )
+    doubtful = materialize(totals.where(f"overrun_days > 1 AND overruns * {ALERT_ONE_IN} > plays"))
+    their_plays = lookup(timed, doubtful, "content_id", "left_semi")
+    bins = logarithmic_bins(F.col("watched_minutes"))
+    medians = exact_percentiles(their_plays, ["content_id"], "watched_minutes", [50], bins)
+    return doubtful.join(medians.toDF("content_id", "median_minutes"), "content_id")
+
+
 def repeated_records(raw: DataFrame, feed: Feed) -> DataFrame:
     """List the ids with several rows in a day, as identical, superseded or tied.
 
@@ -131,3 +170,14 @@ def kpi_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         for side in ("before", "after")
     ]
     return paired.select(*key, change.alias("change"), *sides).where("change IS NOT NULL")
+
+
+def _known_ids(feed: Feed, masters: Masters) -> DataFrame:
+    """Each master's ids as `known_id`, under the `field_name` by which the feed refers to them."""
+    return union_all(
+        master.select(F.lit(field).alias("field_name"), F.col(key).alias("known_id"))
+        for master, field, key in (
+            (masters.subscribers, "customer_id", "customer_id"),
+            (masters.titles, feed.title_column, "content_id"),
+        )
+    )

@@ -10,11 +10,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.schemas import INT, schema_of
+from playledger.schemas import DOUBLE, INT, schema_of
 from playledger.session import materialize
 from playledger.sources.files import Folder
 
@@ -23,6 +23,7 @@ Partitions = Mapping[str, Iterable[object]]
 
 _STAGED = "_staged.json"
 _APPLIED = "_applied.json"
+_LANES_PER_CORE = 4
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -119,18 +120,27 @@ class ParquetTable:
     def _replace(self, rows: DataFrame, partitions: Partitions | None) -> None:
         named = self._folder_names(partitions) if partitions and self._folder.holds() else []
         old_files = {name: self._folder.any_name(f"{name}/*.parquet") for name in named}
-        self._write(self._arranged(rows), "dynamic")
+        self._write(self._arranged(rows, partitions), "dynamic")
         # Every write picks new file names, so a partition that still has an old file got no rows.
         for name, file in old_files.items():
             if file and self._folder.holds(f"{name}/{file}"):
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         rows = rows.to(self.schema)
-        if self.partition_by and self.rebalance:
-            return rows.hint("rebalance", *self.partition_by)
-        return rows
+        if not (self.partition_by and self.rebalance):
+            return rows
+        dealt = rows.withColumn("_lane", self._lane(partitions))
+        return dealt.hint("rebalance", *self.partition_by, "_lane").drop("_lane")
+
+    def _lane(self, partitions: Partitions | None) -> Column:
+        """Deal the rows of just a few partitions into lanes, so that all cores get to write."""
+        named = len(self._folder_names(partitions)) if partitions else 0
+        lanes = named and _LANES_PER_CORE * self.spark.sparkContext.defaultParallelism // named
+        # Floating-point sums might come out differently in a retried task, and change lanes.
+        steady = [field.name for field in self.schema if field.dataType != DOUBLE]
+        return F.pmod(F.xxhash64(*steady), F.lit(lanes)) if lanes > 1 else F.lit(0)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -50,7 +50,7 @@ class LiveSittings(StreamJob):
             (F.min("event_ts") - interval(INACTIVITY)).alias("earliest"),
             (F.max("event_ts") + interval(INACTIVITY)).alias("latest"),
         )
-        recent = self.sittings.read_for_update().where(F.col("last_day") >= F.lit(days[0]) - 1)
+        recent = self.sittings.read_for_update().where(f"last_day >= DATE '{days[0]}' - 1")
         in_reach = "last_play_ts >= earliest AND first_play_ts <= latest"
         near = materialize(lookup(recent, reach, "customer_id", "left_semi", where=in_reach))
 

@@ -1,5 +1,7 @@
 """Stream jobs end with the batch answer, whatever the order of rows and wherever they stop."""
 
+from datetime import datetime
+
 import pytest
 
 from playledger.definitions import defined_names, definition
@@ -83,6 +85,17 @@ def test_a_late_play_joins_two_sittings_across_midnight(spark, masters, tmp_path
     assert fetch(job.result()) == [("ann", at(600), at(960), 3)]
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"), [("viewing_sessions", 2), ("click_to_play", 2), ("trending_queries", 8)]
+)
+def test_placeholder_times_at_both_ends_of_the_calendar_count(spark, masters, tmp_path, name, rows):
+    job = STREAM_JOBS[name](spark, str(tmp_path), masters)
+    times = [datetime(1, 1, 2), datetime(9999, 12, 31)]
+    plays = [play("1", event_ts=time) for time in times]
+    deliver(job, plays, [search("1", search_ts=time) for time in times])
+    assert job.result().count() == rows
+
+
 def test_only_daily_products_can_be_kept_by_date(spark, masters, tmp_path):
     with pytest.raises(ValueError, match="customer_snapshot"):
         LiveProduct(spark, str(tmp_path), masters, CUSTOMER_SNAPSHOT)
