@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,15 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """Return the sorted names of the entries that match a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """Count the entries that match a glob pattern."""
+        return len(self._matches(pattern))
 
     def any_name(self, pattern: str) -> str | None:
         """Return the name of one entry that matches a glob pattern, or None if none does."""
-        matches = self._files.globStatus(self._child(pattern))
+        matches = self._matches(pattern)
         return matches[0].getPath().getName() if matches else None
 
     def read_json(self, name: str) -> Any:
@@ -65,5 +69,8 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not store {self.path}/{name}")
 
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._child(pattern)) or []
+
     def _child(self, name: str) -> Any:
         return hadoop_path(self._spark, f"{self.path}/{name}")

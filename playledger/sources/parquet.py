@@ -6,6 +6,7 @@ again. `rewrite` takes rows computed from the table itself, so it stages them fi
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from itertools import product
@@ -23,6 +24,7 @@ Partitions = Mapping[str, Iterable[object]]
 
 _STAGED = "_staged.json"
 _APPLIED = "_applied.json"
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 _LANES_PER_CORE = 4
 
 
@@ -83,7 +85,9 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
         self._apply_staged()
-        self._arranged(rows).write.parquet(self.path, "append", self.partition_by or None)
+        # A commit takes in all finished tasks of its attempt, even those that a killed job left.
+        writer = self._arranged(rows).write.option(_ATTEMPT, secrets.randbits(31))
+        writer.parquet(self.path, "append", self.partition_by or None)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace the partitions that `rows` fall in, and leave the files of all others alone.
@@ -108,15 +112,22 @@ class ParquetTable:
         if step is None or latest is None or latest["step"] != step:
             self._staging.overwrite(rows)
             scope = {column: list(values) for column, values in partitions.items()}
-            self._staging_folder.add_json(_STAGED, {"step": step, "partitions": scope})
+            record = {"step": step, "partitions": scope, "files": self._staged_files()}
+            self._staging_folder.add_json(_STAGED, record)
         self._apply_staged()
 
     def _apply_staged(self) -> None:
         staged = self._staging_folder.read_json(_STAGED)
-        if staged and not self._staging_folder.holds(_APPLIED):
+        if staged is None or self._staging_folder.holds(_APPLIED):
+            return
+        # Files are missing only if these rows were applied, and the next rewrite was clearing them.
+        if staged["files"] == self._staged_files():
             self._replace(self._staging.read(), staged["partitions"])
             self._staging_folder.add_json(_APPLIED, {"step": staged["step"]})
 
+    def _staged_files(self) -> int:
+        return self._staging_folder.count("*.parquet")
+
     def _replace(self, rows: DataFrame, partitions: Partitions | None) -> None:
         named = self._folder_names(partitions) if partitions and self._folder.holds() else []
         old_files = {name: self._folder.any_name(f"{name}/*.parquet") for name in named}

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from playledger.definitions import defined_names, definition
-from playledger.operators.products import CONTENT_KPIS, CUSTOMER_SNAPSHOT, SEARCH_TRENDS
+from playledger.operators.products import CONTENT_KPIS, CUSTOMER_SNAPSHOT
 from playledger.schemas import FEEDS
 from playledger.sources.tables import SourceTables
 from playledger.streaming.named_jobs import STREAM_JOBS

@@ -51,6 +51,23 @@ def test_a_rewrite_cut_short_while_swapping_partitions_loses_nothing(table, tmp_
     assert fetch(table.read()) == [("a", 11), ("b", 12), ("c", 3)]
 
 
+def test_staged_rows_that_were_being_cleared_are_not_applied_again(table, tmp_path):
+    table.rewrite(increased(table), {"part": ["a", "b"]}, "first")
+    staging = tmp_path / "table.staging"
+    for path in [staging / "_applied.json", *data_files(staging)]:
+        path.unlink()
+    table.rewrite(increased(table), {"part": ["a", "b"]}, "second")
+    assert fetch(table.read()) == [("a", 21), ("b", 22), ("c", 3)]
+
+
+def test_an_append_ignores_the_task_output_that_a_killed_one_left(spark, table, tmp_path):
+    rows = frame(spark, SCHEMA, [("d", 4)])
+    leftover = tmp_path / "table/_temporary/0/task_1_0001_m_000000/part=d"
+    rows.drop("part").write.parquet(str(leftover))
+    table.append(rows)
+    assert fetch(table.read()) == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+
+
 def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "part", buckets=8)
     rows = {str(number): number for number in range(40)}
