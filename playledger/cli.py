@@ -22,7 +22,7 @@ from playledger.plans.masters import InvalidMaster, load_master
 from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import CsvLogs
 from playledger.plans.runs import LOAD_MODES, Mode, UnfinishedRun
-from playledger.plans.store import Store
+from playledger.plans.store import ForeignFolder, Store
 from playledger.schemas import FEEDS, MASTERS
 from playledger.session import build_session, interim_scope
 from playledger.sources.csv_files import RawFolder
@@ -32,14 +32,14 @@ log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data or an unfinished run stood in its way."""
+    """Run a command. The exit status is 1 if it was refused or held back."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         with interim_scope():
             arguments.command(arguments)
-    except (GateFailed, InvalidMaster, UnfinishedRun) as refusal:
+    except (ForeignFolder, GateFailed, InvalidMaster, UnfinishedRun) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

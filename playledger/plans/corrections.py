@@ -98,6 +98,7 @@ def _stale_dates(store: Store, feed: Feed, titles: DataFrame) -> list[date]:
 
 def _begin(store: Store, mode: Mode, dates_per_feed: Iterable[list[date]]) -> Run:
     """Begin a correction, taking over the dates that a stopped one changed but didn't release."""
+    store.claim()
     stopped = store.runs.unfinished()
     dates = set(stopped.dates if stopped else ()).union(*dates_per_feed)
     run = store.runs.next_run(mode, store.feeds, dates)

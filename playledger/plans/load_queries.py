@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.functions.times import date_range, on_dates
-from playledger.operators.frames import union_all
+from playledger.operators.frames import per_feed, union_all
 from playledger.operators.periods import dates_in
+from playledger.operators.products import CONTENT_KPIS, SEARCH_TRENDS
 from playledger.plans.catchup import catch_up
 from playledger.plans.gate import GateFailed
 from playledger.plans.loading import Loader
-from playledger.plans.publishing import RunOptions
+from playledger.plans.publishing import DEFAULT_OPTIONS, RunOptions
 from playledger.plans.raw_logs import MISSING_FEED, SCHEMA_MISMATCH, CsvLogs, TypedLogs
 from playledger.plans.runs import Mode, Report
 from playledger.plans.store import Store
@@ -28,6 +30,8 @@ from playledger.schemas import FEEDS, WATCH, Feed
 from playledger.session import materialize, new_folder
 from playledger.sources.tables import SourceTables
 
+_RECONCILE_ONLY = RunOptions(require_rows=False)
+
 
 class _Stopped(Exception):
     """Ends a run part way, as a lost cluster would."""
@@ -38,8 +42,7 @@ def store_with_history(
 ) -> Store:
     """Set up a new store that holds some or all dates of the typed logs, without exports."""
     store = Store(tables.spark, new_folder(tables.spark, "store"), feeds)
-    options = RunOptions(require_rows=False, export=False)
-    loader = Loader(store, TypedLogs(tables.events), tables.masters, options)
+    loader = _loader(store, tables, replace(_RECONCILE_ONLY, export=False))
     loader.load(_logged_dates(tables, feeds) if dates is None else dates)
     return store
 
@@ -70,7 +73,7 @@ def range_backfill(
     tables = SourceTables(spark, data_dir)
     wanted = date_range(start, days)
     store = store_with_history(tables, [day for day in _logged_dates(tables) if day not in wanted])
-    _loader(store, tables).load_range(start, days, Mode.BACKFILL)
+    _loader(store, tables, _RECONCILE_ONLY).load_range(start, days, Mode.BACKFILL)
 
     stored = store.tables()
     silver = ("watch_accepted", "watch_quarantined", "search_accepted", "search_quarantined")
@@ -87,7 +90,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     dates = _without_gaps(_logged_dates(tables))
     store = store_with_history(tables, dates[:1])
-    _loader(store, tables).load(dates[1:], Mode.FULL_RELOAD)
+    _loader(store, tables, _RECONCILE_ONLY).load(dates[1:], Mode.FULL_RELOAD)
     return _per_table(
         store, F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
     )
@@ -102,7 +105,8 @@ def corrected_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         _totals_per_date(accepted=_ones(silver.accepted()), quarantined=_ones(silver.quarantined()))
     )
     replayed = dates_in(tables.redeliveries(WATCH))
-    Loader(store, TypedLogs(tables.redeliveries), tables.masters).load(replayed, only=WATCH)
+    corrected = TypedLogs(tables.redeliveries)
+    Loader(store, corrected, tables.masters, _RECONCILE_ONLY).load(replayed, only=WATCH)
 
     counts = _totals_per_date(
         accepted_before=before.select("event_date", "accepted"),
@@ -188,15 +192,45 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to release all dates; give the gate's checks from the report, passed or not."""
     tables = SourceTables(spark, data_dir)
     store = Store(spark, new_folder(spark, "store"))
-    try:
-        report = _loader(store, tables).load(_logged_dates(tables))
-    except GateFailed as held_back:
-        report = held_back.report
+    report = _attempt(_loader(store, tables), _logged_dates(tables))
     return _as_row(store, report).select(F.inline("checks"), "status")
 
 
-def _loader(store: Store, tables: SourceTables) -> Loader:
-    return Loader(store, TypedLogs(tables.events), tables.masters)
+def second_release(tables: SourceTables, masters: Masters) -> DataFrame:
+    """Release all dates, then try to again under other `masters`, which may be unsound.
+
+    Gives per feed how the second run reconciled, and how many events readers see afterwards.
+    """
+    store, dates = Store(tables.spark, new_folder(tables.spark, "store")), _logged_dates(tables)
+    first = _loader(store, tables, _RECONCILE_ONLY)
+    first.load(dates)
+    report = _attempt(replace(first, masters=masters), dates)
+    checks = {check["check_name"]: check for check in report["checks"]}
+    published = store.published()
+
+    def as_readers_see(feed: Feed) -> DataFrame:
+        check = checks[f"{feed.name}_classification_reconciles"]
+        product = CONTENT_KPIS if feed == WATCH else SEARCH_TRENDS
+        return published[product.name].agg(
+            F.lit(check["expected"]).cast("long").alias("deduplicated"),
+            F.lit(check["actual"]).cast("long").alias("classified"),
+            F.lit(report["status"]).alias("status"),
+            or_zero(F.sum(product.event_count)).alias("published_events"),
+        )
+
+    return per_feed(as_readers_see)
+
+
+def _loader(store: Store, tables: SourceTables, options: RunOptions = DEFAULT_OPTIONS) -> Loader:
+    return Loader(store, TypedLogs(tables.events), tables.masters, options)
+
+
+def _attempt(loader: Loader, dates: Sequence[date]) -> Report:
+    """Load `dates`, and return the report even if the run is held back."""
+    try:
+        return loader.load(dates)
+    except GateFailed as held_back:
+        return held_back.report
 
 
 def _logged_dates(tables: SourceTables, feeds: Sequence[Feed] = FEEDS) -> list[date]:

@@ -51,11 +51,13 @@ class Loader:
         A full reload also drops all other dates. With `only`, the other feed stays as it is.
 
         Raises:
+            ForeignFolder: the root holds tables that aren't the store's.
             GateFailed: raw files were missing or refused, or a check failed.
             UnfinishedRun: an earlier run has to be repeated first.
         """
         if mode not in LOAD_MODES or (only and mode == Mode.FULL_RELOAD):
             raise ValueError(f"can't load {only.name if only else 'raw days'} in mode {mode}")
+        self.store.claim()
         feeds = [only] if only else list(self.store.feeds.values())
         faults = self.logs.faults(feeds, dates)
         skipped = faults if self.options.skip_faulty_days else []
@@ -95,6 +97,7 @@ def land_csv(store: Store, feed: Feed, lines: DataFrame) -> DataFrame:
     Unlike a load, this takes a date's sound files even if others are refused, and stops at bronze.
     It replaces the dates that get rows, and keeps the refusals under `<root>/refused_files`.
     """
+    store.claim()
     refused = header_verdicts(files_in(lines), feed).where("NOT compatible")
     path = f"{store.root}/refused_files/{feed.name}"
     refusals = ParquetTable(store.spark, path, refused.schema, ["event_date"])

@@ -14,9 +14,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger import __version__
 from playledger.operators.products import PRODUCTS, Product
 from playledger.plans.runs import RunLog
 from playledger.schemas import FEEDS, TITLES, Feed
+from playledger.sources.files import Folder
 from playledger.sources.parquet import ParquetTable, no_rows
 from playledger.sources.silver import SilverTable
 
@@ -24,6 +26,13 @@ log = logging.getLogger(__name__)
 
 BLUE, GREEN = "blue", "green"
 
+_MARKER = "store.json"
+_OWN_FOLDERS = "{bronze,silver,gold,exports,refused_files,runs}"
+
+
+class ForeignFolder(RuntimeError):
+    """The root holds folders that a store would write to, but that no store has made."""
+
 
 def standby_slot(published: str | None) -> str:
     """Name the slot that may be written while readers use the `published` one."""
@@ -61,6 +70,15 @@ class Store:
         self.before_write = before_write
         self.runs = RunLog(spark, f"{root}/runs")
 
+    def claim(self) -> None:
+        """Mark the root as a store, so that a mistyped path never costs someone else's tables."""
+        root = Folder(self.spark, self.root)
+        if root.holds(_MARKER):
+            return
+        if taken := root.names(_OWN_FOLDERS):
+            raise ForeignFolder(f"{self.root} is no store, but holds: {', '.join(taken)}")
+        root.add_json(_MARKER, {"created_by": f"playledger {__version__}"})
+
     def bronze(self, feed: Feed) -> ParquetTable:
         """A feed's typed raw rows. They come grouped by day, so landing needs no shuffle."""
         path = f"{self.root}/bronze/{feed.name}"

@@ -114,6 +114,14 @@ def test_an_invalid_master_stops_a_load(spark, raw, tmp_path, fault):
     assert data_files(tmp_path) == set()
 
 
+def test_a_root_with_tables_of_another_owner_is_left_alone(spark, raw, tmp_path):
+    theirs = tmp_path / "exports/content_kpis/theirs.csv"
+    write_csv(theirs, ["a"], [])
+    assert load_day(tmp_path, "--mode", "full-reload") == 1
+    assert theirs.exists()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["exports", "raw"]
+
+
 def test_landing_reports_refused_files_and_keeps_old_days_as_they_are(spark, raw, tmp_path):
     store, widened = Store(spark, str(tmp_path)), WATCH.with_fields("app_version")
     land_csv(store, WATCH, RawFolder(spark, str(raw)).lines(WATCH, [DAY]))
