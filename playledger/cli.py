@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.times import date_range
 from playledger.named_queries import named_queries, summary
+from playledger.operators.frames import union_all
 from playledger.operators.validation import Masters
 from playledger.plans.audit import audit
 from playledger.plans.catchup import catch_up
@@ -23,6 +25,7 @@ from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import CsvLogs
 from playledger.plans.runs import LOAD_MODES, Mode, UnfinishedRun
 from playledger.plans.store import ForeignFolder, Store
+from playledger.quality.arrivals import file_health
 from playledger.schemas import FEEDS, MASTERS
 from playledger.session import build_session, interim_scope
 from playledger.sources.csv_files import RawFolder
@@ -45,6 +48,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _check_files(arguments: Namespace) -> None:
+    """Examine the headers and lines of a range's raw files, without loading them."""
+    raw, dates = _raw(arguments), date_range(arguments.start_date, arguments.days)
+    _hand_over(union_all(file_health(raw.lines(feed, dates), feed) for feed in FEEDS), arguments)
+
+
 def _load(arguments: Namespace) -> None:
     """Load or replay a range of days, and print the quality report."""
     _print(_loader(arguments).load_range(arguments.start_date, arguments.days, arguments.mode))
@@ -97,11 +106,7 @@ def _stream(arguments: Namespace) -> None:
 
 def _query(arguments: Namespace) -> None:
     """Run a query on a folder of source tables, or a report or model on a store."""
-    result = named_queries()[arguments.name](_session(), arguments.tables)
-    if arguments.out:
-        result.write.parquet(arguments.out)
-    else:
-        result.show()
+    _hand_over(named_queries()[arguments.name](_session(), arguments.tables), arguments)
 
 
 def _queries(arguments: Namespace) -> None:
@@ -137,12 +142,19 @@ def _loader(arguments: Namespace) -> Loader:
     return Loader(_store(arguments), logs, _masters(arguments), _options(arguments))
 
 
+def _hand_over(result: DataFrame, arguments: Namespace) -> None:
+    if arguments.out:
+        result.write.parquet(arguments.out)
+    else:
+        result.show()
+
+
 def _print(record: Any) -> None:
     print(json.dumps(record, indent=2, default=str))
 
 
 def _parser() -> ArgumentParser:
-    store, rules, days = (ArgumentParser(add_help=False) for _ in range(3))
+    store, rules, faults, span, out = (ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--root", required=True, help="folder of the store")
     store.add_argument("--raw", help="folder of the masters and daily logs (default: ROOT/raw)")
     for feed in FEEDS:
@@ -154,9 +166,12 @@ def _parser() -> ArgumentParser:
             help=f"keep this added text column of the {feed.name} files; may be repeated",
         )
     rules.add_argument("--strict", action="store_true", help="reject nulls in required fields")
-    days.add_argument(
+    faults.add_argument(
         "--skip-faulty-days", action="store_true", help="leave out days with missing or bad files"
     )
+    span.add_argument("--start-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    span.add_argument("--days", default=1, type=int, help="length of the range")
+    out.add_argument("--out", help="new folder for the result (default: show its first rows)")
 
     parser = ArgumentParser(prog="playledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -167,12 +182,11 @@ def _parser() -> ArgumentParser:
         command.set_defaults(command=run)
         return command
 
-    load = add("load", _load, store, rules, days)
-    load.add_argument("--start-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    load.add_argument("--days", default=1, type=int, help="length of the range")
+    add("check-files", _check_files, store, span, out)
+    load = add("load", _load, store, span, rules, faults)
     load.add_argument("--mode", default=Mode.INCREMENTAL, type=Mode, choices=LOAD_MODES)
 
-    late = add("catch-up", _catch_up, store, rules, days)
+    late = add("catch-up", _catch_up, store, rules, faults)
     late.add_argument("--retries", default=2, type=int, help="further attempts per day")
     late.add_argument("--pause", default=300, type=float, help="seconds between attempts")
 
@@ -186,9 +200,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--every", help='such as "10 minutes" (default: take what is there, stop)')
 
-    query = add("query", _query)
+    query = add("query", _query, out)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of source tables, or a store's root")
-    query.add_argument("--out", help="new folder for the result (default: show its first rows)")
     add("queries", _queries)
     return parser

@@ -1,4 +1,4 @@
-"""Reports on whether the feeds arrive complete and on time."""
+"""Reports on whether the feeds arrive complete, well-formed and on time."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.functions.times import seconds_between
-from playledger.operators.frames import union_all
+from playledger.operators.frames import lookup, union_all
 from playledger.operators.percentiles import exact_percentiles, logarithmic_bins
 from playledger.operators.periods import with_quiet_days
 from playledger.schemas import Feed
-from playledger.sources.csv_logs import FILE
+from playledger.sources.csv_logs import FILE, files_in, header_verdicts, malformed_lines
 
 USUAL_DAYS = 7
 VOLUME_FACTOR = 2
@@ -39,6 +39,19 @@ def delivery_calendar(events: Mapping[str, DataFrame], lines: Mapping[str, DataF
     )
 
 
+def file_health(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Give each CSV file the verdict on its header, and count the lines that landing would repair.
+
+    The lines of a refused file aren't examined.
+    """
+    faults = malformed_lines(lines, feed).groupBy(*FILE)
+    counts = faults.agg(
+        F.count("*").alias("malformed_lines"), F.min("line_no").alias("first_malformed_line")
+    )
+    verdicts = header_verdicts(files_in(lines), feed)
+    return lookup(verdicts, counts, FILE).fillna(0, subset="malformed_lines")
+
+
 def lag_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     """Measure per day how many seconds events take to be ingested, and how many are misfiled."""
     happened = F.col(feed.time_column)

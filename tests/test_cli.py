@@ -171,6 +171,21 @@ def test_corrected_masters_are_audited_applied_and_reported_on(spark, raw, run,
     ]
 
 
+def test_raw_files_are_checked_without_being_loaded(spark, raw, run, tmp_path):
+    rows = [play("sound"), play("bad cell", watched_minutes="long")]
+    write_csv(raw / f"event_date={DAY}/watch-cells.csv", WATCH.fields.names, rows)
+    write_csv(raw / f"event_date={DAY}/watch-moved.csv", WATCH.fields.names[::-1], rows)
+    run("check-files", "--start-date", str(DAY), "--days", "2", "--out", str(tmp_path / "out"))
+    files = spark.read.parquet(str(tmp_path / "out"))
+    assert fetch(files, "file_name", "verdict", "malformed_lines", "first_malformed_line") == [
+        ("search_events.csv", "exact", 0, None),
+        ("watch-cells.csv", "exact", 1, 3),
+        ("watch-moved.csv", "reordered", 0, None),
+        ("watch_events.csv", "exact", 0, None),
+    ]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["out", "raw"]
+
+
 def test_a_declared_added_field_reaches_silver(spark, raw, run, tmp_path):
     rows = [play("new", customer_id="c0", app_version="2.1")]
     names = [*WATCH.fields.names, "undeclared", "app_version"]

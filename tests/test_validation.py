@@ -102,6 +102,6 @@ def test_the_strict_rule_comes_after_the_standard_ones(spark, masters):
 
 
 def test_classified_rows_have_the_declared_schema(spark, masters):
-    for feed in (*FEEDS, WATCH.with_field("app_version")):
+    for feed in (*FEEDS, WATCH.with_fields("app_version")):
         found = judge(spark, masters, feed, []).schema
         assert found.simpleString() == classified_schema(feed).simpleString()
