@@ -34,6 +34,8 @@ _SEPARATORS = WHITESPACE + b"#%&()+,-./:;<=>?[\\]^_`{|}~"
 _TRIMMED = "!$*@¡¿…" + OPENING_QUOTES + CLOSING_QUOTES
 
 _PER_EDIT, _IF_QUOTED, _IF_REPORTED, _IF_ADDRESSED = 0.7, 0.15, 0.5, 1.5
+# Density counts this many words extra, or one doubtful hit would condemn any short text.
+_PADDING_WORDS = 50
 EVIDENCE = """n_words long, n_hits long, n_misspelled long, n_quoted long,
     abuse double, peak_abuse double, misspelled_abuse double, quotation double"""
 
@@ -70,7 +72,7 @@ def readable_text() -> Column:
 
 def features(evidence: Columns) -> np.ndarray:
     """Return the logistic model's inputs, a row per text."""
-    per_hundred_words = 100 * evidence["abuse"] / np.maximum(evidence["n_words"], 1)
+    per_hundred_words = 100 * evidence["abuse"] / (evidence["n_words"] + _PADDING_WORDS)
     amounts = [evidence["abuse"], evidence["peak_abuse"], per_hundred_words]
     doubts = [evidence["misspelled_abuse"], evidence["quotation"]]
     return np.column_stack([np.ones(len(per_hundred_words)), *map(np.log1p, amounts + doubts)])
