@@ -149,11 +149,12 @@ class _Vocabulary:
         spellings, listed_counts = self.listed.value
         ids, offsets, distinct = _tokens(block["text"])
         ranks = pc.index_in(distinct, spellings).fill_null(len(spellings)).to_numpy()
-        logs = np.log10(np.append(listed_counts, 0)[ranks] + 1)
+        counts = np.append(listed_counts, 0)[ranks]
+        logs = np.log10(counts + 1)
         shapes, first_shape = _shapes(distinct, self.size), len(self.symbol_counts) - self.size.shapes
         symbols = np.where(ranks < first_shape, ranks, first_shape + shapes).astype(np.uint16)
         within_shape = np.where(ranks < first_shape, 0, logs - np.log10(self.shape_shares)[shapes])
-        unlisted = (ranks == len(spellings))[ids]
+        unlisted = (counts == 0)[ids]
         n_unlisted = group_counts(unlisted, offsets)
         return {
             "doc_id": block["doc_id"],
