@@ -16,7 +16,7 @@ from playledger.schemas import Feed
 from playledger.sources.csv_files import RawFolder
 from playledger.sources.csv_logs import files_in, header_verdicts, typed_rows
 
-MISSING_FEED, SCHEMA_MISMATCH = "missing_feed", "schema_mismatch"
+MISSING_FEED, SCHEMA_MISMATCH, UNREAD_FILE = "missing_feed", "schema_mismatch", "unread_file"
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class DayFault:
     """A reason not to load a date at all."""
 
     event_date: date
-    feed: str
+    feed: str | None
     cause: str
     detail: str
 
@@ -61,15 +61,26 @@ class CsvLogs:
     Attributes:
         headers: gives each file of a feed and some dates its `header`.
         rows: types the records of a feed and some dates.
+        unread_files: names a date's files that belong to no feed.
     """
 
     headers: Callable[[Feed, Sequence[date]], DataFrame]
     rows: Callable[[Feed, Sequence[date]], DataFrame]
+    unread_files: Callable[[date], Sequence[str]] = lambda day: ()
 
     @classmethod
     def in_folder(cls, raw: RawFolder) -> CsvLogs:
-        """Take the files in the daily folders."""
-        return cls(raw.headers, raw.rows)
+        """Take the files in the daily folders. A load's rows reuse the scan for its headers."""
+        outlines: dict[str, DataFrame] = {}
+
+        def headers(feed: Feed, dates: Sequence[date]) -> DataFrame:
+            outlines[feed.name] = raw.outline(feed, dates)
+            return raw.headers(feed, dates, outlines[feed.name])
+
+        def rows(feed: Feed, dates: Sequence[date]) -> DataFrame:
+            return raw.rows(feed, dates, outlines.pop(feed.name, None))
+
+        return cls(headers, rows, raw.unread_files)
 
     @classmethod
     def in_tables(cls, lines: Callable[[Feed], DataFrame]) -> CsvLogs:
@@ -80,7 +91,7 @@ class CsvLogs:
         )
 
     def faults(self, feeds: Sequence[Feed], dates: Sequence[date]) -> list[DayFault]:
-        """Find the dates on which a feed has no file, or a file that must be refused."""
+        """Find the dates on which a feed has no file, or some file is refused or unread."""
         files = union_all(header_verdicts(self.headers(feed, dates), feed) for feed in feeds)
         refusal = F.when(~F.col("compatible"), F.concat_ws(": ", "file_name", "verdict"))
         days = files.groupBy("event_date", "feed").agg(
@@ -96,4 +107,8 @@ class CsvLogs:
                 elif found.refused:
                     detail = f"{found.refused} refused, such as {found.example}"
                     faults.append(DayFault(day, feed.name, SCHEMA_MISMATCH, detail))
+            if unread := self.unread_files(day):
+                faults.append(
+                    DayFault(day, None, UNREAD_FILE, f"{len(unread)}, such as {unread[0]}")
+                )
         return faults

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.frames import lookup
-from playledger.schemas import DATE, LONG, SUBSCRIBERS, TEXT, TITLES, Feed, Master, schema_of
+from playledger.functions.times import on_dates
+from playledger.operators.frames import lookup, union_all
+from playledger.schemas import DATE, FEEDS, LONG, SUBSCRIBERS, TEXT, TITLES, Feed, Master, schema_of
 from playledger.session import materialize
 from playledger.sources.csv_logs import FILE, cell_under, header_names, typed_fields
 from playledger.sources.files import Folder
@@ -25,8 +26,8 @@ _DIALECT = {"header": "true", "escape": '"'}
 class RawFolder:
     """The masters, and files such as `<path>/event_date=2025-04-01/watch_events.csv`.
 
-    A feed may have many files a day, all named after it, and they may be compressed. Nothing here
-    is ever changed.
+    A feed may have many files a day, all named after it in any case, and they may be compressed.
+    Nothing here is ever changed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,21 +44,54 @@ class RawFolder:
         folders = self._folder.names(f"{_DAY_PREFIX}*")
         return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in folders]
 
-    def headers(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+    def unread_files(self, day: date) -> list[str]:
+        """Name what lies in a date's folder, and is neither hidden nor a file of any feed."""
+        read = {name for feed in FEEDS for name in self._folder.names(_files_of(feed, day))}
+        present = self._folder.names(f"{_DAY_PREFIX}{day}/[^._]*")
+        return [name for name in present if name not in read]
+
+    def outline(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """Store what the CSV parser hides: each file's `header`, and its lines of mere white space.
+
+        A file has a row with its header, and one for each kind of `blank_line` with its `copies`.
+        """
+        blank = F.when(F.col("line_text").rlike(r"\A[\x00-\x20]+\z"), F.col("line_text"))
+        kinds = self._text(feed, dates).groupBy(*FILE, blank.alias("blank_line")).agg(
+            F.expr("min(struct(serial, line_text)) FILTER (WHERE split = 0) AS first"),
+            F.count("*").alias("copies"),
+        )
+        opens = F.col("first") == F.min("first").over(Window.partitionBy(*FILE))
+        described = kinds.withColumn("opens", F.coalesce(opens, F.lit(False))).withColumns(
+            {
+                "header": F.when(F.col("opens"), header_names(F.col("first.line_text"))),
+                "copies": F.col("copies") - F.col("opens").cast("int"),
+            }
+        )
+        return materialize(described.drop("first", "opens"))
+
+    def headers(
+        self, feed: Feed, dates: Sequence[date], outline: DataFrame | None = None
+    ) -> DataFrame:
         """Give each file of these dates its `header`, the names in its first line."""
-        openings = self._text(feed, dates).where("split = 0")
-        first_line = F.min_by("line_text", "serial")
-        return openings.groupBy(*FILE).agg(header_names(first_line).alias("header"))
+        outline = outline or self.outline(feed, dates)
+        return outline.where(on_dates(dates) & F.isnotnull("header")).select(*FILE, "header")
 
-    def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+    def rows(
+        self, feed: Feed, dates: Sequence[date], outline: DataFrame | None = None
+    ) -> DataFrame:
         """Type the records of files whose headers are known to be compatible, without a shuffle.
 
-        The rules are those of `typed_rows`, except that a line of nothing but spaces is no record.
+        The rules are those of `typed_rows`. Passing an `outline` of these dates saves a scan.
         """
+        outline = outline or self.outline(feed, dates)
         names = feed.fields.names
+        blanks = outline.where(on_dates(dates) & F.expr("blank_line IS NOT NULL AND copies > 0"))
+        blanks = blanks.selectExpr(
+            "event_date", f"explode(array_repeat(blank_line, INT(copies))) AS {names[0]}"
+        )
         reader = self.spark.read.format("csv").options(**_DIALECT)
         if feed.added_fields:
-            headers = materialize(self.headers(feed, dates))
+            headers = self.headers(feed, dates, outline)
             widest = headers.agg(F.max(F.size("header"))).first()[0] or 0
             names = [*names, *(f"cell_{at}" for at in range(len(names), widest))]
             cells = self._scan(reader, names, feed, dates).withColumn("cells", F.array(*names))
@@ -65,7 +99,8 @@ class RawFolder:
             records = lookup(cells, headers, FILE).withColumns(added)
         else:
             records = self._scan(reader, names, feed, dates)
-        return records.withColumns(typed_fields(feed)).select(*feed.schema.names)
+        typed = records.withColumns(typed_fields(feed)).select(*feed.schema.names)
+        return union_all([typed, blanks])
 
     def lines(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         """Read the files as numbered lines, for reports that point at a place in a file.
@@ -93,9 +128,15 @@ class RawFolder:
     ) -> DataFrame:
         """Read text `columns`, with the file that each row is from and the start of its `split`."""
         schema = schema_of(**dict.fromkeys(columns, TEXT), event_date=DATE)
-        patterns = [f"{_DAY_PREFIX}{day}/{feed.name}*.{{csv,csv.gz,csv.bz2}}" for day in dates]
+        patterns = [_files_of(feed, day) for day in dates]
         paths = [f"{self._folder.path}/{name}" for name in patterns if self._folder.any_name(name)]
         if not paths:
             return no_rows(self.spark, schema_of(schema, file_name=TEXT, split=LONG))
         rows = reader.schema(schema).option("basePath", self._folder.path).load(paths)
         return rows.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split")
+
+
+def _files_of(feed: Feed, day: date) -> str:
+    """A glob pattern. Only the suffix that names a compression has to be in lower case."""
+    name, suffix = ("".join(f"[{c}{c.upper()}]" for c in word) for word in (feed.name, "csv"))
+    return f"{_DAY_PREFIX}{day}/{name}*.{{{suffix},{suffix}.gz,{suffix}.bz2}}"

@@ -101,6 +101,8 @@ def test_files_are_typed_like_their_lines(spark, tmp_path, settings, feed):
     sound_files = ("a.csv", "b.csv", "only-header.csv")
     all_lines = awkward_rows()[f"{feed.name}_csv_lines"]
     lines = [line for line in all_lines if line["file_name"] in sound_files]
+    blanks = enumerate([" ", " ", " \t ", ""], 10_000)
+    lines += [lines[0] | {"line_no": number, "line_text": text} for number, text in blanks]
     for line in lines:
         path = tmp_path / "event_date={event_date}/{0}-{file_name}".format(feed.name, **line)
         path.parent.mkdir(exist_ok=True)
