@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ KEYWORDS = 5
 _TOPIC = ["intent", "topic"]
 
 
-def intent_topics(searches: DataFrame, titles: DataFrame) -> DataFrame:
+def intent_topics(searches: DataFrame, titles: DataFrame, min_length: int = 6) -> DataFrame:
     """Give every query that went without a result a named `topic`, with that topic's demand.
 
     The `intent` is the first that applies to the query itself, or else to the phrase of which it is
@@ -34,11 +35,17 @@ def intent_topics(searches: DataFrame, titles: DataFrame) -> DataFrame:
     - `genre`: a word in it means a category, whatever the phrasing. More of that is wanted.
     - `missing_title`: several customers ask for it by name.
     - `long_tail`: none of these.
+
+    Text shorter than `min_length` is taken only as it is spelled, because one edit or a missing end
+    would make it another word. There is no greatest length.
     """
     unmet = search.without_result(with_normalized_query(searches))
     demand = materialize(unmet.groupBy("query", "customer_id").agg(F.count("*").alias("searches")))
     queries = materialize(demand.groupBy("query").agg(F.sum("searches").alias("searches")))
-    steps = [partial(_with_phrase, queries), partial(_understood, queries, searches, titles)]
+    steps = [
+        partial(_with_phrase, queries, min_length),
+        partial(_understood, queries, searches, titles, min_length),
+    ]
     phrased, understood = side_by_side(titles.sparkSession, lambda step: materialize(step()), steps)
     labelled = materialize(_labelled(phrased, understood, demand))
 
@@ -71,12 +78,13 @@ def category_words(searches: DataFrame, titles: DataFrame) -> DataFrame:
     return votes.withColumn("share", share).where(telling).select("word", "category", "evidence")
 
 
-def _with_phrase(queries: DataFrame) -> DataFrame:
+def _with_phrase(queries: DataFrame, min_length: int) -> DataFrame:
     """Add the `phrase` that each query stands for: its commonest spelling, typed to the end."""
-    spelled = materialize(search.with_variant_group(queries))
+    spelled = materialize(search.with_variant_group(queries, (min_length, math.inf)))
     usual = spelled.where("query = canonical_query")
     phrases = usual.selectExpr("query AS phrase", "group_searches AS phrase_searches")
-    unfinished = usual.where(_is_telling("query")).select("canonical_query", "group_searches")
+    telling = usual.where(F.length("query") >= min_length)
+    unfinished = telling.select("canonical_query", "group_searches")
     best = [F.desc("phrase_searches"), "phrase"]
     finished = completions(
         unfinished, "canonical_query", phrases.where("phrase_searches > 1"), "phrase", best
@@ -85,12 +93,15 @@ def _with_phrase(queries: DataFrame) -> DataFrame:
     return read.select(*queries.columns, F.coalesce("phrase", "canonical_query").alias("phrase"))
 
 
-def _understood(queries: DataFrame, searches: DataFrame, titles: DataFrame) -> DataFrame:
+def _understood(
+    queries: DataFrame, searches: DataFrame, titles: DataFrame, min_length: int
+) -> DataFrame:
     """Give a `label` to each query whose own text points at a title or a category."""
     names = titles.select("content_id", normalized("title").alias("name"))
-    telling = queries.select("query").where(_is_telling("query"))
+    telling = queries.select("query").where(F.length("query") >= min_length)
     near = search.with_nearest_title(queries, titles).where("content_id IS NOT NULL")
     begun = completions(telling, "query", names, "name", best=["content_id"])
+    genres = _genres(queries, category_words(searches, titles), min_length)
 
     def labels(rank: int, found: DataFrame, intent: str, topic: str) -> DataFrame:
         label = _label(intent, F.format_string(topic, "category"), F.col("category"))
@@ -98,21 +109,37 @@ def _understood(queries: DataFrame, searches: DataFrame, titles: DataFrame) -> D
 
     readings = [
         labels(1, with_title_names(near, titles), "in_catalog", "%s titles not found"),
-        labels(2, _genres(queries, category_words(searches, titles)), "genre", "More %s"),
+        labels(2, genres, "genre", "More %s"),
         labels(3, with_title_names(begun, titles), "in_catalog", "%s titles not found"),
     ]
-    return top_k(union_all(readings), 1, ["rank"], per=["query"]).select("query", "label")
+    return top_k(union_all(readings), 1, ["rank"], per=["query"]).drop("position")
 
 
 def _labelled(phrased: DataFrame, understood: DataFrame, demand: DataFrame) -> DataFrame:
-    """Settle each query's `intent`, `topic` and `category`."""
-    asked = lookup(demand.drop("searches"), phrased, "query")
-    askers = asked.groupBy("phrase").agg(F.count_distinct("customer_id").alias("askers"))
-    phrases = askers.join(understood.toDF("phrase", "phrase_label"), "phrase", "left")
-    described = lookup(phrased.join(understood, "query", "left"), phrases, "phrase")
+    """Settle each query's `intent`, `topic` and `category`.
+
+    A phrase is in the catalog if any form of it nearly spells a title, or if most of its searches
+    begin one. Only the customers of forms that nothing else explains make it a missing title.
+    """
+    forms = materialize(phrased.join(understood, "query", "left"))
+    unexplained = lookup(demand.drop("searches"), forms.where("label IS NULL"), "query", "inner")
+    askers = unexplained.groupBy("phrase").agg(F.count_distinct("customer_id").alias("askers"))
+    in_catalog = "FILTER (WHERE label.intent = 'in_catalog')"
+    convincing = F.expr(f"min(rank) = 1 OR 2 * sum(searches) {in_catalog} >= sum(searches)")
+    leading = F.expr(f"min_by(label, (rank, -searches, query)) {in_catalog}")
+    phrases = (
+        forms.groupBy("phrase")
+        .agg(
+            F.expr("max(label) FILTER (WHERE query = phrase) AS phrase_label"),
+            F.when(convincing, leading).alias("variant_label"),
+        )
+        .join(askers, "phrase", "left")
+    )
+    described = lookup(forms, phrases, "phrase")
     label = F.coalesce(
         "label",
         "phrase_label",
+        "variant_label",
         F.when(F.col("askers") >= MIN_CUSTOMERS, _label("missing_title", F.col("phrase"))),
         _label("long_tail", F.lit("Scattered requests")),
     )
@@ -124,16 +151,11 @@ def _label(intent: str, topic: Column, category: Column | None = None) -> Column
     return F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()])
 
 
-def _is_telling(text: str) -> Column:
-    """True for text that is long enough to be recognized despite a typo or a missing end."""
-    return F.length(text) >= search.TYPO_LENGTHS[0]
-
-
-def _genres(queries: DataFrame, meanings: DataFrame) -> DataFrame:
+def _genres(queries: DataFrame, meanings: DataFrame, min_length: int) -> DataFrame:
     """Give queries the category of their most telling word; longer words may have one typo."""
     typed = queries.select("query", _each_word("query")).toDF("query", "typed")
     readings = near_names(typed.select("typed").distinct(), "typed", meanings, "word", edits=1)
-    readings = readings.where((F.col("distance") == 0) | _is_telling("word"))
+    readings = readings.where((F.col("distance") == 0) | (F.length("word") >= min_length))
     order = ["distance", F.desc("evidence"), "category"]
     best = top_k(lookup(typed, readings, "typed", "inner"), 1, order, per=["query"])
     return best.select("query", "category")

@@ -64,15 +64,17 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 
     Texts that become equal by dropping the same position differ by one substitution. Each is linked
     only to the least of them, and the alphabet bounds their number. A text that equals such a
-    remainder is one deletion away.
+    remainder is one deletion away. Long remainders are shuffled as their SHA-256 digests.
     """
+    compact = "IF(length(rest) < 64, rest, sha2(rest, 256)) AS rest"
     texts = texts.toDF("text")
     shortened = (
         texts.where("text <> ''")
         .selectExpr("text", "explode(sequence(1, length(text))) AS dropped")
         .selectExpr("text", "dropped", "overlay(text, '', dropped, 1) AS rest")
+        .selectExpr("text", "dropped", compact)
     )
     least_alike = F.min("text").over(groups_of("rest", "dropped"))
     substitutions = shortened.select("text", least_alike.alias("other")).where("text <> other")
-    deletions = shortened.join(texts.toDF("rest"), "rest", "left_semi")
-    return substitutions.unionByName(deletions.selectExpr("text", "rest AS other"))
+    deletions = shortened.join(texts.toDF("rest").selectExpr("rest AS other", compact), "rest")
+    return substitutions.unionByName(deletions.select("text", "other"))

@@ -132,9 +132,14 @@ def with_nearest_title(queries: DataFrame, titles: DataFrame, edits: int = 2) ->
     return matched.withColumn("verdict", verdict)
 
 
-def with_variant_group(queries: DataFrame) -> DataFrame:
-    """Group the counted queries that chains of single typos connect, under the commonest one."""
-    typed = queries.select("query").where(F.length("query").between(*TYPO_LENGTHS))
+def with_variant_group(
+    queries: DataFrame, lengths: tuple[int, float] = TYPO_LENGTHS
+) -> DataFrame:
+    """Group the counted queries that chains of single typos connect, under the commonest one.
+
+    Queries outside the least and greatest of `lengths` each stay by themselves.
+    """
+    typed = queries.select("query").where(F.length("query").between(*lengths))
     members = with_components(queries, "query", one_edit_links(typed))
     groups = members.groupBy("component").agg(
         F.min_by("query", F.struct(-F.col("searches"), "query")).alias("canonical_query"),
