@@ -1,8 +1,16 @@
-"""A vector per title, learned from which titles follow each other within sessions."""
+"""A vector per title, learned from which titles follow each other within sessions.
+
+The vectors are the leading eigenvectors of the graph of neighbouring plays. Unlike the optimum of a
+factorization, those are determined by the plays; a random start only decides how they are reached.
+Spark holds the graph and multiplies by it. Only the catalog's vectors are kept in one process.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,39 +19,94 @@ from playledger.operators.ranking import with_running_total
 from playledger.reports.playback import title_transitions
 from playledger.session import materialize
 
+_KRYLOV_STEPS = 20
+_NOTHING_NEW = 1e-10
+# On this grid all products are exact, so that equal vectors tie whatever the order of summation.
+_GRID = 2.0**-24
+
 
 def learn_title_vectors(views: DataFrame, dimensions: int = 16, seed: int = 0) -> DataFrame:
     """Give each title that is played next to another a `vector` of length 1.
 
-    The counts of neighbouring plays are factorized by implicit-feedback ALS, so titles get similar
-    vectors when they are played beside the same others. The matrix is bounded by the catalog,
-    however many views there are.
+    Every title is also tied weakly to all others (Qin and Rohe, "Regularized Spectral Clustering").
+    So a few rare titles can't claim a dimension, and none is left without a direction.
     """
+    titles, graph = _evidence(views)
+    names = titles.toArrow().sort_by("node")["content_id"]
+    if not len(names):
+        return titles.select("content_id", F.array().cast("array<double>").alias("vector"))
+
+    degrees = _product(graph, np.ones((len(names), 1)))
+    background = degrees.mean() or 1.0
+    scale = 1 / np.sqrt(degrees + background)
+
+    def multiply(block: np.ndarray) -> np.ndarray:
+        return scale * (_product(graph, scale * block) + background * (scale * block).mean(axis=0))
+
+    start = np.random.default_rng(seed).normal(size=(len(names), 2 * dimensions))
+    vectors = _leading_eigenvectors(multiply, start, dimensions)
+    vectors = np.round(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) / _GRID) * _GRID
+    return views.sparkSession.createDataFrame(
+        pa.table({"content_id": names, "vector": list(vectors)})
+    )
+
+
+def _evidence(views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the titles, and give each `node` its `links`: how much more often than chance."""
     both_ways = title_transitions(views).selectExpr(
         "stack(2, source, target, target, source) AS (content_id, context_id)", "weight"
     )
     neighbours = both_ways.groupBy("content_id", "context_id")
     counts = materialize(neighbours.agg(F.sum("weight").alias("weight")))
     totals = counts.groupBy("content_id").agg(F.sum("weight").alias("plays"))
-    numbered = materialize(with_running_total(totals, ["content_id"], "plays"))
-    all_plays = numbered.agg(F.sum("plays")).first()[0]
-    if all_plays is None:
-        return numbered.select("content_id", F.array().cast("array<double>").alias("vector"))
-
-    rows = numbered.selectExpr("content_id", "INT(position) AS user", "plays")
-    columns = rows.toDF("context_id", "item", "context_plays")
-    cells = lookup(lookup(counts, rows, "content_id"), columns, "context_id")
+    numbered = with_running_total(totals, ["content_id"], "plays")
+    titles = materialize(numbered.selectExpr("content_id", "position - 1 AS node", "plays"))
+
+    contexts = titles.toDF("context_id", "other", "context_plays")
+    cells = lookup(lookup(counts, titles, "content_id"), contexts, "context_id")
     # Only what exceeds chance is evidence; a hit show sits beside everything and says little.
-    by_chance = F.col("plays") / all_plays * F.col("context_plays")
-    evidence = F.log((F.col("weight") + 1) / (by_chance + 1))
-    ratings = cells.select("user", "item", evidence.alias("rating"))
+    by_chance = F.col("plays") / titles.agg(F.sum("plays")).scalar() * F.col("context_plays")
+    rated = cells.withColumn("evidence", F.log((F.col("weight") + 1) / (by_chance + 1)))
+    links = F.sort_array(F.collect_list(F.struct("other", "evidence"))).alias("links")
+    return titles, materialize(rated.where("evidence > 0").groupBy("node").agg(links))
 
-    blocks = max(counts.rdd.getNumPartitions(), 2)
-    factorizer = ALS(
-        rank=dimensions, implicitPrefs=True, alpha=10, regParam=0.5, maxIter=8, seed=seed
-    )
-    factors = factorizer.setNumBlocks(blocks).fit(ratings.where("rating > 0")).userFactors
-    length = F.expr("sqrt(aggregate(features, 0D, (total, x) -> total + DOUBLE(x) * x))")
-    sized = factors.withColumn("length", length).where("length > 0")
-    vectors = sized.selectExpr("id AS user", "transform(features, x -> x / length) AS vector")
-    return rows.join(vectors, "user").select("content_id", "vector")
+
+def _product(graph: DataFrame, block: np.ndarray) -> np.ndarray:
+    """Multiply the graph by a block of vectors. A row is summed in one task, in fixed order."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [map(np.asarray, links.values.flatten()) for links in batch["links"]]
+            sums = [(evidence[:, None] * block[others]).sum(axis=0) for others, evidence in rows]
+            yield pa.record_batch({"node": batch["node"], "sums": sums})
+
+    found = graph.mapInArrow(multiply, "node long, sums array<double>").toArrow()
+    result = np.zeros_like(block)
+    sums = found["sums"].combine_chunks().flatten().to_numpy()
+    result[found["node"].to_numpy()] = sums.reshape(-1, block.shape[1])
+    return result
+
+
+def _leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], block: np.ndarray, count: int
+) -> np.ndarray:
+    """Find them by block Krylov iteration (Musco and Musco).
+
+    Each is weighted by how far its eigenvalue stands above the first that is left out. The last
+    ones, which a few plays could swap with that, then hardly count.
+    """
+    basis = images = block[:, :0]
+    for _ in range(_KRYLOV_STEPS):
+        # Once isn't enough to make a block orthogonal to the basis within rounding.
+        for _ in range(2):
+            block = block - basis @ (basis.T @ block)
+            squares, turns = np.linalg.eigh(block.T @ block)
+            new = squares > _NOTHING_NEW
+            block = block @ turns[:, new] / np.sqrt(squares[new])
+        if not block.size:
+            break
+        basis, block = np.hstack([basis, block]), multiply(block)
+        images = np.hstack([images, block])
+    values, turns = np.linalg.eigh(basis.T @ images)
+    margins = values[-count:] - values[:-count].max(initial=0)
+    return basis @ turns[:, -count:] * np.sqrt(np.maximum(margins, 0))

@@ -1,7 +1,9 @@
 """The models: held-out accuracy, no use of held-out rows, and behaviour on too little data."""
 
+import json
 from datetime import date
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -17,9 +19,15 @@ from playledger.models.lapses import predict_lapses
 from playledger.models.recommendations import PRIOR_TITLES, Recommender
 from playledger.models.search_topics import intent_topics
 from playledger.models.tastes import cluster_tastes
+from playledger.models.title_vectors import learn_title_vectors
 from playledger.named_queries import named_queries
+from playledger.operators.similarity import nearest_titles
+from playledger.reports.playback import title_transitions
+from playledger.reports.queries import unmet_query_title_match
+from playledger.reports.search import with_variant_group
+from playledger.session import shared_folder
 from playledger.sources.tables import SourceTables
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.brute_force import area_under_roc
 from tests.comparing import defined_frame
 from tests.rows import at, fetch, frame, play, search, subscriber, title
@@ -40,6 +48,7 @@ def test_recommendations_beat_popularity_on_held_out_views(spark, sample_tables)
     earlier, later = split_by_date(defined_frame("watch_accepted", sample_tables))
     seen, watched = (views.groupby("customer_id").content_id.agg(set) for views in (earlier, later))
     chart = earlier.groupby("content_id").customer_id.nunique().sort_values(ascending=False).index
+    evaluations = set(Path(shared_folder(spark)).glob("*/evaluation.json"))
     found = as_pandas(queries.title_recommendations(spark, sample_tables))
     lists = found.groupby("customer_id").content_id.agg(set)
 
@@ -48,7 +57,33 @@ def test_recommendations_beat_popularity_on_held_out_views(spark, sample_tables)
     new = {name: watched[name] - seen[name] for name in seen.index.intersection(watched.index)}
     hits = sum(bool(titles & lists[name]) for name, titles in new.items())
     popular = {name: set(chart[~chart.isin(seen[name])][:10]) for name in new}
-    assert hits > 1.3 * sum(bool(titles & popular[name]) for name, titles in new.items())
+    popular_hits = sum(bool(titles & popular[name]) for name, titles in new.items())
+    assert hits > 1.3 * popular_hits
+
+    (stored,) = set(Path(shared_folder(spark)).glob("*/evaluation.json")) - evaluations
+    evaluation, judged = json.loads(stored.read_text()), sum(map(bool, new.values()))
+    assert evaluation["model"] == pytest.approx(hits / judged)
+    # Equally popular titles may be listed in another order here.
+    assert evaluation["baseline"] == pytest.approx(popular_hits / judged, abs=0.01)
+
+
+def test_recommendations_ignore_what_is_watched_on_the_held_out_days(
+    spark, awkward_tables, tmp_path
+):
+    rows = awkward_rows()
+    last = max(row["event_date"] for row in rows["watch_events"])
+    rows["watch_events"] = [
+        row for row in rows["watch_events"] if (last - row["event_date"]).days >= 14
+    ]
+    viewer, shown = rows["subscribers"][0]["customer_id"], rows["titles"][0]["content_id"]
+    rows["watch_events"].append(
+        play("other", customer_id=viewer, content_id=shown, event_date=last)
+    )
+    lists = [
+        fetch(queries.title_recommendations(spark, folder).drop("score"))
+        for folder in (awkward_tables, write_tables(tmp_path, rows))
+    ]
+    assert lists[0] and lists[0] == lists[1]
 
 
 def test_recommendations_equal_scoring_the_whole_catalog(spark, awkward_tables):
@@ -167,11 +202,42 @@ def test_titles_played_in_the_same_company_are_neighbours(spark, tmp_path):
     assert all(one[0] == other[0] and one != other for one, _, other, _ in found)
 
 
+def test_title_neighbours_follow_the_plays_and_not_partitions_or_seeds(
+    spark, sample_tables, settings
+):
+    views = SourceTables(spark, sample_tables).views
+
+    def neighbours(partitions, seed):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        return set(fetch(nearest_titles(learn_title_vectors(views, seed=seed), 10)))
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    first, repartitioned, reseeded = neighbours("2", 0), neighbours("5", 0), neighbours("2", 1)
+    assert first == repartitioned
+    assert len({row[:2] for row in first} & {row[:2] for row in reseeded}) > 0.95 * len(first)
+    linked = {name for pair in fetch(title_transitions(views), "source", "target") for name in pair}
+    assert {row[0] for row in first} == linked
+
+
+def test_missing_titles_have_customers_and_are_no_variants_of_the_catalog(spark, sample_tables):
+    topics = queries.search_intent_topics(spark, sample_tables)
+    found = as_pandas(with_variant_group(spark.createDataFrame(topics.toArrow())))
+    matched = as_pandas(unmet_query_title_match(spark, sample_tables)).dropna(subset="content_id")
+    of_catalog = found[found["query"].isin(matched["query"])].canonical_query
+    missing = found[found.intent == "missing_title"]
+    assert len(missing) > 0 and missing.topic_customers.min() >= 3
+    assert not missing.canonical_query.isin(of_catalog).any()
+
+
 def test_unmet_searches_are_grouped_by_what_they_mean(spark, tmp_path):
     catalog = [title(f"h{number}", category="Horror") for number in range(5)]
     catalog.append(title("harbor", title="Harbor Lights"))
     clicks = [search(f"c{n}", query="scary stuff", result_content_id=f"h{n}") for n in range(5)]
+    saga = "the very long and quite made up saga of the moon patrol, part the seventeenth"
     expected = {
+        saga: saga,
+        saga.replace("quite", "quie"): saga,
+        "harbr ligt": "Drama titles not found",
         "harbr ligts": "Drama titles not found",
         "harbor l": "Drama titles not found",
         "something scary": "More Horror",
@@ -183,7 +249,7 @@ def test_unmet_searches_are_grouped_by_what_they_mean(spark, tmp_path):
         "\t🍿": "Scattered requests",
     }
     asked = [("ann", query) for query in expected]
-    asked += [("bob", "Moon Patrol"), ("cai", "moon patrol ")]
+    asked += [("bob", "Moon Patrol"), ("cai", "moon patrol "), ("bob", saga), ("cai", saga)]
     unmet = [
         search(str(number), customer_id=name, query=query, clicked=None, result_content_id=None)
         for number, (name, query) in enumerate(asked)
