@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import interval, time_slot
-from playledger.operators.frames import union_all
+from playledger.operators.frames import lookup, union_all
 from playledger.operators.ranking import groups_of
+from playledger.session import materialize
 
 _SLOT = timedelta(minutes=10)
 
@@ -76,15 +77,30 @@ def join_following(
     since: str,
     time: str,
     within: timedelta,
+    lane_pairs: int = 1_000_000,
 ) -> DataFrame:
     """Join each probe to all events with its keys whose `time` is from `since` to `within` later.
 
-    The slot is part of the join key, so only rows that are close in time are ever compared.
+    The slot is part of the join key, so only rows that are close in time are ever compared. Where a
+    slot holds more than `lane_pairs` pairs, its events are dealt into lanes that each meet all its
+    probes. Adaptive execution can't do that, since it goes by a join's input and not its output.
     """
-    until = F.col(since) + interval(within)
+    until, slot = F.col(since) + interval(within), [*keys, "_slot"]
     asking = probes.withColumn("_slot", _slots(F.col(since), until, within))
     answering = events.withColumn("_slot", time_slot(F.col(time), within))
-    pairs = asking.join(answering, [*keys, "_slot"]).drop("_slot")
+
+    needed = F.least(F.ceil(F.count(since) / lane_pairs * F.count(time)), F.count(time))
+    busy = union_all([asking, answering]).groupBy(*slot).agg(needed.alias("_lanes"))
+    busy, lanes = materialize(busy.where("_lanes > 1")), F.coalesce("_lanes", F.lit(1))
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        laned = lookup(rows, busy, slot).withColumn("_lane", lane).drop("_lanes")
+        return laned.repartition(tasks, *slot, "_lane")
+
+    asking = dealt(asking, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    answering = dealt(answering, F.pmod(F.xxhash64(*events.columns), lanes))
+    pairs = asking.join(answering, [*slot, "_lane"]).drop("_slot", "_lane")
     return pairs.where(F.col(time).between(F.col(since), until))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import month_label
+from playledger.operators.frames import union_all
 from playledger.operators.products import with_normalized_query
 from playledger.session import materialize
 
@@ -16,6 +17,8 @@ PERCENTS = (25, 50, 90, 99)
 RANK_ACCURACY = 2_000
 # Counters in the frequent-queries sketch. Its counts are then within 0.03% of all searches.
 TRACKED_QUERIES = 10_000
+# The tasks' sketches are merged in this many groups first, and only those meet in one task.
+MERGE_GROUPS = 128
 
 
 def daily_viewer_sketches(views: DataFrame) -> DataFrame:
@@ -51,12 +54,21 @@ def frequent_queries(searches: DataFrame, share: float = 0.0015) -> DataFrame:
 
     By default every query with 0.2% is sure to be listed, and none with less than 0.1%.
     """
-    leaders = F.expr(f"approx_top_k(query, {TRACKED_QUERIES // 2}, {TRACKED_QUERIES})")
-    summary = with_normalized_query(searches).agg(
-        leaders.alias("leaders"), F.count("*").alias("total_searches")
+    # Spark can't combine no sketches at all; one null query makes sure that there is one.
+    queries = union_all([with_normalized_query(searches), searches.sparkSession.range(1)])
+    groups = queries.select("query", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+    sketches = groups.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(query, {TRACKED_QUERIES}) AS sketch"),
+        F.count("query").alias("searches"),
     )
+    merged = sketches.agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_QUERIES}) AS sketch"),
+        F.sum("searches").alias("total_searches"),
+    )
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {TRACKED_QUERIES // 2})")
+    summary = merged.withColumn("leaders", leaders)
     each_leader = F.inline("leaders").alias("query", "searches_estimate")
-    listed = summary.select(each_leader, "total_searches")
+    listed = summary.select(each_leader, "total_searches").dropna()
     return listed.where(F.col("searches_estimate") >= share * F.col("total_searches"))
 
 
