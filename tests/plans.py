@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Operators that compare all rows with all others, or call Python once per row.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -18,3 +22,17 @@ def assert_scalable(rows: DataFrame) -> None:
     """Require a plan without operators that can't work on large tables."""
     plan = plan_of(rows)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@contextmanager
+def only_scalable_writes() -> Iterator[None]:
+    """Hold every frame that gets written, in any thread, to `assert_scalable`."""
+    create = DataFrameWriter.__init__
+
+    def check_and_create(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scalable(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_create)
+        yield

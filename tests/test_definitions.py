@@ -9,8 +9,9 @@ from playledger.named_queries import named_queries
 from playledger.plans import layer_queries
 from playledger.quality import queries as quality
 from playledger.reports import queries as reports
+from playledger.session import materialize
 from tests.comparing import assert_same_table, run_sql
-from tests.plans import assert_scalable
+from tests.plans import assert_scalable, only_scalable_writes
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 
@@ -37,7 +38,7 @@ def assert_as_defined(spark, name, folder):
 def comparisons(request, spark):
     """Start the selected cases several at a time; one small query leaves most cores idle."""
     tests = [item for item in request.session.items if item.function is test_query_is_as_defined]
-    with ThreadPoolExecutor(4) as pool:
+    with only_scalable_writes(), ThreadPoolExecutor(4) as pool:
         started = {}
         for test in tests:
             tables, name = (test.callspec.params[part] for part in ("tables", "name"))
@@ -55,3 +56,8 @@ def test_query_is_as_defined(comparisons, tables, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_the_awkward_tables_give_the_query_something_to_return(awkward_tables, name):
     assert len(run_sql(definition(name), awkward_tables)) > 0
+
+
+def test_the_plan_check_sees_what_is_written_and_read_back(spark):
+    with only_scalable_writes(), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
