@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import Any
@@ -17,7 +17,8 @@ from playledger.operators.frames import union_all
 from playledger.operators.validation import Masters
 from playledger.plans.audit import audit
 from playledger.plans.catchup import catch_up
-from playledger.plans.corrections import release_quarantine, restate_catalog
+from playledger.plans.compaction import TARGET_FILE_BYTES, compact_bronze
+from playledger.plans.corrections import erase_customers, release_quarantine, restate_catalog
 from playledger.plans.gate import GateFailed
 from playledger.plans.loading import Loader
 from playledger.plans.masters import InvalidMaster, load_master
@@ -91,6 +92,17 @@ def _release_quarantine(arguments: Namespace) -> None:
     _print([row.asDict() for row in fates.groupBy(*kinds).count().orderBy(*kinds).collect()])
 
 
+def _erase(arguments: Namespace) -> None:
+    """Remove customers from every table and export, and keep them out of later loads."""
+    customers = _session().read.text(arguments.ids).toDF("customer_id").where("customer_id <> ''")
+    _print(erase_customers(_store(arguments), customers, RunOptions(require_rows=False)))
+
+
+def _compact(arguments: Namespace) -> None:
+    """Merge the small bronze files of finished days."""
+    _print(compact_bronze(_store(arguments), arguments.through, arguments.target_bytes))
+
+
 def _audit(arguments: Namespace) -> None:
     """Count what a reload under the current master files would change."""
     tables = audit(_store(arguments), _masters(arguments), arguments.strict)
@@ -121,7 +133,7 @@ def _session() -> SparkSession:
 
 def _store(arguments: Namespace) -> Store:
     feeds = [feed.with_fields(*getattr(arguments, f"{feed.name}_field")) for feed in FEEDS]
-    return Store(_session(), arguments.root, feeds)
+    return Store(_session(), arguments.root, feeds, export_folder=arguments.exports)
 
 
 def _raw(arguments: Namespace) -> RawFolder:
@@ -157,6 +169,7 @@ def _parser() -> ArgumentParser:
     store, rules, faults, span, out = (ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--root", required=True, help="folder of the store")
     store.add_argument("--raw", help="folder of the masters and daily logs (default: ROOT/raw)")
+    store.add_argument("--exports", help="a new store's folder for CSV (default: ROOT/exports)")
     for feed in FEEDS:
         store.add_argument(
             f"--{feed.name}-field",
@@ -165,7 +178,11 @@ def _parser() -> ArgumentParser:
             metavar="NAME",
             help=f"keep this added text column of the {feed.name} files; may be repeated",
         )
-    rules.add_argument("--strict", action="store_true", help="reject nulls in required fields")
+    rules.add_argument(
+        "--strict",
+        action=BooleanOptionalAction,
+        help="reject nulls in required fields (default: as the store did last)",
+    )
     faults.add_argument(
         "--skip-faulty-days", action="store_true", help="leave out days with missing or bad files"
     )
@@ -194,6 +211,11 @@ def _parser() -> ArgumentParser:
     add("restate", _restate, store, rules)
     add("release-quarantine", _release_quarantine, store, rules)
     add("audit", _audit, store, rules)
+    erase = add("erase", _erase, store)
+    erase.add_argument("--ids", required=True, help="text file with one customer id per line")
+    compact = add("compact", _compact, store)
+    compact.add_argument("--through", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    compact.add_argument("--target-bytes", default=TARGET_FILE_BYTES, type=int, help="of each file")
 
     stream = add("stream", _stream, store)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from playledger.functions.measures import round_half_up, total_minutes
 from playledger.functions.text import normalized
 from playledger.functions.times import month_label, month_start
-from playledger.operators.frames import lookup, union_all
+from playledger.operators.frames import lookup
 from playledger.operators.snapshot import customer_snapshot
 from playledger.schemas import (
     DATE,
@@ -41,11 +41,20 @@ def with_normalized_query(searches: DataFrame) -> DataFrame:
 
 def content_kpis(views: DataFrame, titles: DataFrame) -> DataFrame:
     """Views, viewers, watch time and mean completion per day and title."""
-    per_viewer = views.groupBy("event_date", "content_id", "customer_id").agg(
+    return kpis_from_viewers(daily_viewers(views), titles)
+
+
+def daily_viewers(views: DataFrame) -> DataFrame:
+    """Reduce views to a row per day, title and customer."""
+    return views.groupBy("event_date", "content_id", "customer_id").agg(
         F.count("*").alias("plays"),
         total_minutes().alias("minutes"),
         F.sum("completion_ratio").alias("completion"),
     )
+
+
+def kpis_from_viewers(per_viewer: DataFrame, titles: DataFrame) -> DataFrame:
+    """Build the content KPIs from `daily_viewers`."""
     per_title = per_viewer.groupBy("event_date", "content_id").agg(
         F.sum("plays").alias("views"),
         F.count("customer_id").alias("unique_viewers"),
@@ -62,9 +71,9 @@ def search_trends(searches: DataFrame) -> DataFrame:
     return demand.withColumn("click_through_rate", rate).drop("reported")
 
 
-def monthly_search_trends(searches: DataFrame) -> DataFrame:
+def monthly_search_trends(searches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Demand per query and month of the search itself, however late it arrived."""
-    demand = _demand(searches.withColumn("month", month_start("search_ts")), "month", "query")
+    demand = _demand(searches.withColumn("month", month_start("search_ts")), *per, "month", "query")
     return demand.withColumn("month", month_label("month")).drop("reported")
 
 
@@ -103,7 +112,7 @@ class Product:
         key: identifies a row, and is the sort order of the export.
         feeds: the feeds that it summarizes.
         event_count: the column that sums to the number of events behind it.
-        additive: whether all columns but the key are sums, so that new events can be added on.
+        period: the leading column of the key, if the product is stored by day or month.
     """
 
     name: str
@@ -112,17 +121,17 @@ class Product:
     feeds: tuple[Feed, ...]
     event_count: str
     build: Callable[[ProductInputs], DataFrame]
-    additive: bool = False
+    period: str | None = None
 
     @property
     def daily(self) -> bool:
         """Whether a date's rows depend on that date's events alone."""
-        return "event_date" in self.key
+        return self.period == "event_date"
 
-    def add_up(self, *parts: DataFrame) -> DataFrame:
-        """Combine builds of an additive product that share no event."""
+    def add_up(self, shares: DataFrame) -> DataFrame:
+        """Combine rows built from different events, where all columns but the key are sums."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        return union_all(parts).groupBy(*self.key).agg(*sums)
+        return shares.groupBy(*self.key).agg(*sums)
 
 
 CUSTOMER_SNAPSHOT = Product(
@@ -163,6 +172,7 @@ CONTENT_KPIS = Product(
     feeds=(WATCH,),
     event_count="views",
     build=lambda inputs: content_kpis(inputs.views, inputs.titles),
+    period="event_date",
 )
 
 SEARCH_TRENDS = Product(
@@ -179,6 +189,7 @@ SEARCH_TRENDS = Product(
     feeds=(SEARCH,),
     event_count="searches",
     build=lambda inputs: search_trends(inputs.searches),
+    period="event_date",
 )
 
 MONTHLY_SEARCH_TRENDS = Product(
@@ -188,7 +199,7 @@ MONTHLY_SEARCH_TRENDS = Product(
     feeds=(SEARCH,),
     event_count="searches",
     build=lambda inputs: monthly_search_trends(inputs.searches),
-    additive=True,
+    period="month",
 )
 
 PRODUCTS = (CUSTOMER_SNAPSHOT, CONTENT_KPIS, SEARCH_TRENDS, MONTHLY_SEARCH_TRENDS)

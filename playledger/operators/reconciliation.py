@@ -7,39 +7,32 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.operators.frames import union_all
+from playledger.operators.versions import with_surplus
+from playledger.schemas import Feed
 
 COUNTS = ("raw", "duplicates", "deduplicated", "accepted", "quarantined")
 
 
-def reconcile(raw: DataFrame, classified: DataFrame, id_column: str) -> DataFrame:
-    """Balance a feed's raw rows against its classified rows, per `event_date`.
+def reconcile(raw: DataFrame, kept: DataFrame, classified: DataFrame, feed: Feed) -> DataFrame:
+    """Balance a feed's raw rows against what deduplication `kept` and validation `classified`.
 
-    Three separate counts meet here, so that none is true by construction: the raw rows; the rows
-    that each id has to discard, and the one it keeps; and the outcomes that validation produced.
-    Rows lost in a write or multiplied by a repeated master key make `reconciles` false.
+    Per `event_date`, each count is of rows of its own, so that no balance is true by construction.
+    A deduplication that keeps too much or too little breaks the first. Rows lost in a write or
+    multiplied by a repeated master key break the second.
     """
-    arrived = raw.groupBy("event_date").agg(F.count("*").alias("raw"))
-    ids = raw.groupBy("event_date", id_column).agg((F.count("*") - 1).alias("discarded_rows"))
-    sifted = ids.groupBy("event_date").agg(
-        F.sum("discarded_rows").alias("duplicates"), F.count("*").alias("deduplicated")
-    )
-    ledger = (
-        union_all([arrived, sifted, outcomes_per_day(classified)])
-        .groupBy("event_date")
-        .agg(*[or_zero(F.sum(name)).alias(name) for name in COUNTS])
-    )
+    marks = [
+        with_surplus(raw, feed).selectExpr("event_date", "true AS raw", "surplus AS duplicates"),
+        kept.selectExpr("event_date", "true AS deduplicated"),
+        classified.selectExpr(
+            "event_date", "rejection_reason IS NULL AS accepted", "NOT accepted AS quarantined"
+        ),
+    ]
+    days = union_all(marks).groupBy("event_date")
+    ledger = days.agg(*[F.count_if(name).alias(name) for name in COUNTS])
     balanced = "raw = deduplicated + duplicates AND deduplicated = accepted + quarantined"
     return ledger.withColumn("reconciles", F.expr(balanced))
 
 
-def outcomes_per_day(classified: DataFrame) -> DataFrame:
-    """Count `accepted` and `quarantined` events per `event_date`."""
-    return classified.groupBy("event_date").agg(
-        F.count_if(F.isnull("rejection_reason")).alias("accepted"),
-        F.count("rejection_reason").alias("quarantined"),
-    )
-
-
 def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two versions of a table as multisets of whole rows, in one shuffle.
 

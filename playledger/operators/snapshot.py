@@ -1,11 +1,15 @@
 """The customer snapshot: one row per subscriber with viewing, search, taste and segment.
 
-Events are first reduced to *tallies*, partial totals per customer and category. Tallies of
-different days combine, so a full rebuild and a daily refresh are the same computation.
+Events are reduced in one pass to *traces*: a row per customer and title, per customer and session,
+and per searching customer. Traces reduce further to *tallies*, totals per customer and category.
+Tallies of new days add on to earlier ones; traces tell which sessions and titles those have
+counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +17,14 @@ from playledger.functions.measures import (
     EXACT_TOTAL,
     category_preference,
     engagement_segment,
+    exact_minutes,
     or_zero,
     round_half_up,
     total_minutes,
 )
-from playledger.operators.frames import union_all
+from playledger.operators.frames import lookup, union_all, with_keys_in
 from playledger.schemas import DOUBLE, LONG, SUBSCRIBERS, TEXT, TIMESTAMP, schema_of
+from playledger.session import materialize
 
 # The favorite category of a customer without views.
 NO_ACTIVITY = "No activity"
@@ -35,24 +41,20 @@ VIEW_COLUMNS = (
     "completion_ratio",
 )
 
-FOOTPRINT_SCHEMA = schema_of(customer_id=TEXT, session_id=TEXT, content_id=TEXT)
-
+_TRACE_KEY = schema_of(customer_id=TEXT, category=TEXT, content_id=TEXT, session_id=TEXT)
 _ADDED_UP = schema_of(
-    view_events=LONG,
-    minutes=EXACT_TOTAL,
-    completion=DOUBLE,
-    sessions=LONG,
-    unique_titles=LONG,
-    searches=LONG,
-    search_clicks=LONG,
+    view_events=LONG, minutes=EXACT_TOTAL, completion=DOUBLE, searches=LONG, search_clicks=LONG
 )
 _LATEST = schema_of(last_watch_at=TIMESTAMP, last_search_at=TIMESTAMP)
-TALLY_SCHEMA = schema_of(schema_of(customer_id=TEXT, category=TEXT), _ADDED_UP, _LATEST)
+_DISTINCT = {"sessions": "session_id", "unique_titles": "content_id"}
+
+TRACE_SCHEMA = schema_of(_TRACE_KEY, _ADDED_UP, _LATEST)
+TALLY_SCHEMA = schema_of(_TRACE_KEY[:2], _ADDED_UP, _LATEST, **dict.fromkeys(_DISTINCT, LONG))
 
 
 def customer_snapshot(subscribers: DataFrame, views: DataFrame, searches: DataFrame) -> DataFrame:
     """Build the snapshot from all accepted events."""
-    return snapshot_from_tallies(subscribers, tally(views, footprints(views), searches))
+    return snapshot_from_tallies(subscribers, _tally(traces(views, searches)))
 
 
 def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
@@ -61,27 +63,53 @@ def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     return profile.drop("sessions", "unique_titles", "searches", "search_clicks", "last_search_at")
 
 
-def footprints(views: DataFrame) -> DataFrame:
-    """List each customer's distinct sessions and distinct titles, one of the two per row."""
-    either = "stack(2, session_id, NULL, NULL, content_id) AS (session_id, content_id)"
-    return views.selectExpr("customer_id", either).distinct()
+def traces(views: DataFrame, searches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Reduce accepted events to traces. Only those of a title have a category."""
+    of_title = {
+        "category": F.col("category"),
+        "content_id": F.col("content_id"),
+        "view_events": F.lit(1),
+        "minutes": exact_minutes(),
+        "completion": F.col("completion_ratio"),
+        "last_watch_at": F.col("event_ts"),
+    }
+    watching = views.withColumn("is_title", F.explode(F.lit([True, False]))).select(
+        *per,
+        "customer_id",
+        F.when(~F.col("is_title"), F.col("session_id")).alias("session_id"),
+        *[F.when(F.col("is_title"), value).alias(name) for name, value in of_title.items()],
+    )
+    searching = searches.selectExpr(
+        *per,
+        "customer_id",
+        "1 AS searches",
+        "INT(clicked) AS search_clicks",
+        "search_ts AS last_search_at",
+    )
+    return union_all([watching, searching]).groupBy(*per, *_TRACE_KEY.names).agg(*_measures())
 
 
-def tally(views: DataFrame, new_footprints: DataFrame, searches: DataFrame) -> DataFrame:
-    """Reduce events to tallies. Measures that don't belong to a category have a null one.
+def further_tallies(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Return what `new` traces add to the tallies of `earlier` ones, reading only their ids."""
+    keys = _TRACE_KEY.names
+    known = with_keys_in(earlier.select(*keys), new, keys).withColumn("known", F.lit(True))
+    merged = union_all([new, known]).groupBy(*keys).agg(*_measures(), F.max("known").alias("known"))
+    return _tally(merged, uncounted="known IS NULL")
+
+
+def recounted_tallies(
+    others: DataFrame, replaced: DataFrame, new: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Return the customers whose `new` traces differ from the `replaced`, and their tallies."""
+    changed = materialize(changed_customers(replaced, new))
+    theirs = lookup(union_all([others, new]), changed, "customer_id", "left_semi")
+    return changed, _tally(theirs.groupBy(*_TRACE_KEY.names).agg(*_measures()))
 
-    Distinct counts add up only if each session and title is in `new_footprints` just once, over
-    all the tallies that are later combined.
-    """
-    breadth = new_footprints.groupBy("customer_id").agg(
-        F.count("session_id").alias("sessions"), F.count("content_id").alias("unique_titles")
-    )
-    searching = searches.groupBy("customer_id").agg(
-        F.count("*").alias("searches"),
-        F.count_if("clicked").alias("search_clicks"),
-        F.max("search_ts").alias("last_search_at"),
-    )
-    return union_all([_watching(views), breadth, searching])
+
+def changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """List the customers with a row that is in only one of two frames without repeats."""
+    rows = before.unionByName(after).groupBy(*before.columns).count()
+    return rows.where("count = 1").select("customer_id").distinct()
 
 
 def combine_tallies(*tallies: DataFrame) -> DataFrame:
@@ -117,6 +145,17 @@ def _watching(views: DataFrame) -> DataFrame:
     )
 
 
-def _combined() -> list[Column]:
+def _tally(distinct_traces: DataFrame, uncounted: str = "true") -> DataFrame:
+    counts = [f"count({of}) FILTER (WHERE {uncounted}) AS {name}" for name, of in _DISTINCT.items()]
+    return distinct_traces.groupBy("customer_id", "category").agg(
+        *_measures(), *map(F.expr, counts)
+    )
+
+
+def _measures() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in _ADDED_UP.names]
     return sums + [F.max(name).alias(name) for name in _LATEST.names]
+
+
+def _combined() -> list[Column]:
+    return _measures() + [F.sum(name).alias(name) for name in _DISTINCT]

@@ -15,12 +15,13 @@ from playledger.schemas import FEEDS, Feed
 from playledger.session import materialize, side_by_side
 
 
-def audit(store: Store, masters: Masters, strict: bool = False) -> DataFrame:
+def audit(store: Store, masters: Masters, strict: bool | None = None) -> DataFrame:
     """Count per silver table and product the rows that a reload would remove and add.
 
     The store isn't changed. Under the masters that it was loaded with, any difference is damage.
     Under newer masters, the differences tell whether a reload is worth its cost.
     """
+    strict = store.strict if strict is None else strict
 
     def judge(feed: Feed) -> DataFrame:
         latest = latest_versions(store.bronze(feed).read(), feed)

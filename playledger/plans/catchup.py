@@ -20,7 +20,9 @@ def catch_up(
 
     A date that still fails after its retries stops the catch-up, so releases never skip a day.
     """
-    outstanding = sorted(set(due) - loader.store.runs.last_release().done_dates)
+    release = loader.store.runs.last_release()
+    loader.store.announce(release)
+    outstanding = sorted(set(due) - release.done_dates)
     return [_load_with_retries(loader, day, retries, pause) for day in outstanding]
 
 

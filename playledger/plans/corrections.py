@@ -1,4 +1,4 @@
-"""Correcting stored events after the masters have changed, without going back to raw input."""
+"""Correcting or erasing stored events, without going back to raw input."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from playledger.functions.times import on_dates
 from playledger.operators.frames import lookup, per_feed, with_keys_in, without_keys_in
 from playledger.operators.periods import dates_in
 from playledger.operators.validation import POLICIES, Masters, classify
+from playledger.plans.loading import write_silver
 from playledger.plans.publishing import DEFAULT_OPTIONS, RunOptions, publish
-from playledger.plans.runs import Mode, Report, Run
+from playledger.plans.runs import Mode, Report, Run, UnfinishedRun
 from playledger.plans.store import Store
 from playledger.schemas import Feed
-from playledger.session import materialize, side_by_side
+from playledger.session import interim_scope, materialize, side_by_side
 from playledger.sources.silver import ACCEPTED, QUARANTINED
 
 
@@ -28,12 +29,13 @@ def restate_catalog(
     Only dates that hold an event with outdated title data are rewritten. Their events are judged
     again, so they may move into or out of quarantine.
     """
+    store.claim(options.strict)
     stale = {feed: _stale_dates(store, feed, masters.titles) for feed in store.feeds.values()}
     run = _begin(store, Mode.RESTATEMENT, stale.values())
 
     def restate(feed: Feed) -> None:
         silver = store.silver(feed)
-        judged = classify(silver.read_for_update(stale[feed]), feed, masters, options.strict)
+        judged = classify(silver.read_for_update(stale[feed]), feed, masters, store.strict)
         silver.rewrite(judged, stale[feed])
 
     side_by_side(store.spark, restate, [feed for feed, dates in stale.items() if dates])
@@ -48,11 +50,12 @@ def release_quarantine(
     Returns each event's `old_reason` and `new_reason`. Accepted events aren't judged again, and
     their files aren't rewritten: released events are added beside them.
     """
+    store.claim(options.strict)
 
     def judge(feed: Feed) -> DataFrame:
         held = store.silver(feed).only(QUARANTINED).read_for_update()
         held = held.withColumnRenamed("rejection_reason", "old_reason")
-        return materialize(classify(held, feed, masters, options.strict, keep=["old_reason"]))
+        return materialize(classify(held, feed, masters, store.strict, keep=["old_reason"]))
 
     judged = {feed: judge(feed) for feed in store.feeds.values()}
     changed = {
@@ -84,6 +87,45 @@ def release_quarantine(
     return per_feed(outcome, judged)
 
 
+def erase_customers(
+    store: Store, customers: DataFrame, options: RunOptions = DEFAULT_OPTIONS
+) -> Report:
+    """Remove the `customer_id`s in `customers` from every table, release and export of the store.
+
+    Their dates are built again from the remaining bronze rows, so a version that had lost to an
+    erased one may now win. The ids are recorded, and later loads leave their rows out. Raw input
+    stays as it is. After a stop, call it again.
+
+    Raises:
+        UnfinishedRun: the store has no release, or another run has to be repeated first.
+    """
+    if not store.runs.last_release().number:
+        raise UnfinishedRun(f"{store.root} has no release to erase customers from")
+    store.claim(options.strict)
+    with interim_scope():
+        new = materialize(store.without_erased(customers.select("customer_id").dropna().distinct()))
+        erased = store.erased.read().union(new)
+        found = [
+            dates_in(
+                lookup(store.bronze(feed).read_for_update(), erased, "customer_id", "left_semi")
+            )
+            for feed in store.feeds.values()
+        ]
+        run = _begin(store, Mode.ERASURE, found)
+        if not new.isEmpty():
+            store.erased.append(new)
+
+    def erase(feed: Feed, dates: list[date]) -> DataFrame:
+        if dates:
+            bronze, days = store.bronze(feed), {"event_date": dates}
+            bronze.rewrite(store.without_erased(bronze.read_for_update(days)), days)
+        return write_silver(store, run, feed, masters)
+
+    masters = store.masters()
+    kept = side_by_side(store.spark, lambda pair: erase(*pair), zip(store.feeds.values(), found))
+    return publish(store, run, masters, options, dict(zip(store.feeds, kept)))
+
+
 def _stale_dates(store: Store, feed: Feed, titles: DataFrame) -> list[date]:
     """Find the dates on which some event's copy of its title's data differs from the catalog."""
     copied = POLICIES[feed.name].title_columns
@@ -98,7 +140,6 @@ def _stale_dates(store: Store, feed: Feed, titles: DataFrame) -> list[date]:
 
 def _begin(store: Store, mode: Mode, dates_per_feed: Iterable[list[date]]) -> Run:
     """Begin a correction, taking over the dates that a stopped one changed but didn't release."""
-    store.claim()
     stopped = store.runs.unfinished()
     dates = set(stopped.dates if stopped else ()).union(*dates_per_feed)
     run = store.runs.next_run(mode, store.feeds, dates)

@@ -11,20 +11,24 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.functions.times import date_range, on_dates
-from playledger.operators.frames import per_feed, union_all
+from playledger.operators.frames import in_one_row, lookup, per_feed, union_all
 from playledger.operators.periods import dates_in
-from playledger.operators.products import CONTENT_KPIS, SEARCH_TRENDS
+from playledger.operators.products import CONTENT_KPIS, PRODUCTS, SEARCH_TRENDS, Product
+from playledger.operators.validation import Masters
 from playledger.plans.catchup import catch_up
+from playledger.plans.compaction import TARGET_FILE_BYTES, compact_bronze, land_hourly
+from playledger.plans.corrections import erase_customers
 from playledger.plans.gate import GateFailed
 from playledger.plans.loading import Loader
+from playledger.plans.outside import OutsideReader
 from playledger.plans.publishing import DEFAULT_OPTIONS, RunOptions
 from playledger.plans.raw_logs import MISSING_FEED, SCHEMA_MISMATCH, CsvLogs, TypedLogs
-from playledger.plans.runs import Mode, Report
+from playledger.plans.runs import PASS, Mode, Report
 from playledger.plans.store import Store
 from playledger.schemas import FEEDS, WATCH, Feed
 from playledger.session import materialize, new_folder
@@ -88,9 +92,10 @@ def range_backfill(
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a store that holds the first date from all later ones; describe each table."""
     tables = SourceTables(spark, data_dir)
-    dates = _without_gaps(_logged_dates(tables))
-    store = store_with_history(tables, dates[:1])
-    _loader(store, tables, _RECONCILE_ONLY).load(dates[1:], Mode.FULL_RELOAD)
+    first, *later = _without_gaps(_logged_dates(tables)) or [date.today()]
+    store = store_with_history(tables, [first])
+    start, days = first + timedelta(days=1), max(len(later), 1)
+    _loader(store, tables, _RECONCILE_ONLY).load_range(start, days, Mode.FULL_RELOAD)
     return _per_table(
         store, F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
     )
@@ -122,16 +127,9 @@ def interrupted_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the last date's load amid silver, then amid gold, then let it end; count each table."""
     tables = SourceTables(spark, data_dir)
     *earlier, last = _logged_dates(tables)
-    stops = ["silver/search", "gold/search_trends"]
-
-    def stop_once_at_each(table: str) -> None:
-        if table in stops[:1]:
-            raise _Stopped(stops.pop(0))
-
-    store = Store(spark, store_with_history(tables, earlier).root, before_write=stop_once_at_each)
-    for _ in range(len(stops)):
-        with suppress(_Stopped):
-            _loader(store, tables).load_range(last)
+    store = store_with_history(tables, earlier)
+    for table in ("silver/search", "gold/search_trends"):
+        _load_until(table, store, tables, last)
     _loader(store, tables).load_range(last)
     return _per_table(store, F.count_if(on_dates([last])).alias("recovered_rows"))
 
@@ -144,10 +142,11 @@ def scheduled_catchup(spark: SparkSession, data_dir: str, missed: int = 3) -> Da
     runs_before = store.runs.last_release().number
     catch_up(_loader(store, tables), due, pause=timedelta(seconds=1))
 
-    caught_up = store.runs.reports().where(F.col("number") > runs_before)
-    return caught_up.selectExpr(
+    released = store.runs.reports().where(f"number > {runs_before} AND status = '{PASS}'")
+    numbered = released.withColumn("run_order", F.row_number().over(Window.orderBy("number")))
+    return numbered.selectExpr(
         "dates[0] AS event_date",
-        f"number - {runs_before} AS run_order",
+        "run_order",
         *[
             f"filter(ledger, entry -> entry.feed = '{name}')[0].accepted AS {name}_accepted"
             for name in store.feeds
@@ -196,6 +195,97 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_row(store, report).select(F.inline("checks"), "status")
 
 
+def fixed_name_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, stop the next run amid its exports, repeat it; give what outsiders see each time."""
+    tables = SourceTables(spark, data_dir)
+    *earlier, last = _without_gaps(_logged_dates(tables))
+    store = Store(spark, new_folder(spark, "store"), export_folder=new_folder(spark, "exports"))
+    reader = OutsideReader(spark, store.root, store.export_folder)
+
+    def seen(product: Product) -> DataFrame:
+        report = reader.report()
+        gold = reader.gold(product).agg(F.count("*").alias("gold_rows"))
+        export = reader.export(product).agg(
+            F.count("*").alias("export_rows"),
+            F.lit(report["products"][product.name]["row_count"]).cast("long").alias("report_rows"),
+            or_zero(F.sum(product.event_count)).alias("event_total"),
+            F.lit(report["dates"][-1]).cast("date").alias("report_date"),
+        )
+        return in_one_row(gold, export).select(F.lit(product.name).alias("product"), "*")
+
+    def look(run: int) -> DataFrame:
+        return materialize(
+            union_all(map(seen, PRODUCTS)).select(F.lit(run).alias("after_run"), "*")
+        )
+
+    _loader(store, tables).load(earlier)
+    first = look(1)
+    _load_until("exports/search_trends", store, tables, last)
+    second = look(2)
+    _loader(store, tables).load_range(last)
+    return union_all([first, second, look(3)])
+
+
+def subscriber_erasure(spark: SparkSession, data_dir: str, status: str = "closed") -> DataFrame:
+    """Erase the subscribers of one status from a published store; count each table's rows."""
+    tables = SourceTables(spark, data_dir)
+    store = Store(spark, new_folder(spark, "store"))
+    _loader(store, tables, _RECONCILE_ONLY).load(_logged_dates(tables))
+    leaving = tables.subscribers.where(F.col("status") == status)
+    leaving = leaving.selectExpr("customer_id", "true AS leaves")
+    event_counts = {product.name: product.event_count for product in PRODUCTS}
+
+    def measure(name: str, rows: DataFrame) -> DataFrame:
+        measures = [F.lit(name).alias("table_name"), F.count("*").alias("rows")]
+        if "customer_id" in rows.columns:
+            rows = lookup(rows, leaving, "customer_id")
+            measures.append(F.count("leaves").alias("matching"))
+        if name in event_counts:
+            measures.append(or_zero(F.sum(event_counts[name])).alias("event_total"))
+        return rows.agg(*measures)
+
+    def census(moment: str) -> DataFrame:
+        stored = {"subscribers": store.masters().subscribers} | store.tables()
+        counted = materialize(union_all(measure(*table) for table in stored.items()))
+        return counted.withColumnsRenamed(
+            {name: f"{name}_{moment}" for name in ("rows", "matching")}
+        )
+
+    before = census("before").drop("event_total")
+    erase_customers(store, leaving, _RECONCILE_ONLY)
+    counts = ("rows_before", "rows_after", "matching_before", "matching_after")
+    return before.join(census("after"), "table_name").select("table_name", *counts, "event_total")
+
+
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the files that hourly landing left on all dates but the last; describe each date."""
+    tables = SourceTables(spark, data_dir)
+    store = Store(spark, new_folder(spark, "store"))
+    for feed in FEEDS:
+        land_hourly(store, feed, tables.events(feed))
+    through = max(_logged_dates(tables), default=date.today()) - timedelta(days=1)
+
+    def files(name: str) -> DataFrame:
+        listed = per_feed(lambda feed: store.bronze(feed).file_sizes())
+        return materialize(listed.groupBy("feed", "event_date").agg(F.count("*").alias(name)))
+
+    def contents(feed: Feed) -> DataFrame:
+        distinct = store.bronze(feed).read().groupBy(*feed.schema.names).count()
+        return distinct.groupBy("event_date").agg(
+            (F.col("event_date") <= through).alias("finished"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct(F.coalesce(F.hour("ingest_ts"), F.lit(-1))).alias("batches"),
+        )
+
+    before = files("files_before")
+    compact_bronze(store, through, target_bytes)
+    key = ["feed", "event_date"]
+    return per_feed(contents).join(before, key).join(files("files_after"), key)
+
+
 def second_release(tables: SourceTables, masters: Masters) -> DataFrame:
     """Release all dates, then try to again under other `masters`, which may be unsound.
 
@@ -225,6 +315,17 @@ def _loader(store: Store, tables: SourceTables, options: RunOptions = DEFAULT_OP
     return Loader(store, TypedLogs(tables.events), tables.masters, options)
 
 
+def _load_until(table: str, store: Store, tables: SourceTables, day: date) -> None:
+    """Start to load a date, and stop just before writing `table`."""
+
+    def stop(next_table: str) -> None:
+        if next_table == table:
+            raise _Stopped(table)
+
+    with suppress(_Stopped):
+        _loader(Store(store.spark, store.root, before_write=stop), tables).load_range(day)
+
+
 def _attempt(loader: Loader, dates: Sequence[date]) -> Report:
     """Load `dates`, and return the report even if the run is held back."""
     try:

@@ -57,8 +57,8 @@ class Loader:
         """
         if mode not in LOAD_MODES or (only and mode == Mode.FULL_RELOAD):
             raise ValueError(f"can't load {only.name if only else 'raw days'} in mode {mode}")
-        self.store.claim()
-        feeds = [only] if only else list(self.store.feeds.values())
+        self.store.claim(self.options.strict)
+        feeds = [self.store.feeds[only.name]] if only else list(self.store.feeds.values())
         faults = self.logs.faults(feeds, dates)
         skipped = faults if self.options.skip_faulty_days else []
         kept = set(dates).difference(fault.event_date for fault in skipped)
@@ -68,27 +68,30 @@ class Loader:
             raise GateFailed(self.store.runs.finish(run, FAIL, **evidence))
 
         self.store.runs.begin(run)
-        side_by_side(self.store.spark, lambda feed: self._write_layers(run, feed), feeds)
-        return publish(self.store, run, self.masters, self.options, skipped)
-
-    def _write_layers(self, run: Run, feed: Feed) -> None:
-        bronze, silver = self.store.bronze(feed), self.store.silver(feed)
-        days = {"event_date": run.dates}
+        latest = side_by_side(self.store.spark, lambda feed: self._write_layers(run, feed), feeds)
+        by_feed = dict(zip(run.feeds, latest))
+        return publish(self.store, run, self.masters, self.options, by_feed, skipped)
 
+    def _write_layers(self, run: Run, feed: Feed) -> DataFrame:
         self.store.before_write(f"bronze/{feed.name}")
-        raw = self.logs.rows(feed, run.dates)
+        raw = self.store.without_erased(self.logs.rows(feed, run.dates))
         if run.mode is Mode.FULL_RELOAD:
-            bronze.overwrite(raw)
+            self.store.bronze(feed).overwrite(raw)
         else:
-            bronze.replace(raw, days)
+            self.store.bronze(feed).replace(raw, {"event_date": run.dates})
+        return write_silver(self.store, run, feed, self.masters)
 
-        self.store.before_write(f"silver/{feed.name}")
-        latest = latest_versions(bronze.read(days), feed)
-        classified = classify(latest, feed, self.masters, self.options.strict)
-        if run.mode is Mode.FULL_RELOAD:
-            silver.overwrite(classified)
-        else:
-            silver.replace(classified, run.dates)
+
+def write_silver(store: Store, run: Run, feed: Feed, masters: Masters) -> DataFrame:
+    """Build the run's dates of silver from bronze, and return the rows that deduplication kept."""
+    store.before_write(f"silver/{feed.name}")
+    latest = latest_versions(store.bronze(feed).read({"event_date": run.dates}), feed)
+    classified = classify(latest, feed, masters, store.strict)
+    if run.mode is Mode.FULL_RELOAD:
+        store.silver(feed).overwrite(classified)
+    else:
+        store.silver(feed).replace(classified, run.dates)
+    return latest
 
 
 def land_csv(store: Store, feed: Feed, lines: DataFrame) -> DataFrame:
@@ -103,5 +106,5 @@ def land_csv(store: Store, feed: Feed, lines: DataFrame) -> DataFrame:
     refusals = ParquetTable(store.spark, path, refused.schema, ["event_date"])
     days = {"event_date": dates_in(lines)}
     refusals.replace(refused, days)
-    store.bronze(feed).replace(typed_rows(lines, feed))
+    store.bronze(feed).replace(store.without_erased(typed_rows(lines, feed)))
     return refusals.read(days)

@@ -10,7 +10,8 @@ from playledger.operators.deliveries import FAILED, delivery_verdicts, merge_del
 from playledger.schemas import Master
 from playledger.session import materialize
 from playledger.sources.csv_files import RawFolder
-from playledger.sources.parquet import KeyedTable, saved
+from playledger.sources.keyed import KeyedTable
+from playledger.sources.parquet import saved
 
 # How Spark's CSV reader words the faults of a file, as opposed to those of the cluster.
 _PARSING_FAULTS = {
@@ -66,7 +67,7 @@ class StoredMaster:
 
     def __init__(self, spark: SparkSession, folder: str, master: Master) -> None:
         self.master = master
-        self._table = KeyedTable(spark, f"{folder}/{master.name}", master.schema, master.key)
+        self._table = KeyedTable(spark, f"{folder}/{master.name}", master.schema, [master.key])
 
     def read(self) -> DataFrame:
         """Return the current rows."""

@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 from functools import partial
 from operator import call
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playledger.functions.measures import or_zero
-from playledger.functions.times import on_dates
-from playledger.operators.frames import per_feed, union_all
-from playledger.operators.products import Product, ProductInputs
+from playledger.operators.frames import per_feed
 from playledger.operators.reconciliation import COUNTS, reconcile
 from playledger.operators.validation import Masters
+from playledger.operators.versions import latest_versions
+from playledger.plans.candidate import Candidate
 from playledger.plans.gate import GateFailed, nonempty_checks, reconciliation_checks
 from playledger.plans.raw_logs import DayFault
-from playledger.plans.runs import FAIL, LOAD_MODES, Mode, Release, Report, Run
-from playledger.plans.store import Store, standby_slot
-from playledger.schemas import FEEDS, TITLES, Feed
+from playledger.plans.runs import FAIL, Mode, Report, Run
+from playledger.plans.store import Store
+from playledger.schemas import Feed
 from playledger.session import side_by_side
-from playledger.sources.exports import write_export
-from playledger.sources.parquet import no_rows
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """Choices that a store keeps from run to run.
+    """Choices for a run.
 
     Attributes:
-        strict: also quarantine events with a null in a required field.
+        strict: whether to quarantine events with a null in a required field too, in this run and
+            all later ones. None leaves that as the store has it.
         skip_faulty_days: leave out dates with a missing feed or refused file instead of failing.
         require_rows: fail the gate if a product is empty.
         export: refresh the CSV exports.
     """
 
-    strict: bool = False
+    strict: bool | None = None
     skip_faulty_days: bool = False
     require_rows: bool = True
     export: bool = True
@@ -53,18 +49,24 @@ def publish(
     run: Run,
     masters: Masters,
     options: RunOptions = DEFAULT_OPTIONS,
+    kept: Mapping[str, DataFrame] | None = None,
     skipped: Sequence[DayFault] = (),
 ) -> Report:
     """Release the silver rows that `run` wrote, and return its report.
 
+    `kept` has by feed what the run's deduplication gave, if it did any.
+
     Raises:
         GateFailed: a check failed. The report is stored, and no product or export has changed.
     """
-    candidate = _Candidate(store, run, masters)
-    builds = [partial(candidate.stage, product) for product in store.products]
-    jobs = [*builds, candidate.ledger, candidate.stage_catalog]
-    *staged, ledger, _ = side_by_side(store.spark, call, jobs)
-    sizes = {product.name: size for product, size in zip(store.products, staged)}
+    live = store.runs.last_release()
+    # If the last run stopped right after its release, readers are still on the slots written next.
+    store.announce(live)
+    remaining = masters._replace(subscribers=store.without_erased(masters.subscribers))
+    candidate = Candidate(store, run, remaining, live)
+    jobs = [candidate.build, partial(_ledger, store, run, kept or {})]
+    _, ledger = side_by_side(store.spark, call, jobs)
+    sizes = candidate.measure()
 
     checks = reconciliation_checks(run.feeds, ledger)
     if options.require_rows:
@@ -80,102 +82,27 @@ def publish(
 
     if options.export:
         side_by_side(store.spark, candidate.export, store.products)
-    report = store.runs.release(run, candidate.release(), **evidence)
-    if run.mode is Mode.FULL_RELOAD:
-        side_by_side(store.spark, candidate.empty_earlier_slot, store.products)
+    release = candidate.release()
+    report = store.runs.release(run, release, **evidence)
+    store.announce(release)
+    if run.mode in (Mode.FULL_RELOAD, Mode.ERASURE):
+        store.forget_all_but(release)
     return report
 
 
-class _Candidate:
-    """The release that a run would make. It is built in the standby slots, unseen by readers."""
-
-    def __init__(self, store: Store, run: Run, masters: Masters) -> None:
-        self.store = store
-        self.run = run
-        self.masters = masters
-        self._earlier = store.runs.last_release()
-        # What still holds outside the run's dates and feeds.
-        self._base = Release() if run.mode is Mode.FULL_RELOAD else self._earlier
-        names = [TITLES.name, *(product.name for product in store.products)]
-        self._slots = {name: standby_slot(self._earlier.slots.get(name)) for name in names}
-        for product in filter(self._is_unaffected, store.products):
-            self._slots[product.name] = self._base.slots[product.name]
-        self._of_run = self._inputs(run.dates)
-
-    def stage(self, product: Product) -> dict[str, int]:
-        """Bring a product up to date, and measure it as stored."""
-        table = self.store.gold(product, self._slots[product.name])
-        if not self._is_unaffected(product):
-            rows = self._rows(product)
-            self.store.before_write(f"gold/{product.name}")
-            table.overwrite(rows)
-        events = F.col(product.event_count)
-        size = table.read().agg(
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(events)).alias("events"),
-            F.count_if(events > 0).alias("rows_with_events"),
-        )
-        return size.first().asDict()
-
-    def stage_catalog(self) -> None:
-        """Keep the titles with the release, so that reports on it need nothing else."""
-        self.store.catalog(self._slots[TITLES.name]).overwrite(self.masters.titles)
-
-    def ledger(self) -> list[dict[str, Any]]:
-        """Reconcile the stored bronze and silver rows; one entry per feed and date of the run."""
-        store, run = self.store, self.run
-
-        def balance(feed: Feed) -> DataFrame:
-            raw = store.bronze(feed).read({"event_date": run.dates})
-            outcomes = [self._of_run.accepted(feed), store.silver(feed).quarantined(run.dates)]
-            return reconcile(raw, union_all(outcomes), feed.id_column)
-
-        rows = per_feed(balance, [store.feeds[name] for name in run.feeds]).collect()
-        found = {(row.feed, row.event_date): row.asDict() for row in rows}
-        empty_day = {**dict.fromkeys(COUNTS, 0), "reconciles": True}
-        return [
-            found.get((feed, day), {"feed": feed, "event_date": day, **empty_day})
-            for feed in run.feeds
-            for day in run.dates
-        ]
-
-    def export(self, product: Product) -> None:
-        """Replace a product's CSV export by its staged rows."""
-        self.store.before_write(f"exports/{product.name}")
-        rows = self.store.gold(product, self._slots[product.name]).read()
-        write_export(rows, self.store.export_path(product), product.key)
-
-    def release(self) -> Release:
-        """Describe the store as it is once the run is released."""
-        run, base = self.run, self._base
-        complete = run.mode in LOAD_MODES and set(run.feeds) == set(self.store.feeds)
-        done = base.done_dates.union(run.dates if complete else ())
-        return Release(run.number, self._slots, base.held_dates.union(run.dates), done)
-
-    def empty_earlier_slot(self, product: Product) -> None:
-        """Discard the rows of the release before, once readers have been switched away from it."""
-        if slot := self._earlier.slots.get(product.name):
-            self.store.gold(product, slot).overwrite(no_rows(self.store.spark, product.schema))
-
-    def _is_unaffected(self, product: Product) -> bool:
-        loaded = any(feed.name in self.run.feeds for feed in product.feeds)
-        return product.name in self._base.slots and not loaded
-
-    def _rows(self, product: Product) -> DataFrame:
-        """Build a product, reading the silver rows of other dates only where it can't be helped."""
-        held, dates = self._base.held_dates, self.run.dates
-        if held.issubset(dates):
-            return product.build(self._of_run)
-        if slot := self._base.slots.get(product.name):
-            published = self.store.gold(product, slot).read()
-            if product.daily:
-                return published.where(~on_dates(dates)).unionByName(product.build(self._of_run))
-            if product.additive and held.isdisjoint(dates):
-                return product.add_up(published, product.build(self._of_run))
-        return product.build(self._inputs(None, product.feeds))
-
-    def _inputs(self, dates: Sequence[date] | None, feeds: Sequence[Feed] = FEEDS) -> ProductInputs:
-        def accepted(feed: Feed) -> DataFrame:
-            return self.store.silver(feed).accepted(dates if feed in feeds else [])
-
-        return ProductInputs(*side_by_side(self.store.spark, accepted, FEEDS), *self.masters)
+def _ledger(store: Store, run: Run, kept: Mapping[str, DataFrame]) -> list[dict[str, Any]]:
+    """Reconcile the stored bronze and silver rows; one entry per feed and date of the run."""
+
+    def balance(feed: Feed) -> DataFrame:
+        raw = store.bronze(feed).read({"event_date": run.dates})
+        latest = kept[feed.name] if feed.name in kept else latest_versions(raw, feed)
+        return reconcile(raw, latest, store.silver(feed).read(run.dates), feed)
+
+    rows = per_feed(balance, [store.feeds[name] for name in run.feeds]).collect()
+    found = {(row.feed, row.event_date): row.asDict() for row in rows}
+    empty_day = {**dict.fromkeys(COUNTS, 0), "reconciles": True}
+    return [
+        found.get((feed, day), {"feed": feed, "event_date": day, **empty_day})
+        for feed in run.feeds
+        for day in run.dates
+    ]

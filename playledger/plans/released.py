@@ -6,11 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators.products import CUSTOMER_SNAPSHOT
 from playledger.operators.validation import classify
 from playledger.plans.runs import UnfinishedRun
 from playledger.plans.store import Store
-from playledger.schemas import SEARCH, SUBSCRIBERS, TITLES, WATCH, Feed
+from playledger.schemas import SEARCH, WATCH, Feed
 from playledger.sources.tables import SourceTables
 
 
@@ -30,20 +29,9 @@ class ReleasedTables(SourceTables):
     def __init__(self, store: Store) -> None:
         super().__init__(store.spark, store.root)
         self.store = store
-        self._slots = store.runs.last_release().slots
-        if not self._slots or store.runs.unfinished():
+        if not store.runs.last_release().number or store.runs.unfinished():
             raise UnfinishedRun(f"the last run on {store.root} has not been released")
-
-    @cached_property
-    def subscribers(self) -> DataFrame:
-        """The subscribers in the released snapshot."""
-        snapshot = self.store.gold(CUSTOMER_SNAPSHOT, self._slots[CUSTOMER_SNAPSHOT.name])
-        return snapshot.read().select(*SUBSCRIBERS.schema.names)
-
-    @cached_property
-    def titles(self) -> DataFrame:
-        """The catalog that the release was built with."""
-        return self.store.catalog(self._slots[TITLES.name]).read()
+        self.subscribers, self.titles = store.masters()
 
     @cached_property
     def views(self) -> DataFrame:

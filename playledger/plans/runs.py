@@ -15,8 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.sources.files import Folder
+from playledger.sources.slots import Part, Parts
 
 PASS, FAIL = "PASS", "FAIL"
+LATEST_REPORT = "latest.json"
 
 REPORT_SCHEMA = """
     number INT, mode STRING, status STRING, started_at TIMESTAMP, finished_at TIMESTAMP,
@@ -31,8 +33,6 @@ REPORT_SCHEMA = """
 
 Report = dict[str, Any]
 
-_DATE_SETS = ("held_dates", "done_dates")
-
 
 class Mode(StrEnum):
     """Why a run changes the store."""
@@ -42,6 +42,7 @@ class Mode(StrEnum):
     FULL_RELOAD = "full-reload"
     RESTATEMENT = "restatement"
     QUARANTINE_RELEASE = "quarantine-release"
+    ERASURE = "erasure"
 
 
 LOAD_MODES = (Mode.INCREMENTAL, Mode.BACKFILL, Mode.FULL_RELOAD)
@@ -66,7 +67,9 @@ class Run:
         if Mode.FULL_RELOAD in (self.mode, other.mode):
             return self.mode is Mode.FULL_RELOAD
         same_ground = set(self.feeds) >= set(other.feeds) and set(self.dates) >= set(other.dates)
-        return same_ground and self.mode in (*LOAD_MODES, other.mode)
+        # A load would leave erased rows in the standby slots.
+        able = (other.mode,) if other.mode is Mode.ERASURE else (*LOAD_MODES, other.mode)
+        return same_ground and self.mode in able
 
 
 @dataclass(frozen=True)
@@ -75,19 +78,21 @@ class Release:
 
     Attributes:
         number: the run that made it.
-        slots: where each gold table is.
-        held_dates: the dates that any feed has been loaded for.
+        tables: the live parts of each gold table and export.
         done_dates: the dates that all feeds have been loaded for together.
     """
 
     number: int = 0
-    slots: Mapping[str, str] = field(default_factory=dict)
-    held_dates: frozenset[date] = frozenset()
+    tables: Mapping[str, Parts] = field(default_factory=dict)
     done_dates: frozenset[date] = frozenset()
 
+    def parts(self, table: str) -> Parts:
+        """Return a table's live parts; none if it was never built."""
+        return self.tables.get(table, {})
+
 
 class RunLog:
-    """A folder of `<number>.begun.json` and `<number>.report.json` records, only ever added to."""
+    """Numbered `begun`, `release` and `report` records, and a copy of the latest report."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -115,12 +120,14 @@ class RunLog:
         name = _name(run.number, "report")
         report = {"status": status, **asdict(run), "finished_at": _now(), **evidence}
         self._folder.add_json(name, report)
+        self._folder.put_json(LATEST_REPORT, report)
         return self._folder.read_json(name)
 
     def release(self, run: Run, release: Release, **evidence: Any) -> Report:
         """Add a passing report, which switches readers over to `release`."""
-        dates = {name: sorted(getattr(release, name)) for name in _DATE_SETS}
-        return self.finish(run, PASS, **evidence, slots=release.slots, **dates)
+        record = asdict(release) | {"done_dates": sorted(release.done_dates)}
+        self._folder.add_json(_name(run.number, "release"), record)
+        return self.finish(run, PASS, **evidence)
 
     def unfinished(self) -> Run | None:
         """Return the last run that began writing, if it stopped or failed its gate."""
@@ -137,8 +144,13 @@ class RunLog:
         report = next(filter(None, map(self._passing_report, newest_first)), None)
         if report is None:
             return Release()
-        dates = {name: frozenset(map(date.fromisoformat, report[name])) for name in _DATE_SETS}
-        return Release(report["number"], report["slots"], **dates)
+        record = self._folder.read_json(_name(report["number"], "release"))
+        tables = {
+            table: {name: Part(**part) for name, part in parts.items()}
+            for table, parts in record["tables"].items()
+        }
+        done_dates = frozenset(map(date.fromisoformat, record["done_dates"]))
+        return Release(record["number"], tables, done_dates)
 
     def reports(self) -> DataFrame:
         """Return all reports, one row per run."""

@@ -1,96 +1,120 @@
-"""A customer snapshot that moves forward day by day instead of being rebuilt."""
+"""A customer snapshot that moves forward day by day, writing only the customers that change."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
-from playledger.operators.frames import with_keys_in, without_keys_in
+from playledger.functions.times import on_dates
+from playledger.operators.frames import union_all
+from playledger.operators.periods import dates_in
 from playledger.operators.products import CUSTOMER_SNAPSHOT
 from playledger.operators.snapshot import (
-    FOOTPRINT_SCHEMA,
     TALLY_SCHEMA,
-    VIEW_COLUMNS,
+    TRACE_SCHEMA,
+    changed_customers,
     combine_tallies,
-    footprints,
+    further_tallies,
+    recounted_tallies,
     snapshot_from_tallies,
-    tally,
+    traces,
 )
 from playledger.plans.runs import UnfinishedRun
-from playledger.schemas import DATE, LONG, TEXT, schema_of
+from playledger.schemas import DATE, SUBSCRIBERS, schema_of
 from playledger.session import materialize
 from playledger.sources.files import Folder
-from playledger.sources.parquet import KeyedTable, ParquetTable, no_rows
+from playledger.sources.keyed import KeyedTable, as_change
+from playledger.sources.parquet import ParquetTable
 
 _KEY = "customer_id"
-_TOUCHED_SCHEMA = schema_of(customer_id=TEXT, new_views=LONG)
+_PROGRESS = "progress.json"
 
 
-class RollingSnapshot:
-    """The snapshot, with what a refresh needs to know of earlier days.
+class ChangedHistory(ValueError):
+    """The events of a date that has been applied differ, and it wasn't named as corrected."""
+
 
-    That is each customer's unrounded tallies, and the sessions and titles already counted for
-    them. Days that have been applied are final; a corrected day needs a load of the store.
-    """
+class RollingSnapshot:
+    """The snapshot, with each customer's unrounded tallies and each date's traces."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.table = KeyedTable(spark, f"{folder}/snapshot", CUSTOMER_SNAPSHOT.schema, _KEY)
-        self._tallies = KeyedTable(spark, f"{folder}/tallies", TALLY_SCHEMA, _KEY)
-        counted = schema_of(FOOTPRINT_SCHEMA, refresh=DATE)
-        self._counted = ParquetTable(spark, f"{folder}/counted", counted, ["refresh"], False)
-        self._progress = Folder(spark, f"{folder}/progress")
+        self.table = KeyedTable(spark, f"{folder}/snapshot", CUSTOMER_SNAPSHOT.schema, [_KEY])
+        self._tallies = KeyedTable(spark, f"{folder}/tallies", TALLY_SCHEMA, [_KEY])
+        dated = schema_of(TRACE_SCHEMA, event_date=DATE)
+        self._traces = ParquetTable(spark, f"{folder}/traces", dated, ["event_date"])
+        self._folder = Folder(spark, folder)
 
     def advance(
-        self, through: date, subscribers: DataFrame, views: DataFrame, searches: DataFrame
+        self,
+        through: date,
+        subscribers: DataFrame,
+        views: DataFrame,
+        searches: DataFrame,
+        corrected: Sequence[date] = (),
     ) -> DataFrame:
-        """Apply the accepted events since the last refresh, up to and including `through`.
+        """Apply accepted events up to and including `through`, and any change in the subscribers.
+
+        Only the dates since the last refresh need to be given. The `corrected` dates replace what
+        was applied for them. Returns the customers with events on new dates, and their `new_views`.
 
-        Earlier events aren't read. The first call gives every subscriber a row; later ones change
-        only the customers with new events. Returns these customers with their `new_views`.
+        Raises:
+            ChangedHistory: events of another earlier date differ from those that were applied.
+            UnfinishedRun: another refresh was stopped, and has to be repeated first.
         """
-        done, begun = self._last("done"), self._last("begun")
-        if done and through <= done:
-            return no_rows(self.spark, _TOUCHED_SCHEMA)
-        if begun == done:
-            self._progress.add_json(f"{through}.begun.json", {"after": done})
-        elif begun != through:
-            raise UnfinishedRun(f"first repeat the refresh through {begun}")
-
-        is_new = F.col("event_date") <= through
-        if done:
-            is_new &= F.col("event_date") > done
-        views = materialize(views.where(is_new).select(*VIEW_COLUMNS))
-        added = materialize(tally(views, self._first_seen(views, through), searches.where(is_new)))
-        touched = added.groupBy(_KEY).agg(or_zero(F.sum("view_events")).alias("new_views"))
-        if done:
-            self._add(added, touched, subscribers, step=str(through))
-        else:
-            self._tallies.overwrite(added)
-            self.table.overwrite(snapshot_from_tallies(subscribers, added))
-        self._progress.add_json(f"{through}.done.json", {"after": done})
-        return touched
-
-    def _first_seen(self, views: DataFrame, through: date) -> DataFrame:
-        """Store and return the sessions and titles that no earlier refresh has counted."""
-        current, keys = footprints(views), FOOTPRINT_SCHEMA.names
-        earlier = self._counted.read().where(F.col("refresh") < through)
-        new = without_keys_in(current, with_keys_in(earlier, current, keys), keys)
-        self._counted.replace(new.withColumn("refresh", F.lit(through)), {"refresh": [through]})
-        return self._counted.read({"refresh": [through]})
-
-    def _add(self, added: DataFrame, touched: DataFrame, subscribers: DataFrame, step: str) -> None:
+        progress = self._folder.read_json(_PROGRESS) or {"number": 0, "done": None, "begun": None}
+        request = [str(day) for day in (through, *sorted(corrected))]
+        if progress["begun"] not in (None, request):
+            raise UnfinishedRun(f"first repeat the refresh through {progress['begun'][0]}")
+
+        given = traces(views, searches, per=["event_date"]).where(F.col("event_date") <= through)
+        given = materialize(given.to(self._traces.schema))
+        dates = set(dates_in(given))
+        new = {day for day in dates if str(day) > (progress["done"] or "")}
+        written = new.union(corrected)
+        self._require_unchanged(given, dates - written)
+
+        self._folder.put_json(_PROGRESS, progress | {"begun": request})
+        step, given = str(progress["number"]), given.where(on_dates(written))
+        if not self._tallies.has_applied(step):
+            self._tallies.change(self._tally_change(given, written, corrected), step)
+        self.table.change(self._snapshot_change(subscribers))
+        # Traces go last: until the tallies are stored, a retry must find the old ones.
+        self._traces.replace(given, {"event_date": written})
+        done = max(str(through), progress["done"] or "")
+        self._folder.put_json(_PROGRESS, {"number": int(step) + 1, "done": done, "begun": None})
+        touched = given.where(on_dates(new)).groupBy(_KEY)
+        return touched.agg(or_zero(F.sum("view_events")).alias("new_views"))
+
+    def _require_unchanged(self, given: DataFrame, dates: set[date]) -> None:
+        applied = self._traces.read({"event_date": dates})
+        if dates and not changed_customers(applied, given.where(on_dates(dates))).isEmpty():
+            raise ChangedHistory(f"events between {min(dates)} and {max(dates)} have changed")
+
+    def _tally_change(
+        self, given: DataFrame, dates: set[date], corrected: Sequence[date]
+    ) -> DataFrame:
+        others = self._traces.read().where(~on_dates(dates))
+        if corrected:
+            replaced = self._traces.read({"event_date": corrected})
+            changed, tallies = recounted_tallies(others, replaced, given)
+            return as_change(tallies, changed)
+        so_far = self._tallies.read_for_update().join(given.select(_KEY), _KEY, "left_semi")
+        tallies = combine_tallies(so_far, further_tallies(others, given))
+        return as_change(tallies, so_far.select(_KEY).distinct())
+
+    def _snapshot_change(self, subscribers: DataFrame) -> DataFrame:
+        """Renew the customers whose tallies moved, and new, changed and removed subscribers."""
+        stored = self.table.read_for_update().to(SUBSCRIBERS.schema)
+        moved = self._tallies.last_change().select(_KEY)
+        touched = union_all([moved, changed_customers(stored, subscribers.to(SUBSCRIBERS.schema))])
+        touched = materialize(touched.distinct())
+
         def of_touched(rows: DataFrame) -> DataFrame:
             return rows.join(touched, _KEY, "left_semi")
 
-        so_far = of_touched(self._tallies.read_for_update())
-        self._tallies.upsert(combine_tallies(so_far, added), step)
-        tallies = of_touched(self._tallies.read())
-        self.table.upsert(snapshot_from_tallies(of_touched(subscribers), tallies))
-
-    def _last(self, kind: str) -> date | None:
-        names = self._progress.names(f"[0-9]*.{kind}.json")
-        return date.fromisoformat(names[-1].partition(".")[0]) if names else None
+        renewed = snapshot_from_tallies(of_touched(subscribers), of_touched(self._tallies.read()))
+        return as_change(renewed, of_touched(stored).select(_KEY))

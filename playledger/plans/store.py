@@ -1,42 +1,63 @@
 """Where the bronze, silver and gold tables live, and how readers get at them.
 
+    <root>/store.json                                  the choices that hold for every run
     <root>/bronze/<feed>/event_date=.../               typed copy of every raw row
     <root>/silver/<feed>/outcome=.../event_date=.../   accepted and quarantined events
-    <root>/gold/<product>/<blue or green>/             one slot is published, the other is standby
-    <root>/exports/<product>/                          sorted CSV pieces
-    <root>/runs/                                       run records and quality reports
+    <root>/gold/<table>/slot=.../part=.../             the products, and what they are built from
+    <root>/gold/published.json                         each product's live files
+    <exports>/<product>/slot=.../part=.../             sorted CSV pieces
+    <exports>/published.json                           each export's live pieces, in order
+    <root>/erased/                                     customers whose rows are never stored again
+    <root>/runs/                                       run records, reports, and latest.json
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import __version__
-from playledger.operators.products import PRODUCTS, Product
-from playledger.plans.runs import RunLog
-from playledger.schemas import FEEDS, TITLES, Feed
+from playledger.operators.frames import lookup
+from playledger.operators.products import MONTHLY_SEARCH_TRENDS, PRODUCTS, Product
+from playledger.operators.snapshot import TALLY_SCHEMA, TRACE_SCHEMA
+from playledger.operators.validation import Masters
+from playledger.plans.runs import Release, RunLog
+from playledger.schemas import DATE, FEEDS, MASTERS, TEXT, Feed, schema_of
+from playledger.session import side_by_side
 from playledger.sources.files import Folder
-from playledger.sources.parquet import ParquetTable, no_rows
+from playledger.sources.parquet import ParquetTable
 from playledger.sources.silver import SilverTable
+from playledger.sources.slots import SlottedTable
 
 log = logging.getLogger(__name__)
 
-BLUE, GREEN = "blue", "green"
+PIECE_LIST = "published.json"
 
-_MARKER = "store.json"
-_OWN_FOLDERS = "{bronze,silver,gold,exports,refused_files,runs}"
+# What a release keeps so that the next one needn't read the events of earlier dates.
+TRACES, TALLIES, MONTH_SHARES = "customer_traces", "customer_tallies", "month_shares"
+
+# Each gold table's columns, and the one that divides it into parts.
+_GOLD = {
+    **{product.name: (product.schema, product.period) for product in PRODUCTS},
+    **{master.name: (master.schema, None) for master in MASTERS},
+    TRACES: (schema_of(TRACE_SCHEMA, event_date=DATE), "event_date"),
+    TALLIES: (TALLY_SCHEMA, None),
+    MONTH_SHARES: (schema_of(MONTHLY_SEARCH_TRENDS.schema, event_date=DATE), "event_date"),
+}
+_SETTINGS = "store.json"
+_OWN_FOLDERS = "{bronze,silver,gold,exports,erased,refused_files,runs}"
 
 
 class ForeignFolder(RuntimeError):
-    """The root holds folders that a store would write to, but that no store has made."""
+    """A folder that the store would write to isn't its own."""
 
 
-def standby_slot(published: str | None) -> str:
-    """Name the slot that may be written while readers use the `published` one."""
-    return GREEN if published == BLUE else BLUE
+def export_name(product: Product) -> str:
+    """The name of a product's export among the tables of a release."""
+    return f"exports/{product.name}"
 
 
 def _log_write(table: str) -> None:
@@ -46,10 +67,13 @@ def _log_write(table: str) -> None:
 class Store:
     """The tables under one root folder. One job at a time may change them.
 
+    The store remembers its added fields, its export folder and whether it is `strict`.
+
     Args:
         feeds: the feeds kept here. The store has the products that need no others.
         before_write: called with a name such as `silver/watch` just before a run writes that
             table. It can report progress, or cancel the run by raising.
+        export_folder: where CSV exports go, by default `<root>/exports`. The first run fixes it.
     """
 
     def __init__(
@@ -58,26 +82,57 @@ class Store:
         root: str,
         feeds: Sequence[Feed] = FEEDS,
         before_write: Callable[[str], None] = _log_write,
+        export_folder: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
-        self.feeds = {feed.name: feed for feed in feeds}
+        self.before_write = before_write
+        self.runs = RunLog(spark, f"{root}/runs")
+        self.erased = ParquetTable(spark, f"{root}/erased", schema_of(customer_id=TEXT))
+
+        settings = self._settings()
+        added = settings.get("added_fields", {})
+        self.feeds = {
+            feed.name: feed.with_earlier_fields(*added.get(feed.name, ())) for feed in feeds
+        }
         self.products = [
             product
             for product in PRODUCTS
             if all(feed.name in self.feeds for feed in product.feeds)
         ]
-        self.before_write = before_write
-        self.runs = RunLog(spark, f"{root}/runs")
-
-    def claim(self) -> None:
-        """Mark the root as a store, so that a mistyped path never costs someone else's tables."""
-        root = Folder(self.spark, self.root)
-        if root.holds(_MARKER):
-            return
-        if taken := root.names(_OWN_FOLDERS):
-            raise ForeignFolder(f"{self.root} is no store, but holds: {', '.join(taken)}")
-        root.add_json(_MARKER, {"created_by": f"playledger {__version__}"})
+        self._chosen_export_folder = settings.get("export_folder", export_folder)
+        self.export_folder = self._chosen_export_folder or f"{root}/exports"
+        if export_folder not in (None, self.export_folder):
+            raise ForeignFolder(f"{root} exports to {self.export_folder}, not to {export_folder}")
+
+    @property
+    def strict(self) -> bool:
+        """Whether events with a null in a required field are quarantined."""
+        return self._settings().get("strict", False)
+
+    def claim(self, strict: bool | None = None) -> None:
+        """Mark the root as a store, and record its settings; `strict` only if that is given.
+
+        Raises:
+            ForeignFolder: the store is new, and a mistyped path might cost someone else's tables.
+        """
+        stored = self._settings()
+        if not stored:
+            exported = ",".join([PIECE_LIST, *(product.name for product in PRODUCTS)])
+            for path, names in ((self.root, _OWN_FOLDERS), (self.export_folder, f"{{{exported}}}")):
+                if taken := Folder(self.spark, path).names(names):
+                    raise ForeignFolder(
+                        f"{path} is not this store's, but holds: {', '.join(taken)}"
+                    )
+        added = {name: list(feed.added_fields) for name, feed in self.feeds.items()}
+        settings = {
+            "created_by": stored.get("created_by", f"playledger {__version__}"),
+            "strict": stored.get("strict", False) if strict is None else strict,
+            "added_fields": stored.get("added_fields", {}) | added,
+            "export_folder": self._chosen_export_folder,
+        }
+        if settings != stored:
+            Folder(self.spark, self.root).put_json(_SETTINGS, settings)
 
     def bronze(self, feed: Feed) -> ParquetTable:
         """A feed's typed raw rows. They come grouped by day, so landing needs no shuffle."""
@@ -88,27 +143,26 @@ class Store:
         """A feed's accepted and quarantined events."""
         return SilverTable(self.spark, f"{self.root}/silver/{feed.name}", feed)
 
-    def gold(self, product: Product, slot: str) -> ParquetTable:
-        """One of a product's two slots. Readers use `published` instead."""
-        return ParquetTable(self.spark, f"{self.root}/gold/{product.name}/{slot}", product.schema)
+    def gold(self, name: str) -> SlottedTable:
+        """The folders of a gold table. Readers use `published` instead."""
+        return SlottedTable(self.spark, f"{self.root}/gold/{name}", *_GOLD[name])
 
-    def catalog(self, slot: str) -> ParquetTable:
-        """The titles that a release was built with. Its subscribers are in the snapshot."""
-        return ParquetTable(self.spark, f"{self.root}/gold/{TITLES.name}/{slot}", TITLES.schema)
+    def export(self, product: Product) -> SlottedTable:
+        """The folders of a product's CSV export."""
+        path = f"{self.export_folder}/{product.name}"
+        return SlottedTable(self.spark, path, product.schema, product.period, product.key)
 
-    def export_path(self, product: Product) -> str:
-        """The fixed place of a product's CSV export."""
-        return f"{self.root}/exports/{product.name}"
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows of erased customers."""
+        return lookup(rows, self.erased.read(), "customer_id", "left_anti")
 
     def published(self) -> dict[str, DataFrame]:
         """The products by name, all from the latest release."""
-        slots = self.runs.last_release().slots
+        return self._released([product.name for product in self.products])
 
-        def read(product: Product) -> DataFrame:
-            slot = slots.get(product.name)
-            return self.gold(product, slot).read() if slot else no_rows(self.spark, product.schema)
-
-        return {product.name: read(product) for product in self.products}
+    def masters(self) -> Masters:
+        """The subscribers and titles that the latest release was built with."""
+        return Masters(*self._released([master.name for master in MASTERS]).values())
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table by name, from `watch_bronze` to the published products."""
@@ -118,3 +172,35 @@ class Store:
             layers[f"{name}_accepted"] = self.silver(feed).accepted()
             layers[f"{name}_quarantined"] = self.silver(feed).quarantined()
         return layers | self.published()
+
+    def announce(self, release: Release) -> None:
+        """Bring the lists of pieces, by which outside readers find their files, up to `release`."""
+        gold = {product.name: self.gold(product.name) for product in self.products}
+        exports = {export_name(product): self.export(product) for product in self.products}
+        for path, tables in ((f"{self.root}/gold", gold), (self.export_folder, exports)):
+            listed = {
+                name.rpartition("/")[2]: {
+                    "columns": table.schema.names,
+                    "pieces": table.pieces(release.parts(name)),
+                }
+                for name, table in tables.items()
+                if name in release.tables
+            }
+            folder = Folder(self.spark, path)
+            if listed and listed != folder.read_json(PIECE_LIST):
+                folder.put_json(PIECE_LIST, listed)
+
+    def forget_all_but(self, release: Release) -> None:
+        """Empty every slot that `release` doesn't use."""
+        exports = {export_name(product): self.export(product) for product in self.products}
+        tables = {name: self.gold(name) for name in _GOLD} | exports
+        side_by_side(
+            self.spark, lambda name: tables[name].empty_standby(release.parts(name)), tables
+        )
+
+    def _released(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        release = self.runs.last_release()
+        return {name: self.gold(name).read(release.parts(name)) for name in names}
+
+    def _settings(self) -> dict[str, Any]:
+        return Folder(self.spark, self.root).read_json(_SETTINGS) or {}

@@ -94,14 +94,15 @@ def watch_cross_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the last date to a stored snapshot of the earlier ones; give the customers touched."""
     tables = SourceTables(spark, data_dir)
-    inputs = (tables.subscribers, tables.views, tables.searches)
+    events = (tables.views, tables.searches)
     last = max(dates_in(*map(tables.events, FEEDS)))
     snapshot = RollingSnapshot(spark, new_folder(spark, "snapshot"))
-    snapshot.advance(last - timedelta(days=1), *inputs)
+    snapshot.advance(last - timedelta(days=1), tables.subscribers, *events)
     before = materialize(
         snapshot.table.read().selectExpr("customer_id", "engagement_segment AS previous_segment")
     )
-    touched = snapshot.advance(last, *inputs)
+    of_last = [rows.where(on_dates([last])) for rows in events]
+    touched = snapshot.advance(last, tables.subscribers, *of_last)
     changes = touched.join(before, "customer_id").join(snapshot.table.read(), "customer_id")
     return changes.select(
         "customer_id",

@@ -58,9 +58,11 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row per feed and day, accounted for as duplicate, accepted or quarantined."""
     tables = open_tables(spark, data_dir)
-    return per_feed(
-        lambda feed: reconcile(tables.events(feed), tables.classified(feed), feed.id_column)
-    )
+
+    def balance(feed: Feed) -> DataFrame:
+        return reconcile(tables.events(feed), tables.latest(feed), tables.classified(feed), feed)
+
+    return per_feed(balance)
 
 
 def rejection_triage(spark: SparkSession, data_dir: str) -> DataFrame:

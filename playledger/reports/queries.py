@@ -10,14 +10,15 @@ from playledger.operators.snapshot import viewing_profile
 from playledger.plans.released import open_tables
 from playledger.reports import content, customers, playback, search, sketches
 from playledger.schemas import SUBSCRIBERS, WATCH
-from playledger.session import new_folder
+from playledger.session import materialize, new_folder
 from playledger.sources.parquet import saved
 
 
 def content_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content dashboard's cards, as it defines them and in forms that don't double count."""
     tables = open_tables(spark, data_dir)
-    return content.cards(products.content_kpis(tables.views, tables.titles), tables.views)
+    viewers = materialize(products.daily_viewers(tables.views))
+    return content.cards(products.kpis_from_viewers(viewers, tables.titles), viewers)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,10 @@ class Feed:
         """Return this feed with more optional text columns."""
         return replace(self, added_fields=(*self.added_fields, *names))
 
+    def with_earlier_fields(self, *names: str) -> Feed:
+        """Return this feed with the optional columns that were added before its own; each once."""
+        return replace(self, added_fields=tuple(dict.fromkeys([*names, *self.added_fields])))
+
 
 @dataclass(frozen=True)
 class Master:

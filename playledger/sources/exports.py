@@ -20,12 +20,24 @@ _FORMAT = {
 }
 
 
-def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace the export at `path` by pieces that, taken in name order, are sorted by `order`."""
-    rows.orderBy(*order).write.mode("overwrite").options(**_FORMAT).csv(path)
+def write_export(
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str],
+    folders: Sequence[str] = (),
+    keep_others: bool = False,
+) -> None:
+    """Replace the export at `path` by pieces that, taken in name order, are sorted by `order`.
+
+    The `folders` columns name subfolders, each sorted by itself. With `keep_others`, subfolders
+    that get no rows stay as they are.
+    """
+    writer = rows.orderBy(*folders, *order).write.mode("overwrite").partitionBy(*folders)
+    mode = "dynamic" if keep_others else "static"
+    writer.options(**_FORMAT, partitionOverwriteMode=mode).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read an export back, with a `place` column that sorts the records as they were written.
 
     A piece whose header or cells don't fit `schema` fails the read.

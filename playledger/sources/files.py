@@ -37,10 +37,6 @@ class Folder:
         """Return the sorted names of the entries that match a glob pattern."""
         return sorted(match.getPath().getName() for match in self._matches(pattern))
 
-    def count(self, pattern: str) -> int:
-        """Count the entries that match a glob pattern."""
-        return len(self._matches(pattern))
-
     def any_name(self, pattern: str) -> str | None:
         """Return the name of one entry that matches a glob pattern, or None if none does."""
         matches = self._matches(pattern)
@@ -60,14 +56,27 @@ class Folder:
         """Store a new record. It appears whole or not at all, and never replaces another."""
         if self.holds(name):
             raise FileExistsError(f"{self.path}/{name}")
+        if not self._files.rename(self._draft(record), self._child(name)):
+            raise OSError(f"could not store {self.path}/{name}")
+
+    def put_json(self, name: str, record: Any) -> None:
+        """Store a record in place of any of that name. Readers get the old one or the new one."""
+        draft, context = self._draft(record), self._spark.sparkContext
+        option = getattr(context._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = context._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        opener = getattr(context._jvm, "org.apache.hadoop.fs.FileContext")
+        files = opener.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(*map(self._files.makeQualified, (draft, self._child(name))), options)
+
+    def _draft(self, record: Any) -> Any:
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=2, default=str).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not store {self.path}/{name}")
+        return draft
 
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._files.globStatus(self._child(pattern)) or []

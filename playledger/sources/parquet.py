@@ -9,25 +9,27 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.schemas import DOUBLE, INT, schema_of
-from playledger.session import materialize
+from playledger.schemas import DOUBLE
 from playledger.sources.files import Folder
 
 Partitions = Mapping[str, Iterable[object]]
 """Values for the leading partition columns; it stands for every combination of them."""
 
-_STAGED = "_staged.json"
-_APPLIED = "_applied.json"
+_LAST_REWRITE = "rewrite.json"
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 _LANES_PER_CORE = 4
 
 
+class CopyDiffers(RuntimeError):
+    """Rewritten files don't hold the rows of the old ones, which have therefore been kept."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty frame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -41,6 +43,12 @@ def saved(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return table.read()
 
 
+def write_empty(spark: SparkSession, path: str) -> None:
+    """Overwrite the table or partition at `path` with no rows, which takes no data file."""
+    nothing = spark.range(0).withColumn("part", F.col("id"))
+    nothing.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")
+
+
 class ParquetTable:
     """A Parquet folder with a declared schema and one writer at a time.
 
@@ -79,12 +87,12 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._apply_staged()
+        self.recover()
         self._write(self._arranged(rows), "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
-        self._apply_staged()
+        self.recover()
         # A commit takes in all finished tasks of its attempt, even those that a killed job left.
         writer = self._arranged(rows).write.option(_ATTEMPT, secrets.randbits(31))
         writer.parquet(self.path, "append", self.partition_by or None)
@@ -94,12 +102,12 @@ class ParquetTable:
 
         Spark skips a partition that gets no rows. Those named in `partitions` end up empty instead.
         """
-        self._apply_staged()
+        self.recover()
         self._replace(rows, partitions)
 
     def read_for_update(self, partitions: Partitions | None = None) -> DataFrame:
         """Return the rows to base a `rewrite` on, after completing one that was cut short."""
-        self._apply_staged()
+        self.recover()
         return self.read(partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions, step: str | None = None) -> None:
@@ -108,25 +116,60 @@ class ParquetTable:
         The rows are staged whole before any partition changes, so a stop loses nothing. Repeating
         the latest `step` does nothing, which makes updates that add to stored totals safe to retry.
         """
-        latest = self._staging_folder.read_json(_STAGED)
+        latest = self._staging_folder.read_json(_LAST_REWRITE)
         if step is None or latest is None or latest["step"] != step:
             self._staging.overwrite(rows)
-            scope = {column: list(values) for column, values in partitions.items()}
-            record = {"step": step, "partitions": scope, "files": self._staged_files()}
-            self._staging_folder.add_json(_STAGED, record)
-        self._apply_staged()
-
-    def _apply_staged(self) -> None:
-        staged = self._staging_folder.read_json(_STAGED)
-        if staged is None or self._staging_folder.holds(_APPLIED):
-            return
-        # Files are missing only if these rows were applied, and the next rewrite was clearing them.
-        if staged["files"] == self._staged_files():
-            self._replace(self._staging.read(), staged["partitions"])
-            self._staging_folder.add_json(_APPLIED, {"step": staged["step"]})
-
-    def _staged_files(self) -> int:
-        return self._staging_folder.count("*.parquet")
+            self._record_staged(partitions, step=step, files=None)
+        self.recover()
+
+    def compact(self, files: Mapping[object, int]) -> None:
+        """Rewrite partitions, named by the one partition column, into these numbers of `files`.
+
+        Raises:
+            CopyDiffers: the staged copy of some partition doesn't have its count and checksum.
+        """
+        (column,) = self.partition_by
+        files = {str(value): count for value, count in files.items()}
+        old = self.read_for_update({column: files})
+        self._staging.overwrite(self._in_files(old, files))
+        if _checksums(self._staging.read(), column) != _checksums(old, column):
+            write_empty(self.spark, self._staging.path)
+            raise CopyDiffers(self.path)
+        self._record_staged({column: files}, step=None, files=files)
+        self.recover()
+
+    def file_sizes(self) -> DataFrame:
+        """List each data file's partition and `length`, without opening it."""
+        schema = StructType([self.schema[name] for name in self.partition_by]).add("length", "long")
+        if not self._folder.any_name("*/" * len(self.partition_by) + "*.parquet"):
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(self.path, "binaryFile").to(schema)
+
+    def recover(self) -> None:
+        """Complete a rewrite that has been staged, and leave no staged rows behind."""
+        staged = self._staging_folder.read_json(_LAST_REWRITE)
+        if staged and not staged["applied"]:
+            if staged["files"]:
+                self._write(self._in_files(self._staging.read(), staged["files"]), "dynamic")
+            else:
+                self._replace(self._staging.read(), staged["partitions"])
+            self._staging_folder.put_json(_LAST_REWRITE, staged | {"applied": True})
+        if self._staging_folder.any_name("rows/{part-*,_temporary}"):
+            write_empty(self.spark, self._staging.path)
+
+    def _record_staged(self, partitions: Partitions, **details: object) -> None:
+        scope = {column: list(values) for column, values in partitions.items()}
+        record = {"partitions": scope, "applied": False, **details}
+        self._staging_folder.put_json(_LAST_REWRITE, record)
+
+    def _in_files(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+        """Deal rows that were read from files evenly to one task per wanted file."""
+        place = F.array_position(F.lit(list(files)), F.col(self.partition_by[0]).cast("string"))
+        firsts = list(accumulate(files.values(), initial=0))
+        first, end = (F.lit(firsts)[place.cast("int") + shift] for shift in (-1, 0))
+        origin = rows.metadataColumn("_metadata")
+        task = first + F.pmod(F.xxhash64(origin["file_path"], origin["row_index"]), end - first)
+        return rows.repartitionById(firsts[-1], task.cast("int"))
 
     def _replace(self, rows: DataFrame, partitions: Partitions | None) -> None:
         named = self._folder_names(partitions) if partitions and self._folder.holds() else []
@@ -135,8 +178,7 @@ class ParquetTable:
         # Every write picks new file names, so a partition that still has an old file got no rows.
         for name, file in old_files.items():
             if file and self._folder.holds(f"{name}/{file}"):
-                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+                write_empty(self.spark, f"{self.path}/{name}")
 
     def _arranged(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         rows = rows.to(self.schema)
@@ -168,42 +210,15 @@ class ParquetTable:
 
     @cached_property
     def _staging(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}.staging", self.schema)
+        return ParquetTable(self.spark, f"{self._staging_folder.path}/rows", self.schema)
 
     @cached_property
     def _staging_folder(self) -> Folder:
-        return Folder(self.spark, self._staging.path)
+        return Folder(self.spark, f"{self.path}.staging")
 
 
-class KeyedTable:
-    """A table whose rows are hashed by a non-null key into buckets that are rewritten separately.
-
-    The number of buckets is fixed for the table's life. It bounds neither file size nor
-    parallelism, only how little a small upsert has to rewrite.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 16
-    ) -> None:
-        self.key = key
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-        self._table = ParquetTable(spark, path, schema_of(schema, bucket=INT), ["bucket"])
-
-    def read(self) -> DataFrame:
-        """Return the stored rows."""
-        return self._table.read().drop("bucket")
-
-    def read_for_update(self) -> DataFrame:
-        """Return the rows to base an `upsert` on, after completing one that was cut short."""
-        return self._table.read_for_update().drop("bucket")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._table.overwrite(rows.withColumn("bucket", self._bucket))
-
-    def upsert(self, rows: DataFrame, step: str | None = None) -> None:
-        """Store `rows` in place of all those with the same keys; once per `step`."""
-        changes = materialize(rows.withColumn("bucket", self._bucket).to(self._table.schema))
-        touched = {"bucket": [row.bucket for row in changes.select("bucket").distinct().collect()]}
-        others = self._table.read_for_update(touched).join(changes, self.key, "left_anti")
-        self._table.rewrite(others.unionByName(changes), touched, step)
+def _checksums(rows: DataFrame, column: str) -> set[tuple]:
+    """Count and hash the rows of each value of `column`, in a way that ignores their order."""
+    # The hash skips nulls, so their places have to be hashed as well.
+    whole_row = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    return set(rows.groupBy(column).agg(F.count("*"), F.sum(whole_row)).collect())

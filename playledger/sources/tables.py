@@ -49,9 +49,13 @@ class SourceTables:
         """A feed's typed log, with all repeats, versions and invalid rows."""
         return self._read(f"{feed.name}_events", feed.schema)
 
+    def latest(self, feed: Feed) -> DataFrame:
+        """The latest version of each event."""
+        return latest_versions(self.events(feed), feed)
+
     def classified(self, feed: Feed, strict: bool = False) -> DataFrame:
         """The latest version of each event, enriched and marked with the rule it breaks."""
-        return classify(latest_versions(self.events(feed), feed), feed, self.masters, strict)
+        return classify(self.latest(feed), feed, self.masters, strict)
 
     def redeliveries(self, feed: Feed) -> DataFrame:
         """Whole days of a feed that were corrected at the source and sent again."""

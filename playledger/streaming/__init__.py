@@ -3,6 +3,6 @@
 Events come up to days late and none may be dropped, so no watermark could ever evict per-event
 state from Spark's state store. A stateful operator would also turn off adaptive execution, which
 splits the busy accounts in joins. State therefore lives in tables partitioned by day, of which a
-micro-batch opens only the days that it touches. Every write is safe to repeat, so a restart loses
-and doubles nothing.
+micro-batch opens only the days that it touches, and to which it appends only the rows that it
+changes. Every write is safe to repeat, so a restart loses and doubles nothing.
 """

@@ -12,14 +12,13 @@ from playledger.functions.measures import (
     or_zero,
     round_half_up,
 )
-from playledger.functions.times import on_dates
 from playledger.operators.frames import lookup, union_all
 from playledger.operators.validation import Masters, accepted
 from playledger.schemas import FEEDS, LONG, SEARCH, TEXT, TIMESTAMP, WATCH, Feed, schema_of
 from playledger.session import materialize, side_by_side
-from playledger.sources.parquet import KeyedTable
+from playledger.sources.keyed import KeyedTable
 from playledger.streaming.job import StreamJob
-from playledger.streaming.silver import Revision, revise, silver_tables
+from playledger.streaming.silver import Revision, revise, silver_table
 
 _TOTALS = schema_of(view_events=LONG, minutes=EXACT_TOTAL, searches=LONG, search_clicks=LONG)
 _LAST_SEEN = {WATCH: "last_watch_at", SEARCH: "last_search_at"}
@@ -27,26 +26,24 @@ _SCHEMA = schema_of(_TOTALS, customer_id=TEXT, **dict.fromkeys(_LAST_SEEN.values
 
 
 class LiveProfiles(StreamJob):
-    """Moves each customer's totals by the difference that a batch makes to the dates it touches."""
+    """Moves each customer's totals by the versions that a batch adds and retires."""
 
     feeds = FEEDS
 
     def __init__(self, spark: SparkSession, folder: str, masters: Masters) -> None:
         super().__init__(spark, folder)
         self.masters = masters
-        self.silver = silver_tables(spark, folder)
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", _SCHEMA, "customer_id")
+        self.silver = {feed: silver_table(spark, folder, feed) for feed in FEEDS}
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", _SCHEMA, ["customer_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def revision_of(feed: Feed) -> Revision:
             own_rows = batch.where(F.col("feed") == feed.name)
-            revision = revise(self.silver[feed], own_rows, self.masters)
-            return revision._replace(after=materialize(revision.after))
+            return revise(self.silver[feed], feed, own_rows, self.masters, str(batch_id))
 
-        revisions = side_by_side(self.spark, revision_of, FEEDS)
-        # Profiles go first: until they are stored, a retry must find silver as it was.
-        self.profiles.upsert(self._changed_profiles(revisions), step=str(batch_id))
-        side_by_side(self.spark, lambda revision: revision.commit(batch_id), revisions)
+        if not self.profiles.has_applied(str(batch_id)):
+            revisions = side_by_side(self.spark, revision_of, FEEDS)
+            self.profiles.upsert(self._changed_profiles(revisions), str(batch_id))
 
     def result(self) -> DataFrame:
         watch_minutes = round_half_up(F.col("minutes"), 2)
@@ -75,19 +72,19 @@ class LiveProfiles(StreamJob):
 
 
 def _signed_events(revision: Revision) -> DataFrame:
-    """A row of decrements per event before the revision, and of increments per event after it."""
-    feed = revision.table.feed
+    """A row of decrements per retired version, and of increments per added one."""
+    feed = revision.feed
     if feed == WATCH:
         amounts = {"view_events": F.lit(1), "minutes": exact_minutes()}
     else:
         amounts = {"searches": F.lit(1), "search_clicks": F.col("clicked").cast("int")}
     return union_all(
-        accepted(events).select(
+        accepted(revision.change.where(which)).select(
             "customer_id",
             F.col(feed.time_column).alias(f"{_LAST_SEEN[feed]}_{side}"),
             *[(amount * sign).alias(name) for name, amount in amounts.items()],
         )
-        for side, events, sign in (("before", revision.before, -1), ("after", revision.after, 1))
+        for side, which, sign in (("before", "retired", -1), ("after", "NOT retired", 1))
     )
 
 
@@ -100,14 +97,14 @@ def _per_customer(rows: DataFrame) -> DataFrame:
 
 
 def _with_last_time(profiles: DataFrame, revision: Revision) -> DataFrame:
-    """Move a feed's last time on. Other dates are read only for those who lost their last event."""
-    feed = revision.table.feed
+    """Move a feed's last time on. Silver is read only for those who lost their last event."""
+    feed = revision.feed
     last = _LAST_SEEN[feed]
     lost = F.expr(f"{last}_before = {last} AND ({last}_after < {last}) IS NOT FALSE")
     losers = profiles.where(lost).select("customer_id")
     if not losers.isEmpty():
-        other_dates = revision.table.accepted().where(~on_dates(revision.dates))
-        history = lookup(other_dates, materialize(losers), "customer_id", "left_semi")
+        events = accepted(revision.table.read_for_update())
+        history = lookup(events, materialize(losers), "customer_id", "left_semi")
         found = history.groupBy("customer_id").agg(F.max(feed.time_column).alias("found"))
         fallen_back = F.when(lost, F.col("found")).otherwise(F.col(last))
         profiles = profiles.join(found, "customer_id", "left").withColumn(last, fallen_back)

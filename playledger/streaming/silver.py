@@ -1,4 +1,4 @@
-"""Accepted and quarantined tables, and the daily products, kept current from a stream."""
+"""Accepted and quarantined events, and the daily products, kept current from a stream."""
 
 from __future__ import annotations
 
@@ -6,41 +6,45 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playledger.operators.frames import with_keys_in
 from playledger.operators.periods import dates_in
-from playledger.operators.products import Product, ProductInputs
-from playledger.operators.validation import Masters, classify
-from playledger.operators.versions import latest_versions
-from playledger.schemas import FEEDS, Feed
-from playledger.sources.parquet import ParquetTable
-from playledger.sources.silver import SilverTable
+from playledger.operators.products import Product, ProductInputs, with_normalized_query
+from playledger.operators.validation import Masters, accepted, classified_schema, classify
+from playledger.operators.versions import latest_versions, version_rank
+from playledger.schemas import FEEDS, SEARCH, Feed
+from playledger.session import materialize
+from playledger.sources.keyed import KeyedTable, as_change
+from playledger.sources.parquet import no_rows
 from playledger.streaming.job import StreamJob
 
 
 class Revision(NamedTuple):
-    """The events of the `dates` that a batch touches, `before` and `after` it is merged in."""
+    """What a batch did to a feed's table: its `dates`, and the versions added and `retired`."""
 
-    table: SilverTable
+    feed: Feed
+    table: KeyedTable
     dates: list[date]
-    before: DataFrame
-    after: DataFrame
+    change: DataFrame
 
-    def commit(self, batch_id: int) -> None:
-        """Rewrite the touched dates."""
-        self.table.rewrite(self.after, self.dates, step=str(batch_id))
 
+def silver_table(spark: SparkSession, folder: str, feed: Feed) -> KeyedTable:
+    """The classified events of the stream job that owns `folder`."""
+    path = f"{folder}/silver/{feed.name}"
+    return KeyedTable(spark, path, classified_schema(feed), feed.key, by_day="event_date")
 
-def revise(table: SilverTable, batch: DataFrame, masters: Masters) -> Revision:
-    """Work out what a batch of raw rows does to a silver table, without writing anything yet."""
-    dates = dates_in(batch)
-    stored = table.read_for_update(dates)
-    rivals = stored.unionByName(classify(batch, table.feed, masters))
-    return Revision(table, dates, stored, latest_versions(rivals, table.feed))
 
-
-def silver_tables(spark: SparkSession, folder: str) -> dict[Feed, SilverTable]:
-    """The silver tables of the stream job that owns `folder`."""
-    return {feed: SilverTable(spark, f"{folder}/silver/{feed.name}", feed) for feed in FEEDS}
+def revise(
+    table: KeyedTable, feed: Feed, batch: DataFrame, masters: Masters, step: str
+) -> Revision:
+    """Store the versions in a batch that beat the stored ones. No other stored row is rewritten."""
+    arrivals = materialize(classify(latest_versions(batch, feed), feed, masters))
+    dates = dates_in(arrivals)
+    rivals = as_change(arrivals, with_keys_in(table.read_for_update(dates), arrivals, feed.key))
+    wins = version_rank(feed, F.desc("retired")) == 1
+    table.change(rivals.withColumn("wins", wins).where("wins <> retired"), step)
+    return Revision(feed, table, dates, table.last_change(dates))
 
 
 class LiveSilver(StreamJob):
@@ -50,17 +54,17 @@ class LiveSilver(StreamJob):
         super().__init__(spark, folder)
         self.feeds = (feed,)
         self.masters = masters
-        self.silver = silver_tables(spark, folder)[feed]
+        self.silver = silver_table(spark, folder, feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revise(self.silver, batch, self.masters).commit(batch_id)
+        revise(self.silver, *self.feeds, batch, self.masters, str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.silver.read().select(*self.silver.feed.schema.names, "rejection_reason")
+        return self.silver.read().select(*self.feeds[0].schema.names, "rejection_reason")
 
 
 class LiveProduct(LiveSilver):
-    """Keeps a daily product current, by building the dates of each batch again from silver.
+    """Keeps a daily product current, by building the rows that a batch touches again from silver.
 
     Distinct counts can't be taken back one by one; this way a replaced version leaves no trace.
     """
@@ -72,14 +76,22 @@ class LiveProduct(LiveSilver):
             raise ValueError(f"{product.name} isn't built date by date")
         super().__init__(spark, folder, masters, *product.feeds)
         self.product = product
-        self.gold = ParquetTable(spark, f"{folder}/{product.name}", product.schema, ["event_date"])
+        path = f"{folder}/{product.name}"
+        self.gold = KeyedTable(spark, path, product.schema, product.key, by_day="event_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revision = revise(self.silver, batch, self.masters)
-        revision.commit(batch_id)
-        tables = silver_tables(self.spark, self.folder).values()
-        inputs = ProductInputs(*[table.accepted(revision.dates) for table in tables], *self.masters)
-        self.gold.replace(self.product.build(inputs), {"event_date": revision.dates})
+        feed, _, dates, change = revise(
+            self.silver, *self.feeds, batch, self.masters, str(batch_id)
+        )
+
+        def keyed(events: DataFrame) -> DataFrame:
+            return with_normalized_query(accepted(events)) if feed == SEARCH else accepted(events)
+
+        touched = materialize(keyed(change).select(*self.product.key).distinct())
+        behind = with_keys_in(keyed(self.silver.read_for_update(dates)), touched, self.product.key)
+        events = [behind if other == feed else no_rows(self.spark, other.schema) for other in FEEDS]
+        rebuilt = self.product.build(ProductInputs(*events, *self.masters))
+        self.gold.change(as_change(rebuilt, touched), str(batch_id))
 
     def result(self) -> DataFrame:
         return self.gold.read()

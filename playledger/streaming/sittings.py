@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import interval
-from playledger.operators.frames import lookup, union_all, without_keys_in
-from playledger.operators.periods import dates_in
+from playledger.operators.frames import lookup, union_all
 from playledger.operators.sequences import merge_spans
 from playledger.schemas import DATE, LONG, TEXT, TIMESTAMP, WATCH, Feed, schema_of
 from playledger.session import materialize
-from playledger.sources.parquet import ParquetTable
+from playledger.sources.keyed import KeyedTable, as_change
 from playledger.streaming.distinct_log import DistinctLog
 from playledger.streaming.job import StreamJob
 
@@ -35,7 +34,8 @@ class LiveSittings(StreamJob):
         super().__init__(spark, folder)
         self.subscribers = subscribers
         self.plays = DistinctLog(spark, f"{folder}/plays", _PLAYS, "event_ts")
-        self.sittings = ParquetTable(spark, f"{folder}/sittings", _SITTINGS, ["last_day"])
+        key = ["last_day", "customer_id", "first_play_ts"]
+        self.sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, key, by_day="last_day")
 
     def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
         plays = streams[WATCH].select(*_PLAYS.names).dropna()
@@ -50,7 +50,8 @@ class LiveSittings(StreamJob):
             (F.min("event_ts") - interval(INACTIVITY)).alias("earliest"),
             (F.max("event_ts") + interval(INACTIVITY)).alias("latest"),
         )
-        recent = self.sittings.read_for_update().where(f"last_day >= DATE '{days[0]}' - 1")
+        open_days = [day for day in self.sittings.days() if (days[0] - day).days <= 1]
+        recent = self.sittings.read_for_update(open_days)
         in_reach = "last_play_ts >= earliest AND first_play_ts <= latest"
         near = materialize(lookup(recent, reach, "customer_id", "left_semi", where=in_reach))
 
@@ -61,12 +62,8 @@ class LiveSittings(StreamJob):
         merged = merge_spans(
             spans, "customer_id", "first_play_ts", "last_play_ts", "plays", gap=INACTIVITY
         )
-        merged = materialize(merged.withColumn("last_day", F.col("last_play_ts").cast("date")))
-
-        touched = {"last_day": dates_in(near, merged, column="last_day")}
-        stored = self.sittings.read_for_update(touched)
-        others = without_keys_in(stored, near, ["customer_id", "first_play_ts"])
-        self.sittings.rewrite(others.unionByName(merged), touched, step=str(batch_id))
+        dated = merged.withColumn("last_day", F.col("last_play_ts").cast("date"))
+        self.sittings.change(as_change(dated, near), str(batch_id))
 
     def result(self) -> DataFrame:
         return self.sittings.read().drop("last_day")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import shifted_dates
-from playledger.operators.frames import lookup
+from playledger.operators.frames import lookup, with_keys_in
 from playledger.operators.products import with_normalized_query
 from playledger.operators.ranking import top_k
 from playledger.schemas import DATE, LONG, SEARCH, TEXT, TIMESTAMP, Feed, schema_of
-from playledger.sources.parquet import ParquetTable
+from playledger.session import materialize
+from playledger.sources.keyed import KeyedTable, as_change
 from playledger.streaming.distinct_log import DistinctLog
 from playledger.streaming.job import StreamJob
 
@@ -20,6 +21,7 @@ WINDOW, SLIDE = "24 hours", "6 hours"
 
 _SEARCHES = schema_of(search_id=TEXT, search_ts=TIMESTAMP, query=TEXT)
 _COUNTS = schema_of(window_start=TIMESTAMP, query=TEXT, searches=LONG, day=DATE)
+_KEY = ["day", "window_start", "query"]
 
 
 class TrendingQueries(StreamJob):
@@ -34,7 +36,7 @@ class TrendingQueries(StreamJob):
         self.subscribers = subscribers
         self.k = k
         self.searches = DistinctLog(spark, f"{folder}/searches", _SEARCHES, "search_ts")
-        self.counts = ParquetTable(spark, f"{folder}/window_counts", _COUNTS, ["day"])
+        self.counts = KeyedTable(spark, f"{folder}/window_counts", _COUNTS, _KEY, by_day="day")
 
     def prepare(self, streams: Mapping[Feed, DataFrame]) -> DataFrame:
         known = lookup(streams[SEARCH], self.subscribers, "customer_id", "left_semi")
@@ -44,13 +46,15 @@ class TrendingQueries(StreamJob):
         days = self.searches.admit(batch, batch_id)
         new = self.searches.read(days).where(F.col("batch") == batch_id)
         start = F.window("search_ts", WINDOW, SLIDE)["start"]
-        increments = new.select(start.alias("window_start"), "query", F.lit(1).alias("searches"))
-
-        touched = {"day": shifted_dates(days, -1, 0)}
-        summands = self.counts.read_for_update(touched).drop("day").unionByName(increments)
-        totals = summands.groupBy("window_start", "query").agg(F.sum("searches").alias("searches"))
-        dated = totals.withColumn("day", F.col("window_start").cast("date"))
-        self.counts.rewrite(dated, touched, step=str(batch_id))
+        increments = new.select(start.alias("window_start"), "query").selectExpr(
+            "*", "1L AS searches", "DATE(window_start) AS day"
+        )
+        nearby = self.counts.read_for_update(shifted_dates(days, -1, 0))
+        earlier = materialize(with_keys_in(nearby, increments, _KEY))
+        totals = earlier.unionByName(increments).groupBy(*_KEY).agg(
+            F.sum("searches").alias("searches")
+        )
+        self.counts.change(as_change(totals, earlier), str(batch_id))
 
     def result(self) -> DataFrame:
         leaders = top_k(self.counts.read(), self.k, [F.desc("searches"), "query"], ["window_start"])

@@ -26,7 +26,7 @@ def stopping_after_every_write(job: Callable[[], Result]) -> Result:
         @wraps(write)
         def write_then_stop(table, *arguments, **options):
             write(table, *arguments, **options)
-            if table.path not in written and not table.path.endswith(".staging"):
+            if table.path not in written and ".staging" not in table.path:
                 written.add(table.path)
                 raise PowerCut(table.path)
 

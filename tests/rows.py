@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,6 +96,17 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def stored_text(folder: Path) -> str:
+    """Spell out all rows in all data files under `folder`, whether any table still uses them."""
+    tables = [str(pq.ParquetFile(path).read().to_pylist()) for path in folder.rglob("*.parquet")]
+    return "".join(tables + [path.read_text() for path in folder.rglob("*.csv")])
+
+
+def rows_in(files: set[Path]) -> int:
+    """Count the rows of Parquet files."""
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def contents(tables: dict[str, DataFrame]) -> dict[str, list[tuple]]:
     """Collect several tables."""
     return {name: fetch(rows) for name, rows in tables.items()}
@@ -102,4 +114,6 @@ def contents(tables: dict[str, DataFrame]) -> dict[str, list[tuple]]:
 
 def last_report(root: Path) -> dict:
     """Read the newest quality report of the store at `root`."""
-    return json.loads(max((root / "runs").glob("[0-9]*.report.json")).read_text())
+    newest = max((root / "runs").glob("[0-9]*.report.json")).read_text()
+    assert (root / "runs/latest.json").read_text() == newest
+    return json.loads(newest)

@@ -12,6 +12,7 @@ from playledger.plans.loading import land_csv
 from playledger.plans.store import Store
 from playledger.schemas import SEARCH, SUBSCRIBERS, TITLES, WATCH
 from playledger.sources.csv_files import RawFolder
+from playledger.streaming.silver import silver_table
 from tests.rows import (
     DAY,
     NEXT_DAY,
@@ -81,8 +82,9 @@ def test_a_day_of_csv_files_is_published_and_a_replay_changes_nothing(spark, raw
         ["watch", 61, 1, 60, 58, 2],
         ["search", 21, 1, 20, 18, 2],
     ]
-    (export,) = (tmp_path / "exports/customer_snapshot").glob("*.csv")
-    assert len(export.read_text().splitlines()) == 1 + 30
+    listed = json.loads((tmp_path / "exports/published.json").read_text())
+    (piece,) = listed["customer_snapshot"]["pieces"]
+    assert len((tmp_path / "exports" / piece).read_text().splitlines()) == 1 + 30
 
     store = Store(spark, str(tmp_path))
     first = contents(store.tables())
@@ -195,12 +197,34 @@ def test_a_declared_added_field_reaches_silver(spark, raw, run, tmp_path):
     assert fetch(silver.groupBy("app_version").count()) == [(None, 58), ("2.1", 1)]
 
 
+def test_strictness_and_added_fields_outlast_commands_that_omit_them(spark, raw, run, tmp_path):
+    rows = [play("no session", customer_id="c0", session_id=None, app_version="2.1")]
+    write_csv(raw / f"event_date={DAY}/watch-wider.csv", [*WATCH.fields.names, "app_version"], rows)
+    run("load", "--start-date", str(DAY), "--watch-field", "app_version", "--strict")
+    write_csv(raw / "master/content.csv", TITLES.schema.names, [title("drama", title="Renamed")])
+    run("restate")
+    assert all(fate["new_reason"] for fate in run("release-quarantine"))
+    held = Store(spark, str(tmp_path)).tables()["watch_quarantined"].dropna(subset="app_version")
+    assert fetch(held, "title", "rejection_reason") == [("Renamed", "missing_required_field")]
+
+
+def test_files_are_read_in_any_case_and_others_are_reported(raw, run, tmp_path):
+    write_csv(raw / f"event_date={DAY}/Watch_b.CSV", WATCH.fields.names, [play("shouted")])
+    assert run("load", "--start-date", str(DAY))["ledger"][0]["raw"] == 62
+    write_csv(raw / f"event_date={DAY}/watch_c.txt", WATCH.fields.names, [play("overlooked")])
+    assert load_day(tmp_path) == 1
+    (fault,) = last_report(tmp_path)["faults"]
+    assert (fault["cause"], fault["detail"]) == ("unread_file", "1, such as watch_c.txt")
+
+
 def test_a_stream_job_takes_the_files_in_its_inbox(spark, run, tmp_path):
     searches = frame(spark, SEARCH.schema, [search("1", customer_id="c0"), search("2")])
     searches.write.parquet(str(tmp_path / "inbox/search"))
     run("stream", "search_silver", "--inbox", str(tmp_path / "inbox"))
-    silver = spark.read.parquet(str(tmp_path / "streams/search_silver/silver/search"))
-    assert fetch(silver, "search_id", "outcome") == [("1", "accepted"), ("2", "quarantined")]
+    silver = silver_table(spark, str(tmp_path / "streams/search_silver"), SEARCH).read()
+    assert fetch(silver, "search_id", "rejection_reason") == [
+        ("1", None), ("2", "unknown_customer")
+    ]
 
 
 def test_every_query_is_listed_with_a_summary(capsys):

@@ -4,8 +4,11 @@ from datetime import timedelta
 
 import pytest
 
+from playledger.definitions import definition
 from playledger.operators.validation import Masters
+from playledger.plans import load_queries, loading
 from playledger.plans.catchup import catch_up
+from playledger.plans.corrections import restate_catalog
 from playledger.plans.gate import GateFailed, reconciliation_checks
 from playledger.plans.loading import Loader
 from playledger.plans.publishing import RunOptions
@@ -14,6 +17,7 @@ from playledger.plans.released import open_tables
 from playledger.plans.runs import Mode, UnfinishedRun
 from playledger.plans.store import Store
 from playledger.schemas import SEARCH, WATCH
+from tests.comparing import assert_same_table, run_sql
 from tests.rows import (
     DAY,
     NEXT_DAY,
@@ -25,6 +29,7 @@ from tests.rows import (
     last_report,
     play,
     search,
+    stored_text,
 )
 
 DAYS = (DAY, NEXT_DAY, THIRD_DAY)
@@ -65,7 +70,7 @@ def test_a_replay_replaces_its_dates_whole_and_touches_no_others(loader, tmp_pat
     assert fetch(tables["watch_quarantined"], "event_date") == [(THIRD_DAY,)]
     assert fetch(tables["content_kpis"], "event_date", "views") == [(DAY, 1), (THIRD_DAY, 1)]
     assert fetch(tables["customer_snapshot"], "view_events", "searches") == [(0, 0), (1, 0), (1, 3)]
-    gone = [path for path in before - data_files(tmp_path) if "exports" not in path.parts]
+    gone = before - data_files(tmp_path)
     assert {path.parent.name for path in gone} == {f"event_date={DAY}", f"event_date={NEXT_DAY}"}
     assert all("watch" in path.parts for path in gone)
 
@@ -84,13 +89,16 @@ def test_monthly_trends_count_a_date_once_whether_it_is_new_or_replayed(loader):
     assert trends() == [("drama", 3, 3), ("other", 3, None)]
 
 
-def test_a_full_reload_leaves_nothing_of_other_dates(spark, loader, tmp_path):
-    job = loader(feeds=[WATCH])
+def test_a_full_reload_leaves_nothing_of_other_dates(loader, masters, tmp_path):
+    job = loader([play(f"played on {day}", event_date=day) for day in DAYS], feeds=[WATCH])
     job.load(DAYS)
+    restate_catalog(job.store, masters._replace(titles=masters.titles.replace("The drama", "Old")))
+    job.load([NEXT_DAY])
     job.load_range(NEXT_DAY, 1, Mode.FULL_RELOAD)
     assert {path.name for path in tmp_path.rglob("event_date=*")} == {f"event_date={NEXT_DAY}"}
-    both_slots = spark.read.parquet(str(tmp_path / "store/gold/content_kpis/*"))
-    assert fetch(both_slots, "event_date") == [(NEXT_DAY,)]
+    folders = {path.parent.name.partition("=")[2] for path in data_files(tmp_path)}
+    assert folders == {str(NEXT_DAY), "all"}
+    assert "Old" not in stored_text(tmp_path) and str(THIRD_DAY) not in stored_text(tmp_path)
     assert job.store.runs.last_release().done_dates == {NEXT_DAY}
 
 
@@ -121,6 +129,13 @@ def test_an_empty_product_fails_the_gate_unless_that_is_allowed(loader):
     assert job.store.published()["content_kpis"].count() == 1
 
 
+@pytest.mark.parametrize("broken", [lambda rows, feed: rows, lambda rows, feed: rows.limit(1)])
+def test_a_deduplication_that_keeps_too_much_or_too_little_fails(loader, monkeypatch, broken):
+    monkeypatch.setattr(loading, "latest_versions", broken)
+    with pytest.raises(GateFailed, match="published: watch_raw_reconciles$"):
+        loader([play("1"), play("1"), play("2")], feeds=[WATCH]).load([DAY])
+
+
 def test_errors_on_two_dates_cannot_cancel_out():
     day = {"feed": "watch", "raw": 5, "duplicates": 0, "deduplicated": 5, "quarantined": 0}
     _, check = reconciliation_checks(["watch"], [day | {"accepted": 4}, day | {"accepted": 6}])
@@ -146,3 +161,24 @@ def test_catch_up_stops_at_a_date_that_keeps_failing(loader):
         catch_up(job, DAYS, pause=timedelta(0))
     assert job.store.runs.last_release().done_dates == set()
     assert job.store.runs.unfinished().dates == (DAY,)
+
+
+def test_stopped_and_failed_attempts_leave_no_trace_in_a_catch_up(
+    spark, awkward_tables, monkeypatch
+):
+    load_range, setbacks = Loader.load_range, ["stop", None, "fail"]
+
+    def unreliable(job, day):
+        setback = setbacks.pop(0) if setbacks else None
+        if setback is None:
+            return load_range(job, day)
+        run = job.store.runs.next_run(Mode.INCREMENTAL, job.store.feeds, [day])
+        job.store.runs.begin(run)
+        if setback == "fail":
+            job.store.runs.finish(run, "FAIL")
+        raise ConnectionError
+
+    monkeypatch.setattr(Loader, "load_range", unreliable)
+    expected = run_sql(definition("scheduled_catchup"), awkward_tables)
+    assert_same_table(load_queries.scheduled_catchup(spark, awkward_tables), expected)
+    assert not setbacks

@@ -1,5 +1,6 @@
 """What has to hold on a large cluster: hot keys are split, scans are pruned, results survive."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from playledger.functions.times import on_dates
 from playledger.operators.frames import lookup
 from playledger.operators.products import content_kpis
+from playledger.operators.sequences import join_following
+from playledger.operators.snapshot import customer_snapshot
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
 from playledger.plans.raw_logs import TypedLogs
+from playledger.quality.queries import daily_reconciliation
 from playledger.reports.content import category_share
+from playledger.reports.sketches import frequent_queries
 from playledger.schemas import LONG, WATCH, schema_of
 from playledger.session import (
     SHARED_FOLDER_SETTING,
@@ -92,6 +97,36 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, skewed, tmp_path):
     assert len(data_files(tmp_path / "key=1")) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pairs_of_one_account_title_and_slot_come_from_many_tasks(spark):
+    burst = spark.range(300).selectExpr("'hot' AS key", "TIMESTAMP_NTZ '2025-01-01 12:01:00'", "id")
+    burst = materialize(burst)
+    clicks, plays = burst.toDF("key", "since", "click"), burst.toDF("key", "time", "play")
+    pairs = join_following(clicks, plays, ["key"], "since", "time", timedelta(minutes=30), 3000)
+    by_task = [size for _, size in fetch(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == pairs.distinct().count() == 300 * 300
+    assert max(by_task) < sum(by_task) / 4
+
+
+def test_query_sketches_are_merged_in_two_levels_within_their_error(spark):
+    spelled = "STRING(IF(id % 10 = 0, id % 500, id)) AS query"
+    leaders = frequent_queries(spark.range(300_000, numPartitions=140).selectExpr(spelled))
+    found = leaders.collect()
+    assert {row.query for row in found} == {str(number) for number in range(0, 500, 10)}
+    assert all(abs(row.searches_estimate - 600) <= 300 for row in found)
+    assert f"{SHUFFLE}(group" in plan_of(leaders)
+
+
+def test_the_snapshot_and_the_reconciliation_deduplicate_each_feed_once(spark, sample_tables):
+    tables = SourceTables(spark, sample_tables)
+    snapshot = customer_snapshot(tables.subscribers, tables.views, tables.searches)
+    assert plan_of(snapshot).count("row_number(), 1, Partial") == 2
+    ledger = daily_reconciliation(spark, sample_tables)
+    ledger.collect()
+    assert plan_of(ledger).count("row_number(), 1, Partial") == 2
+    assert plan_of(ledger).count("FileScan") == 7
+
+
 def test_lookups_match_numbers_of_different_widths_and_never_nulls(spark):
     rows = frame(spark, "key INT, side STRING", [(1, "a"), (2, "a"), (None, "a")])
     table = frame(spark, "key LONG, side STRING, found INT", [(1, "a", 1), (None, "a", 2)])
@@ -142,7 +177,7 @@ def test_csv_text_is_typed_where_it_lies(spark, sample_tables, settings, tmp_pat
     (tmp_path / f"event_date={DAY}").mkdir()
     (tmp_path / f"event_date={DAY}/watch.csv").write_text(",".join(WATCH.fields.names))
     plan = plan_of(RawFolder(spark, str(tmp_path)).rows(WATCH, [DAY]))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+    assert [plan.count(step) for step in ("Scan csv", "Scan text", "Exchange")] == [1, 0, 0]
 
 
 def test_interim_results_depend_on_neither_their_input_nor_an_executor(spark, tmp_path):

@@ -6,7 +6,8 @@ import pytest
 
 from playledger.definitions import defined_names, definition
 from playledger.operators.products import CONTENT_KPIS, CUSTOMER_SNAPSHOT
-from playledger.schemas import FEEDS
+from playledger.operators.validation import Masters, quarantined
+from playledger.schemas import FEEDS, SUBSCRIBERS, TITLES
 from playledger.sources.tables import SourceTables
 from playledger.streaming.named_jobs import STREAM_JOBS
 from playledger.streaming.profiles import LiveProfiles
@@ -15,7 +16,18 @@ from playledger.streaming.sittings import LiveSittings
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import stopping_after_every_write
-from tests.rows import NEXT_DAY, at, data_files, fetch, frame, play, search
+from tests.rows import (
+    NEXT_DAY,
+    at,
+    data_files,
+    fetch,
+    frame,
+    play,
+    rows_in,
+    search,
+    subscriber,
+    title,
+)
 
 DEFINED_JOBS = [name for name in STREAM_JOBS if f"stream_{name}" in defined_names()]
 
@@ -53,6 +65,31 @@ def test_shuffled_overlapping_batches_and_stops_give_the_batch_answer(spark, tmp
     assert_same_table(new_job().result(), run_sql(definition(f"stream_{name}"), tables.folder))
 
 
+@pytest.mark.parametrize(
+    "name", ["content_kpis", "customer_profile", "trending_queries", "viewing_sessions"]
+)
+def test_a_small_batch_adds_few_rows_to_a_large_day_and_rewrites_none(spark, tmp_path, name):
+    names = [str(number) for number in range(5000)]
+    masters = Masters(
+        frame(spark, SUBSCRIBERS.schema, list(map(subscriber, names))),
+        frame(spark, TITLES.schema, list(map(title, names))),
+    )
+
+    def events(chosen, **changes):
+        return (
+            [play(key, customer_id=key, content_id=key, **changes) for key in chosen],
+            [search(key, customer_id=key, query=key, clicked=False, **changes) for key in chosen],
+        )
+
+    job = STREAM_JOBS[name](spark, str(tmp_path), masters)
+    deliver(job, *events(names[50:]))
+    send(job, *events(names[:100], ingest_ts=at(9)))
+    before = data_files(tmp_path)
+    take_up(job)
+    assert before < data_files(tmp_path)
+    assert rows_in(data_files(tmp_path) - before) <= 4 * 100
+
+
 def test_an_invalid_newer_version_removes_a_kpi_row_on_its_day_alone(spark, masters, tmp_path):
     job = LiveProduct(spark, str(tmp_path), masters, CONTENT_KPIS)
     deliver(job, [play("1"), play("2", event_date=NEXT_DAY)])
@@ -60,7 +97,7 @@ def test_an_invalid_newer_version_removes_a_kpi_row_on_its_day_alone(spark, mast
     deliver(job, [play("1", ingest_ts=at(5), watched_minutes=0.0)])
     deliver(job, [])
     assert fetch(job.result(), "event_date", "views") == [(NEXT_DAY, 1)]
-    assert fetch(job.silver.quarantined(), "event_id") == [("1",)]
+    assert fetch(quarantined(job.silver.read()), "event_id") == [("1",)]
     assert len(other_day) == 2
     assert other_day < data_files(tmp_path)
 

@@ -5,9 +5,12 @@ import shutil
 import pytest
 
 from playledger.schemas import INT, TEXT, schema_of
+from playledger.sources import parquet
 from playledger.sources.files import Folder
-from playledger.sources.parquet import KeyedTable, ParquetTable
-from tests.rows import data_files, fetch, frame
+from playledger.sources.keyed import KeyedTable, as_change
+from playledger.sources.parquet import CopyDiffers, ParquetTable
+from tests.faults import stopping_after_every_write
+from tests.rows import data_files, fetch, frame, rows_in
 
 SCHEMA = schema_of(part=TEXT, amount=INT)
 
@@ -51,13 +54,26 @@ def test_a_rewrite_cut_short_while_swapping_partitions_loses_nothing(table, tmp_
     assert fetch(table.read()) == [("a", 11), ("b", 12), ("c", 3)]
 
 
-def test_staged_rows_that_were_being_cleared_are_not_applied_again(table, tmp_path):
-    table.rewrite(increased(table), {"part": ["a", "b"]}, "first")
-    staging = tmp_path / "table.staging"
-    for path in [staging / "_applied.json", *data_files(staging)]:
-        path.unlink()
+def test_staged_rows_that_were_being_cleared_are_not_applied_again(table, tmp_path, monkeypatch):
+    def clear_and_stop(*_):
+        for path in data_files(tmp_path / "table.staging"):
+            path.unlink()
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(parquet, "write_empty", clear_and_stop)
+        table.rewrite(increased(table), {"part": ["a", "b"]}, "first")
     table.rewrite(increased(table), {"part": ["a", "b"]}, "second")
     assert fetch(table.read()) == [("a", 21), ("b", 22), ("c", 3)]
+    assert data_files(tmp_path / "table.staging") == set()
+
+
+def test_a_compaction_whose_copy_differs_keeps_the_old_files(table, tmp_path, monkeypatch):
+    before = data_files(tmp_path)
+    monkeypatch.setattr(table, "_in_files", lambda rows, files: rows.replace(1, 9))
+    with pytest.raises(CopyDiffers):
+        table.compact({"a": 1})
+    assert data_files(tmp_path) == before
 
 
 def test_an_append_ignores_the_task_output_that_a_killed_one_left(spark, table, tmp_path):
@@ -68,20 +84,36 @@ def test_an_append_ignores_the_task_output_that_a_killed_one_left(spark, table,
     assert fetch(table.read()) == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "part", buckets=8)
-    rows = {str(number): number for number in range(40)}
+def test_an_upsert_writes_only_its_own_rows_and_takes_effect_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
+    rows = {str(number): number for number in range(1000)}
     table.overwrite(frame(spark, SCHEMA, list(rows.items())))
-    before = data_files(tmp_path / "table")
-    table.upsert(frame(spark, SCHEMA, [("7", None), ("new", 1)]))
+    before, change = data_files(tmp_path), frame(spark, SCHEMA, [("7", None), ("new", 1)])
+    stopping_after_every_write(lambda: table.upsert(change, "step"))
+    table.upsert(frame(spark, SCHEMA, [("8", 0)]), "step")
     assert fetch(table.read()) == sorted((rows | {"7": None, "new": 1}).items())
-    assert 1 <= len(before - data_files(tmp_path / "table")) <= 2
+    assert before < data_files(tmp_path)
+    assert rows_in(data_files(tmp_path) - before) == 2 * 4
+
 
+def test_dead_rows_are_folded_away_and_the_last_change_stays_known(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
+    table.overwrite(frame(spark, SCHEMA, [("steady", 0), ("gone", 0)]))
+    table.change(as_change(frame(spark, SCHEMA, []), frame(spark, SCHEMA, [("gone", 0)])))
+    for amount in range(6):
+        table.upsert(frame(spark, SCHEMA, [(None, amount)]))
+    assert fetch(table.read()) == [(None, 5), ("steady", 0)]
+    assert fetch(table.last_change()) == [(None, None, True), (None, 5, False)]
+    assert rows_in(data_files(tmp_path)) == 4
 
-def test_a_json_record_is_never_replaced(spark, tmp_path):
+
+def test_a_json_record_is_replaced_only_on_request(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "records"))
     folder.add_json("one.json", {"text": "🍿"})
     with pytest.raises(FileExistsError):
         folder.add_json("one.json", {})
     assert folder.read_json("one.json") == {"text": "🍿"}
     assert folder.names("*") == ["one.json"]
+    folder.put_json("one.json", {"text": "on request"})
+    assert folder.read_json("one.json") == {"text": "on request"}
+    assert folder.names("*") == ["one.json"]

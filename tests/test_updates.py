@@ -3,6 +3,7 @@
 import pytest
 
 from playledger.definitions import definition
+from playledger.operators.snapshot import customer_snapshot
 from playledger.operators.validation import Masters, classify
 from playledger.plans.audit import audit
 from playledger.plans.corrections import release_quarantine, restate_catalog
@@ -11,15 +12,26 @@ from playledger.plans.loading import Loader
 from playledger.plans.masters import StoredMaster, admit_deliveries
 from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import TypedLogs
-from playledger.plans.snapshot_refresh import RollingSnapshot
+from playledger.plans.snapshot_refresh import ChangedHistory, RollingSnapshot
 from playledger.plans.store import Store
-from playledger.schemas import SUBSCRIBERS, TITLES, WATCH
+from playledger.schemas import SEARCH, SUBSCRIBERS, TITLES, WATCH
 from playledger.sources.silver import ACCEPTED
 from playledger.sources.tables import SourceTables
 from tests.awkward_tables import DATES
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import stopping_after_every_write
-from tests.rows import DAY, NEXT_DAY, THIRD_DAY, data_files, fetch, frame, play, subscriber, title
+from tests.rows import (
+    DAY,
+    NEXT_DAY,
+    THIRD_DAY,
+    data_files,
+    fetch,
+    frame,
+    play,
+    rows_in,
+    subscriber,
+    title,
+)
 
 NO_EXPORTS = RunOptions(export=False)
 PLAYS = [
@@ -135,3 +147,28 @@ def test_a_rolling_snapshot_equals_a_full_rebuild(spark, awkward_tables, tmp_pat
     assert data_files(tmp_path) == files
     rebuilt = run_sql(definition("customer_snapshot"), awkward_tables)
     assert_same_table(snapshot.table.read(), rebuilt)
+
+
+def test_a_rolling_snapshot_follows_its_master_and_corrections(spark, masters, tmp_path):
+    snapshot = RollingSnapshot(spark, str(tmp_path))
+    idle = [subscriber(f"idle {number}") for number in range(500)]
+    searches = classify(frame(spark, SEARCH.schema, []), SEARCH, masters)
+
+    def inputs(customers, *plays):
+        views = classify(frame(spark, WATCH.schema, list(plays)), WATCH, masters)
+        return frame(spark, SUBSCRIBERS.schema, idle + customers), views, searches
+
+    snapshot.advance(DAY, *inputs([subscriber(name) for name in ("ann", "bob", "cai")], play("1")))
+    before = data_files(tmp_path)
+    later = [subscriber("ann"), subscriber("bob", region="South"), subscriber("new")]
+    second, moved = play("2", event_date=NEXT_DAY), play("1", customer_id="bob")
+    snapshot.advance(NEXT_DAY, *inputs(later, second))
+    assert fetch(snapshot.table.read()) == fetch(
+        customer_snapshot(*inputs(later, play("1"), second))
+    )
+    assert rows_in(data_files(tmp_path) - before) < 20
+
+    with pytest.raises(ChangedHistory):
+        snapshot.advance(NEXT_DAY, *inputs(later, moved))
+    snapshot.advance(NEXT_DAY, *inputs(later, moved), corrected=[DAY])
+    assert fetch(snapshot.table.read()) == fetch(customer_snapshot(*inputs(later, moved, second)))
