@@ -37,7 +37,7 @@ _PER_EDIT, _IF_QUOTED, _IF_REPORTED, _IF_ADDRESSED = 0.7, 0.15, 0.5, 1.5
 # Density counts this many words extra, or one doubtful hit would condemn any short text.
 _PADDING_WORDS = 50
 EVIDENCE = """n_words long, n_hits long, n_misspelled long, n_quoted long,
-    abuse double, peak_abuse double, misspelled_abuse double, quotation double"""
+    abuse double, peak_abuse double, quotation double"""
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class ToxicityModel:
 
     lexicon: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 0.9))
     harmless: tuple[str, ...] = ()
-    weights: tuple[float, ...] = (-4.5, 3.0, 2.0, 1.5, 0.0, 0.0)
+    weights: tuple[float, ...] = (-4.5, 3.0, 2.0, 1.5)
     context_words: int = 6
 
 
@@ -74,8 +74,7 @@ def features(evidence: Columns) -> np.ndarray:
     """Return the logistic model's inputs, a row per text."""
     per_hundred_words = 100 * evidence["abuse"] / (evidence["n_words"] + _PADDING_WORDS)
     amounts = [evidence["abuse"], evidence["peak_abuse"], per_hundred_words]
-    doubts = [evidence["misspelled_abuse"], evidence["quotation"]]
-    return np.column_stack([np.ones(len(per_hundred_words)), *map(np.log1p, amounts + doubts)])
+    return np.column_stack([np.ones(len(per_hundred_words)), *map(np.log1p, amounts)])
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:
@@ -152,7 +151,6 @@ class EvidenceReader:
             "n_quoted": group_counts(quoted, by_text),
             "abuse": group_sums(abuse[hits], by_text),
             "peak_abuse": peak,
-            "misspelled_abuse": group_sums(abuse[hits] * (edits > 0), by_text),
             "quotation": group_sums(weight * (1 - meant), by_text),
         }
 

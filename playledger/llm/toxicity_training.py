@@ -1,7 +1,7 @@
 """Learning a toxicity model from labelled documents: its lexicon, exceptions and weights.
 
 Spark counts words and reads texts. What is fitted in one process is bounded: the counts of the best
-candidate terms in the toxic examples, and six features per example.
+candidate terms in the toxic examples, and a few features per example.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from playledger.llm.toxicity import (
 
 _STEM_LENGTHS = range(3, 8)
 _MAX_TERM_LENGTH = 40
-_MIN_STRENGTH = 0.2
+_MIN_STRENGTH = 0.1
 _PRIOR_PULL = 0.1
 
 
@@ -52,7 +52,7 @@ def fit_toxicity(
     examples = _examples(docs, labels, max_examples)
     if examples.select("toxic").distinct().count() < 2:
         return prior
-    model = replace(prior, lexicon=prior.lexicon | _learn_terms(examples, max_terms))
+    model = replace(prior, lexicon=_learn_terms(examples, max_terms) | prior.lexicon)
     model = replace(model, harmless=prior.harmless + _look_alikes(examples, model, max_terms))
     return replace(model, weights=_learn_weights(examples, model))
 
@@ -72,7 +72,7 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     totals = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
     likely = totals.where("toxic >= 2 AND 2 * toxic > uses")
     best = likely.orderBy(F.desc(F.expr("toxic * pow(toxic / uses, 4)")), "term").limit(limit)
-    candidates = best.toArrow()
+    candidates = _most_specific(best.toArrow())
     terms = candidates["term"].combine_chunks()
 
     toxic = examples.where("toxic").select("text", F.xxhash64("text").alias("example"))
@@ -84,17 +84,28 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     return {term: strength for term, strength in found if strength >= _MIN_STRENGTH}
 
 
+def _most_specific(candidates: pa.Table) -> pa.Table:
+    """Drop each stem that finds no more toxic uses than some longer term that begins with it."""
+    counted = list(zip(candidates["term"].to_pylist(), candidates["toxic"].to_pylist()))
+    needless = {
+        (term[:length] + ANY_ENDING, toxic)
+        for term, toxic in counted
+        for length in range(len(term.removesuffix(ANY_ENDING)))
+    }
+    return candidates.filter(pa.array([entry not in needless for entry in counted], pa.bool_()))
+
+
 def _noisy_or(example: np.ndarray, term: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """Estimate for each term the chance that one use of it makes a text toxic.
 
-    Terms compete to explain each toxic example, and one use of each is written off. So a word that
+    Terms compete to explain each toxic example, and half a use of each is written off. So a word that
     merely keeps company with insults, as all words of a much copied toxic text do, falls to zero.
     """
     strengths = np.bincount(term, minlength=len(uses)) / (uses + 10)
     for _ in range(200):
         explained = -np.expm1(np.bincount(example, np.log1p(-strengths[term])) - 0.01)
         credit = np.bincount(term, strengths[term] / explained[example], len(uses))
-        strengths = np.maximum(credit - 1, 0) / uses
+        strengths = np.maximum(credit - 0.5, 0) / uses
     return strengths
 
 

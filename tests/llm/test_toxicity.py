@@ -76,6 +76,8 @@ def test_terms_are_learned_but_not_the_words_of_a_much_copied_toxic_text(spark):
     rows = by_id(with_toxicity(documents(spark, [*unseen, "a looser knot, a looser fit"]), model))
     assert [row.predicted for row in rows] == [1, 0, 0]
     assert "looser" in model.harmless
+    assert "zorp~" in model.lexicon
+    assert not {"zor~", "bla~", "quillon"} & model.lexicon.keys()
 
 
 def test_without_both_labels_the_prior_stands(spark):
