@@ -35,7 +35,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the 13-word windows that an earlier one has."""
-    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    text = F.coalesce("text", F.lit(""))
+    spaced = F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     return remove_repeated_words(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )

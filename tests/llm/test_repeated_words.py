@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,9 @@ def test_colliding_hashes_do_not_make_windows_equal(monkeypatch):
     assert sorted(sorted(run) for run in np.split(order, runs[1:-1])) == [[0, 2], [1], [3]]
 
 
-def test_the_query_is_as_defined(spark, sample_tables):
-    expected = run_sql(definition("repeated_word_windows"), sample_tables)
-    assert_same_table(repeated_word_windows(spark, sample_tables), expected)
+def test_the_query_is_as_defined(spark, sample_tables, tmp_path):
+    odd = pa.table({"doc_id": range(len(ODD_TEXTS)), "text": ODD_TEXTS})
+    pq.write_table(odd, tmp_path / "documents.parquet")
+    for folder in (sample_tables, str(tmp_path)):
+        expected = run_sql(definition("repeated_word_windows"), folder)
+        assert_same_table(repeated_word_windows(spark, folder), expected)
