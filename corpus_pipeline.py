@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
-tables. Its result is written as Parquet and read again, so a lost executor repeats one stage at most.
-Empty tables pass through every stage, and texts of any length are read whole.
+tables. Its result is written as Parquet and read again, so a lost executor repeats one stage at
+most. Empty tables pass through every stage, and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -50,10 +50,11 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Other columns stay as they are, as do null and empty texts; a text may be left empty. Rows
     without an id go, and of rows that share one the greatest text counts.
     """
-    whole = unused_name(docs, "row")
-    rows = remove_repeated_words(docs.select("doc_id", "text", F.struct("*").alias(whole)))
+    rest = unused_name(docs, "row")
+    packed = docs.selectExpr("doc_id", "text", f"struct(* EXCEPT (text)) AS {rest}")
+    rows = remove_repeated_words(packed)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return rows.select([changed.get(name, rows[whole][name]).alias(name) for name in docs.columns])
+    return rows.select([changed.get(name, rows[rest][name]).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
