@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from playledger.llm.arrays import offsets_of, owners
-from playledger.llm.frames import Columns, map_blocks, one_row_per_id, texts_of
-from playledger.llm.texts import Words, binaries, byte_view, numbered
+from playledger.llm.frames import one_row_per_id, texts_of
+from playledger.llm.texts import Words, binaries, blocks, byte_view, is_any_of, numbered
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 2048
+_REMEMBERED_WORDS = 400_000
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 # Words of several kinds, between every kind of white space.
-_PROBE = "It's  a\ttest,\n\nof 12 34\vnaïve\f(words)\r\n- end. "
+_PROBE = f"It's  a\ttest,\n\nof 12 34\vNaïve\f(words.)\r\n- end... {_LATIN_LETTERS} x.'s "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -28,58 +29,91 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     A null or empty text is just the end id, and a text of any length is encoded whole. Rows without
     an id are left out, and of rows that share one the greatest text counts. No other column is read.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = Encoder(docs.sparkSession.sparkContext.broadcast(definition))
-
-    def cut(block: pa.RecordBatch) -> Columns:
-        ids, offsets = encoder.encode(block["text"])
-        lengths = np.diff(offsets) + 1
-        pieces = offsets_of(-(-lengths // max_length))
-        text = owners(pieces)
-        piece = np.arange(len(text)) - pieces[text]
-        length = np.minimum(lengths[text] - piece * max_length, max_length)
-        return {
-            "doc_id": block["doc_id"].take(text),
-            "piece": piece,
-            "start": piece * max_length,
-            "length": length,
-            "ids": binaries(np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets_of(length)),
-        }
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for block in blocks(batches):
+            encoder = encoder or Encoder(definition.value)
+            ids, offsets = encoder.encode(block["text"])
+            ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
+            yield _cut(block["doc_id"], ended, np.diff(offsets) + 1, max_length)
 
     texts = texts_of(one_row_per_id(docs)).selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    return map_blocks(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, limit: int) -> pa.RecordBatch:
+    pieces = offsets_of(-(-lengths // limit))
+    text = owners(pieces)
+    piece = np.arange(len(text)) - pieces[text]
+    length = np.minimum(lengths[text] - piece * limit, limit)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(text),
+            "piece": piece.astype(np.int32),
+            "start": piece * limit,
+            "length": length,
+            "ids": binaries(ids, offsets_of(length)),
+        }
+    )
 
 
 class Encoder:
-    """A task's tokenizer. If it drops white space, each distinct word is encoded only once."""
+    """A task's tokenizer.
+
+    Many tokenizers drop white space and part words from punctuation. Then each distinct word is
+    encoded only once, and one of plain Latin letters goes straight to the subword model. A probe text
+    tells whether that gives the tokenizer's own ids; if not, it gets whole texts.
+    """
 
-    def __init__(self, definition: Broadcast) -> None:
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._by_word: dict[str, bytes] = {}
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._subwords = self._tokenizer.model.tokenize
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LATIN_LETTERS}
+        self._known: dict[str, bytes] = {}
+        self._by_words = self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of the texts as a ragged array, without special tokens added."""
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition.value)
-        if self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE.split()))]:
-            words = Words.of(texts)
-            numbers, distinct = numbered(words.values)
-            data, bounds = byte_view(self._remembered(distinct).take(numbers))
-            bounds = bounds[words.offsets]
+        if self._by_words:
+            data, bounds = self._encode_words(texts)
         else:
-            data, bounds = byte_view(pa.array(self._encoded(texts.fill_null("").to_pylist())))
+            data, bounds = byte_view(pa.array(map(self._ids, texts.fill_null("").to_pylist())))
         return data.view(np.uint32), bounds // 4
 
-    def _remembered(self, distinct: pa.Array) -> pa.Array:
-        if len(self._by_word) > _REMEMBERED_WORDS:
-            self._by_word.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._by_word]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            self._by_word.update(zip(some, self._encoded(some)))
-        return pa.array(map(self._by_word.get, words), pa.binary())
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(_with_stops_apart(texts))
+        numbers, distinct = numbered(words.values)
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        spelled = distinct.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array([self._known.get(word) or self._learn(word) for word in spelled], pa.binary())
+        data, bounds = byte_view(encoded.take(numbers))
+        return data, bounds[words.offsets]
+
+    def _learn(self, word: str) -> bytes:
+        if word.strip(_LATIN_LETTERS):
+            ids = self._ids(word)
+        else:
+            tokens = self._subwords(word.translate(self._spellings))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        self._known[word] = ids
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _spelling(self, letter: str) -> str:
+        """Return a letter as the subword model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a small letter and a comma or full stop, which makes for fewer words."""
+    data, bounds = byte_view(texts)
+    stops = np.flatnonzero(is_any_of(data[1:], b",.")) + 1
+    stops = stops[is_any_of(data[stops - 1], ascii_lowercase.encode())]
+    return binaries(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))

@@ -1,9 +1,11 @@
 """Packing plans against known optima, and packed pieces against the tokenizer itself."""
 
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from playledger.llm.configurations import best_filling, plan_packing, solve_relaxation
 from playledger.llm.packing import pack, sequences
 from playledger.llm.queries import PACKING_TOKENIZER, packed_pieces, read_table, tokenizer_file
-from playledger.llm.tokens import token_pieces
+from playledger.llm.tokens import Encoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 REPEATABLE = settings(max_examples=40, deadline=None, database=None, derandomize=True)
@@ -65,6 +67,18 @@ def test_the_program_beats_best_fit_decreasing_where_that_needs_eleven_for_nine(
     assert sum(plan_packing(histogram, 100).values()) <= 9090
 
 
+def test_encoding_by_words_gives_the_tokenizers_own_ids():
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    parts = [*"aZsſµªÿßÉİΣ1²'.,<|> \t\n\x1c\x85\xa0\u0301\u0338日", "'ll", "<|endoftext|>", "ENDOFTEXT"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    encoder = Encoder(tokenizer.to_str())
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert encoder._by_words
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_hold_each_documents_ids(spark, name):
     at_limit = ["a " * size for size in (62, 63, 64, 127)]
