@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from playledger.plans.runs import LOAD_MODES, Mode, UnfinishedRun
 from playledger.plans.store import ForeignFolder, Store
 from playledger.quality.arrivals import file_health
 from playledger.schemas import FEEDS, MASTERS
-from playledger.session import build_session, interim_scope
+from playledger.session import build_session, interim_scope, side_by_side
 from playledger.sources.csv_files import RawFolder
 from playledger.streaming.named_jobs import STREAM_JOBS
 
@@ -141,7 +142,7 @@ def _raw(arguments: Namespace) -> RawFolder:
 
 
 def _masters(arguments: Namespace) -> Masters:
-    return Masters(*[load_master(_raw(arguments), master) for master in MASTERS])
+    return Masters(*side_by_side(_session(), partial(load_master, _raw(arguments)), MASTERS))
 
 
 def _options(arguments: Namespace) -> RunOptions:

@@ -1,9 +1,8 @@
 """The customer snapshot: one row per subscriber with viewing, search, taste and segment.
 
-Events are reduced in one pass to *traces*: a row per customer and title, per customer and session,
-and per searching customer. Traces reduce further to *tallies*, totals per customer and category.
-Tallies of new days add on to earlier ones; traces tell which sessions and titles those have
-counted.
+Events are reduced to *traces*: partial totals per customer and category, and each customer's
+distinct sessions and titles. Traces reduce further to *tallies*, in which those are only counted.
+Tallies of new days add on to earlier ones, whose traces tell what has been counted already.
 """
 
 from __future__ import annotations
@@ -17,12 +16,11 @@ from playledger.functions.measures import (
     EXACT_TOTAL,
     category_preference,
     engagement_segment,
-    exact_minutes,
     or_zero,
     round_half_up,
     total_minutes,
 )
-from playledger.operators.frames import lookup, union_all, with_keys_in
+from playledger.operators.frames import lookup, union_all, with_keys_in, without_keys_in
 from playledger.schemas import DOUBLE, LONG, SUBSCRIBERS, TEXT, TIMESTAMP, schema_of
 from playledger.session import materialize
 
@@ -54,7 +52,8 @@ TALLY_SCHEMA = schema_of(_TRACE_KEY[:2], _ADDED_UP, _LATEST, **dict.fromkeys(_DI
 
 def customer_snapshot(subscribers: DataFrame, views: DataFrame, searches: DataFrame) -> DataFrame:
     """Build the snapshot from all accepted events."""
-    return snapshot_from_tallies(subscribers, _tally(traces(views, searches)))
+    traced = traces(materialize(views.select(*VIEW_COLUMNS)), searches)
+    return snapshot_from_tallies(subscribers, _tally(traced, _footprints(traced)))
 
 
 def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
@@ -64,37 +63,22 @@ def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def traces(views: DataFrame, searches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Reduce accepted events to traces. Only those of a title have a category."""
-    of_title = {
-        "category": F.col("category"),
-        "content_id": F.col("content_id"),
-        "view_events": F.lit(1),
-        "minutes": exact_minutes(),
-        "completion": F.col("completion_ratio"),
-        "last_watch_at": F.col("event_ts"),
-    }
-    watching = views.withColumn("is_title", F.explode(F.lit([True, False]))).select(
-        *per,
-        "customer_id",
-        F.when(~F.col("is_title"), F.col("session_id")).alias("session_id"),
-        *[F.when(F.col("is_title"), value).alias(name) for name, value in of_title.items()],
+    """Reduce accepted events to traces. A row has totals, or a session, or a title."""
+    either = "stack(2, session_id, NULL, NULL, content_id) AS (session_id, content_id)"
+    visited = views.selectExpr(*per, "customer_id", either).distinct()
+    searching = searches.groupBy(*per, "customer_id").agg(
+        F.count("*").alias("searches"),
+        F.count_if("clicked").alias("search_clicks"),
+        F.max("search_ts").alias("last_search_at"),
     )
-    searching = searches.selectExpr(
-        *per,
-        "customer_id",
-        "1 AS searches",
-        "INT(clicked) AS search_clicks",
-        "search_ts AS last_search_at",
-    )
-    return union_all([watching, searching]).groupBy(*per, *_TRACE_KEY.names).agg(*_measures())
+    return union_all([_watching(views, per), visited, searching])
 
 
 def further_tallies(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """Return what `new` traces add to the tallies of `earlier` ones, reading only their ids."""
-    keys = _TRACE_KEY.names
-    known = with_keys_in(earlier.select(*keys), new, keys).withColumn("known", F.lit(True))
-    merged = union_all([new, known]).groupBy(*keys).agg(*_measures(), F.max("known").alias("known"))
-    return _tally(merged, uncounted="known IS NULL")
+    current = _footprints(new)
+    counted = with_keys_in(earlier, current, current.columns)
+    return _tally(new, without_keys_in(current, counted, current.columns))
 
 
 def recounted_tallies(
@@ -103,7 +87,7 @@ def recounted_tallies(
     """Return the customers whose `new` traces differ from the `replaced`, and their tallies."""
     changed = materialize(changed_customers(replaced, new))
     theirs = lookup(union_all([others, new]), changed, "customer_id", "left_semi")
-    return changed, _tally(theirs.groupBy(*_TRACE_KEY.names).agg(*_measures()))
+    return changed, _tally(theirs, _footprints(theirs))
 
 
 def changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -136,8 +120,8 @@ def snapshot_from_tallies(subscribers: DataFrame, tallies: DataFrame) -> DataFra
     )
 
 
-def _watching(views: DataFrame) -> DataFrame:
-    return views.groupBy("customer_id", "category").agg(
+def _watching(views: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return views.groupBy(*per, "customer_id", "category").agg(
         F.count("*").alias("view_events"),
         total_minutes().alias("minutes"),
         F.sum("completion_ratio").alias("completion"),
@@ -145,17 +129,17 @@ def _watching(views: DataFrame) -> DataFrame:
     )
 
 
-def _tally(distinct_traces: DataFrame, uncounted: str = "true") -> DataFrame:
-    counts = [f"count({of}) FILTER (WHERE {uncounted}) AS {name}" for name, of in _DISTINCT.items()]
-    return distinct_traces.groupBy("customer_id", "category").agg(
-        *_measures(), *map(F.expr, counts)
-    )
+def _footprints(traced: DataFrame) -> DataFrame:
+    visited = traced.where("session_id IS NOT NULL OR content_id IS NOT NULL")
+    return visited.select("customer_id", *_DISTINCT.values()).distinct()
 
 
-def _measures() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in _ADDED_UP.names]
-    return sums + [F.max(name).alias(name) for name in _LATEST.names]
+def _tally(traced: DataFrame, footprints: DataFrame) -> DataFrame:
+    ones = [f"INT({of} IS NOT NULL) AS {name}" for name, of in _DISTINCT.items()]
+    totals = traced.where("view_events IS NOT NULL OR searches IS NOT NULL")
+    return combine_tallies(totals, footprints.selectExpr("customer_id", *ones))
 
 
 def _combined() -> list[Column]:
-    return _measures() + [F.sum(name).alias(name) for name in _DISTINCT]
+    sums = [F.sum(name).alias(name) for name in (*_ADDED_UP.names, *_DISTINCT)]
+    return sums + [F.max(name).alias(name) for name in _LATEST.names]

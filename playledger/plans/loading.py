@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +60,8 @@ class Loader:
             raise ValueError(f"can't load {only.name if only else 'raw days'} in mode {mode}")
         self.store.claim(self.options.strict)
         feeds = [self.store.feeds[only.name]] if only else list(self.store.feeds.values())
-        faults = self.logs.faults(feeds, dates)
+        found = side_by_side(self.store.spark, lambda feed: self.logs.faults([feed], dates), feeds)
+        faults = sorted(dict.fromkeys(chain(*found)), key=lambda fault: fault.event_date)
         skipped = faults if self.options.skip_faulty_days else []
         kept = set(dates).difference(fault.event_date for fault in skipped)
         run = self.store.runs.next_run(mode, [feed.name for feed in feeds], kept)

@@ -33,7 +33,7 @@ class RawLogs(Protocol):
     """What a load needs from its input."""
 
     def faults(self, feeds: Sequence[Feed], dates: Sequence[date]) -> list[DayFault]:
-        """Find the dates that can't be loaded; at most one fault per date and feed."""
+        """Find the dates that can't be loaded; at most one fault per date and feed, or no feed."""
 
     def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         """Return the typed rows of these dates, reading no others."""

@@ -120,7 +120,8 @@ def test_query_sketches_are_merged_in_two_levels_within_their_error(spark):
 def test_the_snapshot_and_the_reconciliation_deduplicate_each_feed_once(spark, sample_tables):
     tables = SourceTables(spark, sample_tables)
     snapshot = customer_snapshot(tables.subscribers, tables.views, tables.searches)
-    assert plan_of(snapshot).count("row_number(), 1, Partial") == 2
+    assert "watch_events" not in "".join(snapshot.inputFiles())
+    assert plan_of(snapshot).count("row_number(), 1, Partial") == 1
     ledger = daily_reconciliation(spark, sample_tables)
     ledger.collect()
     assert plan_of(ledger).count("row_number(), 1, Partial") == 2
