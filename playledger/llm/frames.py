@@ -68,6 +68,11 @@ def parts_for(total: int | None, part_size: int) -> int:
     return max(1, -(-(total or 0) // part_size))
 
 
+def task_limit(frame: DataFrame) -> int:
+    """Return the most tasks worth starting for a step that computes much on little data."""
+    return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def part_of(key: Column | str, parts: Column | int) -> Column:
     """Deal keys evenly to `parts` numbered parts, in a way that depends on the key alone."""
     return F.pmod(F.xxhash64(key), F.lit(parts))

@@ -7,7 +7,8 @@ windows with the same anchor form a *segment*. Equal windows have equal anchors.
 - A segment whose anchor occurs nowhere else holds no repeat, and its bytes never move.
 - Equal segments, told by a 128-bit digest, repeat as a whole, and one of them stands for all.
 - An anchor with very many different segments is widened into its context, which parts them.
-- The rest is dealt to shards by anchor. Each shard's suffixes are sorted by external induced sorting,
+- The rest goes to the shard of the place where its anchor first occurs. Overlapping segments thus
+  mostly meet again, and are joined. Each shard's suffixes are sorted by external induced sorting,
   and neighbours with a long enough common prefix are the repeats.
 """
 
@@ -45,6 +46,7 @@ from playledger.llm.frames import (
     parts_for,
     placed_spans,
     stored,
+    task_limit,
     texts_of,
 )
 from playledger.llm.induced_sorting import sort_suffixes
@@ -57,6 +59,7 @@ _SEGMENT = "anchor long, digest binary, doc_id long, start int, size int, lead i
 _SPAN = "doc_id long, start long, end long"
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
 _SEPARATOR = 256
+_MAX_SHARD_BYTES = 1 << 30
 _WINDOWS_AT_ONCE = 1 << 15
 _WIDENING = 8
 
@@ -65,7 +68,8 @@ _WIDENING = 8
 class Shards:
     """How the search is divided. None of this changes its result.
 
-    `memory_bytes` bounds each of the arrays and queues that sort a shard, whatever `shard_bytes` is.
+    Shards have `shard_bytes`, or up to a gigabyte where that would make too many tasks. Whatever
+    their size, `memory_bytes` bounds each of the arrays and queues that sort one.
     """
 
     anchor_bytes: int = 96
@@ -89,15 +93,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, shards: Shards = S
         raise ValueError("an anchor takes between one byte and a whole string")
     docs = one_row_per_id(docs)
     copied, contested = _sift(texts_of(docs), length, shards)
+    search = partial(_repeats_in_shard, length, Budget(shards.memory_bytes))
+    found = _in_shards(contested, shards.shard_bytes).mapInArrow(search, _SPAN)
+    return cut_spans(docs, stored(found).unionByName(stored(copied)), _cut, _RESULT)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats_in_shard(batches, length, Budget(shards.memory_bytes))
 
-    count = parts_for(contested.agg(F.sum("size")).first()[0], shards.shard_bytes)
-    dealt = contested.select(part_of("anchor", count).alias("shard"), "doc_id", "start", "data")
-    # Sorting costs far more than its input's size suggests, so shards must not be coalesced.
-    found = dealt.repartition(2 * count, "shard").groupBy("shard").applyInArrow(search, _SPAN)
-    return cut_spans(docs, stored(union_all([found, copied])), _cut, _RESULT)
+def _in_shards(segments: DataFrame, shard_bytes: int) -> DataFrame:
+    """Make a partition per shard. Anchors with many segments stay together in fewer."""
+    total = segments.agg(F.sum("size")).first()[0]
+    count = min(parts_for(total, shard_bytes), task_limit(segments))
+    count = max(count, parts_for(total, _MAX_SHARD_BYTES))
+    stretch = shard_bytes / 16 / F.pow(8, F.ceil(F.log(8.0, "variants")))
+    home = F.struct("home.doc_id", F.floor(F.col("home.start") / stretch))
+    dealt = segments.repartitionById(count, part_of(home, count).cast("int"))
+    return dealt.select("doc_id", "start", "data").sortWithinPartitions("doc_id", "start")
 
 
 def _sift(texts: DataFrame, length: int, shards: Shards) -> tuple[DataFrame, DataFrame]:
@@ -126,10 +135,11 @@ def _compare_by_anchor(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     kinds = stored(
         shared.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
     )
-    variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    home = F.min(F.struct("first.doc_id", "first.start")).alias("home")
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), home).where("variants > 1")
     return (
         shared.join(kinds.where("n > 1"), ["anchor", "digest"], "left_semi"),
-        lookup(kinds, variants, "anchor", "inner").select("anchor", "variants", "first.*"),
+        lookup(kinds, anchors, "anchor", "inner").select("variants", "home", "first.*"),
     )
 
 
@@ -206,7 +216,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def _repeats_in_shard(
-    batches: Iterator[pa.RecordBatch], length: int, budget: Budget
+    length: int, budget: Budget, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     text, places, doc_ids, origins = _concatenated(batches, budget)
     positions, common = sort_suffixes(text, _SEPARATOR + 1, length, budget)
@@ -217,25 +227,38 @@ def _repeats_in_shard(
 
     for part in budget.parts(len(text)):
         starts = np.flatnonzero(repeats[part]) + part.start
+        # Those that run over a separator are no strings of any document.
         starts = starts[starts + length < places[owners_at(places, starts) + 1]]
         starts, ends = merged_spans(starts, starts + length)
-        segment = owners_at(places, starts)
-        shift = origins[segment] - places[segment]
-        spans = {"doc_id": doc_ids[segment], "start": starts + shift, "end": ends + shift}
+        stretch = owners_at(places, starts)
+        shift = origins[stretch] - places[stretch]
+        spans = {"doc_id": doc_ids[stretch], "start": starts + shift, "end": ends + shift}
         yield pa.record_batch(spans)
 
 
 def _concatenated(batches: Iterator[pa.RecordBatch], budget: Budget) -> list[np.ndarray]:
-    """Return a shard's text, with a separator after each segment, and where each lies and is from."""
+    """Join sorted segments where they overlap, and put a separator before each resulting stretch.
+
+    Returns that text, and for each stretch its place there, its document and its place in that.
+    """
     text = Tape(budget, np.int16)
     places, doc_ids, origins = (Tape(budget, np.int64) for _ in range(3))
+    last_id, last_end = 0, -1
     for batch in batches:
         data, bounds = byte_view(batch["data"])
-        places.append(text.size + bounds[:-1] + np.arange(len(batch)))
-        doc_ids.append(batch["doc_id"].to_numpy())
-        origins.append(batch["start"].to_numpy())
-        text.append(np.insert(data.astype(np.int16), bounds[1:], _SEPARATOR))
-    places.append(np.array([text.size]))
+        ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
+        ends = starts + np.diff(bounds)
+        overlaps = np.append(last_end, ends[:-1]) - starts
+        opens = (ids != np.append(last_id, ids[:-1])) | (overlaps < 0)
+        fresh = np.diff(bounds) - np.where(opens, 0, overlaps)
+        joined = data[covered(bounds[1:] - fresh, bounds[1:], len(data))].astype(np.int16)
+        cuts = offsets_of(fresh)[:-1][opens]
+        places.append(text.size + cuts + np.arange(len(cuts)) + 1)
+        doc_ids.append(ids[opens])
+        origins.append(starts[opens])
+        text.append(np.insert(joined, cuts, _SEPARATOR))
+        last_id, last_end = ids[-1], ends[-1]
+    places.append(np.array([text.size + 1]))
     return [tape.finish() for tape in (text, places, doc_ids, origins)]
 
 
