@@ -6,11 +6,13 @@ may have any degree. Both loops store their state as they go, and run until they
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.frames import lookup, union_all
-from playledger.session import materialize
+from playledger.session import materialize, supersede
 
 _STEPS_PER_CHECK = 6
 
@@ -25,7 +27,7 @@ def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(ordered.where("high <> low").distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     labelled = lookup(nodes, edges.toDF(key, "component"), key)
     return labelled.withColumn("component", F.coalesce("component", key))
 
@@ -77,9 +79,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         ]
     )
     while True:
-        for _ in range(_STEPS_PER_CHECK):
-            state = _step(state, moves)
-        state = materialize(state)
+        state = supersede(state, reduce(_step, [moves] * _STEPS_PER_CHECK, state))
         hub, change = state.agg(
             F.sum(F.when(F.isnull("node"), F.col("before"))),
             F.max(F.when(F.isnotnull("node"), F.abs(F.col("mass") - F.col("before")))),

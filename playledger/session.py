@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ SETTINGS = {
 }
 
 _interim_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("interim_tables")
+_interim_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,7 +90,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "interim")
     _interim_tables.get([]).append((spark, path))
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _interim_paths[stored] = path
+    return stored
+
+
+def supersede(state: DataFrame, next_state: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and remove the last one if `materialize` made it."""
+    stored, spark = materialize(next_state), state.sparkSession
+    if path := _interim_paths.pop(state, None):
+        file_system(spark, path).delete(hadoop_path(spark, path), True)
+    return stored
 
 
 @contextmanager

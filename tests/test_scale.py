@@ -26,6 +26,7 @@ from playledger.session import (
     materialize,
     shared_folder,
     side_by_side,
+    supersede,
 )
 from playledger.sources.csv_files import RawFolder
 from playledger.sources.csv_logs import typed_rows
@@ -199,6 +200,16 @@ def test_a_scope_removes_its_own_interim_tables_and_no_others(spark):
     assert [file.exists() for file in files] == [True, False]
 
 
+def test_a_loop_removes_the_states_that_it_has_left_behind_but_not_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    state, files = spark.read.parquet(str(tmp_path / "input")), []
+    for _ in range(2):
+        files.append(Path(urlparse(state.inputFiles()[0]).path))
+        state = supersede(state, state.selectExpr("id + 1 AS id"))
+    assert fetch(state) == [(2,), (3,), (4,)]
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def on_cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
