@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -123,7 +124,7 @@ def erase_customers(
 
     masters = store.masters()
     kept = side_by_side(store.spark, lambda pair: erase(*pair), zip(store.feeds.values(), found))
-    return publish(store, run, masters, options, dict(zip(store.feeds, kept)))
+    return publish(store, run, masters, replace(options, export=True), dict(zip(store.feeds, kept)))
 
 
 def _stale_dates(store: Store, feed: Feed, titles: DataFrame) -> list[date]:

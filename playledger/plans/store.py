@@ -114,7 +114,7 @@ class Store:
         """Mark the root as a store, and record its settings; `strict` only if that is given.
 
         Raises:
-            ForeignFolder: the store is new, and a mistyped path might cost someone else's tables.
+            ForeignFolder: the store keeps other feeds; or it is new, and its folders are in use.
         """
         stored = self._settings()
         if not stored:
@@ -125,10 +125,12 @@ class Store:
                         f"{path} is not this store's, but holds: {', '.join(taken)}"
                     )
         added = {name: list(feed.added_fields) for name, feed in self.feeds.items()}
+        if stored.get("added_fields", added).keys() != added.keys():
+            raise ForeignFolder(f"{self.root} keeps the feeds: {', '.join(stored['added_fields'])}")
         settings = {
             "created_by": stored.get("created_by", f"playledger {__version__}"),
             "strict": stored.get("strict", False) if strict is None else strict,
-            "added_fields": stored.get("added_fields", {}) | added,
+            "added_fields": added,
             "export_folder": self._chosen_export_folder,
         }
         if settings != stored:
@@ -187,7 +189,7 @@ class Store:
                 if name in release.tables
             }
             folder = Folder(self.spark, path)
-            if listed and listed != folder.read_json(PIECE_LIST):
+            if listed != (folder.read_json(PIECE_LIST) or {}):
                 folder.put_json(PIECE_LIST, listed)
 
     def forget_all_but(self, release: Release) -> None:

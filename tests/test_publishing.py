@@ -102,13 +102,15 @@ def test_a_stop_amid_the_exports_leaves_readers_on_the_old_release(spark, loader
     assert seen_from_outside(loader.store) == before
 
 
-def test_an_export_folder_belongs_to_one_store_for_good(spark, loader, tmp_path):
+def test_a_store_keeps_its_feeds_and_its_own_export_folder(spark, loader, tmp_path):
     loader.store.claim()
     (tmp_path / "dashboards/content_kpis").mkdir(parents=True)
     with pytest.raises(ForeignFolder):
         Store(spark, str(tmp_path / "other"), export_folder=loader.store.export_folder).claim()
     with pytest.raises(ForeignFolder):
         Store(spark, loader.store.root, export_folder=str(tmp_path / "elsewhere"))
+    with pytest.raises(ForeignFolder, match="watch, search"):
+        Store(spark, loader.store.root, [WATCH]).claim()
 
 
 def test_an_erased_customer_is_in_no_file_and_stays_out(spark, loader, tmp_path, monkeypatch):
