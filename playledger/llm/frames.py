@@ -20,6 +20,7 @@ Columns = Mapping[str, Any]
 BlockFunction = Callable[[pa.RecordBatch], Columns]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIEVE_WORDS = 1 << 21
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -78,6 +79,24 @@ def part_of(key: Column | str, parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose `doc_id` occurs in `ids`, and the others, shuffling few of the others.
+
+    The ids set bits in a sieve of fixed size, which is broadcast. A row whose bit is clear is settled
+    where it lies, and only the rest go through the exact join.
+    """
+    word = part_of(F.col("doc_id").cast("long"), _SIEVE_WORDS)
+    bit = F.expr("shiftleft(1L, pmod(hash(bigint(doc_id)), 64))")
+    name = unused_name(docs, "sieve")
+    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    sieve = F.broadcast(stored(bits).select(F.struct("word", "bits").alias(name)))
+    caught = (F.col(name)["word"] == word) & (F.col(name)["bits"].bitwiseAND(bit) != 0)
+    suspects, exact = docs.join(sieve, caught, "left_semi"), ids.select(F.col("doc_id").alias(name))
+    listed = F.col("doc_id") == F.col(name)
+    others = docs.join(sieve, caught, "left_anti").union(suspects.join(exact, listed, "left_anti"))
+    return suspects.join(exact, listed, "left_semi"), others
+
+
 def map_blocks(
     rows: DataFrame, function: BlockFunction, schema: str, sized_by: str = "text"
 ) -> DataFrame:

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import offsets_of, owners, run_offsets
-from playledger.llm.frames import Columns, map_blocks, one_row_per_id, part_of, stored, texts_of
+from playledger.llm.frames import (
+    Columns,
+    map_blocks,
+    one_row_per_id,
+    part_of,
+    split_by_ids,
+    stored,
+    texts_of,
+)
 from playledger.llm.minhash import band_keys, draw_permutations, shingle_sets, signatures
 from playledger.llm.texts import byte_view, lists
 from playledger.operators.frames import lookup
@@ -65,7 +73,8 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Return the rows that `near_copy_groups` keeps, with all their columns unchanged."""
     docs = one_row_per_id(docs)
     copies = stored(_groups(texts_of(docs), similarity).where("NOT kept").select("doc_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    _, originals = split_by_ids(docs, copies)
+    return originals
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,7 +133,7 @@ def _sets_of(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Da
         sets = shingle_sets(block["text"], similarity.shingle_words)
         return {"doc_id": block["doc_id"], "shingles": [found.tobytes() for found in sets]}
 
-    candidates = texts.join(members.select("doc_id"), "doc_id", "left_semi")
+    candidates, _ = split_by_ids(texts, members)
     return stored(map_blocks(candidates, shingle, "doc_id long, shingles binary"))
 
 
