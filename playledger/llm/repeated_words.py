@@ -47,6 +47,7 @@ from playledger.llm.frames import (
     parts_for,
     placed_spans,
     stored,
+    task_limit,
     texts_of,
 )
 from playledger.llm.texts import Words, binaries, byte_view, lists, null_like, numbered
@@ -55,10 +56,9 @@ from playledger.llm.texts import Words, binaries, byte_view, lists, null_like, n
 _MAX_HOT_MINIMISERS = 4096
 _MIN_HOT_WORDS = 1000
 
-# A parcel's rows. Those without `words` are spans that are already known to go.
-_PARCEL = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int32(), "size": pa.int32(), "words": pa.string()}
-)
+# A parcel is compressed text: doc_id, first word, number of words and the words themselves for each
+# super-k-mer, every field ended by a tab. A record without words is a span already known to go.
+_FIELDS = 4
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,7 @@ def plan_routing(texts: DataFrame, routing: Routing, bucket_words: int) -> Routi
     total = loads.agg(F.sum("words")).first()[0] or 0
     heavy = F.col("words") >= max(total / _MAX_HOT_MINIMISERS, _MIN_HOT_WORDS)
     hot = loads.where(heavy & F.isnotnull("minimiser")).collect()
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(parts_for(total, bucket_words), min(4 * tasks, parts_for(total, 10_000)))
+    buckets = max(parts_for(total, bucket_words), min(task_limit(texts), parts_for(total, 10_000)))
     return replace(routing, hot=tuple(row.minimiser for row in hot), buckets=buckets)
 
 
@@ -148,31 +147,39 @@ def _pack(routing: Routing, block: pa.RecordBatch) -> Columns:
     np.minimum.at(first_holder, which, holder)
     sent = holder == first_holder[which]
     lost_starts, lost_ends = merged_spans(starts[~sent], (starts + sizes)[~sent])
+    lost_sizes = lost_ends - lost_starts
 
     starts = np.append(starts[sent], lost_starts)
     text = owners_at(words.offsets, starts)
-    rows = {
-        "doc_id": doc_ids[text],
-        "start": starts - words.offsets[text],
-        "size": np.append(sizes[sent], lost_ends - lost_starts),
-        "words": pa.concat_arrays([packed.filter(sent), pa.nulls(len(lost_starts), pa.string())]),
-    }
+    numbers = doc_ids[text], starts - words.offsets[text], np.append(sizes[sent], lost_sizes)
+    spelled = pa.concat_arrays([packed.filter(sent), pa.repeat("", len(lost_starts))])
+    fields = [*(pa.array(field).cast(pa.string()) for field in numbers), spelled]
     buckets = (mix(np.append(keys[sent], lost_starts)) % routing.buckets).astype(np.int64)
+    return _parcelled(pc.binary_join_element_wise(*fields, "", "\t"), buckets)
+
+
+def _parcelled(records: pa.StringArray, buckets: np.ndarray) -> Columns:
     order = np.argsort(buckets, kind="stable")
-    by_bucket, runs = pa.record_batch(rows, schema=_PARCEL).take(order), run_offsets(buckets[order])
+    (data, bounds), runs = byte_view(records.take(order)), run_offsets(buckets[order])
     compress = zstandard.ZstdCompressor(level=1).compress
     return {
         "bucket": buckets[order[runs[:-1]]],
-        "parcel": [compress(by_bucket[start:end].serialize()) for start, end in pairwise(runs)],
+        "parcel": [compress(data[start:end]) for start, end in pairwise(bounds[runs].tolist())],
     }
 
 
+def _unpacked(bucket: pa.Table) -> list[pa.Array]:
+    """Return the fields of all records in a bucket's parcels."""
+    text = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["parcel"].to_pylist()))
+    fields = pc.split_pattern(pa.array([text[:-1]]), "\t").flatten()
+    return [fields[place::_FIELDS] for place in range(_FIELDS)]
+
+
 def _repeats(bucket: pa.Table, window: int) -> pa.Table:
     """Return the spans of words that this bucket's windows remove."""
-    unpacked = [zstandard.decompress(parcel.as_py()) for parcel in bucket["parcel"]]
-    rows = pa.concat_batches([pa.ipc.read_record_batch(raw, _PARCEL) for raw in unpacked])
-    doc_ids, origins, sizes = (rows[name].to_numpy() for name in ("doc_id", "start", "size"))
-    words = Words.of(rows["words"])
+    *numbers, spelled = _unpacked(bucket)
+    doc_ids, origins, sizes = (field.cast(pa.int64()).to_numpy() for field in numbers)
+    words = Words.of(spelled)
     row_of_word, starts = owners(words.offsets), window_starts(words.offsets, window)
 
     order, runs = equal_windows(numbered(words.values)[0], starts, window)
