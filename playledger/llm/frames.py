@@ -7,19 +7,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playledger.llm.arrays import owners
-from playledger.llm.texts import blocks, flattened
+from playledger.llm.texts import BLOCK_SIZE, blocks, flattened
 from playledger.session import materialize
 
 Columns = Mapping[str, Any]
 BlockFunction = Callable[[pa.RecordBatch], Columns]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SIEVE_WORDS = 1 << 21
 
 
@@ -97,10 +98,19 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return suspects.join(exact, listed, "left_semi"), others
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about a block at a time, from now on.
+
+    By default a batch is ten thousand texts, of which both processes hold copies outside the heap.
+    """
+    spark.conf.set(_BATCH_BYTES, BLOCK_SIZE)
+
+
 def map_blocks(
     rows: DataFrame, function: BlockFunction, schema: str, sized_by: str = "text"
 ) -> DataFrame:
     """Turn each block of `rows` into any number of new rows."""
+    limit_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +122,7 @@ def map_blocks(
 
 def per_row(function: BlockFunction, schema: str, **inputs: Column) -> Column:
     """A struct column that `function` computes from blocks of `inputs`, sized by the first one."""
+    limit_batches(SparkSession.active())
     layout, sized_by = to_arrow_schema(StructType.fromDDL(schema)), next(iter(inputs))
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -27,6 +27,8 @@ def blocks(
         lengths = length_of(values).fill_null(0).to_numpy()
         for start, end in pairwise(run_offsets(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from playledger.llm.arrays import offsets_of, owners
-from playledger.llm.frames import one_row_per_id, texts_of
+from playledger.llm.frames import limit_batches, one_row_per_id, texts_of
 from playledger.llm.texts import Words, binaries, blocks, byte_view, is_any_of, numbered
 
 _REMEMBERED_WORDS = 400_000
@@ -29,6 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     A null or empty text is just the end id, and a text of any length is encoded whole. Rows without
     an id are left out, and of rows that share one the greatest text counts. No other column is read.
     """
+    limit_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
