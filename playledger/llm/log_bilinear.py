@@ -2,8 +2,8 @@
 
 The vectors of the preceding symbols are mapped linearly to a prediction, and a symbol scores by its
 inner product with that. A softmax over all symbols would be too slow to score a corpus, so it is
-factored: first the symbol's class, then the symbol within the class. Training contrasts both with
-draws from the unigram distribution and needs no softmax. Scoring normalizes both exactly.
+factored into three choices: a family, a class in it, and a symbol in that (Mnih and Hinton). Training
+contrasts each with a draw from the unigram distribution. Scoring normalizes each exactly.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 
-from playledger.llm.arrays import offsets_of, owners, run_offsets
+from playledger.llm.arrays import offsets_of, owners, owners_at, run_offsets
 
 END = 0
 
 _NOISE_SLOTS = 1 << 19
 _TRAINING_BATCH = 1024
-_SCORING_BATCH = 2048
+_SCORING_BATCH = 1024
 _LEARNING_RATE = 0.6
 _MATRIX_LEARNING_RATE = 0.3
 _WARM_UP_VISITS = 30
@@ -34,29 +34,35 @@ def contexts(ids: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
 class LogBilinear:
     """The model over symbols with the given counts. All its weights are views of `parameters`.
 
-    The output table has a row per symbol and then one per class. Its last column is a bias, on top
+    The output table has a row per family, class and symbol. Its last column is a bias, on top
     of the noise distribution's own log-probability, so that an untrained model is a unigram model.
     """
 
     def __init__(
         self, counts: np.ndarray, context: int, dimensions: int, parameters: bytes | None = None
     ) -> None:
-        self.context, self._symbols = context, len(counts)
-        # Classes of equal mass in the square root of the counts keep frequent symbols' classes small.
-        roots = np.sqrt(counts + 1)
-        bins = (np.cumsum(roots) - roots) * np.ceil(np.sqrt(len(counts)) / 2) // roots.sum()
-        self._members = run_offsets(bins)
-        self._class_of = owners(self._members)
-
-        slots = np.ceil((counts + 1) / (counts + 1).sum() * _NOISE_SLOTS).astype(np.int64)
-        self._noise = owners(offsets_of(slots)).astype(np.uint16)
-        self._class_slots = offsets_of(slots)[self._members]
-        in_class = np.diff(self._class_slots)
-        noise = np.append(slots / in_class[self._class_of], in_class / slots.sum())
-        self._log_noise = np.log(noise).astype(np.float32)
-        self._shares = np.append(slots, in_class) / slots.sum()
-
-        rows = [len(counts), context * dimensions, len(noise)]
+        self.context = context
+        slots = offsets_of(np.ceil((counts + 1) / (counts + 1).sum() * _NOISE_SLOTS).astype(int))
+        self._noise = owners(slots).astype(np.uint16)
+
+        # Each level cuts the symbols into ranges. A symbol's path names its output row on each level.
+        classes = _bins(np.diff(slots), 2 / 3)
+        families = classes[_bins(np.diff(slots[classes]), 1 / 2)]
+        levels = [np.array([0, len(counts)]), families, classes, np.arange(len(counts) + 1)]
+        paths, siblings, parents, masses = [], [], [], np.empty(0)
+        for above, level in pairwise(levels):
+            around = np.array([above[:-1], above[1:]])[:, owners_at(above, level[:-1])]
+            paths.append(len(masses) + owners(level))
+            siblings.append(len(masses) + np.searchsorted(level, around))
+            parents.append(slots[around])
+            masses = np.append(masses, np.diff(slots[level]))
+        self._paths, self._siblings = np.array(paths), np.hstack(siblings)
+        self._parent_starts, parent_ends = np.hstack(parents)
+        self._parent_masses = parent_ends - self._parent_starts
+        self._log_noise = np.log(masses / self._parent_masses).astype(np.float32)
+        self._shares = masses / slots[-1]
+
+        rows = [len(counts), context * dimensions, len(masses)]
         if parameters is None:
             start = np.random.default_rng(0).normal(0, 0.1, (sum(rows), dimensions))
             start[rows[0] : -rows[2]] = np.tile(np.eye(dimensions), (context, 1)) / np.sqrt(context)
@@ -68,30 +74,34 @@ class LogBilinear:
     def train(self, ids: np.ndarray, offsets: np.ndarray, seen: int, seed: int) -> None:
         """Make one pass over texts, in random order, after `seen` symbols of earlier training."""
         random = np.random.default_rng(seed)
-        before, order = contexts(ids, offsets, self.context), random.permutation(len(ids))
+        order = random.permutation(len(ids))
+        before, ids = contexts(ids, offsets, self.context).take(order, axis=0), ids[order]
         for number, start in enumerate(range(0, len(ids), _TRAINING_BATCH)):
             if number % 32 == 0:
                 # As in Adagrad, a row's steps shrink with the root of how often it has been visited.
                 visits = self._shares * (seen + start + 32 * _TRAINING_BATCH) + _WARM_UP_VISITS
                 rates = (_LEARNING_RATE / np.sqrt(visits)).astype(np.float32)
-            batch = order[start : start + _TRAINING_BATCH]
+            batch = slice(start, start + _TRAINING_BATCH)
             self._step(before[batch].astype(np.intp), ids[batch], rates, random)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return the natural log-probability of each symbol after those before it in its text."""
-        before, classes = contexts(ids, offsets, self.context), self._class_of[ids]
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        classes = self._paths[-2].astype(np.uint16)[ids]
+        order = np.argsort(classes, kind="stable")
+        before, ids = contexts(ids, offsets, self.context).take(order, axis=0), ids[order]
         outputs = self._outputs.copy()
         outputs[:, -1] += self._log_noise
         result = np.empty(len(ids))
+        # Symbols of one class face the same choices, which makes each level one matrix product.
         for first, end in pairwise(run_offsets(classes[order]).tolist()):
-            group = classes[order[first]]
-            low, high = self._members[group : group + 2]
+            choices = self._siblings[:, self._paths[:, ids[first]]].T
             for start in range(first, end, _SCORING_BATCH):
-                batch = order[start : min(start + _SCORING_BATCH, end)]
+                batch = slice(start, min(start + _SCORING_BATCH, end))
                 predicted = self._predict(before[batch])[1].T
-                result[batch] = _log_softmax(outputs[self._symbols :] @ predicted, group)
-                result[batch] += _log_softmax(outputs[low:high] @ predicted, ids[batch] - low)
+                result[order[batch]] = sum(
+                    _log_softmax(outputs[low:high] @ predicted, path.take(ids[batch]) - low)
+                    for path, (low, high) in zip(self._paths, choices)
+                )
         return result
 
     def _predict(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +113,16 @@ class LogBilinear:
     def _step(
         self, before: np.ndarray, ids: np.ndarray, rates: np.ndarray, random: np.random.Generator
     ) -> None:
-        """Tell the true symbol and class from one of noise each, and move up the gradient."""
-        classes = self._class_of[ids]
-        low, high = self._class_slots[classes], self._class_slots[classes + 1]
-        rival = self._noise[low + (random.random(len(ids)) * (high - low)).astype(np.intp)]
-        rival_class = self._class_of[self._noise[random.integers(len(self._noise), size=len(ids))]]
-        rows = np.array([ids, classes + self._symbols, rival, rival_class + self._symbols])
+        """Tell each true choice from a sibling drawn as noise, and move up the gradient."""
+        true = self._paths.take(ids, axis=1)
+        drawn = (random.random(true.shape) * self._parent_masses[true]).astype(np.intp)
+        rivals = self._noise[self._parent_starts[true] + drawn]
+        rows = np.vstack([true, *(path.take(rival) for path, rival in zip(self._paths, rivals))])
 
         vectors, predicted = self._predict(before)
         outputs = self._outputs.take(rows, axis=0)
         errors = -0.5 - 0.5 * np.tanh(0.5 * np.einsum("kbd,bd->kb", outputs, predicted))
-        errors[:2] += 1
+        errors[: len(true)] += 1
         pull = np.einsum("kb,kbd->bd", errors, outputs)
         pull[:, -1] = 0
         on_inputs = (pull @ self._matrix.T).reshape(*before.shape, -1)
@@ -122,6 +131,12 @@ class LogBilinear:
         self._matrix += _MATRIX_LEARNING_RATE / _TRAINING_BATCH * (vectors.T @ pull)
 
 
+def _bins(masses: np.ndarray, power: float) -> np.ndarray:
+    """Cut items into ranges that are even in a power of their mass: the likelier, the shorter."""
+    sizes = masses**power
+    return run_offsets((np.cumsum(sizes) - sizes) * len(masses) ** power // sizes.sum())
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
     """Add to rows that may repeat. Flat indices to pairs of floats are numpy's fastest way."""
     pairs = table.shape[1] // 2
