@@ -12,6 +12,7 @@ averaged. Shards and their order follow from the data alone, not from its partit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import group_counts, group_sums, mix, offsets_of
-from playledger.llm.frames import Columns, map_blocks, one_row_per_id, part_of, parts_for, stored
+from playledger.llm.frames import (
+    Columns,
+    map_blocks,
+    one_row_per_id,
+    part_of,
+    parts_for,
+    stored,
+    task_limit,
+)
 from playledger.llm.log_bilinear import LogBilinear
 from playledger.llm.texts import Words, binaries, byte_view, lists, numbered
 from playledger.operators.frames import lookup
@@ -200,17 +209,19 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary) -> bytes:
     while first < shards:
         width = min(width, shards - first)
         wave = dealt.where(F.col("shard").between(first, first + width - 1))
-        parameters = _train_wave(wave, width, partial(_train_shard, vocabulary, parameters, seen)) or parameters
+        train = partial(_train_shard, vocabulary, parameters, seen)
+        parameters = _train_wave(wave, width, train) or parameters
         first, width = first + width, width * _WAVE_GROWTH
         seen += vocabulary.tokens // shards
     return parameters
 
 
-def _train_wave(wave: DataFrame, width: int, train: partial) -> bytes | None:
+def _train_wave(wave: DataFrame, width: int, train: Callable[[pa.Table], pa.Table]) -> bytes | None:
     """Train each shard in a task, and average the results in a tree with a bounded fan-in."""
     # Training costs far more than its input's size suggests, so shards must not be coalesced.
-    tasks = wave.withColumn("task", (F.col("shard") % width).cast("int")).repartitionById(width, "task")
-    weights = tasks.groupBy("task").applyInArrow(lambda shard: train(shard), _WEIGHTS)
+    tasks = min(width, task_limit(wave))
+    dealt = wave.withColumn("task", F.expr(f"int(shard % {tasks})")).repartitionById(tasks, "task")
+    weights = dealt.groupBy("task", "shard").applyInArrow(lambda shard: train(shard), _WEIGHTS)
     while width > 1:
         width = parts_for(width, _MERGED_AT_ONCE)
         groups = weights.withColumn("group", F.col("shard") % width).groupBy("group")
