@@ -5,8 +5,8 @@ rising suffix after a falling one. Given the valleys in order, one ascending swe
 of all falling suffixes, and one descending sweep that of the rising ones. The valleys themselves are
 ordered by naming the stretches between them and sorting the string of names in the same way.
 
-A sweep is driven by a disk-backed priority queue. Its tuples carry a suffix's first symbol, the rank
-of the suffix after it, its position, and its common prefix with the tuple before it (Bingmann,
+A sweep is driven by a disk-backed priority queue. Its tuples carry a suffix's first symbol and how
+often that repeats, the rank of the suffix after those, its position, and its common prefix with the tuple before it (Bingmann,
 Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory"). Every array beyond the
 budget is a mapped file, so memory use doesn't depend on the length of the text.
 """
@@ -18,9 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from playledger.llm.arrays import ranges
 from playledger.llm.spill import NO_KEY, Budget, PriorityQueue, Tape
 
-# A key is symbol, seed flag and rank. A value is position and common prefix.
+# A key is bucket, seed flag and rank. A value is position and common prefix.
 _SEED = 1 << 31
 _LOW = _SEED - 1
 
@@ -32,23 +33,45 @@ class Suffixes(NamedTuple):
     common: np.ndarray
 
 
+class _Buckets(NamedTuple):
+    """A text whose symbols have a bucket for each number of repeats, from `firsts[symbol]` on."""
+
+    text: np.ndarray
+    repeats: np.ndarray
+    firsts: np.ndarray
+
+
 def sort_suffixes(text: np.ndarray, alphabet: int, cap: int, budget: Budget) -> Suffixes:
     """Sort all suffixes of a text of symbols below `alphabet`. Common prefixes count up to `cap`."""
     if len(text) >= _LOW:
         raise ValueError("the text is too long for 31-bit positions")
     if not len(text):
         return Suffixes(np.empty(0, np.int32), np.empty(0, np.int32))
-    bounds = _valleys_and_end(text, budget)
+    bounds, buckets = _valleys_and_end(text, budget), _buckets(text, alphabet, budget)
     valleys = Suffixes(bounds[:-1], budget.zeros(len(bounds) - 1, np.int32))
     if len(valleys.positions) > 1:
-        by_stretch = _induce(text, alphabet, valleys, 0, budget).positions
+        by_stretch = _induce(buckets, valleys, 0, budget).positions
         order, names, distinct = _name_stretches(text, bounds, by_stretch, budget)
         if distinct < len(names):
             reduced = sort_suffixes(names, distinct, cap, budget)
         else:
             reduced = Suffixes(order, valleys.common)
         valleys = _expanded(text, bounds, reduced, cap, budget)
-    return _induce(text, alphabet, valleys, cap, budget)
+    return _induce(buckets, valleys, cap, budget)
+
+
+def _buckets(text: np.ndarray, alphabet: int, budget: Budget) -> _Buckets:
+    """Count how often each symbol has repeated up to each place, and at most."""
+    repeats, firsts = budget.zeros(len(text), np.int32), budget.zeros(alphabet + 1, np.int32)
+    run_start = 0
+    for part in budget.parts(len(text)):
+        places = np.arange(part.start, part.stop)
+        starts = np.maximum.accumulate(np.where(text[part] != text[places - 1], places, run_start))
+        repeats[part], run_start = places - starts + 1, starts[-1]
+        np.maximum.at(firsts[1:], text[part], repeats[part])
+    for part in budget.parts(alphabet):
+        firsts[1:][part] = firsts[part.start] + np.cumsum(firsts[1:][part])
+    return _Buckets(text, repeats, firsts)
 
 
 def _valleys_and_end(text: np.ndarray, budget: Budget) -> np.ndarray:
@@ -122,12 +145,12 @@ def _common_prefix(
     return common
 
 
-def _induce(text: np.ndarray, alphabet: int, valleys: Suffixes, cap: int, budget: Budget) -> Suffixes:
+def _induce(buckets: _Buckets, valleys: Suffixes, cap: int, budget: Budget) -> Suffixes:
     """Sweep up from the valleys, then down from the falling suffixes that this sorted."""
     suffixes = valleys
     for descending in (False, True):
         positions, common = Tape(budget, np.int32), Tape(budget, np.int32)
-        for popped, is_seed in _Sweep(text, alphabet, descending, cap, budget).run(suffixes):
+        for popped, is_seed in _Sweep(buckets, descending, cap, budget).run(suffixes):
             wanted = slice(None) if descending else ~is_seed
             positions.append(popped.positions[wanted])
             common.append(popped.common[wanted])
@@ -137,95 +160,101 @@ def _induce(text: np.ndarray, alphabet: int, valleys: Suffixes, cap: int, budget
 
 
 class _Sweep:
-    """Pops suffixes in order, and pushes for each the suffix one place earlier if that is to come.
+    """Pops suffixes in order, and pushes for each the run of symbols before it if that is to come.
 
-    A descending sweep is an ascending one over mirrored symbols. Among the suffixes with the same
-    first symbol, the induced ones come before the seeds.
+    A descending sweep is an ascending one over mirrored buckets. Among the suffixes with the same
+    first symbol, shorter runs come first and the seeds last.
     """
 
-    def __init__(
-        self, text: np.ndarray, alphabet: int, descending: bool, cap: int, budget: Budget
-    ) -> None:
-        self._text, self._alphabet, self._descending = text, alphabet, descending
-        self._cap, self._budget = cap, budget
+    def __init__(self, buckets: _Buckets, descending: bool, cap: int, budget: Budget) -> None:
+        self._text, self._repeats, self._firsts = buckets
+        self._descending, self._cap, self._budget = descending, cap, budget
         self._queue = PriorityQueue(budget)
-        self._prefixes = _InducedPrefixes(alphabet, budget)
-        self._last_key, self._last_position = NO_KEY, 0
-        # Rank 1 belongs to the empty suffix, which comes first and induces the last symbol.
-        self._next_rank = 2
-        if not descending:
-            self._queue.push(np.array([[int(text[-1]) << 32 | 1], [len(text) - 1 << 32]]))
-            self._prefixes.last_inducer[text[-1]] = 1
+        self._prefixes = _InducedPrefixes(int(self._firsts[-1]), budget)
+        self._next_rank, self._last_position, self._after_seed = 1, 0, True
 
     def run(self, seeds: Suffixes) -> Iterator[tuple[Suffixes, np.ndarray]]:
         """Yield batches of the seeds and all that they induce, with a mark on the seeds."""
         for part in self._budget.parts(len(seeds.positions)):
             positions = seeds.positions[part].astype(np.int64)
-            keys = self._symbols(positions) << 32 | _SEED | np.arange(part.start, part.stop)
+            keys = self._bucket(positions, last=True) << 32 | _SEED | np.r_[part]
             tuples = np.array([keys, positions << 32 | seeds.common[part]])
             self._queue.push(tuples.take(keys.argsort(kind="stable"), axis=1))
+        if not self._descending:
+            # The empty suffix comes before every bucket, and induces the end of the text.
+            self._pop(np.array([-1 << 32]), np.array([len(self._text) << 32]))
         popped = 0
         while (tuples := self._queue.peek(3 * popped + 512)).size:
             batch, is_seed = self._pop(*tuples)
             popped = len(is_seed)
             yield batch, is_seed
 
-    def _symbols(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self._text[positions].astype(np.int64)
-        return self._alphabet - 1 - symbols if self._descending else symbols
+    def _bucket(self, positions: np.ndarray, last: bool = False) -> np.ndarray:
+        """Return the first or the `last` bucket that this sweep has for these places' symbols."""
+        firsts = self._firsts[1:] if last != self._descending else self._firsts
+        edges = firsts.take(self._text[positions]).astype(np.int64)
+        return (self._firsts[-1] - edges if self._descending else edges) - last
 
     def _pop(self, keys: np.ndarray, values: np.ndarray) -> tuple[Suffixes, np.ndarray]:
         """Pop as many tuples as come before everything that they induce, and push the latter."""
         positions = values >> 32
         ranks = np.arange(self._next_rank, self._next_rank + len(keys))
-        induced = self._symbols(positions - 1) << 32 | ranks
-        induced = np.where((induced > keys) & (positions > 0), induced, NO_KEY)
+        before = self._bucket(positions - 1)
+        induced = np.where((before > keys >> 32) & (positions > 0), before << 32 | ranks, NO_KEY)
         count = np.count_nonzero(keys < np.minimum.accumulate(induced))
         self._queue.drop(count)
-        keys, induced = keys[:count], induced[:count]
         batch = Suffixes(positions[:count], values[:count] & _LOW)
-
-        induced = np.sort(induced.compress(induced != NO_KEY))
-        values = batch.positions[(induced & _LOW) - self._next_rank] - 1 << 32
+        is_seed = keys[:count] & _SEED > 0
         if self._cap:
-            self._join_seeds(keys, batch)
-            common = self._prefixes.advance(ranks[:count], batch.common, induced)
-            values |= np.minimum(common, self._cap)
-        self._queue.push(np.array([induced, values]))
+            self._join_seeds(batch, is_seed)
+        self._push_runs(batch, ranks[:count], induced[:count])
         self._next_rank += count
-        return batch, keys & _SEED > 0
+        return batch, is_seed
+
+    def _push_runs(self, batch: Suffixes, ranks: np.ndarray, induced: np.ndarray) -> None:
+        """Push whole runs at once; one symbol at a time would take a batch for every repeat."""
+        inducing = np.flatnonzero(induced != NO_KEY)
+        keys, further = induced[inducing], self._repeats[batch.positions[inducing] - 1] - 1
+        if len(long := np.flatnonzero(further)):
+            depths = ranges(np.ones_like(long), further[long])
+            keys = np.append(keys, np.repeat(keys[long], further[long]) + (depths << 32))
+        keys.sort()
+        inducers = (keys & _LOW) - ranks[0]
+        depths = keys - induced[inducers] >> 32
+        values = batch.positions[inducers] - depths - 1 << 32
+        if self._cap:
+            common = depths + self._prefixes.advance(ranks, batch.common, keys)
+            values |= np.minimum(common, self._cap)
+        self._queue.push(np.array([keys, values]))
 
-    def _join_seeds(self, keys: np.ndarray, batch: Suffixes) -> None:
-        """Compare directly where a symbol's first seed follows its last induced suffix."""
-        kinds = np.concatenate([[self._last_key], keys]) >> 31
-        seams = np.flatnonzero(kinds[1:] ^ kinds[:-1] == 1)
-        if len(seams):
-            before = np.where(seams > 0, batch.positions[seams - 1], self._last_position)
-            after = batch.positions[seams]
-            batch.common[seams] = _common_prefix(self._text, before, after, self._cap)
-        self._last_key, self._last_position = keys[-1], batch.positions[-1]
+    def _join_seeds(self, batch: Suffixes, is_seed: np.ndarray) -> None:
+        """Compare directly where a seed follows an induced suffix. They share a run at most."""
+        seams = np.flatnonzero(is_seed & ~np.concatenate([[self._after_seed], is_seed[:-1]]))
+        before = np.where(seams > 0, batch.positions[seams - 1], self._last_position)
+        batch.common[seams] = _common_prefix(self._text, before, batch.positions[seams], self._cap)
+        self._after_seed, self._last_position = is_seed[-1], batch.positions[-1]
 
 
 class _InducedPrefixes:
     """Common prefixes of induced suffixes (Fischer, "Inducing the LCP-Array").
 
-    Two neighbours with the same first symbol share it, and what their inducers share: the least
+    Two neighbours in a bucket share their first run, and what their inducers share: the least
     common prefix popped between those. Of earlier batches only the values that are smaller than all
     later ones can be such a minimum, and there are at most as many as the cap allows.
     """
 
-    def __init__(self, alphabet: int, budget: Budget) -> None:
-        self.last_inducer = budget.zeros(alphabet, np.int32)
+    def __init__(self, buckets: int, budget: Budget) -> None:
+        self._last_inducer = budget.zeros(buckets, np.int32)
         self._ranks, self._minima = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def advance(self, ranks: np.ndarray, common: np.ndarray, induced: np.ndarray) -> np.ndarray:
-        """Take in a popped batch, and return the common prefixes for its sorted `induced` keys."""
+        """Take in a popped batch, and give its sorted `induced` keys' prefixes past the repeats."""
         earlier = len(self._ranks)
         values = np.concatenate([self._minima, common, [_LOW]], dtype=np.int32)
-        symbols, inducers = induced >> 32, induced & _LOW
-        firsts = np.flatnonzero(symbols != np.concatenate([[-1], symbols[:-1]]))
-        previous = self.last_inducer[symbols[firsts]]
-        self.last_inducer[symbols[firsts - 1]] = inducers[firsts - 1]
+        buckets, inducers = induced >> 32, induced & _LOW
+        firsts = np.flatnonzero(buckets != np.concatenate([[-1], buckets[:-1]]))
+        previous = self._last_inducer[buckets[firsts]]
+        self._last_inducer[buckets[firsts - 1]] = inducers[firsts - 1]
 
         spans = np.empty((len(induced), 2), np.int64)
         spans[:, 1] = inducers + (earlier + 1 - ranks[0])
