@@ -34,8 +34,8 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
     """Solve the program by multiplicative weights (Young; Fleischer's round robin).
 
     The demand is covered several times over, and the result scaled down. A length's price is its
-    size times a weight that shrinks exponentially with its coverage. In each pass, every length that
-    lags, longest first, is put with the companions that the knapsack finds most valuable.
+    size times a weight that shrinks exponentially with its coverage. In each pass, every length
+    that lags, longest first, is put with the companions that the knapsack finds most valuable.
     """
     sizes = np.array(sorted(histogram), np.int64)
     demand = np.array([histogram[size] for size in sizes.tolist()], float)
@@ -85,15 +85,17 @@ def best_filling(sizes: np.ndarray, prices: np.ndarray, room: int, slack: float
 
 
 def _rounded(
-    fractions: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int, cut: float
+    fractions: Mapping[Configuration, float],
+    histogram: Mapping[int, int],
+    capacity: int,
+    cut: float,
 ) -> dict[Configuration, int]:
     """Round down, then up from `cut` while pieces last. What is left goes where it fits best."""
     left, bins = dict(histogram), _OpenBins(capacity)
-    downward = [(configuration, int(uses + _TOLERANCE)) for configuration, uses in fractions.items()]
-    remainders = {configuration: fractions[configuration] - uses for configuration, uses in downward}
-    by_remainder = sorted(remainders, key=remainders.get, reverse=True)
-    upward = [(configuration, 1) for configuration in by_remainder if remainders[configuration] >= cut]
-    for configuration, wanted in downward + upward:
+    whole = {option: int(uses + _TOLERANCE) for option, uses in fractions.items()}
+    rest = {option: uses - whole[option] for option, uses in fractions.items()}
+    upward = sorted((option for option in rest if rest[option] >= cut), key=rest.get, reverse=True)
+    for configuration, wanted in [*whole.items(), *dict.fromkeys(upward, 1).items()]:
         count = min(wanted, *(left[length] // copies for length, copies in configuration))
         bins.add(configuration, count)
         for length, copies in configuration:

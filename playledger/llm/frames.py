@@ -83,8 +83,8 @@ def part_of(key: Column | str, parts: Column | int) -> Column:
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the rows whose `doc_id` occurs in `ids`, and the others, shuffling few of the others.
 
-    The ids set bits in a sieve of fixed size, which is broadcast. A row whose bit is clear is settled
-    where it lies, and only the rest go through the exact join.
+    The ids set bits in a sieve of fixed size, which is broadcast. A row whose bit is clear is
+    settled where it lies, and only the rest go through the exact join.
     """
     word = part_of(F.col("doc_id").cast("long"), _SIEVE_WORDS)
     bit = F.expr("shiftleft(1L, pmod(hash(bigint(doc_id)), 64))")

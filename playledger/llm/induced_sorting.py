@@ -2,13 +2,14 @@
 
 A suffix is *falling* if it is greater than the next one, and *rising* otherwise; a *valley* is a
 rising suffix after a falling one. Given the valleys in order, one ascending sweep induces the order
-of all falling suffixes, and one descending sweep that of the rising ones. The valleys themselves are
-ordered by naming the stretches between them and sorting the string of names in the same way.
+of all falling suffixes, and one descending sweep that of the rising ones. The valleys themselves
+are ordered by naming the stretches between them and sorting the string of names in the same way.
 
 A sweep is driven by a disk-backed priority queue. Its tuples carry a suffix's first symbol and how
-often that repeats, the rank of the suffix after those, its position, and its common prefix with the tuple before it (Bingmann,
-Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory"). Every array beyond the
-budget is a mapped file, so memory use doesn't depend on the length of the text.
+often that repeats, the rank of the suffix after those, its position, and its common prefix with the
+tuple before it (Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory").
+Every array beyond the budget is a mapped file, so memory use doesn't depend on the length of the
+text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class _Buckets(NamedTuple):
 
 
 def sort_suffixes(text: np.ndarray, alphabet: int, cap: int, budget: Budget) -> Suffixes:
-    """Sort all suffixes of a text of symbols below `alphabet`. Common prefixes count up to `cap`."""
+    """Sort the suffixes of symbols below `alphabet`. Common prefixes count up to `cap`."""
     if len(text) >= _LOW:
         raise ValueError("the text is too long for 31-bit positions")
     if not len(text):
@@ -248,7 +249,7 @@ class _InducedPrefixes:
         self._ranks, self._minima = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def advance(self, ranks: np.ndarray, common: np.ndarray, induced: np.ndarray) -> np.ndarray:
-        """Take in a popped batch, and give its sorted `induced` keys' prefixes past the repeats."""
+        """Take in a popped batch; give its sorted `induced` keys' prefixes, less their depths."""
         earlier = len(self._ranks)
         values = np.concatenate([self._minima, common, [_LOW]], dtype=np.int32)
         buckets, inducers = induced >> 32, induced & _LOW

@@ -1,9 +1,10 @@
 """Scoring documents by a log-bilinear language model that is trained on the corpus itself.
 
-Tokens are the words of a text, with A to Z lower-cased, and one end. Their counts stay a distributed
-table. The network has a symbol for each of the commonest words, and one for each *shape* of the
-others, which is a hash of how they begin and end. A shape's probability is shared out among its words
-by their counts, with one more share for any unseen word. Every word thus has a normalized probability.
+Tokens are the words of a text, with A to Z lower-cased, and one end. Their counts stay a
+distributed table. The network has a symbol for each of the commonest words, and one for each
+*shape* of the others, which is a hash of how they begin and end. A shape's probability is shared
+out among its words by their counts, with one more share for any unseen word. Every word thus has a
+normalized probability.
 
 All training tokens are learned from. They are dealt by document to shards of bounded size, and the
 shards are trained side by side in waves of growing width, after each of which the weights are
@@ -42,8 +43,8 @@ _END_TOKEN = ""
 _WAVE_GROWTH = 8
 _MERGED_AT_ONCE = 16
 _WEIGHTS = "shard long, tokens long, parameters binary"
-_ENCODED = """doc_id long, held_out boolean, n_tokens long, symbols binary,
-    n_listed long, listed_logs double, shaped_logs double, unlisted array<string>"""
+_COUNTED = "doc_id long, held_out boolean, n_tokens long, n_listed long, listed_logs double"
+_ENCODED = f"{_COUNTED}, symbols binary, shaped_logs double, unlisted array<string>"
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def language_model_scores(
     scored = map_blocks(
         encoded.drop("unlisted"),
         partial(_score, vocabulary, parameters),
-        "doc_id long, held_out boolean, n_tokens long, n_listed long, listed_logs double, own double",
+        f"{_COUNTED}, own double",
         sized_by="symbols",
     )
     rare = encoded.select("doc_id", F.explode("unlisted").alias("token"))
@@ -131,7 +132,7 @@ class _Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame, size: ModelSize) -> _Vocabulary:
-        """Rank the tokens, the end first. Those beyond the network's words count for their shape."""
+        """Rank the tokens, the end first. Those without a symbol count for their shape."""
         words = counts.where(F.col("token") != _END_TOKEN)
         top = words.orderBy(F.desc("n"), "token").limit(size.listed_words - 1).toArrow()
         ends = counts.where(F.col("token") == _END_TOKEN).agg(F.sum("n")).first()[0] or 0
@@ -160,7 +161,8 @@ class _Vocabulary:
         ranks = pc.index_in(distinct, spellings).fill_null(len(spellings)).to_numpy()
         counts = np.append(listed_counts, 0)[ranks]
         logs = np.log10(counts + 1)
-        shapes, first_shape = _shapes(distinct, self.size), len(self.symbol_counts) - self.size.shapes
+        shapes = _shapes(distinct, self.size)
+        first_shape = len(self.symbol_counts) - self.size.shapes
         symbols = np.where(ranks < first_shape, ranks, first_shape + shapes).astype(np.uint16)
         within_shape = np.where(ranks < first_shape, 0, logs - np.log10(self.shape_shares)[shapes])
         unlisted = (counts == 0)[ids]
@@ -229,7 +231,9 @@ def _train_wave(wave: DataFrame, width: int, train: Callable[[pa.Table], pa.Tabl
     return next((bytes(row.parameters) for row in weights.collect()), None)
 
 
-def _train_shard(vocabulary: _Vocabulary, parameters: bytes, seen: int, texts: pa.Table) -> pa.Table:
+def _train_shard(
+    vocabulary: _Vocabulary, parameters: bytes, seen: int, texts: pa.Table
+) -> pa.Table:
     shard, network = texts["shard"][0].as_py(), vocabulary.network(parameters)
     data, offsets = byte_view(texts.sort_by("doc_id")["symbols"].combine_chunks())
     network.train(data.view(np.uint16), offsets // 2, seen, seed=shard)

@@ -37,9 +37,9 @@ class _Node:
 class LexiconAutomaton:
     """The Levenshtein automaton of a word, intersected with the trie of a lexicon.
 
-    A state is the set of trie nodes that the characters so far reach within their budgets, each with
-    its least number of insertions, deletions and substitutions. States are made deterministic when
-    first needed, so that all words of a batch advance by one table lookup per character.
+    A state is the set of trie nodes that the characters so far reach within their budgets, each
+    with its least number of insertions, deletions and substitutions. States are made deterministic
+    when first needed, so that all words of a batch advance by one table lookup per character.
     """
 
     def __init__(self, terms: Sequence[str]) -> None:
@@ -53,7 +53,7 @@ class LexiconAutomaton:
         self._start = self._state([(_trie(terms), 0)])
 
     def match(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's closest term, or `NO_TERM`, and its edits. Ties go to earlier terms."""
+        """Return each word's closest term or `NO_TERM`, and its edits. Earlier terms win ties."""
         text = byte_view(words)[0].tobytes().decode()
         characters = pa.array(np.frombuffer(text.encode("utf-32-le"), np.uint32))
         known = pa.array([ord(character) for character in self._alphabet], pa.uint32())

@@ -2,8 +2,8 @@
 
 The vectors of the preceding symbols are mapped linearly to a prediction, and a symbol scores by its
 inner product with that. A softmax over all symbols would be too slow to score a corpus, so it is
-factored into three choices: a family, a class in it, and a symbol in that (Mnih and Hinton). Training
-contrasts each with a draw from the unigram distribution. Scoring normalizes each exactly.
+factored into three choices: a family, a class in it, and a symbol in that (Mnih and Hinton).
+Training contrasts each with a draw from the unigram distribution. Scoring normalizes each exactly.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class LogBilinear:
         slots = offsets_of(np.ceil((counts + 1) / (counts + 1).sum() * _NOISE_SLOTS).astype(int))
         self._noise = owners(slots).astype(np.uint16)
 
-        # Each level cuts the symbols into ranges. A symbol's path names its output row on each level.
+        # Each level cuts the symbols into ranges. A symbol's path has its output row on each.
         classes = _bins(np.diff(slots), 2 / 3)
         families = classes[_bins(np.diff(slots[classes]), 1 / 2)]
         levels = [np.array([0, len(counts)]), families, classes, np.arange(len(counts) + 1)]
@@ -78,7 +78,7 @@ class LogBilinear:
         before, ids = contexts(ids, offsets, self.context).take(order, axis=0), ids[order]
         for number, start in enumerate(range(0, len(ids), _TRAINING_BATCH)):
             if number % 32 == 0:
-                # As in Adagrad, a row's steps shrink with the root of how often it has been visited.
+                # As in Adagrad, a row's steps shrink with the root of its number of visits.
                 visits = self._shares * (seen + start + 32 * _TRAINING_BATCH) + _WARM_UP_VISITS
                 rates = (_LEARNING_RATE / np.sqrt(visits)).astype(np.float32)
             batch = slice(start, start + _TRAINING_BATCH)

@@ -69,7 +69,9 @@ class BestFirstSearch:
     length, so that all that want the same page share one matrix product.
     """
 
-    def __init__(self, tree: MetricTree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+    def __init__(
+        self, tree: MetricTree, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> None:
         self._tree, self._query_ids, self._queries = tree, query_ids, queries
         norms = np.linalg.norm(queries, axis=1)
         self._scales = tree.scale * np.where(norms > 0, norms, 1)

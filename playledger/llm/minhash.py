@@ -43,7 +43,7 @@ def draw_permutations(universe: int, seed: int) -> tuple[np.ndarray, np.ndarray]
 def signatures(
     sets: list[np.ndarray], permutations: tuple[np.ndarray, np.ndarray], length: int
 ) -> np.ndarray:
-    """Return a row of `length` coordinates per set. Two rows agree in about the sets' Jaccard share.
+    """Return a row of `length` coordinates per set. Rows agree about as much as their sets.
 
     The first permutation scatters the shingles. Coordinate k is their least value under the second
     one, shifted circularly by k places. A shingle's values under all shifts thus lie side by side

@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets become one before anything is compared.
 2. Sets that agree in a band share a bucket. Buckets with the same least member form a
    neighbourhood, so that a group of near copies is verified once and not once per band.
-3. A neighbourhood is cut into blocks of bounded size. A task finds a block's exact overlaps with one
-   matrix product, and returns a link per member at most. Pairs never become rows.
+3. A neighbourhood is cut into blocks of bounded size. A task finds a block's exact overlaps with
+   one matrix product, and returns a link per member at most. Pairs never become rows.
 4. Where a neighbourhood took several blocks, members outside its largest component are compared
    with the other blocks too, unless a count of shared shingles proves that they can't link.
 """
@@ -121,7 +121,9 @@ def _sketch(similarity: Similarity, permutations: Broadcast, block: pa.RecordBat
 def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
     """List the members of shared buckets under each bucket's least member, its `leader`."""
     entries = distinct_sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     shared = stored(buckets.where("n > 1").select("bucket", "leader"))
     return entries.join(shared, "bucket").select("leader", "doc_id", "n_shingles").distinct()
 
@@ -159,8 +161,8 @@ def _able_to_link(crowd: DataFrame, sets: DataFrame, similarity: Similarity) ->
     """Keep the members that might still link to another component of their neighbourhood.
 
     A member's overlap with such a partner is at most the number of its shingles that any other
-    component has. That must be enough for the smallest partner on offer. Documents that merely share
-    a passage fail this, however many they are.
+    component has. That must be enough for the smallest partner on offer. Documents that merely
+    share a passage fail this, however many they are.
     """
     labelled = sets.join(crowd.select("doc_id", "component").distinct(), "doc_id")
     schema = "doc_id long, component long, shingle long"

@@ -1,7 +1,8 @@
 """Packing pieces of documents into as few training sequences as possible.
 
 Pieces of equal length are interchangeable, so the plan is made from the histogram of lengths, which
-has at most `capacity` rows. Each piece then finds its place from its rank among those of its length.
+has at most `capacity` rows. Each piece then finds its place from its rank among those of its
+length.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces, which `token_pieces` makes from documents.
 
     Within a sequence the pieces lie without gaps from 0, and hold at most `capacity` ids. Among
-    pieces of equal length, places follow from `doc_id` and `piece` alone, which must identify a row.
-    Other columns pass through, except that the added ones replace their namesakes.
+    pieces of equal length, places follow from `doc_id` and `piece` alone, which must identify a
+    row. Other columns pass through, except that the added ones replace their namesakes.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     keys = pieces.select("doc_id", "piece", "length")
@@ -49,7 +50,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Assemble packed pieces: a row per `sequence_id`, with its `ids` and where each piece starts."""
+    """Assemble packed pieces: a row per `sequence_id`, with its `ids` and its pieces' offsets."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

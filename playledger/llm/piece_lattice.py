@@ -19,7 +19,7 @@ from playledger.llm.texts import binaries, byte_view, numbered
 SPACE_MARK = "▁"
 NO_PIECE = -1
 
-# A byte piece is this much less likely, in nats, than any other, and so only spells what they can't.
+# A byte piece is this much less likely, in nats, than any other; it only spells what they can't.
 _FALLBACK_PENALTY = 50.0
 _CHANCE_STEPS = 1 << 30
 
@@ -122,7 +122,8 @@ class Sampler:
         forward, chances = np.zeros(len(letters) + 1), np.empty(len(pieces))
         for first, end in pairwise(run_offsets(depths[nodes]).tolist()):
             level, starts = slice(edges[first], edges[end]), edges[first:end] - edges[first]
-            paths, node = forward[sources[level]] + self._scores[pieces[level]], ranks[level] - first
+            node = ranks[level] - first
+            paths = forward[sources[level]] + self._scores[pieces[level]]
             best = np.maximum.reduceat(paths, starts)
             weights = np.exp(paths - best[node])
             totals = np.add.reduceat(weights, starts)

@@ -4,8 +4,8 @@ Training on varying segmentations of the same text makes a model robust to spell
 are seeded by the row's key, so that a retried task, another partitioning or a later run gives the
 same pieces. Both directions are one scan without a shuffle.
 
-As in SentencePiece, a space is put before each text. Nothing is normalized, and what no piece spells
-falls back to bytes, the vocabulary's own space mark included.
+As in SentencePiece, a space is put before each text. Nothing is normalized, and what no piece
+spells falls back to bytes, the vocabulary's own space mark included.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ def with_sampled_pieces(
     """Add each text's `piece_ids`, `n_pieces`, and whether decoding them is `lossless`.
 
     A lower `alpha` gives more varied segmentations; use another `seed` for each epoch. A null text
-    gives null ids and an empty text none, both with 0 pieces. A text of any length is encoded whole.
-    Each row gives one row; rows with the same text and key, null included, get the same pieces.
-    Other columns pass through, except that the added ones replace their namesakes.
+    gives null ids and an empty text none, both with 0 pieces. A text of any length is encoded
+    whole. Each row gives one row; rows with the same text and key, null included, get the same
+    pieces. Other columns pass through, except that the added ones replace their namesakes.
     """
     encoded = per_row(
         _Encoder(vocabulary, alpha),

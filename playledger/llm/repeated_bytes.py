@@ -78,16 +78,18 @@ class Shards:
     memory_bytes: int = 16 << 20
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, shards: Shards = Shards()) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 400, shards: Shards = Shards()
+) -> DataFrame:
     """Remove each byte in a string of `length` UTF-8 bytes that also starts anywhere else.
 
     Adds `n_bytes`, `n_removed`, the maximal `removed` spans and the `kept` bytes, which may end
-    within a character. All occurrences go, also overlapping ones in one document. Strings are judged
-    on the input, and never reach across documents.
+    within a character. All occurrences go, also overlapping ones in one document. Strings are
+    judged on the input, and never reach across documents.
 
     A null text counts as empty, and a text of any length is read whole. Rows without an id are left
-    out, and of rows that share one the greatest text counts. Other columns pass through, except that
-    the added ones replace their namesakes.
+    out, and of rows that share one the greatest text counts. Other columns pass through, except
+    that the added ones replace their namesakes.
     """
     if not 1 <= shards.anchor_bytes <= length:
         raise ValueError("an anchor takes between one byte and a whole string")
@@ -116,7 +118,8 @@ def _sift(texts: DataFrame, length: int, shards: Shards) -> tuple[DataFrame, Dat
     while True:
         equal, different = _compare_by_anchor(segments)
         copied.append(equal.selectExpr("doc_id", "start", "start + size AS end"))
-        different = stored(different if "data" in different.columns else _with_data(different, texts))
+        has_bytes = "data" in different.columns
+        different = stored(different if has_bytes else _with_data(different, texts))
         is_crowded = F.col("variants") > shards.max_anchor_segments
         if offsets == 1 or different.where(is_crowded).isEmpty():
             return union_all(copied), union_all([*contested, different])
@@ -136,10 +139,11 @@ def _compare_by_anchor(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
         shared.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
     )
     home = F.min(F.struct("first.doc_id", "first.start")).alias("home")
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), home).where("variants > 1")
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), home)
+    contested = lookup(kinds, anchors.where("variants > 1"), "anchor", "inner")
     return (
         shared.join(kinds.where("n > 1"), ["anchor", "digest"], "left_semi"),
-        lookup(kinds, anchors, "anchor", "inner").select("variants", "home", "first.*"),
+        contested.select("variants", "home", "first.*"),
     )
 
 
@@ -198,7 +202,9 @@ def _widened(length: int, offsets: int, block: pa.RecordBatch) -> Columns:
     row = owners(offsets_of(counts))
     core = lead[row] - ranges(lowest, counts) * offsets
     starts, ends = np.maximum(core - offsets + 1, 0), np.minimum(core, last_window[row]) + length
-    parts = [data[start:end].tobytes() for start, end in zip(bounds[row] + starts, bounds[row] + ends)]
+    parts = [
+        data[start:end].tobytes() for start, end in zip(bounds[row] + starts, bounds[row] + ends)
+    ]
     return {
         "anchor": _hashes(data, bounds[row] + core, length - offsets + 1),
         "digest": [xxhash.xxh3_128_digest(part) for part in parts],

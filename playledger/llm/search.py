@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playledger.llm.frames import one_row_per_id, part_of, parts_for, stored
@@ -42,20 +42,16 @@ def top_inner_products(
     for whole numbers up to 2 ** 53.
 
     Rows without an id, and vectors that are null or have a null or non-finite component, take no
-    part. Of rows that share an id the greatest vector counts. Shorter vectors are padded with zeros.
+    part. Of rows that share an id the greatest vector counts. Shorter vectors are padded with
+    zeros.
     """
     if k < 1 or page_size < 2:
         raise ValueError("k must be at least 1, and a page must hold at least 2 entries")
     queries, vectors = _usable(queries), _usable(vectors)
     blocks, shards = parts_for(queries.count(), block_rows), parts_for(vectors.count(), shard_rows)
-    asked = queries.withColumns(
-        {"block": part_of("vec_id", blocks), "shard": F.expr(f"explode(sequence(0L, {shards - 1}))")}
-    )
-    indexed = vectors.withColumns(
-        {"shard": part_of("vec_id", shards), "block": F.expr(f"explode(sequence(0L, {blocks - 1}))")}
-    )
-    cells = asked.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
-    hits = cells.applyInArrow(
+    asked = _in_cells(queries, block=part_of("vec_id", blocks), shard=_each_of(shards))
+    indexed = _in_cells(vectors, block=_each_of(blocks), shard=part_of("vec_id", shards))
+    hits = asked.cogroup(indexed).applyInArrow(
         lambda block, shard: _search(block, shard, k, page_size),
         "query_id long, vec_id long, score double",
     )
@@ -68,6 +64,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(stored(typed.where(_USABLE)), "vec_id", "embedding")
 
 
+def _each_of(parts: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {parts - 1}))")
+
+
+def _in_cells(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
+    return rows.withColumns({"block": block, "shard": shard}).groupBy("shard", "block")
+
+
 def _search(block: pa.Table, shard: pa.Table, k: int, page_size: int) -> pa.Table:
     if not len(block) or not len(shard):
         return _HITS.empty_table()

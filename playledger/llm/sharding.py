@@ -4,9 +4,9 @@ A shard holds the rows whose key's hash starts with its prefix. All rows begin i
 bucket over the byte limit splits on the next bit; the others stay as they are. So when a corpus
 grows, a row only ever moves from a split shard to one of its halves.
 
-Splits aren't carried out one by one. Bytes are summed per directory slot, a prefix a few bits longer
-than an even spread would need, and rolled up to all shorter prefixes. A slot that is still too large
-gets a directory of its own over further bits.
+Splits aren't carried out one by one. Bytes are summed per directory slot, a prefix a few bits
+longer than an even spread would need, and rolled up to all shorter prefixes. A slot that is still
+too large gets a directory of its own over further bits.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def with_shards(
     `prefix` is the first `depth` bits of the key's hash, and `shard_id` the same bits behind a
     leading one. `size` gives a row's bytes; by default those of its `text`, where null counts as 0.
 
-    A shard exactly at the limit isn't split. Rows with the same key, null included, can't be parted:
-    if they exceed the limit, as one very long text may, they get a shard to themselves, marked
-    `oversized`. Each row gives one row. Other columns pass through, except that the added ones
-    replace their namesakes.
+    A shard exactly at the limit isn't split. Rows with the same key, null included, can't be
+    parted: if they exceed the limit, as one very long text may, they get a shard to themselves,
+    marked `oversized`. Each row gives one row. Other columns pass through, except that the added
+    ones replace their namesakes.
     """
     if max_bytes < 1:
         raise ValueError("a shard must hold at least one byte")

@@ -73,9 +73,9 @@ class Tape:
 class PriorityQueue:
     """A queue of tuples that are pushed and popped in bulk, as arrays of two rows: key and value.
 
-    Keys are distinct. The smallest tuples are kept sorted in a head; the others wait in sorted runs,
-    which go to disk beyond the budget and are only ever read from front to back (Bingmann, Keh and
-    Sanders, "A Bulk-Parallel Priority Queue in External Memory with STXXL").
+    Keys are distinct. The smallest tuples are kept sorted in a head; the others wait in sorted
+    runs, which go to disk beyond the budget and are only ever read from front to back (Bingmann,
+    Keh and Sanders, "A Bulk-Parallel Priority Queue in External Memory with STXXL").
     """
 
     def __init__(self, budget: Budget) -> None:

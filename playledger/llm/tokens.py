@@ -25,9 +25,10 @@ _PROBE = f"It's  a\ttest,\n\nof 12 34\vNaïve\f(words.)\r\n- end... {_LATIN_LETT
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
     """Encode each text, end it with `end_id`, and cut it after every `max_length` ids.
 
-    Returns `doc_id`, `piece`, `start`, `length` and `ids`, as little-endian unsigned 32-bit numbers.
-    A null or empty text is just the end id, and a text of any length is encoded whole. Rows without
-    an id are left out, and of rows that share one the greatest text counts. No other column is read.
+    Returns `doc_id`, `piece`, `start`, `length` and `ids`, as little-endian unsigned 32-bit
+    numbers. A null or empty text is just the end id, and a text of any length is encoded whole.
+    Rows without an id are left out, and of rows that share one the greatest text counts. No other
+    column is read.
     """
     limit_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -64,8 +65,8 @@ class Encoder:
     """A task's tokenizer.
 
     Many tokenizers drop white space and part words from punctuation. Then each distinct word is
-    encoded only once, and one of plain Latin letters goes straight to the subword model. A probe text
-    tells whether that gives the tokenizer's own ids; if not, it gets whole texts.
+    encoded only once, and one of plain Latin letters goes straight to the subword model. A probe
+    text tells whether that gives the tokenizer's own ids; if not, it gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -89,7 +90,9 @@ class Encoder:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         spelled = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array([self._known.get(word) or self._learn(word) for word in spelled], pa.binary())
+        encoded = pa.array(
+            [self._known.get(word) or self._learn(word) for word in spelled], pa.binary()
+        )
         data, bounds = byte_view(encoded.take(numbers))
         return data, bounds[words.offsets]
 
@@ -109,7 +112,8 @@ class Encoder:
         """Return a letter as the subword model gets to see it."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+        parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+        return "".join(part for part, _ in parts)
 
 
 def _with_stops_apart(texts: pa.Array) -> pa.Array:

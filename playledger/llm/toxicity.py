@@ -2,8 +2,8 @@
 
 Each distinct word of a block runs through the lexicon automaton once. A hit weighs as much as its
 term, less for every edit. Its context window then decides whether the term is used or only spoken
-of: quotation marks and reporting words discount it, and addressing the reader adds to it. A logistic
-model turns a text's totals into a score. Scoring is one scan without a shuffle.
+of: quotation marks and reporting words discount it, and addressing the reader adds to it. A
+logistic model turns a text's totals into a score. Scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations

@@ -98,8 +98,9 @@ def _most_specific(candidates: pa.Table) -> pa.Table:
 def _noisy_or(example: np.ndarray, term: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """Estimate for each term the chance that one use of it makes a text toxic.
 
-    Terms compete to explain each toxic example, and half a use of each is written off. So a word that
-    merely keeps company with insults, as all words of a much copied toxic text do, falls to zero.
+    Terms compete to explain each toxic example, and half a use of each is written off. So a word
+    that merely keeps company with insults, as all words of a much copied toxic text do, falls to
+    zero.
     """
     strengths = np.bincount(term, minlength=len(uses)) / (uses + 10)
     for _ in range(200):
@@ -162,11 +163,9 @@ def _look_alikes(examples: DataFrame, model: ToxicityModel, limit: int) -> tuple
 
 def _learn_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     """Fit the logistic model by damped Newton steps, pulled toward the weights that it has."""
-    reader = EvidenceReader(model)
-    found = map_blocks(
-        examples, lambda block: reader(block) | {"toxic": block["toxic"]}, f"{EVIDENCE}, toxic boolean"
-    ).toArrow()
-    found = found.sort_by([(name, "ascending") for name in found.column_names])
+    reader, schema = EvidenceReader(model), f"{EVIDENCE}, toxic boolean"
+    read = map_blocks(examples, lambda block: reader(block) | {"toxic": block["toxic"]}, schema)
+    found = read.toArrow().sort_by([(name, "ascending") for name in read.columns])
     evidence = {name: found[name].to_numpy() for name in found.column_names}
     inputs, weights = features(evidence), np.array(model.weights)
     for _ in range(100):

@@ -25,7 +25,9 @@ def test_counts_are_exact_and_nothing_depends_on_partitioning(spark):
         known = sum(token in counts for token in found)
         assert row[:5] == (n, n % 4 == 0, len(found), known, counts.total())
         shares = counts.total() + len(counts) + 1
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / shares) for t in found))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((counts[t] + 1) / shares) for t in found)
+        )
     again = by_id(language_model_scores(docs.repartition(3), held_out, size))
     assert [row.score for row in again] == pytest.approx([row.score for row in rows], rel=1e-6)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.llm import frames
 from playledger.llm.language_model import language_model_scores
 from playledger.llm.near_copies import near_copy_groups
 from playledger.llm.packing import pack
@@ -60,3 +61,12 @@ def test_odd_ids_and_clashing_columns(spark, operator, ids, passes, column, valu
 @pytest.mark.parametrize("operator", [case[0] for case in CASES])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("words", [1, 1 << 21])
+def test_rows_are_split_exactly_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(frames, "_SIEVE_WORDS", words)
+    docs = spark.range(-50, 250).selectExpr("int(id) AS doc_id", "'other' AS sieve")
+    listed, others = frames.split_by_ids(docs, spark.range(-50, 400, 7).toDF("doc_id"))
+    assert sorted(listed.collect()) == [(n, "other") for n in range(-50, 250, 7)]
+    assert sorted(others.collect()) == [(n, "other") for n in range(-50, 250) if (n + 50) % 7]

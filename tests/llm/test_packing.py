@@ -69,7 +69,9 @@ def test_the_program_beats_best_fit_decreasing_where_that_needs_eleven_for_nine(
 
 def test_encoding_by_words_gives_the_tokenizers_own_ids():
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    parts = [*"aZsſµªÿßÉİΣ1²'.,<|> \t\n\x1c\x85\xa0\u0301\u0338日", "'ll", "<|endoftext|>", "ENDOFTEXT"]
+    parts = [
+        *"aZsſµªÿßÉİΣ1²'.,<|> \t\n\x1c\x85\xa0\u0301\u0338日", "'ll", "<|endoftext|>", "ENDOFTEXT"
+    ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
     encoder = Encoder(tokenizer.to_str())

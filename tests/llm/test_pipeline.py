@@ -33,7 +33,9 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, tables
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     nameless = docs.where("doc_id = 0").withColumn("doc_id", F.lit(None))
     docs = docs.union(docs.where("doc_id = 6")).union(nameless)
-    docs = docs.withColumns(dict.fromkeys(["kept", "score", "n_words", "row", "rank"], F.lit("own")))
+    docs = docs.withColumns(
+        dict.fromkeys(["kept", "score", "n_words", "row", "rank"], F.lit("own"))
+    )
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, tables)

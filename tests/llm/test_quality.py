@@ -11,7 +11,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 
 def noise(seed, size):
-    return " ".join(textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(size)).decode(), 20))
+    return " ".join(
+        textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(size)).decode(), 20)
+    )
 
 
 def plain_statistics(text):

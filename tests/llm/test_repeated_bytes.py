@@ -62,8 +62,8 @@ def test_a_text_far_larger_than_the_budget_is_sorted_on_disk():
 
 
 def test_the_queue_pops_in_order_across_many_spilled_runs():
-    keys, queue, popped = np.random.default_rng(0).permutation(60_000), PriorityQueue(Budget(999)), []
-    for part in np.split(keys, 200):
+    queue, popped = PriorityQueue(Budget(999)), []
+    for part in np.split(np.random.default_rng(0).permutation(60_000), 200):
         queue.push(np.array([np.sort(part), -np.sort(part)]))
     while (tuples := queue.peek(7000)).size:
         popped += tuples[1].tolist()

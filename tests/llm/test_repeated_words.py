@@ -21,7 +21,9 @@ def assert_as_plain_search(spark, texts, window=13, **settings):
     seen = set()
     for row, words in zip(rows, map(words_of, texts), strict=True):
         windows = [tuple(words[n : n + window]) for n in range(len(words) - window + 1)]
-        gone = {n + step for n, found in enumerate(windows) if found in seen for step in range(window)}
+        gone = {
+            n + step for n, found in enumerate(windows) if found in seen for step in range(window)
+        }
         seen.update(windows)
         assert (row.n_words, row.n_removed) == (len(words), len(gone))
         assert words_of(row.text) == [word for n, word in enumerate(words) if n not in gone]

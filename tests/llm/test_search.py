@@ -12,7 +12,9 @@ SCHEMA = "vec_id long, embedding array<double>, score string"
 
 
 def plain_best(vectors, query_id, k):
-    scores = {n: sum(a * b for a, b in zip(vectors[query_id], found)) for n, found in vectors.items()}
+    scores = {
+        n: sum(a * b for a, b in zip(vectors[query_id], found)) for n, found in vectors.items()
+    }
     best = sorted(scores.keys() - {query_id}, key=lambda n: (-scores[n], n))[:k]
     return [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
 

@@ -21,7 +21,9 @@ def split_one_by_one(rows, limit, depth=0, prefix=0):
 
 def test_only_oversized_buckets_split(spark):
     texts = [*ODD_TEXTS, "é" * 250, *["x" * (n * 37 % 480) for n in range(600)]]
-    docs = documents(spark, texts).union(spark.createDataFrame([(None, "y" * 9)] * 300, "a long, b string"))
+    docs = documents(spark, texts).union(
+        spark.createDataFrame([(None, "y" * 9)] * 300, "a long, b string")
+    )
     sharded = with_shards(docs, max_bytes=500)
     rows = sharded.withColumn("bits", F.shiftrightunsigned(F.xxhash64("doc_id"), 2)).collect()
     expected = split_one_by_one(rows, 500)

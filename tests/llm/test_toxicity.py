@@ -87,7 +87,8 @@ def test_without_both_labels_the_prior_stands(spark):
 
 
 def test_held_out_labels_are_predicted_and_never_used(spark, sample_tables, tmp_path):
-    labels, scores = read_table(spark, sample_tables, "labels"), toxicity_scores(spark, sample_tables)
+    labels = read_table(spark, sample_tables, "labels")
+    scores = toxicity_scores(spark, sample_tables)
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
     wrong = sum(row.predicted != row.toxic for row in held_out)
     assert wrong < 0.5 * sum(row.toxic for row in held_out)
