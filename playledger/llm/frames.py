@@ -7,7 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,6 +80,12 @@ def part_of(key: Column | str, parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
+def dealt_groups(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Deal numbered groups to tasks in turn. Hashing would be uneven, and might be coalesced."""
+    dealt = rows.withColumn("task", F.expr(f"int({number} % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the rows whose `doc_id` occurs in `ids`, and the others, shuffling few of the others.
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from playledger.llm.arrays import group_counts, group_sums, mix, offsets_of
 from playledger.llm.frames import (
     Columns,
+    dealt_groups,
     map_blocks,
     one_row_per_id,
     part_of,
@@ -220,10 +221,8 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary) -> bytes:
 
 def _train_wave(wave: DataFrame, width: int, train: Callable[[pa.Table], pa.Table]) -> bytes | None:
     """Train each shard in a task, and average the results in a tree with a bounded fan-in."""
-    # Training costs far more than its input's size suggests, so shards must not be coalesced.
-    tasks = min(width, task_limit(wave))
-    dealt = wave.withColumn("task", F.expr(f"int(shard % {tasks})")).repartitionById(tasks, "task")
-    weights = dealt.groupBy("task", "shard").applyInArrow(lambda shard: train(shard), _WEIGHTS)
+    shards = dealt_groups(wave, "shard", min(width, task_limit(wave)))
+    weights = shards.applyInArrow(lambda shard: train(shard), _WEIGHTS)
     while width > 1:
         width = parts_for(width, _MERGED_AT_ONCE)
         groups = weights.withColumn("group", F.col("shard") % width).groupBy("group")

@@ -42,6 +42,7 @@ from playledger.llm.arrays import (
 from playledger.llm.frames import (
     Columns,
     cut_spans,
+    dealt_groups,
     map_blocks,
     one_row_per_id,
     parts_for,
@@ -100,10 +101,9 @@ def remove_repeated_words(
     docs = one_row_per_id(docs)
     texts = texts_of(docs)
     routing = plan_routing(texts, Routing(window, minimiser), bucket_words)
-    spans = (
-        parcels(texts, routing)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _repeats(bucket, window), "doc_id long, start long, end long")
+    tasks = min(routing.buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spans = dealt_groups(parcels(texts, routing), "bucket", tasks).applyInArrow(
+        lambda bucket: _repeats(bucket, window), "doc_id long, start long, end long"
     )
     return cut_spans(docs, stored(spans), _cut, "text string, n_words long, n_removed long")
 
