@@ -1,14 +1,12 @@
 """The customer snapshot: one row per subscriber with viewing, search, taste and segment.
 
-Events are reduced to *traces*: partial totals per customer and category, and each customer's
-distinct sessions and titles. Traces reduce further to *tallies*, in which those are only counted.
+An event leaves a *trace*: the few columns of it that the snapshot needs. Traces reduce to
+*tallies*, the totals per customer and category with the numbers of distinct sessions and titles.
 Tallies of new days add on to earlier ones, whose traces tell what has been counted already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from playledger.functions.measures import (
     total_minutes,
 )
 from playledger.operators.frames import lookup, union_all, with_keys_in, without_keys_in
-from playledger.schemas import DOUBLE, LONG, SUBSCRIBERS, TEXT, TIMESTAMP, schema_of
+from playledger.schemas import BOOLEAN, DATE, DOUBLE, LONG, SUBSCRIBERS, TEXT, TIMESTAMP, schema_of
 from playledger.session import materialize
 
 # The favorite category of a customer without views.
@@ -39,21 +37,32 @@ VIEW_COLUMNS = (
     "completion_ratio",
 )
 
-_TRACE_KEY = schema_of(customer_id=TEXT, category=TEXT, content_id=TEXT, session_id=TEXT)
+_TALLY_KEY = schema_of(customer_id=TEXT, category=TEXT)
 _ADDED_UP = schema_of(
     view_events=LONG, minutes=EXACT_TOTAL, completion=DOUBLE, searches=LONG, search_clicks=LONG
 )
 _LATEST = schema_of(last_watch_at=TIMESTAMP, last_search_at=TIMESTAMP)
 _DISTINCT = {"sessions": "session_id", "unique_titles": "content_id"}
 
-TRACE_SCHEMA = schema_of(_TRACE_KEY, _ADDED_UP, _LATEST)
-TALLY_SCHEMA = schema_of(_TRACE_KEY[:2], _ADDED_UP, _LATEST, **dict.fromkeys(_DISTINCT, LONG))
+TRACE_SCHEMA = schema_of(
+    _TALLY_KEY,
+    content_id=TEXT,
+    session_id=TEXT,
+    event_ts=TIMESTAMP,
+    watched_minutes=DOUBLE,
+    completion_ratio=DOUBLE,
+    search_ts=TIMESTAMP,
+    clicked=BOOLEAN,
+    event_date=DATE,
+)
+TALLY_SCHEMA = schema_of(_TALLY_KEY, _ADDED_UP, _LATEST, **dict.fromkeys(_DISTINCT, LONG))
 
 
 def customer_snapshot(subscribers: DataFrame, views: DataFrame, searches: DataFrame) -> DataFrame:
     """Build the snapshot from all accepted events."""
-    traced = traces(materialize(views.select(*VIEW_COLUMNS)), searches)
-    return snapshot_from_tallies(subscribers, _tally(traced, _footprints(traced)))
+    views = materialize(views.select(*VIEW_COLUMNS))
+    tallies = [_watching(views), _searching(searches), _counted(_footprints(views))]
+    return snapshot_from_tallies(subscribers, union_all(tallies))
 
 
 def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
@@ -62,23 +71,20 @@ def viewing_profile(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     return profile.drop("sessions", "unique_titles", "searches", "search_clicks", "last_search_at")
 
 
-def traces(views: DataFrame, searches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Reduce accepted events to traces. A row has totals, or a session, or a title."""
-    either = "stack(2, session_id, NULL, NULL, content_id) AS (session_id, content_id)"
-    visited = views.selectExpr(*per, "customer_id", either).distinct()
-    searching = searches.groupBy(*per, "customer_id").agg(
-        F.count("*").alias("searches"),
-        F.count_if("clicked").alias("search_clicks"),
-        F.max("search_ts").alias("last_search_at"),
-    )
-    return union_all([_watching(views, per), visited, searching])
+def traces(views: DataFrame, searches: DataFrame) -> DataFrame:
+    """Return a trace per accepted event, without a shuffle. Only those of views have a title.
+
+    Nothing is summed yet, so the same events give exactly the same traces in any order.
+    """
+    searching = searches.select("event_date", "customer_id", "search_ts", "clicked")
+    return union_all([views.select(*VIEW_COLUMNS), searching]).to(TRACE_SCHEMA)
 
 
 def further_tallies(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """Return what `new` traces add to the tallies of `earlier` ones, reading only their ids."""
     current = _footprints(new)
-    counted = with_keys_in(earlier, current, current.columns)
-    return _tally(new, without_keys_in(current, counted, current.columns))
+    counted = with_keys_in(_visits(earlier), current, current.columns)
+    return _tallies(new, without_keys_in(current, counted, current.columns))
 
 
 def recounted_tallies(
@@ -87,13 +93,14 @@ def recounted_tallies(
     """Return the customers whose `new` traces differ from the `replaced`, and their tallies."""
     changed = materialize(changed_customers(replaced, new))
     theirs = lookup(union_all([others, new]), changed, "customer_id", "left_semi")
-    return changed, _tally(theirs, _footprints(theirs))
+    return changed, combine_tallies(_tallies(theirs, _footprints(theirs)))
 
 
 def changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
-    """List the customers with a row that is in only one of two frames without repeats."""
-    rows = before.unionByName(after).groupBy(*before.columns).count()
-    return rows.where("count = 1").select("customer_id").distinct()
+    """List the customers with a row that one of two frames has more often than the other."""
+    signed = union_all([before.withColumn("gain", F.lit(-1)), after.withColumn("gain", F.lit(1))])
+    rows = signed.groupBy(*before.columns).agg(F.sum("gain").alias("gain"))
+    return rows.where("gain <> 0").select("customer_id").distinct()
 
 
 def combine_tallies(*tallies: DataFrame) -> DataFrame:
@@ -120,8 +127,13 @@ def snapshot_from_tallies(subscribers: DataFrame, tallies: DataFrame) -> DataFra
     )
 
 
-def _watching(views: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    return views.groupBy(*per, "customer_id", "category").agg(
+def _tallies(traced: DataFrame, footprints: DataFrame) -> DataFrame:
+    views, searches = traced.where("content_id IS NOT NULL"), traced.where("content_id IS NULL")
+    return union_all([_watching(views), _searching(searches), _counted(footprints)])
+
+
+def _watching(views: DataFrame) -> DataFrame:
+    return views.groupBy("customer_id", "category").agg(
         F.count("*").alias("view_events"),
         total_minutes().alias("minutes"),
         F.sum("completion_ratio").alias("completion"),
@@ -129,15 +141,27 @@ def _watching(views: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _searching(searches: DataFrame) -> DataFrame:
+    return searches.groupBy("customer_id").agg(
+        F.count("*").alias("searches"),
+        F.count_if("clicked").alias("search_clicks"),
+        F.max("search_ts").alias("last_search_at"),
+    )
+
+
+def _visits(traced: DataFrame) -> DataFrame:
+    """Give each view a row with its session and one with its title."""
+    either = "stack(2, session_id, NULL, NULL, content_id) AS (session_id, content_id)"
+    return traced.where("content_id IS NOT NULL").selectExpr("customer_id", either)
+
+
 def _footprints(traced: DataFrame) -> DataFrame:
-    visited = traced.where("session_id IS NOT NULL OR content_id IS NOT NULL")
-    return visited.select("customer_id", *_DISTINCT.values()).distinct()
+    return _visits(traced).distinct()
 
 
-def _tally(traced: DataFrame, footprints: DataFrame) -> DataFrame:
-    ones = [f"INT({of} IS NOT NULL) AS {name}" for name, of in _DISTINCT.items()]
-    totals = traced.where("view_events IS NOT NULL OR searches IS NOT NULL")
-    return combine_tallies(totals, footprints.selectExpr("customer_id", *ones))
+def _counted(footprints: DataFrame) -> DataFrame:
+    counts = [F.count(column).alias(name) for name, column in _DISTINCT.items()]
+    return footprints.groupBy("customer_id").agg(*counts)
 
 
 def _combined() -> list[Column]:

@@ -51,7 +51,7 @@ class Candidate:
         events = side_by_side(
             store.spark, lambda feed: store.silver(feed).accepted(run.dates), FEEDS
         )
-        self._inputs = ProductInputs(*events, *masters)
+        self._inputs, self._traces = ProductInputs(*events, *masters), traces(*events)
 
     def build(self) -> None:
         """Stage what the run changes of each product, and a copy of the masters."""
@@ -107,7 +107,7 @@ class Candidate:
         if product.name in self._tables and not affected:
             return
         if product == CUSTOMER_SNAPSHOT:
-            self._stage_tallies()
+            side_by_side(self.store.spark, call, [self._stage_tallies, self._stage_traces])
             tallies = self._read(TALLIES, self._tables[TALLIES])
             self._stage(product.name, snapshot_from_tallies(self._inputs.subscribers, tallies))
         elif product.daily:
@@ -115,11 +115,13 @@ class Candidate:
         else:
             self._stage_months(product)
 
+    def _stage_traces(self) -> None:
+        self._stage(TRACES, self._traces, self._days)
+
     def _stage_tallies(self) -> None:
         """Add new dates on. Where dates are replaced, count the customers concerned anew."""
-        self._stage(TRACES, traces(*self._inputs[:2], per=["event_date"]), self._days)
-        new, so_far = self._staged(TRACES), self._read(TALLIES, self._base.parts(TALLIES))
-        others = self._read(TRACES, _without(self._tables[TRACES], self._days))
+        new, so_far = self._traces, self._read(TALLIES, self._base.parts(TALLIES))
+        others = self._read(TRACES, _without(self._base.parts(TRACES), self._days))
         if replaced := self._replaced(TRACES):
             changed, tallies = recounted_tallies(others, self._read(TRACES, replaced), new)
             tallies = union_all([so_far.join(changed, "customer_id", "left_anti"), tallies])

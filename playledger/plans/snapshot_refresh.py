@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.measures import or_zero
 from playledger.functions.times import on_dates
 from playledger.operators.frames import union_all
 from playledger.operators.periods import dates_in
@@ -24,7 +23,7 @@ from playledger.operators.snapshot import (
     traces,
 )
 from playledger.plans.runs import UnfinishedRun
-from playledger.schemas import DATE, SUBSCRIBERS, schema_of
+from playledger.schemas import SUBSCRIBERS
 from playledger.session import materialize
 from playledger.sources.files import Folder
 from playledger.sources.keyed import KeyedTable, as_change
@@ -44,8 +43,7 @@ class RollingSnapshot:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/snapshot", CUSTOMER_SNAPSHOT.schema, [_KEY])
         self._tallies = KeyedTable(spark, f"{folder}/tallies", TALLY_SCHEMA, [_KEY])
-        dated = schema_of(TRACE_SCHEMA, event_date=DATE)
-        self._traces = ParquetTable(spark, f"{folder}/traces", dated, ["event_date"])
+        self._traces = ParquetTable(spark, f"{folder}/traces", TRACE_SCHEMA, ["event_date"])
         self._folder = Folder(spark, folder)
 
     def advance(
@@ -70,8 +68,7 @@ class RollingSnapshot:
         if progress["begun"] not in (None, request):
             raise UnfinishedRun(f"first repeat the refresh through {progress['begun'][0]}")
 
-        given = traces(views, searches, per=["event_date"]).where(F.col("event_date") <= through)
-        given = materialize(given.to(self._traces.schema))
+        given = materialize(traces(views, searches).where(F.col("event_date") <= through))
         dates = set(dates_in(given))
         new = {day for day in dates if str(day) > (progress["done"] or "")}
         written = new.union(corrected)
@@ -87,7 +84,7 @@ class RollingSnapshot:
         done = max(str(through), progress["done"] or "")
         self._folder.put_json(_PROGRESS, {"number": int(step) + 1, "done": done, "begun": None})
         touched = given.where(on_dates(new)).groupBy(_KEY)
-        return touched.agg(or_zero(F.sum("view_events")).alias("new_views"))
+        return touched.agg(F.count("content_id").alias("new_views"))
 
     def _require_unchanged(self, given: DataFrame, dates: set[date]) -> None:
         applied = self._traces.read({"event_date": dates})

@@ -43,7 +43,7 @@ TRACES, TALLIES, MONTH_SHARES = "customer_traces", "customer_tallies", "month_sh
 _GOLD = {
     **{product.name: (product.schema, product.period) for product in PRODUCTS},
     **{master.name: (master.schema, None) for master in MASTERS},
-    TRACES: (schema_of(TRACE_SCHEMA, event_date=DATE), "event_date"),
+    TRACES: (TRACE_SCHEMA, "event_date"),
     TALLIES: (TALLY_SCHEMA, None),
     MONTH_SHARES: (schema_of(MONTHLY_SEARCH_TRENDS.schema, event_date=DATE), "event_date"),
 }

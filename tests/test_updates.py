@@ -3,7 +3,7 @@
 import pytest
 
 from playledger.definitions import definition
-from playledger.operators.snapshot import customer_snapshot
+from playledger.operators.snapshot import changed_customers, customer_snapshot, traces
 from playledger.operators.validation import Masters, classify
 from playledger.plans.audit import audit
 from playledger.plans.corrections import release_quarantine, restate_catalog
@@ -20,6 +20,7 @@ from playledger.sources.tables import SourceTables
 from tests.awkward_tables import DATES
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import stopping_after_every_write
+from tests.plans import plan_of
 from tests.rows import (
     DAY,
     NEXT_DAY,
@@ -172,3 +173,17 @@ def test_a_rolling_snapshot_follows_its_master_and_corrections(spark, masters, t
         snapshot.advance(NEXT_DAY, *inputs(later, moved))
     snapshot.advance(NEXT_DAY, *inputs(later, moved), corrected=[DAY])
     assert fetch(snapshot.table.read()) == fetch(customer_snapshot(*inputs(later, moved, second)))
+
+
+def test_traces_take_no_shuffle_and_differ_by_their_events_but_not_their_order(spark, masters):
+    searches = classify(frame(spark, SEARCH.schema, []), SEARCH, masters)
+
+    def traced(*minutes):
+        plays = [play(str(n), watched_minutes=length) for n, length in enumerate(minutes)]
+        return traces(classify(frame(spark, WATCH.schema, plays), WATCH, masters), searches)
+
+    # In floating point, the completion ratios 0.1 + 0.2 + 0.3 and 0.3 + 0.2 + 0.1 differ.
+    applied = traced(4.0, 8.0, 12.0)
+    assert "Exchange hashpartitioning" not in plan_of(applied)
+    assert fetch(changed_customers(applied, traced(12.0, 8.0, 4.0))) == []
+    assert fetch(changed_customers(applied, traced(4.0, 4.0, 8.0, 12.0))) == [("ann",)]
