@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,9 +34,20 @@ class Folder:
         """Tell whether `name` exists in the folder; without a name, whether the folder does."""
         return self._files.exists(self._child(name))
 
+    def subfolders(self, wanted: Sequence[str]) -> list[str]:
+        """Return those of some equally deep subfolders that exist, without listing any folder."""
+        return sorted("/".join(path) for path in self._within(wanted, ""))
+
     def names(self, pattern: str) -> list[str]:
         """Return the sorted names of the entries that match a glob pattern."""
-        return sorted(match.getPath().getName() for match in self._matches(pattern))
+        return sorted(path[-1] for path in self._paths(pattern))
+
+    def names_in(self, subfolders: Sequence[str], pattern: str) -> dict[str, list[str]]:
+        """Return for each of some equally deep subfolders the sorted names that match a pattern."""
+        found: dict[str, list[str]] = {subfolder: [] for subfolder in subfolders}
+        for *parents, name in sorted(self._within(subfolders, pattern)):
+            found["/".join(parents)].append(name)
+        return found
 
     def any_name(self, pattern: str) -> str | None:
         """Return the name of one entry that matches a glob pattern, or None if none does."""
@@ -78,6 +90,22 @@ class Folder:
             stream.close()
         return draft
 
+    def _within(self, subfolders: Sequence[str], pattern: str) -> list[list[str]]:
+        patterns = [f"{subfolder}/{pattern}" for subfolder in subfolders]
+        if not patterns:
+            return []
+        depth = len(PurePosixPath(patterns[0]).parts)
+        return [path[-depth:] for path in self._paths("{" + ",".join(patterns) + "}")]
+
+    def _paths(self, pattern: str) -> list[list[str]]:
+        """Return the components of each match. They come as one string, to spare JVM calls."""
+        if not (matches := self._matches(pattern)):
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.split("/") for path in listed.mkString("\0").split("\0")]
+
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._files.globStatus(self._child(pattern)) or []
 

@@ -78,8 +78,11 @@ class ParquetTable:
 
         With `partitions`, only those folders are listed, however long the table's history is.
         """
-        folders = [""] if partitions is None else self._folder_names(partitions)
-        paths = [f"{self.path}/{name}" for name in folders if self._folder.holds(name)]
+        if partitions is None:
+            paths = [self.path] if self._folder.holds() else []
+        else:
+            present = self._folder.subfolders(self._folder_names(partitions))
+            paths = [f"{self.path}/{name}" for name in present]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

@@ -70,9 +70,7 @@ class SlottedTable:
         }
         if not slots:
             return {}
-        listing = Folder(self.spark, self.path)
-        patterns = {name: f"{_folder(slot, name)}/part-*" for name, slot in slots.items()}
-        leftovers = {listing.any_name(pattern) for pattern in patterns.values() if live}
+        leftovers = set().union(*self._files(slots).values()) if live else set()
 
         part = F.coalesce(F.expr(self.divided_by or "NULL").cast("string"), F.lit(WHOLE))
         greens = ",".join(name for name, slot in slots.items() if slot == GREEN)
@@ -80,7 +78,7 @@ class SlottedTable:
         self._write(rows.to(self.schema).withColumns({"slot": slot, "part": part}), slots, live)
 
         # Every write picks new file names, so a folder that still has an old file got no rows.
-        files = {name: listing.names(pattern) for name, pattern in patterns.items()}
+        files = self._files(slots)
         written = [name for name, found in files.items() if found and leftovers.isdisjoint(found)]
         return {name: Part(slots[name], run, files[name]) for name in written}
 
@@ -105,6 +103,11 @@ class SlottedTable:
             self.spark, lambda name: write_empty(self.spark, f"{self.path}/{name}"), standby
         )
 
+    def _files(self, slots: Mapping[str, str]) -> dict[str, list[str]]:
+        folders = [_folder(slot, name) for name, slot in slots.items()]
+        found = Folder(self.spark, self.path).names_in(folders, "part-*")
+        return {name: found[folder] for name, folder in zip(slots, folders)}
+
     def _write(self, filed: DataFrame, slots: Mapping[str, str], live: Parts) -> None:
         if self.sorted_by:
             write_export(filed, self.path, self.sorted_by, _FOLDERS, keep_others=bool(live))

@@ -36,6 +36,18 @@ def test_replace_empties_named_partitions_and_leaves_others_alone(spark, table,
     assert data_files(tmp_path / "table" / "part=c") == untouched
 
 
+@pytest.mark.parametrize("wanted", [["a/1"], ["a/2", "b/1"], ["a/1", "a/2", "a/3", "c/1"], []])
+def test_many_subfolders_are_looked_up_at_once(spark, tmp_path, wanted):
+    root, held = tmp_path / "my data, é", {"a/1": ["x, y", "x2"], "a/2": [], "b/1": ["x"]}
+    for subfolder, names in held.items():
+        (root / subfolder).mkdir(parents=True)
+        for name in [*names, "other"]:
+            (root / subfolder / name).touch()
+    folder = Folder(spark, str(root))
+    assert folder.subfolders(wanted) == [name for name in wanted if name in held]
+    assert folder.names_in(wanted, "x*") == {name: held.get(name, []) for name in wanted}
+
+
 def test_a_step_is_applied_once(table):
     for step in ("first", "first", "second"):
         table.rewrite(increased(table), {"part": ["a", "b"]}, step)
