@@ -56,7 +56,8 @@ class RawFolder:
         A file has a row with its header, and one for each kind of `blank_line` with its `copies`.
         """
         blank = F.when(F.col("line_text").rlike(r"\A[\x00-\x20]+\z"), F.col("line_text"))
-        kinds = self._text(feed, dates).groupBy(*FILE, blank.alias("blank_line")).agg(
+        telling = self._text(feed, dates).where((F.col("split") == 0) | blank.isNotNull())
+        kinds = telling.groupBy(*FILE, blank.alias("blank_line")).agg(
             F.expr("min(struct(serial, line_text)) FILTER (WHERE split = 0) AS first"),
             F.count("*").alias("copies"),
         )
