@@ -1,13 +1,15 @@
-"""Stopping jobs between any two of their writes."""
+"""Stopping jobs between any two of their writes, and taking finished work away from them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import wraps
 from typing import TypeVar
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from playledger.sources.parquet import ParquetTable
 
@@ -43,3 +45,23 @@ def stopping_after_every_write(job: Callable[[], Result]) -> Result:
             else:
                 assert written
                 return result
+
+
+def losing_shuffle_output(spark: SparkSession, job: Callable[[], Result]) -> Result:
+    """Run `job`, and report the machine as lost whenever a Spark job starts on earlier output.
+
+    Spark then computes that output again, as it does on a cluster after losing an executor.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host, struck = context.env().blockManager().blockManagerId().host(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while wait([running], timeout=0.005).not_done:
+            for number in set(tracker.getActiveJobsIds()) - struck.keys():
+                struck[number] = list(tracker.getJobInfo(number).stageIds)
+                if len(struck[number]) > 1:
+                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+    result = running.result()
+    stages = [tracker.getStageInfo(stage) for found in struck.values() for stage in found]
+    assert any(stage and stage.currentAttemptId for stage in stages)
+    return result

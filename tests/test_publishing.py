@@ -14,6 +14,7 @@ from playledger.plans.raw_logs import TypedLogs
 from playledger.plans.store import ForeignFolder, Store
 from playledger.schemas import SEARCH, SUBSCRIBERS, WATCH
 from playledger.sources.parquet import ParquetTable
+from tests.faults import losing_shuffle_output
 from tests.rows import (
     DAY,
     NEXT_DAY,
@@ -65,6 +66,11 @@ def assert_as_if_rebuilt(loader):
     assert fetch(audit(loader.store, loader.masters).where("added_rows + removed_rows > 0")) == []
 
 
+def test_a_load_survives_the_loss_of_its_shuffle_output(spark, loader):
+    losing_shuffle_output(spark, lambda: loader.load_range(DAY, days=3))
+    assert_as_if_rebuilt(loader)
+
+
 def test_a_day_is_loaded_without_the_events_or_gold_files_of_other_days(spark, loader, tmp_path):
     def load_with_the_middle_day_unreadable(job, day):
         files = {
