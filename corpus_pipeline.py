@@ -2,21 +2,27 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. Its result is written as Parquet and read again, so a lost executor repeats one stage at
-most. Empty tables pass through every stage, and texts of any length are read whole.
+most, and a stopped run goes on from its last finished stage. Empty tables pass through every
+stage, and texts of any length are read whole.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import stored, unused_name
+from playledger.llm.frames import freeing_shuffles, unused_name
 from playledger.llm.near_copies import drop_near_copies
 from playledger.llm.packing import pack
 from playledger.llm.quality import keep_quality
 from playledger.llm.queries import SEQUENCE_LENGTH, document_pieces, read_table, toxicity_model
 from playledger.llm.repeated_words import remove_repeated_words
 from playledger.llm.toxicity import drop_toxic
+from playledger.session import build_session, interim_scope, new_folder
+from playledger.sources.files import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +83,45 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """Apply the stages that `out` doesn't hold yet, and return the last one's result.
+
+    A stage counts as finished once `<out>/<stage>.json` names its table and its number of rows.
+    Each attempt writes a table of its own, so nothing is ever overwritten.
+
+    Raises:
+        ValueError: `out` holds stages that were run on another folder of tables.
+    """
+    docs, records = read_table(spark, sf_dir, "documents"), Folder(spark, out)
+    for name, stage in STAGES:
+        record = records.read_json(f"{name}.json")
+        if record is None:
+            table = f"{name}-{uuid.uuid4().hex}"
+            with interim_scope(), freeing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{out}/{table}")
+            rows = spark.read.parquet(f"{out}/{table}").count()
+            record = {"source": sf_dir, "table": table, "rows": rows}
+            records.add_json(f"{name}.json", record)
+        if record["source"] != sf_dir:
+            raise ValueError(f"{out} holds a run on {record['source']}, not on {sf_dir}")
+        docs = spark.read.parquet(f"{out}/{record['table']}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print what each stage kept and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--tables", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage")
+    arguments, spark = parser.parse_args(argv), SparkSession.getActiveSession() or build_session()
+    run_into(spark, arguments.tables, arguments.out)
+    for name, _ in STAGES:
+        record = Folder(spark, arguments.out).read_json(f"{name}.json")
+        print(name, record["rows"], f"{arguments.out}/{record['table']}", sep="\t")
+
+
+if __name__ == "__main__":
+    main()

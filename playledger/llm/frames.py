@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -29,13 +30,19 @@ def stored(frame: DataFrame) -> DataFrame:
 
     The table outlives any executor, and a job's disk use is that of its largest step, not of all.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write within free its shuffle files as soon as it has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playledger import session
+from tests.faults import PowerCut
 from tests.llm.corpus import by_id, edited, prose, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,6 +61,29 @@ def test_a_run_packs_what_the_stages_kept(spark, tables):
     assert all(row.offset + row.length <= 4096 and len(row.ids) == 4 * row.length for row in pieces)
 
 
+def test_a_stopped_run_resumes_and_leaves_no_interim_tables(
+    spark, tables, tmp_path, monkeypatch, capsys
+):
+    def stop(*_):
+        raise PowerCut
+
+    shared, out = tmp_path / "shared", str(tmp_path / "out")
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(shared))
+    command = ["--tables", tables, "--out", out]
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(corpus_pipeline, "remove_repeated_words", stop)
+        corpus_pipeline.main(command)
+    for finished in ("keep_quality", "drop_toxic", "drop_near_copies"):
+        monkeypatch.setattr(corpus_pipeline, finished, stop)
+    corpus_pipeline.main(command)
+    *filters, packing = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [rows for _, rows, _ in filters] == ["5", "4", "3", "3"]
+    assert {row.doc_id for row in spark.read.parquet(packing[2]).collect()} == {0, 6, 7}
+    assert list(shared.iterdir()) == []
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run_into(spark, f"{tables}/.", out)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_passes_through(spark, tables, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), tables).collect() == []
