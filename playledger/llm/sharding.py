@@ -38,7 +38,7 @@ def with_shards(
     if max_bytes < 1:
         raise ValueError("a shard must hold at least one byte")
     n_bytes = F.coalesce((F.octet_length("text") if size is None else size).cast("long"), F.lit(0))
-    bits = F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS)
+    bits = _bits(key)
     levels = _directories(stored(rows.select(bits.alias("bits"), n_bytes.alias("n"))), max_bytes)
 
     placed, names = rows, [unused_name(rows, f"entry_{depth}") for depth in levels]
@@ -58,6 +58,16 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def find_in_shards(shards: DataFrame, value: object, key: str = "doc_id") -> DataFrame:
+    """Return the rows of written shards whose `key` is `value`, which may be null.
+
+    Of all prefixes of the value's hash at most one is a shard, and only its files are opened.
+    """
+    wanted = F.lit(value).cast(shards.schema[key].dataType)
+    shard_ids = [_prefix(_bits(wanted), depth) + (1 << depth) for depth in range(HASH_BITS + 1)]
+    return shards.where(F.col("shard_id").isin(shard_ids) & F.col(key).eqNullSafe(wanted))
+
+
 def _directories(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     """Return, by directory depth, the occupied slots with their `shard`, or null to look deeper."""
     total = sizes.agg(F.sum("n")).first()[0]
@@ -92,5 +102,9 @@ def _directory(sizes: DataFrame, shallowest: int, depth: int, max_bytes: int) ->
     )
 
 
+def _bits(key: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS)
+
+
 def _prefix(bits: Column, depth: int) -> Column:
     return F.shiftright(bits, HASH_BITS - depth)

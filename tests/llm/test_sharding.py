@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from playledger.llm.queries import document_shards, read_table
-from playledger.llm.sharding import HASH_BITS, with_shards, write_shards
+from playledger.llm.sharding import HASH_BITS, find_in_shards, with_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.plans import plan_of
 
@@ -50,6 +50,19 @@ def test_growth_moves_rows_only_into_halves_of_their_shard(spark, tmp_path):
     assert folders == {f"shard_id={row.shard_id}" for row in after}
 
 
+def test_a_key_is_found_without_opening_other_shards(spark, tmp_path):
+    ids = spark.range(40).selectExpr("int(nullif(id, 0)) AS doc_id", "string(id) AS text")
+    shards = write_shards(with_shards(ids, max_bytes=10), f"{tmp_path}/shards")
+    wanted = shards.where("doc_id IS NULL OR doc_id = 17").collect()
+    needed = {f"shard_id={row.shard_id}" for row in wanted}
+    assert find_in_shards(shards, 40).collect() == []
+    # The other shards are spoiled on purpose, so that reading one would fail the test.
+    for path in tmp_path.glob("shards/*/*.parquet"):
+        if path.parent.name not in needed:
+            path.write_bytes(b"spoiled")
+    assert [find_in_shards(shards, row.doc_id).collect() for row in wanted] == [[r] for r in wanted]
+
+
 def test_the_query_places_every_document(spark, sample_tables):
     docs = by_id(read_table(spark, sample_tables, "documents"))
     placed = [row[:2] for row in by_id(document_shards(spark, sample_tables))]
