@@ -60,23 +60,31 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
 def best_filling(sizes: np.ndarray, prices: np.ndarray, room: int, slack: float = 0) -> list[int]:
     """Solve the unbounded knapsack over ascending `sizes` and whole `prices`, by dynamic program.
 
-    Items enter by falling price per unit. One is skipped if the others already do as well in its
-    size, or if it couldn't gain more than `slack` even beside nothing but the densest item.
+    A filling is any one item and the table's best for the room that it leaves. Items of over half
+    the room thus need no place in the table. The others enter by falling price per unit. One is
+    skipped if the table already does as well in its size, or if it couldn't gain more than `slack`
+    even beside nothing but the densest item.
     """
-    best, entered = np.zeros(room + 1, np.int64), []
-    waiting = np.flatnonzero(prices[: np.searchsorted(sizes, room, side="right")] > 0)
-    density = prices[waiting] / sizes[waiting]
-    promise = prices[waiting] + (room - sizes[waiting]) * density.max(initial=0) - slack
+    items = np.flatnonzero(prices[: np.searchsorted(sizes, room, side="right")] > 0)[::-1]
+    if not len(items):
+        return []
+    values, rests = prices[items], room - sizes[items]
+    density = values / sizes[items]
+    promise = values + rests * density.max() - slack
+    best, entered, totals = np.zeros(room + 1, np.int64), [], values
+    waiting = np.flatnonzero((2 * rests >= room) & (promise > totals.max()))
     while len(waiting):
-        entered.append(int(waiting[len(density) - 1 - density[::-1].argmax()]))
+        entered.append(int(items[waiting[density[waiting].argmax()]]))
         size, price = int(sizes[entered[-1]]), int(prices[entered[-1]])
         while size <= room:
             np.maximum(best[size:], best[:-size] + price, out=best[size:])
             size, price = 2 * size, 2 * price
-        useful = (promise > best[room]) & (prices[waiting] > best[sizes[waiting]])
-        waiting, density, promise = waiting[useful], density[useful], promise[useful]
+        totals = values + best[rests]
+        waiting = waiting[promise[waiting] > totals.max()]
+        waiting = waiting[values[waiting] > best[room - rests[waiting]]]
 
-    chosen = []
+    chosen = [int(items[totals.argmax()])]
+    room -= sizes[chosen[0]]
     for item in entered:
         while sizes[item] <= room and best[room] == best[room - sizes[item]] + prices[item]:
             chosen.append(item)
