@@ -27,11 +27,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces, which `token_pieces` makes from documents.
 
     Within a sequence the pieces lie without gaps from 0, and hold at most `capacity` ids. Among
-    pieces of equal length, places follow from `doc_id` and `piece` alone, which must identify a
-    row. Other columns pass through, except that the added ones replace their namesakes.
+    pieces of equal length, places follow from `doc_id` and `piece` alone. Rows with a null in these
+    or in `length` are left out, and rows that repeat a piece share one place that fits the longest.
+    Other columns pass through, except that the added ones replace their namesakes.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    keys = pieces.select("doc_id", "piece", "length")
+    whole = "doc_id IS NOT NULL AND piece IS NOT NULL AND length IS NOT NULL"
+    pieces = stored(pieces.where(whole).drop("sequence_id", "offset"))
+    keys = stored(pieces.groupBy("doc_id", "piece").agg(F.max("length").alias("length")))
     counts = stored(keys.groupBy("length").count())
     histogram = dict(counts.collect())
     slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, capacity)))

@@ -93,6 +93,13 @@ def test_sequences_hold_each_documents_ids(spark, name):
     assert all(ids[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+def test_incomplete_pieces_are_left_out_and_repeated_ones_share_a_place(spark):
+    rows = [(1, 0, 6), (1, 0, 6), (1, 0, 5), (2, 0, 4), (None, 0, 1), (3, None, 1), (4, 0, None)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = [(1, 0, 5, 0, 0), (1, 0, 6, 0, 0), (1, 0, 6, 0, 0), (2, 0, 4, 0, 6)]
+    assert sorted(pack(pieces, 10).collect()) == placed
+
+
 def test_the_query_needs_at_most_one_sequence_more_than_the_tokens_do(spark, sample_tables):
     texts = [row.text for row in by_id(read_table(spark, sample_tables, "documents"))]
     rows = packed_pieces(spark, sample_tables).collect()
