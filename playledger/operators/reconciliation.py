@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
 from playledger.operators.frames import union_all
-from playledger.operators.versions import with_surplus
 from playledger.schemas import Feed
 
 COUNTS = ("raw", "duplicates", "deduplicated", "accepted", "quarantined")
@@ -20,15 +19,16 @@ def reconcile(raw: DataFrame, kept: DataFrame, classified: DataFrame, feed: Feed
     A deduplication that keeps too much or too little breaks the first. Rows lost in a write or
     multiplied by a repeated master key break the second.
     """
+    versions = raw.groupBy(*feed.key).count()
     marks = [
-        with_surplus(raw, feed).selectExpr("event_date", "true AS raw", "surplus AS duplicates"),
-        kept.selectExpr("event_date", "true AS deduplicated"),
+        versions.selectExpr("event_date", "count AS raw", "count - 1 AS duplicates"),
+        kept.selectExpr("event_date", "1 AS deduplicated"),
         classified.selectExpr(
-            "event_date", "rejection_reason IS NULL AS accepted", "NOT accepted AS quarantined"
+            "event_date", "int(rejection_reason IS NULL) AS accepted", "1 - accepted AS quarantined"
         ),
     ]
     days = union_all(marks).groupBy("event_date")
-    ledger = days.agg(*[F.count_if(name).alias(name) for name in COUNTS])
+    ledger = days.agg(*[or_zero(F.sum(name)).alias(name) for name in COUNTS])
     balanced = "raw = deduplicated + duplicates AND deduplicated = accepted + quarantined"
     return ledger.withColumn("reconciles", F.expr(balanced))
 

@@ -15,7 +15,7 @@ from operator import call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.frames import union_all
+from playledger.operators.frames import is_small, union_all
 from playledger.operators.products import (
     CUSTOMER_SNAPSHOT,
     Product,
@@ -116,7 +116,8 @@ class Candidate:
             self._stage_months(product)
 
     def _stage_traces(self) -> None:
-        self._stage(TRACES, self._traces, self._days)
+        """Silver is stored by day, so its traces need a shuffle only to merge small files."""
+        self._stage(TRACES, self._traces, self._days, rebalance=is_small(self._traces))
 
     def _stage_tallies(self) -> None:
         """Add new dates on. Where dates are replaced, count the customers concerned anew."""
@@ -141,9 +142,12 @@ class Candidate:
         )
         self._stage(product.name, product.add_up(shares), months)
 
-    def _stage(self, name: str, rows: DataFrame, parts: Iterable[str] = (WHOLE,)) -> None:
+    def _stage(
+        self, name: str, rows: DataFrame, parts: Iterable[str] = (WHOLE,), rebalance: bool = True
+    ) -> None:
         self.store.before_write(f"gold/{name}")
-        staged = self.store.gold(name).stage(rows, parts, self._live.parts(name), self.run.number)
+        table = replace(self.store.gold(name), rebalance=rebalance)
+        staged = table.stage(rows, parts, self._live.parts(name), self.run.number)
         self._tables[name] = _without(self._base.parts(name), parts) | staged
 
     def _staged(self, name: str) -> DataFrame:

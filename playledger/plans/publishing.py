@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from playledger.operators.frames import per_feed
+from playledger.operators.in_place import with_repeats_marked
 from playledger.operators.reconciliation import COUNTS, reconcile
 from playledger.operators.validation import Masters
 from playledger.operators.versions import latest_versions
@@ -20,7 +21,7 @@ from playledger.plans.raw_logs import DayFault
 from playledger.plans.runs import FAIL, Mode, Report, Run
 from playledger.plans.store import Store
 from playledger.schemas import Feed
-from playledger.session import side_by_side
+from playledger.session import interim_scope, short_scans, side_by_side
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def publish(
     remaining = masters._replace(subscribers=store.without_erased(masters.subscribers))
     candidate = Candidate(store, run, remaining, live)
     jobs = [candidate.build, partial(_ledger, store, run, kept or {})]
-    _, ledger = side_by_side(store.spark, call, jobs)
+    with interim_scope(), short_scans(store.spark):
+        _, ledger = side_by_side(store.spark, call, jobs)
     sizes = candidate.measure()
 
     checks = reconciliation_checks(run.feeds, ledger)
@@ -95,7 +97,9 @@ def _ledger(store: Store, run: Run, kept: Mapping[str, DataFrame]) -> list[dict[
 
     def balance(feed: Feed) -> DataFrame:
         raw = store.bronze(feed).read({"event_date": run.dates})
-        latest = kept[feed.name] if feed.name in kept else latest_versions(raw, feed)
+        latest = kept.get(feed.name)
+        if latest is None:
+            latest = latest_versions(with_repeats_marked(raw, feed.key), feed)
         return reconcile(raw, latest, store.silver(feed).read(run.dates), feed)
 
     rows = per_feed(balance, [store.feeds[name] for name in run.feeds]).collect()
