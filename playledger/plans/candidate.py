@@ -27,6 +27,7 @@ from playledger.operators.snapshot import (
     further_tallies,
     recounted_tallies,
     snapshot_from_tallies,
+    tallies_of,
     traces,
 )
 from playledger.operators.validation import Masters
@@ -120,15 +121,22 @@ class Candidate:
         self._stage(TRACES, self._traces, self._days, rebalance=is_small(self._traces))
 
     def _stage_tallies(self) -> None:
-        """Add new dates on. Where dates are replaced, count the customers concerned anew."""
+        self._stage(TALLIES, self._next_tallies())
+
+    def _next_tallies(self) -> DataFrame:
+        """Add new dates on. Where dates are replaced, count the customers concerned anew.
+
+        Once most dates are replaced, finding these customers costs more than counting everyone.
+        """
         new, so_far = self._traces, self._read(TALLIES, self._base.parts(TALLIES))
-        others = self._read(TRACES, _without(self._base.parts(TRACES), self._days))
-        if replaced := self._replaced(TRACES):
+        replaced, staying = self._replaced(TRACES), _without(self._base.parts(TRACES), self._days)
+        others = self._read(TRACES, staying)
+        if not replaced:
+            return combine_tallies(so_far, further_tallies(others, new))
+        if len(replaced) <= len(staying):
             changed, tallies = recounted_tallies(others, self._read(TRACES, replaced), new)
-            tallies = union_all([so_far.join(changed, "customer_id", "left_anti"), tallies])
-        else:
-            tallies = combine_tallies(so_far, further_tallies(others, new))
-        self._stage(TALLIES, tallies)
+            return union_all([so_far.join(changed, "customer_id", "left_anti"), tallies])
+        return tallies_of(union_all([others, new]))
 
     def _stage_months(self, product: Product) -> None:
         shares = monthly_search_trends(self._inputs.searches, per=["event_date"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import on_dates
 from playledger.operators.frames import lookup, per_feed, with_keys_in, without_keys_in
+from playledger.operators.in_place import DayGroups
 from playledger.operators.periods import dates_in
 from playledger.operators.validation import POLICIES, Masters, classify
 from playledger.plans.loading import write_silver
@@ -18,7 +19,7 @@ from playledger.plans.publishing import DEFAULT_OPTIONS, RunOptions, publish
 from playledger.plans.runs import Mode, Report, Run, UnfinishedRun
 from playledger.plans.store import Store
 from playledger.schemas import Feed
-from playledger.session import interim_scope, materialize, side_by_side
+from playledger.session import interim_scope, materialize, short_scans, side_by_side
 from playledger.sources.silver import ACCEPTED, QUARANTINED
 
 
@@ -119,12 +120,16 @@ def erase_customers(
     def erase(feed: Feed, dates: list[date]) -> DataFrame:
         if dates:
             bronze, days = store.bronze(feed), {"event_date": dates}
-            bronze.rewrite(store.without_erased(bronze.read_for_update(days)), days)
+            raw = bronze.read_for_update(days)
+            rest = DayGroups(raw, feed).lookup(raw, store.erased.read(), "customer_id", "left_anti")
+            bronze.rewrite(rest, days)
         return write_silver(store, run, feed, masters)
 
-    masters = store.masters()
-    kept = side_by_side(store.spark, lambda pair: erase(*pair), zip(store.feeds.values(), found))
-    return publish(store, run, masters, replace(options, export=True), dict(zip(store.feeds, kept)))
+    masters, options = store.masters(), replace(options, export=True)
+    with interim_scope(), short_scans(store.spark):
+        due = zip(store.feeds.values(), found)
+        kept = side_by_side(store.spark, lambda pair: erase(*pair), due)
+        return publish(store, run, masters, options, dict(zip(store.feeds, kept)))
 
 
 def _stale_dates(store: Store, feed: Feed, titles: DataFrame) -> list[date]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playledger.operators.in_place import DayGroups, KeySieve
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
+from playledger.plans.corrections import erase_customers
 from playledger.plans.loading import Loader
 from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import TypedLogs
@@ -19,7 +20,7 @@ from playledger.session import materialize
 from playledger.sources.parquet import no_rows
 from playledger.sources.tables import SourceTables
 from tests.plans import plan_of
-from tests.rows import DAY, NEXT_DAY, THIRD_DAY, data_files, fetch, play
+from tests.rows import DAY, NEXT_DAY, THIRD_DAY, data_files, fetch, frame, play
 
 PLAYS = 30_000
 DAYS = [DAY, NEXT_DAY, THIRD_DAY]
@@ -104,3 +105,15 @@ def test_a_large_master_takes_one_even_shuffle_that_keeps_days_together(
     assert len(sizes) < spark.sparkContext.defaultParallelism + len(DAYS)
     assert moved.rows < 1.1 * PLAYS and "Broadcast" not in plan_of(runs)
     assert fetch(joined.select("plan_type").distinct()) == [("Basic",)]
+
+
+def test_an_erasure_on_all_dates_compares_no_traces(spark, loader, plays):
+    others = [play(str(day), customer_id="bob", event_date=day) for day in DAYS]
+    logged = plays.union(frame(spark, WATCH.schema, others))
+    logs = TypedLogs(lambda feed: logged if feed == WATCH else no_rows(spark, feed.schema))
+    Loader(loader.store, logs, loader.masters, TABLES_ONLY).load(DAYS)
+    with shuffled(spark) as moved:
+        erase_customers(loader.store, frame(spark, "customer_id STRING", [("bob",)]), TABLES_ONLY)
+    assert moved.rows < 2.2 * PLAYS
+    snapshot = loader.store.published()["customer_snapshot"]
+    assert fetch(snapshot, "customer_id", "view_events") == [("ann", PLAYS), ("cai", 0)]
