@@ -36,12 +36,16 @@ def reconcile(raw: DataFrame, kept: DataFrame, classified: DataFrame, feed: Feed
 def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two versions of a table as multisets of whole rows, in one shuffle.
 
-    Returns one row of counts, in which a changed row is both removed and added.
+    Returns one row of counts, in which a changed row is both removed and added. Rows are shuffled
+    as 128-bit fingerprints, which two different rows share with negligible chance.
     """
     sides = union_all(
         [before.withColumn("_after", F.lit(False)), after.withColumn("_after", F.lit(True))]
     )
-    copies = sides.groupBy(*before.columns).agg(
+    # The hash skips nulls, so their places have to be hashed as well.
+    cells = [*before.columns, *map(F.isnull, before.columns)]
+    halves = [F.xxhash64(F.lit(seed), *cells).alias(f"_half_{seed}") for seed in (0, 1)]
+    copies = sides.groupBy(*halves).agg(
         F.count_if(~F.col("_after")).alias("_old"), F.count_if("_after").alias("_new")
     )
     counts = {

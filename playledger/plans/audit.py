@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.frames import union_all
+from playledger.operators.in_place import DayGroups, with_repeats_marked
 from playledger.operators.products import ProductInputs
 from playledger.operators.reconciliation import row_differences
 from playledger.operators.validation import Masters, accepted, classify, quarantined
 from playledger.operators.versions import latest_versions
 from playledger.plans.store import Store
 from playledger.schemas import FEEDS, Feed
-from playledger.session import materialize, side_by_side
+from playledger.session import TABLE_CODEC, materialize, side_by_side
 
 
 def audit(store: Store, masters: Masters, strict: bool | None = None) -> DataFrame:
@@ -24,8 +25,10 @@ def audit(store: Store, masters: Masters, strict: bool | None = None) -> DataFra
     strict = store.strict if strict is None else strict
 
     def judge(feed: Feed) -> DataFrame:
-        latest = latest_versions(store.bronze(feed).read(), feed)
-        return materialize(classify(latest, feed, masters, strict))
+        raw = store.bronze(feed).read()
+        latest = latest_versions(with_repeats_marked(raw, feed.key), feed)
+        classified = classify(latest, feed, masters, strict, join=DayGroups(raw, feed).lookup)
+        return materialize(classified, TABLE_CODEC)
 
     feeds = [store.feeds.get(feed.name, feed) for feed in FEEDS]
     judged = side_by_side(store.spark, judge, feeds)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.in_place import DayGroups, KeySieve
+from playledger.operators.reconciliation import row_differences
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
 from playledger.plans.corrections import erase_customers
@@ -117,3 +118,17 @@ def test_an_erasure_on_all_dates_compares_no_traces(spark, loader, plays):
     assert moved.rows < 2.2 * PLAYS
     snapshot = loader.store.published()["customer_snapshot"]
     assert fetch(snapshot, "customer_id", "view_events") == [("ann", PLAYS), ("cai", 0)]
+
+
+def test_tables_are_compared_without_shuffling_their_cells(spark):
+    wide = spark.range(5000).select(*[F.expr(f"sha2(string(id + {n}e9), 512)") for n in range(4)])
+    wide = wide.toDF(*"abcd")
+    with shuffled(spark) as moved:
+        assert fetch(row_differences(wide, wide.union(wide))) == [(5000, 10_000, 0, 5000)]
+    assert moved.bytes < 40 * 15_000
+
+    schema, nan = "a STRING, b STRING, x DOUBLE", float("nan")
+    before = [("a", None, 1.0), ("ab", "", 1.0), ("", "", 0.0), (None, None, nan)]
+    after = [(None, "a", 1.0), ("a", "b", 1.0), ("", "", -0.0), (None, None, -nan)]
+    differences = row_differences(frame(spark, schema, before), frame(spark, schema, after))
+    assert fetch(differences) == [(4, 4, 2, 2)]
