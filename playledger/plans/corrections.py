@@ -19,7 +19,7 @@ from playledger.plans.publishing import DEFAULT_OPTIONS, RunOptions, publish
 from playledger.plans.runs import Mode, Report, Run, UnfinishedRun
 from playledger.plans.store import Store
 from playledger.schemas import Feed
-from playledger.session import interim_scope, materialize, short_scans, side_by_side
+from playledger.session import TABLE_CODEC, interim_scope, materialize, short_scans, side_by_side
 from playledger.sources.silver import ACCEPTED, QUARANTINED
 
 
@@ -57,7 +57,8 @@ def release_quarantine(
     def judge(feed: Feed) -> DataFrame:
         held = store.silver(feed).only(QUARANTINED).read_for_update()
         held = held.withColumnRenamed("rejection_reason", "old_reason")
-        return materialize(classify(held, feed, masters, store.strict, keep=["old_reason"]))
+        classified = classify(held, feed, masters, store.strict, keep=["old_reason"])
+        return materialize(classified, TABLE_CODEC)
 
     judged = {feed: judge(feed) for feed in store.feeds.values()}
     changed = {

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.in_place import DayGroups, KeySieve
+from playledger.operators.products import content_kpis, daily_viewers, kpis_from_viewers
 from playledger.operators.reconciliation import row_differences
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
@@ -132,3 +133,18 @@ def test_tables_are_compared_without_shuffling_their_cells(spark):
     after = [(None, "a", 1.0), ("a", "b", 1.0), ("", "", -0.0), (None, None, -nan)]
     differences = row_differences(frame(spark, schema, before), frame(spark, schema, after))
     assert fetch(differences) == [(4, 4, 2, 2)]
+
+
+def test_the_kpis_shuffle_viewers_without_their_amounts(spark, masters):
+    views = spark.range(PLAYS, numPartitions=2).selectExpr(
+        f"DATE '{DAY}' AS event_date",
+        "'drama' AS content_id",
+        "string(nullif(id, 7)) AS customer_id",
+        "pmod(hash(id), 4000) / 100 AS watched_minutes",
+        "watched_minutes / 41 AS completion_ratio",
+    )
+    with shuffled(spark) as per_viewer:
+        expected = fetch(kpis_from_viewers(daily_viewers(views), masters.titles))
+    with shuffled(spark) as moved:
+        assert fetch(content_kpis(views, masters.titles)) == expected
+    assert moved.bytes < 0.6 * per_viewer.bytes
