@@ -36,11 +36,13 @@ def restate_catalog(
     run = _begin(store, Mode.RESTATEMENT, stale.values())
 
     def restate(feed: Feed) -> None:
-        silver = store.silver(feed)
-        judged = classify(silver.read_for_update(stale[feed]), feed, masters, store.strict)
-        silver.rewrite(judged, stale[feed])
+        stored = store.silver(feed).read_for_update(stale[feed])
+        days = DayGroups(stored, feed)
+        judged = classify(stored, feed, masters, store.strict, join=days.lookup)
+        store.silver(feed, rebalance=days.few).rewrite(judged, stale[feed])
 
-    side_by_side(store.spark, restate, [feed for feed, dates in stale.items() if dates])
+    with short_scans(store.spark):
+        side_by_side(store.spark, restate, [feed for feed, dates in stale.items() if dates])
     return publish(store, run, masters, options)
 
 

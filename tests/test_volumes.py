@@ -12,7 +12,7 @@ from playledger.operators.products import content_kpis, daily_viewers, kpis_from
 from playledger.operators.reconciliation import row_differences
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
-from playledger.plans.corrections import erase_customers
+from playledger.plans.corrections import erase_customers, restate_catalog
 from playledger.plans.loading import Loader
 from playledger.plans.publishing import RunOptions
 from playledger.plans.raw_logs import TypedLogs
@@ -148,3 +148,13 @@ def test_the_kpis_shuffle_viewers_without_their_amounts(spark, masters):
     with shuffled(spark) as moved:
         assert fetch(content_kpis(views, masters.titles)) == expected
     assert moved.bytes < 0.6 * per_viewer.bytes
+
+
+def test_a_restatement_leaves_the_events_in_their_days(spark, loader, masters):
+    loader.load(DAYS)
+    renamed = masters._replace(titles=masters.titles.withColumn("title", F.lit("Renamed")))
+    with shuffled(spark) as moved:
+        restate_catalog(loader.store, renamed, TABLES_ONLY)
+    assert moved.rows < 2.2 * PLAYS
+    titles = loader.store.silver(WATCH).accepted().groupBy("title").count()
+    assert fetch(titles) == [("Renamed", PLAYS)]
