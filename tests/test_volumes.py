@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playledger.operators.in_place import DayGroups, KeySieve
 from playledger.operators.products import content_kpis, daily_viewers, kpis_from_viewers
 from playledger.operators.reconciliation import row_differences
+from playledger.operators.snapshot import TRACE_SCHEMA, further_tallies
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
 from playledger.plans.corrections import erase_customers, restate_catalog
@@ -158,3 +159,19 @@ def test_a_restatement_leaves_the_events_in_their_days(spark, loader, masters):
     assert moved.rows < 2.2 * PLAYS
     titles = loader.store.silver(WATCH).accepted().groupBy("title").count()
     assert fetch(titles) == [("Renamed", PLAYS)]
+
+
+def test_a_large_new_day_shuffles_only_the_earlier_ids_that_it_shares(spark, settings):
+    def sessions(first, end):
+        views = spark.range(first, end).selectExpr(
+            "string(id) AS customer_id", "'drama' AS content_id", "string(id) AS session_id"
+        )
+        return materialize(views.to(TRACE_SCHEMA))
+
+    settings({BROADCAST_LIMIT: "-1"})
+    earlier, new = sessions(0, PLAYS), sessions(PLAYS - 100, PLAYS + 200)
+    with shuffled(spark) as moved:
+        added = further_tallies(earlier, new)
+        totals = added.agg(*map(F.sum, ["view_events", "sessions", "unique_titles"]))
+        assert fetch(totals) == [(300, 200, 200)]
+    assert moved.rows < PLAYS / 5
