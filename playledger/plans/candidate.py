@@ -127,6 +127,7 @@ class Candidate:
         """Add new dates on. Where dates are replaced, count the customers concerned anew.
 
         Once most dates are replaced, finding these customers costs more than counting everyone.
+        So does picking out their traces, once they are too many to broadcast.
         """
         new, so_far = self._traces, self._read(TALLIES, self._base.parts(TALLIES))
         replaced, staying = self._replaced(TRACES), _without(self._base.parts(TRACES), self._days)
@@ -135,7 +136,8 @@ class Candidate:
             return combine_tallies(so_far, further_tallies(others, new))
         if len(replaced) <= len(staying):
             changed, tallies = recounted_tallies(others, self._read(TRACES, replaced), new)
-            return union_all([so_far.join(changed, "customer_id", "left_anti"), tallies])
+            if is_small(changed):
+                return union_all([so_far.join(changed, "customer_id", "left_anti"), tallies])
         return tallies_of(union_all([others, new]))
 
     def _stage_months(self, product: Product) -> None:

@@ -175,3 +175,14 @@ def test_a_large_new_day_shuffles_only_the_earlier_ids_that_it_shares(spark, set
         totals = added.agg(*map(F.sum, ["view_events", "sessions", "unique_titles"]))
         assert fetch(totals) == [(300, 200, 200)]
     assert moved.rows < PLAYS / 5
+
+
+def test_a_replay_for_many_customers_shuffles_no_traces_of_other_days(spark, loader, settings):
+    loader.load(DAYS)
+    settings({BROADCAST_LIMIT: "-1"})
+    corrected = TypedLogs(lambda feed: frame(spark, WATCH.schema, [play("only")]))
+    with shuffled(spark) as moved:
+        Loader(loader.store, corrected, loader.masters, TABLES_ONLY).load([DAY], only=WATCH)
+    assert moved.rows < PLAYS / 2
+    snapshot = loader.store.published()["customer_snapshot"].where("view_events > 0")
+    assert fetch(snapshot, "view_events", "sessions") == [(2 * PLAYS // 3 + 1, 1)]
