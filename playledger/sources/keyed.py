@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from playledger.operators.frames import union_all
 from playledger.schemas import BOOLEAN, LONG, TEXT, schema_of
-from playledger.session import interim_scope, materialize
+from playledger.session import TABLE_CODEC, interim_scope, materialize
 from playledger.sources.files import Folder
 from playledger.sources.parquet import ParquetTable
 
@@ -62,6 +62,7 @@ class KeyedTable:
         self._part = F.col(by_day).cast("string") if by_day else F.lit("all")
         logged = schema_of(schema, retired=BOOLEAN, write=LONG, _part=TEXT)
         self._log = ParquetTable(spark, path, logged, ["_part"])
+        self._log_as_given = ParquetTable(spark, path, logged, ["_part"], rebalance=False)
         self._folder = Folder(spark, path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -104,8 +105,11 @@ class KeyedTable:
         blanked = {name: F.when(~F.col("retired"), F.col(name)) for name in details}
         self.change(both.withColumns(blanked), step)
 
-    def change(self, change: DataFrame, step: str | None = None) -> None:
-        """Add rows and retire keys, as `as_change` marks them. Repeating a `step` does nothing."""
+    def change(self, change: DataFrame, step: str | None = None, rebalance: bool = True) -> None:
+        """Add rows and retire keys, as `as_change` marks them. Repeating a `step` does nothing.
+
+        Turn `rebalance` off for a change that comes grouped by day.
+        """
         state = self._state()
         if step is not None and state.step == step:
             return
@@ -114,9 +118,9 @@ class KeyedTable:
         self._save(state)
         with interim_scope():
             numbered = change.withColumns({"write": F.lit(state.begun), "_part": self._part})
-            entries = materialize(numbered.to(self._log.schema))
+            entries = materialize(numbered.to(self._log.schema), TABLE_CODEC)
             sizes = entries.groupBy("_part").agg(F.count("*"), F.count_if("retired")).collect()
-            self._log.append(entries)
+            (self._log if rebalance else self._log_as_given).append(entries)
         for part, *size in sizes:
             state.parts[part] = list(map(sum, zip(state.parts.get(part, (0, 0, 0)), (1, *size))))
         state.committed, state.step = state.begun, step

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.times import time_slot
 from playledger.operators.frames import per_feed, union_all
 from playledger.schemas import Feed
-from playledger.session import interim_scope
+from playledger.session import TABLE_CODEC, interim_scope, short_scans
 
 
 class StreamJob(ABC):
@@ -65,10 +65,10 @@ class StreamJob(ABC):
         for after, through in pairwise([-math.inf, *cuts, math.inf]):
             for feed in self.feeds:
                 part = logs(feed).where((minute > after) & (minute <= through))
-                part.write.mode("append").parquet(f"{inbox}/{feed.name}")
+                part.write.mode("append").parquet(f"{inbox}/{feed.name}", compression=TABLE_CODEC)
             self.start(inbox).awaitTermination()
         return self.result()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with interim_scope():
+        with interim_scope(), short_scans(self.spark), short_scans(batch.sparkSession):
             self.apply(batch, batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.frames import with_keys_in
+from playledger.operators.in_place import DayGroups, KeySieve, by_day
 from playledger.operators.periods import dates_in
 from playledger.operators.products import Product, ProductInputs, with_normalized_query
 from playledger.operators.validation import Masters, accepted, classified_schema, classify
@@ -38,12 +39,32 @@ def silver_table(spark: SparkSession, folder: str, feed: Feed) -> KeyedTable:
 def revise(
     table: KeyedTable, feed: Feed, batch: DataFrame, masters: Masters, step: str
 ) -> Revision:
-    """Store the versions in a batch that beat the stored ones. No other stored row is rewritten."""
-    arrivals = materialize(classify(latest_versions(batch, feed), feed, masters))
-    dates = dates_in(arrivals)
-    rivals = as_change(arrivals, with_keys_in(table.read_for_update(dates), arrivals, feed.key))
-    wins = version_rank(feed, F.desc("retired")) == 1
-    table.change(rivals.withColumn("wins", wins).where("wins <> retired"), step)
+    """Store the versions in a batch that beat the stored ones. No other stored row is rewritten.
+
+    In a large batch, only the events that may have another version are shuffled to be ranked.
+    """
+
+    def best_of(events: DataFrame) -> DataFrame:
+        return materialize(classify(latest_versions(events, feed), feed, masters))
+
+    def contest(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+        rivals = as_change(arrivals, with_keys_in(stored, arrivals, feed.key))
+        wins = version_rank(feed, F.desc("retired")) == 1
+        return rivals.withColumn("wins", wins).where("wins <> retired").drop("wins")
+
+    days = DayGroups(batch, feed)
+    if days.few:
+        arrivals = best_of(batch)
+        dates = dates_in(arrivals)
+        change = contest(arrivals, table.read_for_update(dates))
+    else:
+        dates = list(days.sizes)
+        stored = table.read_for_update(dates)
+        sieve = KeySieve(feed.key, batch, stored)
+        (lone, contested), (_, challenged) = sieve.split(batch), sieve.split(stored)
+        added = classify(lone, feed, masters, join=days.lookup).withColumn("retired", F.lit(False))
+        change = added.unionByName(by_day(contest(best_of(contested), challenged)))
+    table.change(change, step, rebalance=days.few)
     return Revision(feed, table, dates, table.last_change(dates))
 
 

@@ -22,6 +22,7 @@ from playledger.schemas import WATCH
 from playledger.session import materialize
 from playledger.sources.parquet import no_rows
 from playledger.sources.tables import SourceTables
+from playledger.streaming.silver import revise, silver_table
 from tests.plans import plan_of
 from tests.rows import DAY, NEXT_DAY, THIRD_DAY, data_files, fetch, frame, play
 
@@ -186,3 +187,14 @@ def test_a_replay_for_many_customers_shuffles_no_traces_of_other_days(spark, loa
     assert moved.rows < PLAYS / 2
     snapshot = loader.store.published()["customer_snapshot"].where("view_events > 0")
     assert fetch(snapshot, "view_events", "sessions") == [(2 * PLAYS // 3 + 1, 1)]
+
+
+def test_large_batches_shuffle_keys_and_end_like_small_ones(spark, plays, masters, tmp_path):
+    table = silver_table(spark, str(tmp_path), WATCH)
+    halves = [materialize(plays.where(f"pmod(hash(ingest_ts), 2) = {half}")) for half in (0, 1)]
+    with shuffled(spark) as moved:
+        for step, batch in enumerate(halves):
+            revise(table, WATCH, batch, masters, str(step))
+    assert moved.rows < 1.7 * PLAYS
+    revise(table, WATCH, halves[1], masters, "1")
+    assert_same_rows(table.read(), classify(latest_versions(plays, WATCH), WATCH, masters))
