@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.operators.frames import union_all
+from playledger.operators.frames import is_small, union_all
 from playledger.schemas import BOOLEAN, LONG, TEXT, schema_of
 from playledger.session import TABLE_CODEC, interim_scope, materialize
 from playledger.sources.files import Folder
@@ -67,7 +67,8 @@ class KeyedTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Return the current rows of some or all days."""
-        return self._resolved(self._entries(self._state(), days)).select(*self.schema.names)
+        entries = self._entries(self._state(), days)
+        return self._resolved(entries, store_marks=not is_small(entries)).select(*self.schema.names)
 
     def read_for_update(self, days: Iterable[date] | None = None) -> DataFrame:
         """Return the rows to base a change on, after completing a fold that was cut short."""

@@ -20,6 +20,7 @@ from playledger.plans.raw_logs import TypedLogs
 from playledger.plans.store import Store
 from playledger.schemas import WATCH
 from playledger.session import materialize
+from playledger.sources.keyed import KeyedTable
 from playledger.sources.parquet import no_rows
 from playledger.sources.tables import SourceTables
 from playledger.streaming.silver import revise, silver_table
@@ -198,3 +199,13 @@ def test_large_batches_shuffle_keys_and_end_like_small_ones(spark, plays, master
     assert moved.rows < 1.7 * PLAYS
     revise(table, WATCH, halves[1], masters, "1")
     assert_same_rows(table.read(), classify(latest_versions(plays, WATCH), WATCH, masters))
+
+
+def test_reading_a_large_keyed_table_leaves_its_rows_in_place(spark, plays, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), WATCH.schema, WATCH.key, by_day="event_date")
+    table.overwrite(plays)
+    for minutes in (1.0, 2.0):
+        table.upsert(frame(spark, WATCH.schema, [play("new", watched_minutes=minutes)]))
+    with shuffled(spark) as moved:
+        counts = fetch(table.read().groupBy("watched_minutes").count())
+    assert counts == [(2.0, 1), (20.0, plays.count())] and moved.rows < 100
