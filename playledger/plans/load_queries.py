@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playledger.functions.measures import or_zero
 from playledger.functions.times import date_range, on_dates
 from playledger.operators.frames import in_one_row, lookup, per_feed, union_all
+from playledger.operators.in_place import distinct_with_counts
 from playledger.operators.periods import dates_in
 from playledger.operators.products import CONTENT_KPIS, PRODUCTS, SEARCH_TRENDS, Product
 from playledger.operators.validation import Masters
@@ -272,7 +273,7 @@ def bronze_compaction(
         return materialize(listed.groupBy("feed", "event_date").agg(F.count("*").alias(name)))
 
     def contents(feed: Feed) -> DataFrame:
-        distinct = store.bronze(feed).read().groupBy(*feed.schema.names).count()
+        distinct = distinct_with_counts(store.bronze(feed).read(), feed.key)
         return distinct.groupBy("event_date").agg(
             (F.col("event_date") <= through).alias("finished"),
             F.sum("count").alias("row_count"),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators.in_place import DayGroups, KeySieve
+from playledger.operators.in_place import DayGroups, KeySieve, distinct_with_counts
 from playledger.operators.products import content_kpis, daily_viewers, kpis_from_viewers
 from playledger.operators.reconciliation import row_differences
 from playledger.operators.snapshot import TRACE_SCHEMA, further_tallies
@@ -209,3 +209,23 @@ def test_reading_a_large_keyed_table_leaves_its_rows_in_place(spark, plays, tmp_
     with shuffled(spark) as moved:
         counts = fetch(table.read().groupBy("watched_minutes").count())
     assert counts == [(2.0, 1), (20.0, plays.count())] and moved.rows < 100
+
+
+def test_a_compaction_shuffles_its_rows_once(spark, plays, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    bronze = Store(spark, str(tmp_path)).bronze(WATCH)
+    bronze.overwrite(plays)
+    with shuffled(spark) as moved:
+        bronze.compact(dict(zip(DAYS, (1, 2, 9))))
+    assert moved.rows < 1.1 * PLAYS
+    folders = [tmp_path / f"bronze/watch/event_date={day}" for day in DAYS]
+    assert [len(data_files(folder)) for folder in folders] == [1, 2, 9]
+    assert_same_rows(bronze.read(), plays)
+
+
+def test_copies_are_counted_among_the_rows_that_share_a_key(spark, awkward_tables, settings):
+    settings({BROADCAST_LIMIT: "-1"})
+    events = SourceTables(spark, awkward_tables).events(WATCH)
+    expected = events.groupBy(*events.columns).count()
+    counted = distinct_with_counts(events, WATCH.key)
+    assert counted.exceptAll(expected).isEmpty() and counted.count() == expected.count()
