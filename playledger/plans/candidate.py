@@ -23,8 +23,7 @@ from playledger.operators.products import (
     monthly_search_trends,
 )
 from playledger.operators.snapshot import (
-    combine_tallies,
-    further_tallies,
+    extended_tallies,
     recounted_tallies,
     snapshot_from_tallies,
     tallies_of,
@@ -133,7 +132,7 @@ class Candidate:
         replaced, staying = self._replaced(TRACES), _without(self._base.parts(TRACES), self._days)
         others = self._read(TRACES, staying)
         if not replaced:
-            return combine_tallies(so_far, further_tallies(others, new))
+            return extended_tallies(so_far, others, new)
         if len(replaced) <= len(staying):
             changed, tallies = recounted_tallies(others, self._read(TRACES, replaced), new)
             if is_small(changed):
