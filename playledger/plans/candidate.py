@@ -37,6 +37,8 @@ from playledger.session import interim_scope, side_by_side
 from playledger.sources.slots import WHOLE, Parts
 
 _SIZES = ("row_count", "events", "rows_with_events")
+# Adding a date to the tallies shuffles about as much as counting this many from scratch.
+_ADDING_COST = 4
 
 
 class Candidate:
@@ -126,14 +128,16 @@ class Candidate:
         """Add new dates on. Where dates are replaced, count the customers concerned anew.
 
         Once most dates are replaced, finding these customers costs more than counting everyone.
-        So does picking out their traces, once they are too many to broadcast.
+        So does picking out their traces, once they are too many to broadcast, and so does adding on
+        a large range that is a good part of all dates.
         """
         new, so_far = self._traces, self._read(TALLIES, self._base.parts(TALLIES))
         replaced, staying = self._replaced(TRACES), _without(self._base.parts(TRACES), self._days)
         others = self._read(TRACES, staying)
         if not replaced:
-            return extended_tallies(so_far, others, new)
-        if len(replaced) <= len(staying):
+            if is_small(new) or _ADDING_COST * len(self._days) <= len(self._days) + len(staying):
+                return extended_tallies(so_far, others, new)
+        elif len(replaced) <= len(staying):
             changed, tallies = recounted_tallies(others, self._read(TRACES, replaced), new)
             if is_small(changed):
                 return union_all([so_far.join(changed, "customer_id", "left_anti"), tallies])

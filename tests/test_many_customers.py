@@ -70,3 +70,11 @@ def test_a_new_day_leaves_the_tallies_of_idle_customers_in_place(spark, loader):
         loader.load([QUIET_DAY])
     assert moved.rows < 3.5 * CUSTOMERS
     assert_snapshot_as_from_scratch(loader)
+
+
+def test_a_large_backfill_compares_no_ids_with_those_of_other_days(spark, loader):
+    loader.load(HISTORY[2:])
+    with shuffled(spark) as moved:
+        loader.load(HISTORY[:2])
+    assert moved.rows < 4.7 * PLAYS
+    assert_snapshot_as_from_scratch(loader)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from playledger.operators.in_place import DayGroups, KeySieve, distinct_with_counts
 from playledger.operators.products import content_kpis, daily_viewers, kpis_from_viewers
 from playledger.operators.reconciliation import row_differences
-from playledger.operators.snapshot import TRACE_SCHEMA, further_tallies
+from playledger.operators.snapshot import (
+    TRACE_SCHEMA,
+    customer_snapshot,
+    further_tallies,
+    snapshot_from_tallies,
+    tallies_of,
+    traces,
+)
 from playledger.operators.validation import classify
 from playledger.operators.versions import latest_versions
 from playledger.plans.corrections import erase_customers, restate_catalog
@@ -35,9 +42,10 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 @contextmanager
 def shuffled(spark):
-    """Count the `rows` and `bytes` that the jobs within write to shuffles."""
+    """Count the `rows` and `bytes` that the jobs within shuffle, and their `written_rows`."""
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
-    first, totals = context.dagScheduler().nextStageId(), SimpleNamespace(rows=0, bytes=0)
+    first = context.dagScheduler().nextStageId()
+    totals = SimpleNamespace(rows=0, bytes=0, written_rows=0)
     yield totals
     context.listenerBus().waitUntilEmpty()
     quantiles = gateway.new_array(gateway.jvm.double, 0)
@@ -45,6 +53,7 @@ def shuffled(spark):
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
         totals.rows += stage.shuffleWriteRecords()
         totals.bytes += stage.shuffleWriteBytes()
+        totals.written_rows += stage.outputRecords()
 
 
 def assert_same_rows(found, expected):
@@ -229,3 +238,17 @@ def test_copies_are_counted_among_the_rows_that_share_a_key(spark, awkward_table
     expected = events.groupBy(*events.columns).count()
     counted = distinct_with_counts(events, WATCH.key)
     assert counted.exceptAll(expected).isEmpty() and counted.count() == expected.count()
+
+
+@pytest.mark.parametrize("busy_share", [0.001, 0.5])
+def test_busy_and_ordinary_customers_are_tallied_alike(
+    spark, awkward_tables, settings, monkeypatch, busy_share
+):
+    monkeypatch.setattr("playledger.operators.in_place._FREQUENT_SHARE", busy_share)
+    settings({BROADCAST_LIMIT: "-1"})
+    tables = SourceTables(spark, awkward_tables)
+    tallies = tallies_of(materialize(traces(tables.views, tables.searches)))
+    assert_same_rows(
+        snapshot_from_tallies(tables.subscribers, tallies),
+        customer_snapshot(tables.subscribers, tables.views, tables.searches),
+    )
