@@ -78,3 +78,18 @@ def test_a_large_backfill_compares_no_ids_with_those_of_other_days(spark, loader
         loader.load(HISTORY[:2])
     assert moved.rows < 4.7 * PLAYS
     assert_snapshot_as_from_scratch(loader)
+
+
+def test_a_stopped_run_and_its_repeat_add_a_day_once_and_move_few_tallies(spark, loader):
+    def stop(table):
+        if table == "gold/customer_snapshot":
+            raise InterruptedError(table)
+
+    loader.load(HISTORY)
+    stopping = replace(loader, store=Store(spark, loader.store.root, before_write=stop))
+    with shuffled(spark) as moved:
+        with pytest.raises(InterruptedError):
+            stopping.load([QUIET_DAY])
+        loader.load([QUIET_DAY])
+    assert moved.rows < 4.5 * CUSTOMERS
+    assert_snapshot_as_from_scratch(loader)
