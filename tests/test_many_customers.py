@@ -93,3 +93,13 @@ def test_a_stopped_run_and_its_repeat_add_a_day_once_and_move_few_tallies(spark,
         loader.load([QUIET_DAY])
     assert moved.rows < 4.5 * CUSTOMERS
     assert_snapshot_as_from_scratch(loader)
+
+
+def test_each_customers_tallies_stay_in_one_file_when_a_day_is_added(loader, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    loader.load(HISTORY[:-1])
+    loader.load(HISTORY[-1:])
+    tallies = loader.store.gold(TALLIES).read(loader.store.runs.last_release().parts(TALLIES))
+    assert len(tallies.inputFiles()) > 1
+    assert tallies.select("customer_id", F.input_file_name()).distinct().count() == CUSTOMERS
+    assert_snapshot_as_from_scratch(loader)
