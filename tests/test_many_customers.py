@@ -103,3 +103,14 @@ def test_each_customers_tallies_stay_in_one_file_when_a_day_is_added(loader, set
     assert len(tallies.inputFiles()) > 1
     assert tallies.select("customer_id", F.input_file_name()).distinct().count() == CUSTOMERS
     assert_snapshot_as_from_scratch(loader)
+
+
+def test_a_day_that_takes_several_tasks_asks_for_a_subscriber_once(
+    spark, audience, viewing, settings
+):
+    settings({BROADCAST_LIMIT: "-1"})
+    one_day = materialize(viewing.withColumn("event_date", F.lit(DAY)))
+    with shuffled(spark) as moved:
+        joined = DayGroups(one_day, WATCH).lookup(one_day, audience.subscribers, "customer_id")
+        assert fetch(joined.agg(F.count("*"), F.count("plan_type"))) == [(PLAYS + 1, PLAYS + 1)]
+    assert moved.rows < PLAYS + 5 * CUSTOMERS
