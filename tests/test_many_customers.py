@@ -114,3 +114,11 @@ def test_a_day_that_takes_several_tasks_asks_for_a_subscriber_once(
         joined = DayGroups(one_day, WATCH).lookup(one_day, audience.subscribers, "customer_id")
         assert fetch(joined.agg(F.count("*"), F.count("plan_type"))) == [(PLAYS + 1, PLAYS + 1)]
     assert moved.rows < PLAYS + 5 * CUSTOMERS
+
+
+def test_a_first_load_shuffles_its_traces_once(spark, loader, settings):
+    settings({BROADCAST_LIMIT: "64k"})
+    with shuffled(spark) as moved:
+        loader.load(HISTORY)
+    assert moved.rows < 5 * PLAYS
+    assert_snapshot_as_from_scratch(loader)
