@@ -106,10 +106,17 @@ class KeyedTable:
         blanked = {name: F.when(~F.col("retired"), F.col(name)) for name in details}
         self.change(both.withColumns(blanked), step)
 
-    def change(self, change: DataFrame, step: str | None = None, rebalance: bool = True) -> None:
+    def change(
+        self,
+        change: DataFrame,
+        step: str | None = None,
+        rebalance: bool = True,
+        days: Iterable[date] | None = None,
+    ) -> None:
         """Add rows and retire keys, as `as_change` marks them. Repeating a `step` does nothing.
 
-        Turn `rebalance` off for a change that comes grouped by day.
+        Turn `rebalance` off for a change that comes grouped by day. Naming all the `days` on which
+        it may have rows spares an interim copy of it.
         """
         state = self._state()
         if step is not None and state.step == step:
@@ -117,11 +124,16 @@ class KeyedTable:
         state.abandoned += [state.begun] if state.begun > state.committed else []
         state.begun += 1
         self._save(state)
+        log = self._log if rebalance else self._log_as_given
         with interim_scope():
             numbered = change.withColumns({"write": F.lit(state.begun), "_part": self._part})
-            entries = materialize(numbered.to(self._log.schema), TABLE_CODEC)
+            if days is None:
+                entries = materialize(numbered.to(log.schema), TABLE_CODEC)
+                log.append(entries)
+            else:
+                log.append(numbered)
+                entries = log.read({"_part": days}).where(F.col("write") == state.begun)
             sizes = entries.groupBy("_part").agg(F.count("*"), F.count_if("retired")).collect()
-            (self._log if rebalance else self._log_as_given).append(entries)
         for part, *size in sizes:
             state.parts[part] = list(map(sum, zip(state.parts.get(part, (0, 0, 0)), (1, *size))))
         state.committed, state.step = state.begun, step

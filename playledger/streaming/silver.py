@@ -64,7 +64,7 @@ def revise(
         (lone, contested), (_, challenged) = sieve.split(batch), sieve.split(stored)
         added = classify(lone, feed, masters, join=days.lookup).withColumn("retired", F.lit(False))
         change = added.unionByName(by_day(contest(best_of(contested), challenged)))
-    table.change(change, step, rebalance=days.few)
+    table.change(change, step, rebalance=days.few, days=dates)
     return Revision(feed, table, dates, table.last_change(dates))
 
 
@@ -88,6 +88,8 @@ class LiveProduct(LiveSilver):
     """Keeps a daily product current, by building the rows that a batch touches again from silver.
 
     Distinct counts can't be taken back one by one; this way a replaced version leaves no trace.
+    One sieve picks both the rows and their events, without a shuffle. A row that it picks
+    needlessly is built again as it was.
     """
 
     def __init__(
@@ -108,11 +110,12 @@ class LiveProduct(LiveSilver):
         def keyed(events: DataFrame) -> DataFrame:
             return with_normalized_query(accepted(events)) if feed == SEARCH else accepted(events)
 
-        touched = materialize(keyed(change).select(*self.product.key).distinct())
-        behind = with_keys_in(keyed(self.silver.read_for_update(dates)), touched, self.product.key)
+        touched = KeySieve(self.product.key, keyed(change), times=1)
+        _, behind = touched.split(keyed(self.silver.read_for_update(dates)))
+        _, outdated = touched.split(self.gold.read_for_update(dates).select(*self.product.key))
         events = [behind if other == feed else no_rows(self.spark, other.schema) for other in FEEDS]
         rebuilt = self.product.build(ProductInputs(*events, *self.masters))
-        self.gold.change(as_change(rebuilt, touched), str(batch_id))
+        self.gold.change(as_change(rebuilt, outdated), str(batch_id), days=dates)
 
     def result(self) -> DataFrame:
         return self.gold.read()

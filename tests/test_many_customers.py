@@ -122,3 +122,24 @@ def test_a_first_load_shuffles_its_traces_once(spark, loader, settings):
         loader.load(HISTORY)
     assert moved.rows < 5 * PLAYS
     assert_snapshot_as_from_scratch(loader)
+
+
+def test_a_batch_is_written_once_and_later_versions_take_its_views_back(
+    spark, audience, viewing, settings, tmp_path
+):
+    settings({BROADCAST_LIMIT: "8k"})
+    job = LiveProduct(spark, str(tmp_path), audience, CONTENT_KPIS)
+    with shuffled(spark) as moved:
+        job.apply(viewing, 0)
+    assert moved.written_rows < 1.1 * PLAYS
+
+    versions = [
+        play("0", customer_id="1", content_id="7", ingest_ts=at(9)),
+        play(str(PLAYS), customer_id="nobody", event_date=QUIET_DAY, ingest_ts=at(9)),
+    ]
+    later = frame(spark, WATCH.schema, versions)
+    job.apply(later, 1)
+    job.apply(later, 1)
+    views = accepted(classify(latest_versions(viewing.union(later), WATCH), WATCH, audience))
+    assert_same_rows(job.result(), content_kpis(views, audience.titles))
+    assert job.result().where(F.col("event_date") == QUIET_DAY).isEmpty()
