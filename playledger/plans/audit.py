@@ -27,7 +27,7 @@ def audit(store: Store, masters: Masters, strict: bool | None = None) -> DataFra
     def judge(feed: Feed) -> DataFrame:
         raw = store.bronze(feed).read()
         latest = latest_versions(with_repeats_marked(raw, feed.key), feed)
-        classified = classify(latest, feed, masters, strict, join=DayGroups(raw, feed).lookup)
+        classified = classify(latest, feed, masters, strict, join=DayGroups(raw, feed).enrich)
         return materialize(classified, TABLE_CODEC)
 
     feeds = [store.feeds.get(feed.name, feed) for feed in FEEDS]

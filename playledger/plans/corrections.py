@@ -38,10 +38,10 @@ def restate_catalog(
     def restate(feed: Feed) -> None:
         stored = store.silver(feed).read_for_update(stale[feed])
         days = DayGroups(stored, feed)
-        judged = classify(stored, feed, masters, store.strict, join=days.lookup)
+        judged = classify(stored, feed, masters, store.strict, join=days.enrich)
         store.silver(feed, rebalance=days.few).rewrite(judged, stale[feed])
 
-    with short_scans(store.spark):
+    with interim_scope(), short_scans(store.spark):
         side_by_side(store.spark, restate, [feed for feed, dates in stale.items() if dates])
     return publish(store, run, masters, options)
 
