@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.times import date_range
 from playledger.operators.in_place import DayGroups
 from playledger.operators.products import CONTENT_KPIS, content_kpis
-from playledger.operators.snapshot import customer_snapshot
+from playledger.operators.snapshot import customer_snapshot, tallies_of, traces
 from playledger.operators.validation import Masters, accepted, classify
 from playledger.operators.versions import latest_versions
 from playledger.plans.loading import Loader
@@ -124,6 +124,19 @@ def test_a_first_load_shuffles_its_traces_once(spark, loader, settings):
     assert_snapshot_as_from_scratch(loader)
 
 
+def test_ordinary_customers_traces_take_less_room_than_a_plain_shuffle(spark, loader, monkeypatch):
+    monkeypatch.setattr("playledger.operators.snapshot.is_frequent", lambda rows, key: F.lit(False))
+    loader.load(HISTORY)
+    traced = traces(*[loader.store.silver(feed).accepted() for feed in FEEDS]).drop("event_date")
+    mixed = materialize(traced.coalesce(1).sortWithinPartitions(F.hash("session_id")))
+    with shuffled(spark) as plain:
+        materialize(mixed.repartition(spark.sparkContext.defaultParallelism, "customer_id"))
+    with shuffled(spark) as moved:
+        tallies = materialize(tallies_of(mixed))
+    assert moved.bytes < 0.9 * plain.bytes
+    assert fetch(tallies.agg(F.sum("view_events"), F.sum("sessions"))) == [(PLAYS, PLAYS)]
+
+
 def test_a_batch_is_written_once_and_later_versions_take_its_views_back(
     spark, audience, viewing, settings, tmp_path
 ):
