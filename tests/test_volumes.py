@@ -107,6 +107,14 @@ def test_neither_a_full_sieve_nor_large_masters_change_a_row(
     )
 
 
+def test_a_sieve_with_seven_repeats_to_a_word_marks_few_lone_keys(spark):
+    words = 1024
+    keys, repeats = spark.range(100_000), spark.range(7 * words)
+    _, marked = KeySieve(["id"], keys, repeats, words=words).split(keys)
+    assert repeats.subtract(marked).isEmpty()
+    assert marked.subtract(repeats).count() < 0.04 * keys.count()
+
+
 def test_a_large_master_takes_one_even_shuffle_that_keeps_days_together(
     spark, plays, masters, settings
 ):
